@@ -18,7 +18,8 @@ def case_forms(text: ColumnOrName) -> list[Column]:
     lower = F.lower(column(text))
     return [
         lower.alias("lower_text"),
-        F.upper(lower).alias("upper_text"),
+        # Without concat, Spark drops the inner conversion, which is wrong for a dotted capital I.
+        F.upper(F.concat(lower, F.lit(""))).alias("upper_text"),
         F.initcap(column(text)).alias("title_text"),
     ]
 
@@ -84,6 +85,14 @@ def split_words(text: ColumnOrName) -> Column:
     return F.split(column(text), " ")
 
 
+def first_present_text(*values: ColumnOrName) -> Column:
+    """The first non-null value, as text.
+
+    A plain ``coalesce`` of text and numbers would convert the text to a number, and fail.
+    """
+    return F.coalesce(*[column(value).cast("string") for value in values])
+
+
 def _any_keyword(keywords: Sequence[str]) -> str:
     if isinstance(keywords, str) or not keywords or not all(keywords):
         raise ValueError("give a list of non-empty keywords")

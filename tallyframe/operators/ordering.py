@@ -64,6 +64,22 @@ def number_rows(
     return numbered.select(*map(column, [name, *df.columns]))
 
 
+def number_pages(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[SortKey],
+    rows_per_page: int,
+    name: str = "page",
+    *,
+    tie_breaker: Column | None = None,
+) -> DataFrame:
+    """Divide each group, in order, into pages numbered from 1; see :func:`number_rows`."""
+    if rows_per_page < 1:
+        raise ValueError("a page needs room for at least one row")
+    numbered = number_rows(df, order, name, keys=keys, tie_breaker=tie_breaker)
+    return numbered.withColumn(name, F.ceil(column(name) / rows_per_page))
+
+
 def with_null_placements(df: DataFrame, name: str) -> DataFrame:
     """Add each row's rank by one column in both directions, with nulls first and last.
 

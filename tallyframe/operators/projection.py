@@ -36,6 +36,17 @@ def expression(df: DataFrame, item: Expression) -> Column:
     return column(item) if is_name else F.expr(item)
 
 
+def typed_literal(df: DataFrame, name: str, value: object) -> Column:
+    """``value`` in the type of the named column; using one that doesn't convert stops the job.
+
+    Left to itself Spark converts the column instead, which defeats filter pushdown and fails on
+    the first row that doesn't fit.
+    """
+    data_type = df.schema[resolve_names(df, [name])[0]].dataType
+    complaint = f"{value!r} doesn't fit column {name} of type {data_type.simpleString()}"
+    return F.coalesce(F.lit(value).try_cast(data_type), F.raise_error(complaint))
+
+
 def project(df: DataFrame, *items: Expression, exact_case: bool = False) -> DataFrame:
     """Select names, SQL expressions and Columns in any mix.
 

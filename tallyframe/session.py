@@ -1,8 +1,10 @@
-"""Creating Spark sessions and reading their settings."""
+"""Creating Spark sessions, reading their settings and submitting work to them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -15,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_JOBS_SIDE_BY_SIDE = 8
+
 
 def build_session(
     app_name: str = "tallyframe",
@@ -50,3 +54,10 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Call ``action`` for all items at once, so that one job's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(_JOBS_SIDE_BY_SIDE) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [call.result() for call in calls]
