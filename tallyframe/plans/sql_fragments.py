@@ -37,6 +37,29 @@ def json_object_sql(text: str) -> str:
         AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf') THEN {text} END"""
 
 
+def yearly_figures_sql(flights: str) -> str:
+    """The yearly figures of a relation of flight records."""
+    return f"""
+    SELECT report_year, count(*) AS records, avg(flight_count) AS avg_count,
+        max(flight_count) AS max_count, count(DISTINCT dest_country_name) AS destinations,
+        count(DISTINCT [origin_country_name]) AS origins,
+        count(DISTINCT [origin_country_name, dest_country_name]) AS routes,
+        count(*) FILTER (origin_country_name = dest_country_name) AS within_country,
+        count(*) FILTER (flight_count < 2 AND origin_country_name <> 'Croatia') AS rare_records
+    FROM {flights} GROUP BY report_year"""
+
+
+def overall_totals_sql(lines: str) -> str:
+    """The overall totals of a relation of invoice lines."""
+    return f"""
+    SELECT count(*) AS records, count(stock_code) AS stock_code_count,
+        count(DISTINCT stock_code) AS distinct_stock_codes, count(quantity) AS total_transactions,
+        sum(quantity)::BIGINT AS total_purchases,
+        sum(DISTINCT quantity)::BIGINT AS distinct_quantity_sum,
+        min(quantity) AS min_quantity, max(quantity) AS max_quantity, avg(quantity) AS avg_purchases
+    FROM {lines}"""
+
+
 FIRST_COLOR = "regexp_extract(description, 'BLACK|WHITE|RED|GREEN|BLUE')"
 
 DATED_HISTORY = f"""(

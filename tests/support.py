@@ -47,7 +47,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if name in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
