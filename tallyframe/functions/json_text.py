@@ -5,16 +5,18 @@ value, anything after the first object. Here a text is either one valid JSON obj
 Keys match in exact case, and of a repeated key the last value counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
-from tallyframe.functions.columns import ColumnOrName, column, let
+from tallyframe.functions.columns import ColumnOrName, all_of, column, let
 from tallyframe.functions.numbers import is_integer_text
 
-_ENVELOPE = "tallyframe:envelope"
+JsonPath = Sequence[str | int]
+
+_ENVELOPE = "tallyframe:items"
 _END = "tallyframe:end"
 _DAMAGE = "tallyframe:damage"
 _STRICT = {
@@ -32,58 +34,81 @@ def to_json_object(members: Mapping[str, ColumnOrName]) -> Column:
     return F.to_json(record, {"ignoreNullFields": "true"})
 
 
-def parse_json_object(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """A record with one text field per top-level key, or null if the text isn't one object.
+def json_values(text: ColumnOrName, paths: Mapping[str, JsonPath]) -> Column:
+    """A record with the value at each named path, as text; null if the text isn't one object.
 
-    Strings are decoded, other values are JSON without spacing, and absent keys are null.
+    A path is a top-level key, followed by further keys and list positions from 0. Strings are
+    decoded and other values are JSON without spacing. JSON null and a path that leads nowhere
+    give null.
     """
-    schema = StructType([StructField(key, StringType()) for key in (*keys, _END)])
-    return let(
-        _sole_object(column(text), schema),
-        lambda found: F.when(found.isNotNull(), F.struct(*[found[k].alias(k) for k in keys])),
-    )
+    text = column(text)
 
+    def values(found: Column) -> Column:
+        fields = [
+            (found[path[0]] if len(path) == 1 else _nested_value(text, path)).alias(name)
+            for name, path in paths.items()
+        ]
+        return F.struct(*fields)
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one valid JSON object; false for null."""
-    return _sole_object(column(text), StructType([StructField(_END, StringType())])).isNotNull()
+    top_level = {path[0]: StringType() for path in paths.values() if len(path) == 1}
+    return _read_sole_object(text, _record_type(top_level), values)
 
 
-def json_value(text: ColumnOrName, key: str, *path: str | int) -> Column:
-    """The value at a path of keys and list positions (from 0), as text.
+def json_record(text: ColumnOrName, schema: StructType) -> Column:
+    """The object as a record of ``schema``; null if it is no object or a value has another type.
 
-    Null if the value is JSON null, if the path leads nowhere, or if the text isn't one object.
+    Absent keys are null and further keys are ignored. A text field takes only JSON strings, and
+    an integer field only numbers without fraction or exponent.
     """
-    if not path:
-        return parse_json_object(text, [key])[key]
-    schema: DataType = StringType()
-    for step in reversed((key, *path)):
-        in_list = isinstance(step, int)
-        schema = ArrayType(schema) if in_list else StructType([StructField(step, schema)])
-    value = F.from_json(column(text), schema, _STRICT)
-    for step in (key, *path):
-        value = F.get(value, step) if isinstance(step, int) else value[step]
-    return F.when(is_json_object(text), value)
+    # Spark would turn any value into text, whereas a variant remembers its kind.
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    types = {field.name: field.dataType for field in schema} | dict.fromkeys(texts, VariantType())
 
+    def record(found: Column) -> Column:
+        kinds = [F.schema_of_variant(found[name]) for name in texts]
+        fits = all_of(F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)) for kind in kinds)
+        fields = [found[field.name].cast(field.dataType).alias(field.name) for field in schema]
+        return F.when(fits, F.struct(*fields))
 
-def json_members(text: ColumnOrName) -> Column:
-    """A map from each top-level key to a record ``(kind, scalar)``; null if not one object.
+    return _read_sole_object(column(text), _record_type(types), record)
 
-    ``kind`` is ``string``, ``integer``, ``double``, ``boolean``, ``array`` or ``struct``, and
-    null for JSON null. ``scalar`` is the value as text, except for arrays and structs.
-    """
+
+def json_members(text: ColumnOrName) -> Column:
+    """A list of the object's members, to be read by :func:`member_key` and :func:`member_kind`."""
     # Read as text, "12" and 12 would look alike, so each string gets a leading tag beforehand.
     tagged = F.regexp_replace(column(text), _STRING_TOKEN, f'"{_STRING_TAG}$1')
-    members = _sole_object(tagged, MapType(StringType(), StringType()))
-    entries = F.transform(
-        let(members, _last_entries),
-        lambda entry: F.struct(_untagged(entry["key"]), _described(entry["value"])),
+    return _read_sole_object(tagged, MapType(StringType(), StringType()), _last_entries)
+
+
+def member_key(member: ColumnOrName) -> Column:
+    """The key of one of the :func:`json_members`."""
+    return F.substr(column(member)["key"], F.lit(len(_STRING_TAG) + 1))
+
+
+def member_kind(member: ColumnOrName) -> Column:
+    """``string``, ``integer``, ``double``, ``boolean``, ``array``, ``struct``, or null for null."""
+    value = column(member)["value"]
+    return (
+        F.when(value.startswith(_STRING_TAG), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "struct")
+        .when(value.isin("true", "false"), "boolean")
+        .when(is_integer_text(value), "integer")
+        .when(value.isNotNull(), "double")
     )
-    return F.map_from_entries(entries)
 
 
-def _sole_object(text: Column, schema: StructType | MapType) -> Column:
-    """Parse the text as the first item of a list whose second item is an end mark.
+def _record_type(types: Mapping[str, DataType]) -> StructType:
+    record = StructType().add(_END, StringType())
+    for key, data_type in types.items():
+        record.add(key, data_type)
+    return record
+
+
+def _read_sole_object(
+    text: Column, schema: StructType | MapType, read: Callable[[Column], Column]
+) -> Column:
+    """Parse the text as the first item of a list whose second item is an end mark, and read it.
 
     The parser only finds the mark in that place if the text is one complete value.
     """
@@ -91,13 +116,24 @@ def _sole_object(text: Column, schema: StructType | MapType) -> Column:
     envelope = StructType().add(_ENVELOPE, ArrayType(schema)).add(_DAMAGE, StringType())
 
     def unwrap(parsed: Column) -> Column:
-        items = parsed[_ENVELOPE]
-        is_whole = parsed[_DAMAGE].isNull() & F.get(items, 1)[_END].isNotNull()
-        return F.when(is_whole & (F.size(items) == 2), F.get(items, 0))
+        found, mark = F.get(parsed[_ENVELOPE], 0), F.get(parsed[_ENVELOPE], 1)
+        is_whole = parsed[_DAMAGE].isNull() & found.isNotNull() & mark[_END].isNotNull()
+        return F.when(is_whole, read(found))
 
     return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
 
 
+def _nested_value(text: Column, path: JsonPath) -> Column:
+    """Follow a path by a schema, so that a string which merely looks like JSON isn't entered."""
+    schema: DataType = StringType()
+    for step in reversed(path):
+        schema = ArrayType(schema) if isinstance(step, int) else StructType().add(step, schema)
+    value = F.from_json(text, schema, _STRICT)
+    for step in path:
+        value = F.get(value, step) if isinstance(step, int) else value[step]
+    return value
+
+
 def _last_entries(members: Column) -> Column:
     """The entries of a parsed map, which may repeat a key, with only the last of each key."""
     keys, entries = F.map_keys(members), F.map_entries(members)
@@ -107,23 +143,3 @@ def _last_entries(members: Column) -> Column:
         lambda key: F.element_at(entries, -F.array_position(F.reverse(keys), key).cast("int")),
     )
     return F.when(F.size(unique_keys) == F.size(keys), entries).otherwise(last_of_each)
-
-
-def _untagged(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_STRING_TAG) + 1))
-
-
-def _described(value: Column) -> Column:
-    def record(kind: str | None, scalar: Column | None = None) -> Column:
-        scalar = F.lit(None) if scalar is None else scalar
-        return F.struct(F.lit(kind).alias("kind"), scalar.alias("scalar"))
-
-    return (
-        F.when(value.isNull(), record(None))
-        .when(value.startswith(_STRING_TAG), record("string", _untagged(value)))
-        .when(is_integer_text(value), record("integer", value))
-        .when(value.isin("true", "false"), record("boolean", value))
-        .when(value.startswith("["), record("array"))
-        .when(value.startswith("{"), record("struct"))
-        .otherwise(record("double", value))
-    )

@@ -47,6 +47,8 @@ def excess_kurtosis(value: ColumnOrName) -> Column:
 
 def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Pearson's coefficient over the rows with both values; null if either side is constant."""
-    first, second = column(first), column(second)
-    both_vary = varies(F.when(second.isNotNull(), first)) & varies(F.when(first.isNotNull(), second))
-    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(first, second))))
+    has_both = column(first).isNotNull() & column(second).isNotNull()
+    x, y = F.when(has_both, column(first)), F.when(has_both, column(second))
+    # In ANSI mode, Spark's own corr stops the job when a side is constant.
+    ratio = F.try_divide(F.covar_pop(x, y), population_deviation(x) * population_deviation(y))
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)

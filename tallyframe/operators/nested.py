@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import ColumnOrName, column, row_count
+from tallyframe.functions.columns import ColumnOrName, column
 
 
 def pack_record(df: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
@@ -50,13 +50,8 @@ def unfold_map(df: DataFrame, entries: ColumnOrName, key: str, value: str) -> Da
 def nest_rows(df: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per group, with a sorted list holding one record of ``fields`` per input row.
 
-    Copies travel and are sorted as one counted record, and are repeated only in the finished
-    list. That list is a single value, so a group that may outgrow a task's memory needs a page
-    number among its keys; see :func:`~tallyframe.operators.ordering.number_pages`.
+    The list is a single value, so a group that may outgrow a task's memory needs a page number
+    among its keys; see :func:`~tallyframe.operators.ordering.number_pages`.
     """
-    counted = df.groupBy(*map(column, [*keys, *fields])).agg(row_count().alias("_copies"))
-    runs = F.collect_list(F.struct(F.struct(*map(column, fields)).alias("record"), "_copies"))
-    repeated = F.transform(
-        F.sort_array(runs), lambda run: F.array_repeat(run["record"], run["_copies"].cast("int"))
-    )
-    return counted.groupBy(*map(column, keys)).agg(F.flatten(repeated).alias(name))
+    records = F.sort_array(F.collect_list(F.struct(*map(column, fields))))
+    return df.groupBy(*map(column, keys)).agg(records.alias(name))

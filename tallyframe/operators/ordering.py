@@ -15,8 +15,13 @@ _PLACE_IN_PARTITION_MASK = 2**33 - 1
 
 
 def sort_rows(df: DataFrame, order: Sequence[SortKey]) -> DataFrame:
-    """Sort the whole table."""
-    return df.orderBy(*sort_columns(order))
+    """Sort the whole table.
+
+    Ties are broken by the partition a row came from, since Spark would otherwise have to give
+    all rows with a frequent value to one task.
+    """
+    spread = df.withColumn("_tie", F.spark_partition_id())
+    return spread.orderBy(*sort_columns(order), "_tie").drop("_tie")
 
 
 def first_rows(df: DataFrame, count: int, order: Sequence[SortKey] = ()) -> DataFrame:
@@ -24,7 +29,7 @@ def first_rows(df: DataFrame, count: int, order: Sequence[SortKey] = ()) -> Data
 
     Each task keeps only its own first rows, so the table is never sorted as a whole.
     """
-    return (sort_rows(df, order) if order else df).limit(count)
+    return (df.orderBy(*sort_columns(order)) if order else df).limit(count)
 
 
 def top_rows(

@@ -114,7 +114,7 @@ def _distinct_labels(values: Sequence[str | None]) -> Iterator[str]:
     """Readable labels that differ even if case is ignored, as it is in column names."""
     uses = Counter()
     for value in values:
-        label = "null" if value is None else re.sub(r"[^\w-]", "_", value)
+        label = "null" if value is None else re.sub(r"[^\w-]+", "_", value)
         folded = label.upper().casefold()
         uses[folded] += 1
         yield label if uses[folded] == 1 else f"{label}~{uses[folded]}"

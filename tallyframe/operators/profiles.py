@@ -10,7 +10,7 @@ from tallyframe.functions.columns import column
 from tallyframe.functions.numbers import finite
 from tallyframe.functions.statistics import sample_deviation
 from tallyframe.operators.aggregates import count_rows
-from tallyframe.operators.rowsets import union_labelled
+from tallyframe.operators.rowsets import union_by_name, union_labelled
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
@@ -28,11 +28,18 @@ def describe_schema(df: DataFrame) -> DataFrame:
 
 
 def summarize_columns(df: DataFrame) -> DataFrame:
-    """Each column's count, mean, deviation and extremes, typed and from one pass.
+    """Each column's count, mean, deviation and extremes, as typed values rather than as text.
 
     Numbers that aren't finite are ignored. Figures that don't apply to a column's type are null.
     """
-    return _row_per_column(df, {field.name: _summary(field) for field in df.schema})
+    # The extremes of texts keep Spark from generating code, so texts are aggregated on their own.
+    texts = [field for field in df.schema if isinstance(field.dataType, StringType)]
+    others = [field for field in df.schema if field not in texts]
+    return union_by_name(
+        _row_per_column(df, {field.name: _summary(field) for field in fields})
+        for fields in (others, texts)
+        if fields
+    )
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

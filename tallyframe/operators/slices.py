@@ -6,9 +6,10 @@ where to cut; it affects only how evenly the work is spread, never a result.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,6 +21,7 @@ from tallyframe.session import shuffle_width
 SLICE = "_slice"
 IS_TIED = "_slice_is_tied"
 IS_SLICED = "_group_is_sliced"
+TASK = "_task"
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 16_384
@@ -33,15 +35,24 @@ _CUT_FORMATS = {
 }
 
 
-def find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> list[str]:
-    """The places, in order, at which to cut the groups that would overload one task.
+@dataclass(frozen=True)
+class Cuts:
+    """The places at which groups are cut, in order, and the number of tasks they are sized for."""
+
+    places: Sequence[str]
+    tasks: int
+
+
+def find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> Cuts:
+    """Choose where to cut the groups that would overload one task.
 
     Runs two light jobs over the key and order columns: a count, and a sample whose size depends
     on the number of shuffle partitions but not on the table's. Small groups get no cut.
     """
-    slices = min(_SLICES_PER_TASK * shuffle_width(df.sparkSession), _MAX_SLICES)
-    wanted = slices * _SAMPLES_PER_SLICE
-    share = min(wanted / max(df.count(), 1), _MAX_SAMPLED_SHARE)
+    rows = df.count()
+    tasks = shuffle_width(df.sparkSession, rows)
+    wanted = min(_SLICES_PER_TASK * tasks, _MAX_SLICES) * _SAMPLES_PER_SLICE
+    share = min(wanted / max(rows, 1), _MAX_SAMPLED_SHARE)
     full_order = _full_order(keys, order)
     place = [column(key.name) for key in full_order]
     sample = (
@@ -50,19 +61,19 @@ def find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> l
         .orderBy(*sort_columns(full_order))
         .limit(2 * wanted)
         .select(
-            F.xxhash64(F.lit(0), *map(column, keys)).alias("group"),
+            _group_hash(keys).alias("group"),
             F.to_json(F.struct(*place), _CUT_FORMATS).alias("place"),
         )
         .collect()
     )
-    cuts = []
-    for _, rows in groupby(sample, key=lambda row: row.group):
-        cuts += [row.place for row in rows][_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-    return list(dict.fromkeys(cuts))
+    places = []
+    for _, group in groupby(sample, key=lambda row: row.group):
+        places += [row.place for row in group][_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return Cuts(list(dict.fromkeys(places)), tasks)
 
 
 def with_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], cuts: Sequence[str]
+    df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], cuts: Cuts
 ) -> DataFrame:
     """Place each row among the cuts of :func:`find_cuts`, without a shuffle.
 
@@ -72,13 +83,13 @@ def with_slices(
     """
     full_order = _full_order(keys, order)
     schema = df.select(*[column(key.name) for key in full_order]).schema
-    all_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(schema), _CUT_FORMATS)
+    all_cuts = F.from_json(F.lit(f"[{','.join(cuts.places)}]"), ArrayType(schema), _CUT_FORMATS)
 
     # A binary search for the number of cuts before the row, with one projection per halving.
     passed, cut, previous_cut = F.col("_passed"), F.col("_cut"), F.col("_previous_cut")
     is_past_cut = cut.isNotNull() & sorts_after(full_order, cut)
     df = df.withColumn("_passed", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
+    for power in reversed(range(len(cuts.places).bit_length())):
         stride = 2**power
         df = df.withColumn("_cut", F.get(all_cuts, passed + (stride - 1)))
         df = df.withColumn("_passed", F.when(is_past_cut, passed + stride).otherwise(passed))
@@ -96,5 +107,21 @@ def with_slices(
     return add_columns_once(df.withColumns(neighbours), placement).drop("_passed", *neighbours)
 
 
+def deal_slices(sliced: DataFrame, keys: Sequence[str], cuts: Cuts, spread_ties: bool) -> DataFrame:
+    """Shuffle the rows to their ``TASK``: slices are dealt in turn, and uncut groups are hashed.
+
+    With ``spread_ties``, a slice of tied rows stays as widely spread as it was read. Unlike a
+    random salt, the partition's number sends a row the same way when a lost task is run again.
+    """
+    lane = F.when(F.col(IS_TIED) & F.lit(spread_ties), F.spark_partition_id()).otherwise(0)
+    turn = F.when(F.col(IS_SLICED), F.shiftright(SLICE, 1) + lane).otherwise(_group_hash(keys))
+    tasks = sliced.withColumn(TASK, F.pmod(turn, cuts.tasks).cast("int"))
+    return tasks.repartitionById(cuts.tasks, TASK)
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(column, keys)) if keys else F.lit(0)
+
+
 def _full_order(keys: Sequence[str], order: Sequence[SortKey]) -> list[SortKey]:
     return [*map(ascending, keys), *(key for key in order if key.name not in keys)]

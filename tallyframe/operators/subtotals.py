@@ -34,9 +34,9 @@ def total(value: ColumnOrName) -> Measure:
     return Measure(F.sum(column(value)), F.sum)
 
 
-def line_count() -> Measure:
-    """The number of rows."""
-    return Measure(row_count(), F.sum, F.zeroifnull)
+def line_count(counted: str | None = None) -> Measure:
+    """The number of rows or, if each stands for a ``counted`` number of lines, of those lines."""
+    return Measure(F.sum(column(counted)) if counted else row_count(), F.sum, F.zeroifnull)
 
 
 def distinct_estimate(value: ColumnOrName, precision: int = 13) -> Measure:

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, all_of, column, row_count
 from tallyframe.functions.sort_keys import SortKey, sort_columns
-from tallyframe.operators.slices import IS_SLICED, IS_TIED, SLICE, find_cuts, with_slices
+from tallyframe.operators.slices import (
+    IS_SLICED,
+    IS_TIED,
+    SLICE,
+    TASK,
+    deal_slices,
+    find_cuts,
+    with_slices,
+)
 
-_LANE = "_lane"
 _ORDER_VALUE = "_order_value"
 _CARRY = "_carry"
 
@@ -103,14 +110,14 @@ def over_window(
     if taken := set(figures) & set(df.columns):
         raise ValueError(f"the table already has the columns {sorted(taken)}")
     cuts = find_cuts(df, keys, order)
-    if not cuts:
+    if not cuts.places:
         return _inside_groups(df, keys, order, figures)
 
     sliced = with_slices(df, keys, order, cuts)
-    # Rows that all tie needn't meet to be ranked, so they stay as widely spread as they were read.
+    # Rows that all tie get the same figures and needn't meet, unless they are to be numbered.
     spread_ties = all(figure.reach is not _Reach.EARLIER_ROWS for figure in figures.values())
-    lane = F.when(F.col(IS_TIED) & F.lit(spread_ties), F.spark_partition_id()).otherwise(0)
-    partial = _inside_groups(sliced.withColumn(_LANE, lane), [*keys, SLICE, _LANE], order, figures)
+    dealt = deal_slices(sliced, keys, cuts, spread_ties)
+    partial = _inside_groups(dealt, [*keys, SLICE, TASK], order, figures)
 
     # Each cut makes at most three slices, which bounds what is broadcast.
     carries = F.broadcast(_carries(sliced, keys, order, figures))

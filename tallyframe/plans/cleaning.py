@@ -84,9 +84,9 @@ def clean_history_table(
 ) -> DataFrame:
     """The clean sales history, stored by month; a rerun replaces it in one commit."""
     clean = clean_history(read_table(spark, data_dir, "invoice_lines"))
-    # Rebalancing gathers each month into few files, and splits a busy one over several tasks.
+    # Months are few, so each task writes a file per month rather than shuffling once more.
     with open_store(spark, output, "clean-history").commit() as commit:
-        return commit.write("history", clean.hint("rebalance", "month"), partition_by=["month"])
+        return commit.write("history", clean, partition_by=["month"])
 
 
 CLEAN_HISTORY_TABLE_SQL = f"""

@@ -1,31 +1,28 @@
 """Queries that read and write JSON texts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json_text import json_value, parse_json_object, to_json_object
+from tallyframe.functions.json_text import JsonPath, json_values, to_json_object
 from tallyframe.functions.retail import MESSAGE_KEYS
 from tallyframe.plans.sql_fragments import json_object_sql
 from tallyframe.sources.tables import read_table
 
-_OBJECTS = f"(SELECT message_id, {json_object_sql('json_string')} AS object FROM json_messages)"
-
+LINE_PATHS = {name: [key] for key, name in MESSAGE_KEYS.items()}
+PACK_SIZE_PATHS = {"key_value": ["myJSONKey"], "second_value": ["myJSONKey", "myJSONValue", 1]}
 
-def _with_message_fields(df: DataFrame, text: str) -> DataFrame:
-    """Add ``is_valid`` and the columns that a message's keys stand for."""
-    message = F.col("message")
-    fields = {name: message[key] for key, name in MESSAGE_KEYS.items()}
-    parsed = df.withColumn("message", parse_json_object(text, list(MESSAGE_KEYS)))
-    return parsed.withColumns({"is_valid": message.isNotNull(), **fields}).drop("message")
+_OBJECTS = f"(SELECT message_id, {json_object_sql('json_string')} AS object FROM json_messages)"
 
 
-def json_path_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's pack-size object as JSON, and the second size that it lists."""
-    return read_table(spark, data_dir, "json_messages").select(
-        "message_id",
-        json_value("json_string", "myJSONKey").alias("key_value"),
-        json_value("json_string", "myJSONKey", "myJSONValue", 1).alias("second_value"),
-    )
+def json_path_values(
+    spark: SparkSession, data_dir: str, *, paths: Mapping[str, JsonPath] = PACK_SIZE_PATHS
+) -> DataFrame:
+    """Each message's pack-size object as JSON and the second size it lists, or other ``paths``."""
+    messages = read_table(spark, data_dir, "json_messages")
+    found = messages.withColumn("found", json_values("json_string", paths))
+    return found.select("message_id", "found.*")
 
 
 JSON_PATH_VALUES_SQL = f"""
@@ -39,7 +36,10 @@ def lines_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's invoice number and description as JSON text, and as read back from that text."""
     lines = read_table(spark, data_dir, "day_lines")
     written = lines.select("line_id", to_json_object(MESSAGE_KEYS).alias("new_json"))
-    return _with_message_fields(written, "new_json").drop("is_valid")
+    # The text has just been written, so it needs none of the checks for broken messages.
+    schema = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
+    read_back = written.withColumn("line", F.from_json("new_json", schema, {"mode": "FAILFAST"}))
+    return read_back.select("line_id", "new_json", "line.*").withColumnsRenamed(MESSAGE_KEYS)
 
 
 LINES_TO_JSON_SQL = """
@@ -52,7 +52,8 @@ FROM day_lines
 def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming messages as typed columns, with the broken ones marked."""
     messages = read_table(spark, data_dir, "json_messages")
-    return _with_message_fields(messages, "json_string").drop("json_string")
+    parsed = messages.withColumn("line", json_values("json_string", LINE_PATHS))
+    return parsed.selectExpr("message_id", "line IS NOT NULL AS is_valid", "line.*")
 
 
 JSON_TO_RECORDS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import retail
 from tallyframe.functions.columns import column
 from tallyframe.functions.numbers import finite
-from tallyframe.operators.aggregates import count_rows
+from tallyframe.operators.aggregates import aggregate, count_rows
 from tallyframe.operators.filters import keep_after
 from tallyframe.operators.pivots import pivot_column_name, pivot_found, pivot_listed
 from tallyframe.plans.sql_fragments import DATED_HISTORY, FIRST_COLOR
@@ -25,7 +25,7 @@ def daily_country_pivot(
     spark: SparkSession, data_dir: str, *, countries: Mapping[str, str] = LISTED_COUNTRIES
 ) -> DataFrame:
     """Each day's sums of quantity and price, in a pair of columns per listed country."""
-    lines = sales.with_day(read_table(spark, data_dir, "invoice_lines"))
+    lines = sales.dated_sums(read_table(spark, data_dir, "invoice_lines"))
     measures = {"quantity": "quantity", "price": finite("unit_price")}
     return pivot_listed(lines, ["day"], "country", countries, measures)
 
@@ -42,7 +42,7 @@ def usa_pivot_column(
     spark: SparkSession, data_dir: str, *, after: str = "2011-12-05", output: str | None = None
 ) -> DataFrame:
     """The USA's quantities of the last days, read from the stored pivot over all countries found."""
-    lines = sales.with_day(read_table(spark, data_dir, "invoice_lines"))
+    lines = sales.dated_sums(read_table(spark, data_dir, "invoice_lines"))
     tables = numbered_tables("daily_pivot", sales.daily_pivot(lines))
     quantity = F.lit(None).cast("bigint")
     for wide in open_store(spark, output, "daily-pivot").publish(tables).values():
@@ -81,10 +81,11 @@ SELECT stock_code, quantity, count(*) AS line_count FROM invoice_lines GROUP BY
 def monthly_color_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's units sold, by the first color named in the description."""
     color = F.coalesce(retail.description_color(), F.lit(""))
-    history = read_table(spark, data_dir, "invoice_lines")
-    lines = history.withColumns({"month": retail.history_month(), "color": color})
+    lines = read_table(spark, data_dir, "invoice_lines").withColumn("color", color)
+    sums = aggregate(lines, ["invoice_date", "color"], ["sum(quantity) AS units"])
+    by_month = sums.withColumn("month", retail.history_month())
     labels = {name: name.lower() for name in retail.COLORS} | {"": "no_color"}
-    units = pivot_listed(lines, ["month"], "color", labels, {"units": "quantity"}, name="{label}")
+    units = pivot_listed(by_month, ["month"], "color", labels, {"units": "units"}, name="{label}")
     return units.fillna(0)
 
 

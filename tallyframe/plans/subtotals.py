@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.functions.retail import history_month
 from tallyframe.functions.sort_keys import ascending, descending
 from tallyframe.operators import subtotals
+from tallyframe.operators.aggregates import count_rows
 from tallyframe.operators.nulls import drop_missing
 from tallyframe.operators.ordering import sort_rows
 from tallyframe.plans.sql_fragments import DATED_HISTORY
@@ -53,7 +54,8 @@ def daily_country_rollup(
 
     ``levels=[1]`` delivers only the day subtotals, and ``levels=[3]`` only the grand total.
     """
-    return sales.daily_rollup(sales.with_day(read_table(spark, data_dir, "invoice_lines")), levels)
+    history = read_table(spark, data_dir, "invoice_lines")
+    return sales.daily_rollup(sales.dated_sums(history), levels)
 
 
 DAILY_COUNTRY_ROLLUP_SQL = _daily_totals_sql("ROLLUP")
@@ -71,7 +73,8 @@ def daily_country_cube(
     spark: SparkSession, data_dir: str, *, levels: Collection[int] | None = None
 ) -> DataFrame:
     """Total quantities for every combination of day and country, each also taken as a whole."""
-    return sales.daily_cube(sales.with_day(read_table(spark, data_dir, "invoice_lines")), levels)
+    history = read_table(spark, data_dir, "invoice_lines")
+    return sales.daily_cube(sales.dated_sums(history), levels)
 
 
 DAILY_COUNTRY_CUBE_SQL = _daily_totals_sql("CUBE")
@@ -83,9 +86,10 @@ def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Subtotals merge the sketches of their cells, so they count each customer once.
     """
     lines = drop_missing(read_table(spark, data_dir, "invoice_lines"), names=["customer_id"])
+    visits = count_rows(lines, ["invoice_date", "country", "customer_id"])
     measures = {
-        "line_count": subtotals.line_count(),
+        "line_count": subtotals.line_count("line_count"),
         "approx_customers": subtotals.distinct_estimate("customer_id"),
     }
-    by_month = lines.withColumn("month", history_month())
+    by_month = visits.withColumn("month", history_month())
     return subtotals.cube(by_month, ["month", "country"], measures)

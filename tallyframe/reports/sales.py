@@ -28,6 +28,16 @@ def with_day(history: DataFrame) -> DataFrame:
     return history.withColumn("day", retail.history_day())
 
 
+def dated_sums(history: DataFrame) -> DataFrame:
+    """A stand-in for :func:`with_day` in reports that only sum by day and country.
+
+    Many lines share a date text, and reading it costs more than all else that is done per line.
+    So quantities and finite prices are summed per text and country first.
+    """
+    sums = [F.sum("quantity").alias("quantity"), F.sum(finite("unit_price")).alias("unit_price")]
+    return with_day(aggregate(history, ["invoice_date", "country"], sums))
+
+
 def with_typed_time(history: DataFrame) -> DataFrame:
     """Replace the history's date text, in its place, by ``invoice_time``."""
     typed = history.withColumn("invoice_date", retail.history_time())

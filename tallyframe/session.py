@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
 }
 
 _JOBS_SIDE_BY_SIDE = 8
+_LEAST_ROWS_PER_TASK = 20_000
+_LEAST_TASKS = 8
 
 
 def build_session(
@@ -51,9 +53,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_width(spark: SparkSession, rows: int | None = None) -> int:
+    """The number of tasks over which the session spreads a shuffle, or fewer for few ``rows``."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    width = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return width if rows is None else min(width, max(rows // _LEAST_ROWS_PER_TASK, _LEAST_TASKS))
 
 
 def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:

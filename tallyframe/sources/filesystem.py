@@ -3,9 +3,16 @@
 They go through Hadoop's file system classes, so they work wherever Spark itself can read.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The path for Spark's readers, which would take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """Small files and listings on any storage that the session is configured for."""
 

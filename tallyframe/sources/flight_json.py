@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyframe.functions.columns import all_of, any_of
-from tallyframe.functions.json_text import json_members
+from tallyframe.functions.columns import any_of
+from tallyframe.functions.json_text import json_record
 from tallyframe.operators.projection import add_columns_once
 from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, SKIPPED
 
@@ -22,8 +22,6 @@ FLIGHT_SCHEMA = StructType(
 )
 FLIGHT_COLUMNS = ("dest_country_name", "origin_country_name", "flight_count")
 
-_JSON_KINDS = {StringType(): "string", LongType(): "integer"}
-
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the ``FLIGHT_COLUMNS``, each line's ``status`` and its ``outcome``.
@@ -33,23 +31,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Spark's own reader would enforce neither the types nor the required field. Blank lines are
     skipped.
     """
-    members = F.col("_members")
-    values, fitting, lacking = [], [members.isNotNull()], []
-    for field in FLIGHT_SCHEMA:
-        kind, scalar = members[field.name]["kind"], members[field.name]["scalar"]
-        value = F.when(kind == _JSON_KINDS[field.dataType], scalar.try_cast(field.dataType))
-        values.append(value)
-        fitting.append(kind.isNull() | value.isNotNull())
-        if not field.nullable:
-            lacking.append(kind.isNull())
-
-    fits = all_of(fitting)
-    status = F.when(~fits, "malformed").when(any_of(lacking), "no_count").otherwise("ok")
+    record = F.col("_record")
+    lacks_required = any_of(record[f.name].isNull() for f in FLIGHT_SCHEMA if not f.nullable)
+    status = F.when(record.isNull(), "malformed").when(lacks_required, "no_count").otherwise("ok")
     is_blank = ~F.col("raw_line").rlike(r"(?U)\S")
     outcome = F.when(status == "ok", RECORD).when(is_blank, SKIPPED).otherwise(REJECTED)
-    columns = [
-        F.when(fits, value).alias(name, metadata=field.metadata)
-        for name, field, value in zip(FLIGHT_COLUMNS, FLIGHT_SCHEMA, values)
+    values = [
+        record[field.name].alias(name, metadata=field.metadata)
+        for name, field in zip(FLIGHT_COLUMNS, FLIGHT_SCHEMA)
     ]
-    parsed = add_columns_once(lines, {"_members": json_members("raw_line")})
-    return parsed.select(*lines.columns, *columns, status.alias("status"), outcome.alias(OUTCOME))
+    parsed = add_columns_once(lines, {"_record": json_record("raw_line", FLIGHT_SCHEMA)})
+    return parsed.select(*lines.columns, *values, status.alias("status"), outcome.alias(OUTCOME))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.json_text import json_members
+from tallyframe.functions.json_text import json_members, member_key, member_kind
 from tallyframe.functions.numbers import is_integer_text, is_number_text
 from tallyframe.functions.times import ISO_TIME, parse_time
 from tallyframe.sources.retail_csv import CsvField, is_filler, with_field_texts
@@ -17,11 +17,13 @@ _BIT = {kind: 2**place for place, kind in enumerate(_KINDS)}
 
 def infer_json_schema(lines: DataFrame) -> DataFrame:
     """Each top-level key of the lines that are JSON objects, its type, and how often it is filled."""
-    members = lines.select(F.explode(json_members("raw_line")).alias("field_name", "member"))
-    kind = F.col("member.kind")
-    bit = F.coalesce(*[F.when(kind == name, bit) for name, bit in _BIT.items()])
-    return members.groupBy("field_name").agg(
-        _common_type(F.bit_or(bit)).alias("field_type"), F.count(kind).alias("filled")
+    members = lines.select(F.explode(json_members("raw_line")).alias("member"))
+    kinds = members.select(
+        member_key("member").alias("field_name"), member_kind("member").alias("kind")
+    )
+    bit = F.coalesce(*[F.when(F.col("kind") == kind, bit) for kind, bit in _BIT.items()])
+    return kinds.groupBy("field_name").agg(
+        _common_type(F.bit_or(bit)).alias("field_type"), F.count("kind").alias("filled")
     )
 
 

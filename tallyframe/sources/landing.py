@@ -7,13 +7,15 @@ rises within a file.
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from posixpath import dirname
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import lookup_join
-from tallyframe.sources.filesystem import FileSystem
+from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.sources.tables import FILE_LINES_SCHEMA
 
 
@@ -34,7 +36,7 @@ class Landing(ABC):
 
 
 def open_landing(spark: SparkSession, location: str, pattern: str) -> Landing:
-    """The files in any folder under ``location`` whose own name matches ``pattern``.
+    """The files at ``location``, or in any folder under it, whose own name matches ``pattern``.
 
     The pattern may use ``*``, ``?`` and classes like ``[0-9]``. A location that ends in
     ``.parquet`` is a table of lines.
@@ -47,10 +49,12 @@ def open_landing(spark: SparkSession, location: str, pattern: str) -> Landing:
 class FolderTree(Landing):
     """Real files, listed once. As always in Spark, names starting with ``_`` or ``.`` are hidden."""
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str):
-        self._spark, self._root = spark, root
-        self._prefix = FileSystem(spark).absolute(root).rstrip("/") + "/"
-        self._text = spark.read.text(root, pathGlobFilter=pattern, recursiveFileLookup=True)
+    def __init__(self, spark: SparkSession, location: str, pattern: str):
+        files = FileSystem(spark)
+        self._spark = spark
+        self._root = (dirname(location) or ".") if files.is_file(location) else location
+        self._prefix = files.absolute(self._root).rstrip("/") + "/"
+        self._text = self._read([location], pathGlobFilter=pattern)
 
     def lines(self) -> DataFrame:
         return self._as_lines(self._text)
@@ -62,11 +66,12 @@ class FolderTree(Landing):
 
     def lines_of(self, file_names: DataFrame) -> DataFrame:
         # The names are part of a listing that is already in memory; other files stay unopened.
-        names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.file_name) for row in file_names.collect()]
-        if not names:
-            return self.lines().limit(0)
-        paths = [f"{self._root}/{name}" for name in names]
-        return self._as_lines(self._spark.read.text(paths, recursiveFileLookup=True))
+        paths = [f"{self._root}/{row.file_name}" for row in file_names.collect()]
+        return self._as_lines(self._read(paths)) if paths else self.lines().limit(0)
+
+    def _read(self, paths: Sequence[str], **options: str) -> DataFrame:
+        globs = [literal_glob(path) for path in paths]
+        return self._spark.read.text(globs, recursiveFileLookup=True, **options)
 
     def _as_lines(self, text: DataFrame) -> DataFrame:
         return text.select(

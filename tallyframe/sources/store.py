@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyframe.session import run_side_by_side
-from tallyframe.sources.filesystem import FileSystem
+from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.workspace import new_folder
 
 COMMIT = "commit"
@@ -73,8 +73,8 @@ class Store:
         folders = [commit.folder(table) for commit in commits]
         description = json.loads(self.files.read(f"{folders[-1]}/{_DESCRIPTION_FILE}"))
         schema = StructType.fromJson(description["schema"]).add(StructField(COMMIT, StringType()))
-        base = f"{self.root}/{table}"
-        stored = self.spark.read.load(folders, description["format"], schema, basePath=base)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        stored = reader.load([literal_glob(folder) for folder in folders], description["format"])
         return stored if stored.columns == schema.names else stored.to(schema.toNullable())
 
 

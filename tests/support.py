@@ -1,12 +1,12 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,12 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return [_plain(row) for row in zip(*(values.to_pylist() for values in table.columns))]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+    """The expression's result for each of the values, which it finds in the column ``value``."""
+    results = frame(spark, [(value,) for value in values], f"value {kind}").select(expression)
+    return [result for (result,) in rows_of(results)]
+
+
 def assert_same_rows(actual, expected) -> None:
     """Compare two bags of rows; floating-point numbers may differ in their last digits."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
@@ -56,6 +62,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def land_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
+    """Write text files, given by name and lines, under a folder."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan as ``explain("formatted")`` prints it."""
     execution = df._jdf.queryExecution()

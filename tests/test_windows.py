@@ -49,7 +49,7 @@ def skewed(spark):
     ids=lambda order: "-".join(key.name for key in order),
 )
 def test_figures_equal_those_of_a_plain_window(skewed, keys, order):
-    assert len(find_cuts(skewed, keys, order)) > 3
+    assert len(find_cuts(skewed, keys, order).places) > 3
     window = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     pairs = {
         "rank": (windows.rank(), F.rank().over(window)),
@@ -81,11 +81,12 @@ def test_only_large_groups_are_cut_and_their_slices_are_small(skewed):
 
 
 def test_many_cuts_keep_the_plan_manageable(spark):
-    numbers = spark.range(400_000).select("id", (F.col("id") % 1000).alias("units"))
+    rows = 5_200_000
+    numbers = spark.range(rows)
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": "256"}):
-        assert len(find_cuts(numbers, [], [descending("id")])) > 900
+        assert len(find_cuts(numbers, [], [descending("id")]).places) > 900
         ranked = windows.over_window(numbers, [], [descending("id")], {"rank": windows.rank()})
-        assert ranked.where(F.col("rank") == 400_000 - F.col("id")).count() == 400_000
+        assert ranked.where(F.col("rank") == rows - F.col("id")).count() == rows
 
 
 def test_small_groups_need_only_a_plain_window(spark):
