@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
+from tallyframe.operators.aggregates import count_rows
 
 VALUES_PER_TABLE = 2_000
 
@@ -57,15 +58,15 @@ def pivot_found(
     measures. It is read more than once, so store or checkpoint it. Missing cells hold ``empty``.
 
     Usually there is one wide table. If there are more values than one table can sensibly hold,
-    they continue in further tables with the same rows, so that none is left out. Column names
-    are safe to store even for values that differ only in case; :func:`pivot_column_name` finds
-    a column by its exact value.
+    they continue in further tables with the same rows, so that none is left out. Of values that
+    differ only in case or punctuation, the one with the most cells gets the plain column name and
+    the others a suffix; :func:`pivot_column_name` finds a column by its exact value.
     """
-    as_text = column(on).cast("string")
-    found = cells.select(column(on)).distinct().orderBy(column(on)).select(as_text)
-    pages = batched((row[0] for row in found.toLocalIterator()), values_per_table)
-    for values in chain([next(pages, ())], pages):
-        yield _spread(cells, keys, on, values, empty)
+    found = count_rows(cells, [on], "_cells").orderBy(column(on))
+    found = found.select(column(on).cast("string"), "_cells")
+    pages = batched(found.toLocalIterator(), values_per_table)
+    for page in chain([next(pages, ())], pages):
+        yield _spread(cells, keys, on, _distinct_labels(Counter(dict(page))), empty)
 
 
 def pivot_column_name(wide: DataFrame, value: str | None, measure: str) -> str | None:
@@ -80,15 +81,15 @@ def _spread(
     cells: DataFrame,
     keys: Sequence[str],
     on: str,
-    values: Sequence[str | None],
+    labels: Mapping[str | None, str],
     empty: int | float | None,
 ) -> DataFrame:
-    if not values:
+    if not labels:
         return cells.select(*map(column, keys))
     measures = [name for name in cells.columns if name not in (*keys, on)]
     # The leading sign keeps null apart from any text.
     tag = F.coalesce(F.concat(F.lit("="), column(on).cast("string")), F.lit("null"))
-    tags = ["null" if value is None else f"={value}" for value in values]
+    tags = ["null" if value is None else f"={value}" for value in labels]
     # Shuffling the narrow cells first saves shuffling wide, mostly empty partial rows.
     wide = (
         cells.repartition(*map(column, keys))
@@ -99,7 +100,7 @@ def _spread(
     )
     described = {
         f"{label}_{measure}": {_VALUE_KEY: value, _MEASURE_KEY: measure}
-        for value, label in zip(values, _distinct_labels(values))
+        for value, label in labels.items()
         for measure in measures
     }
     wide = wide.toDF(*keys, *described)
@@ -110,11 +111,12 @@ def _spread(
     return wide.to(schema)
 
 
-def _distinct_labels(values: Sequence[str | None]) -> Iterator[str]:
-    """Readable labels that differ even if case is ignored, as it is in column names."""
-    uses = Counter()
-    for value in values:
+def _distinct_labels(cell_counts: Counter[str | None]) -> dict[str | None, str]:
+    """A readable label per value. Labels differ even if case is ignored, as in column names."""
+    labels, uses = {}, Counter()
+    for value, _ in cell_counts.most_common():
         label = "null" if value is None else re.sub(r"[^\w-]+", "_", value)
         folded = label.upper().casefold()
         uses[folded] += 1
-        yield label if uses[folded] == 1 else f"{label}~{uses[folded]}"
+        labels[value] = label if uses[folded] == 1 else f"{label}~{uses[folded]}"
+    return {value: labels[value] for value in cell_counts}

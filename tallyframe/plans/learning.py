@@ -9,6 +9,7 @@ from tallyframe.models.recommendations import recommend
 from tallyframe.models.regression import fit_additive_model
 from tallyframe.models.segments import assign_segments
 from tallyframe.operators.aggregates import aggregate
+from tallyframe.operators.nulls import drop_missing
 from tallyframe.operators.sampling import DEFAULT_SEED, key_draw
 from tallyframe.sources.tables import read_table
 
@@ -105,7 +106,7 @@ def customer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5)
         "avg_price": "avg(unit_price)",
     }
     figures = [f"{formula} AS {name}" for name, formula in habits.items()]
-    customers = aggregate(purchases, ["customer_id"], figures)
+    customers = aggregate(drop_missing(purchases, names=["customer_id"]), ["customer_id"], figures)
     return assign_segments(customers, [F.log(name) for name in habits], segments)
 
 
