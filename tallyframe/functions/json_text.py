@@ -9,7 +9,15 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tallyframe.functions.columns import ColumnOrName, all_of, column, let
 from tallyframe.functions.numbers import is_integer_text
@@ -26,6 +34,7 @@ _STRICT = {
 }
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_PLAIN_TYPES = (StringType, NumericType, BooleanType)
 
 
 def to_json_object(members: Mapping[str, ColumnOrName]) -> Column:
@@ -60,29 +69,32 @@ def json_record(text: ColumnOrName, schema: StructType) -> Column:
     Absent keys are null and further keys are ignored. A text field takes only JSON strings, and
     an integer field only numbers without fraction or exponent.
     """
-    # Spark would turn any value into text, whereas a variant remembers its kind.
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    types = {field.name: field.dataType for field in schema} | dict.fromkeys(texts, VariantType())
+    if not all(isinstance(field.dataType, _PLAIN_TYPES) for field in schema):
+        raise ValueError("the fields must be texts, numbers or truth values")
 
     def record(found: Column) -> Column:
-        kinds = [F.schema_of_variant(found[name]) for name in texts]
-        fits = all_of(F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)) for kind in kinds)
-        fields = [found[field.name].cast(field.dataType).alias(field.name) for field in schema]
-        return F.when(fits, F.struct(*fields))
+        values, checks = [], []
+        for field in schema:
+            value = found[_STRING_TAG + field.name]
+            if isinstance(field.dataType, StringType):
+                checks.append(value.isNull() | value.startswith(_STRING_TAG))
+                value = _without_tag(value)
+            values.append(value.alias(field.name))
+        return F.when(all_of(checks), F.struct(*values))
 
-    return _read_sole_object(column(text), _record_type(types), record)
+    types = {_STRING_TAG + field.name: field.dataType for field in schema}
+    return _read_sole_object(_with_tagged_strings(text), _record_type(types), record)
 
 
 def json_members(text: ColumnOrName) -> Column:
     """A list of the object's members, to be read by :func:`member_key` and :func:`member_kind`."""
-    # Read as text, "12" and 12 would look alike, so each string gets a leading tag beforehand.
-    tagged = F.regexp_replace(column(text), _STRING_TOKEN, f'"{_STRING_TAG}$1')
-    return _read_sole_object(tagged, MapType(StringType(), StringType()), _last_entries)
+    members = MapType(StringType(), StringType())
+    return _read_sole_object(_with_tagged_strings(text), members, _last_entries)
 
 
 def member_key(member: ColumnOrName) -> Column:
     """The key of one of the :func:`json_members`."""
-    return F.substr(column(member)["key"], F.lit(len(_STRING_TAG) + 1))
+    return _without_tag(column(member)["key"])
 
 
 def member_kind(member: ColumnOrName) -> Column:
@@ -98,6 +110,15 @@ def member_kind(member: ColumnOrName) -> Column:
     )
 
 
+def _with_tagged_strings(text: ColumnOrName) -> Column:
+    """Start every string, keys included, with a tag. Spark would read "12" and 12 as one text."""
+    return F.regexp_replace(column(text), _STRING_TOKEN, f'"{_STRING_TAG}$1')
+
+
+def _without_tag(tagged: Column) -> Column:
+    return F.substr(tagged, F.lit(len(_STRING_TAG) + 1))
+
+
 def _record_type(types: Mapping[str, DataType]) -> StructType:
     record = StructType().add(_END, StringType())
     for key, data_type in types.items():

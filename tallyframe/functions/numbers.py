@@ -57,13 +57,21 @@ def finite(number: ColumnOrName) -> Column:
 
 
 def round_half_up(number: ColumnOrName, decimals: int = 0) -> Column:
-    """Commercial rounding: exact halves go away from zero."""
-    return F.round(column(number), decimals)
+    """Commercial rounding of a double: exact halves go away from zero."""
+    number = column(number)
+    if decimals:
+        return F.round(number, decimals)
+    nearest = round_half_even(number)
+    is_half = F.abs(number - nearest) == 0.5
+    return F.when(is_half, number + F.signum(number) / 2).otherwise(nearest)
 
 
 def round_half_even(number: ColumnOrName, decimals: int = 0) -> Column:
-    """Banker's rounding: exact halves go to the even neighbour."""
-    return F.bround(column(number), decimals)
+    """Banker's rounding of a double: exact halves go to the even neighbour."""
+    if decimals:
+        return F.bround(column(number), decimals)
+    # Whole numbers don't need bround's detour through decimal text. Adding 0 turns -0 into 0.
+    return F.rint(column(number)) + 0.0
 
 
 def to_cents(price: ColumnOrName) -> Column:

@@ -80,5 +80,7 @@ def _as_iso_text(text: Column, layout: str) -> Column:
             shape += re.escape(piece)
     if not groups.keys() >= {"y", "M", "d"}:
         raise ValueError(f"layout {layout!r} needs a year, a month and a day")
+    if ISO_TIME.startswith(layout):
+        return F.when(text.rlike(rf"\A{shape}\z"), text)
     iso = "{y}-{M}-{d} {H}:{m}:{s}".format_map({"H": "00", "m": "00", "s": "00", **groups})
     return F.regexp_replace(text, rf"(?s)\A(?:{shape}|.*)\z", iso)

@@ -18,19 +18,21 @@ def report_history(
     """Turn all exports into the stored sales reports.
 
     The files are parsed once into ``records``, which carry their day and are also offered as a
-    view. Every report then reads only its own columns of that table.
+    view. Every report then reads only its own columns of that table, and those by day and country
+    share one table of ``daily_sums``.
     """
     lines = open_landing(spark, location, CSV_FILES).lines()
     with open_store(spark, output, "history-report").commit() as commit:
         records = commit.write("records", sales.with_day(read_records(lines, HISTORY_FIELDS)))
+        sums = commit.write("daily_sums", sales.daily_sums(records))
         reports = {
             "totals": sales.overall_totals(records),
             "invoice_line_counts": sales.invoice_line_counts(records),
             "invoice_statistics": sales.invoice_statistics(records),
             "customer_day_ranks": sales.customer_day_ranks(records),
-            "daily_rollup": sales.daily_rollup(records),
-            "daily_cube": sales.daily_cube(records),
-            **numbered_tables("daily_pivot", sales.daily_pivot(records)),
+            "daily_rollup": sales.daily_rollup(sums),
+            "daily_cube": sales.daily_cube(sums),
+            **numbered_tables("daily_pivot", sales.daily_pivot(sums)),
         }
         stored = commit.write_all(reports)
     records.createOrReplaceTempView(view)

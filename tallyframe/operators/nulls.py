@@ -21,6 +21,12 @@ def drop_missing(df: DataFrame, how: str = "any", names: Sequence[str] | None =
     return df.where(all_of(present) if how == "any" else any_of(present))
 
 
+def keep_missing(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The rows that :func:`drop_missing` would drop because any of the columns is missing."""
+    present = [_is_present(df, name) for name in resolve_names(df, names or df.columns)]
+    return df.where(~all_of(present))
+
+
 def fill_each(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Fill each named column's missing values with its own value.
 

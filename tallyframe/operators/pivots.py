@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +77,17 @@ def pivot_column_name(wide: DataFrame, value: str | None, measure: str) -> str |
     return None
 
 
+def pivot_column(
+    tables: Iterable[DataFrame], keys: Sequence[str], value: str | None, measure: str
+) -> DataFrame:
+    """The keys and one value's measure from :func:`pivot_found`; null if the value wasn't found."""
+    tables = list(tables)
+    for wide in tables:
+        if name := pivot_column_name(wide, value, measure):
+            return wide.select(*map(column, keys), column(name).alias(measure))
+    return tables[0].select(*map(column, keys), F.lit(None).alias(measure))
+
+
 def _spread(
     cells: DataFrame,
     keys: Sequence[str],

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, row_count
@@ -59,9 +59,10 @@ def exact_quantiles(
     counts = checkpoint(counts.withColumn("is_total", is_total))
     groups = ["is_total", *keys]
     figures = {"_at_or_below": running_sum("_rows"), "_all": group_sum("_rows")}
-    accumulated = over_window(counts, groups, [ascending(name)], figures)
+    order = [ascending(name)]
+    accumulated = over_window(counts, groups, order, figures, largest_group=counts.count())
 
-    def quantile(share: float):
+    def quantile(share: float) -> Column:
         is_reached = F.col("_at_or_below") >= F.col("_all") * Decimal(str(share))
         return F.min(F.when(is_reached, column(name)))
 

@@ -1,4 +1,4 @@
-"""Appending tables to each other and removing repeated rows."""
+"""Appending tables to each other, and removing or restoring repeated rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,14 +7,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column
+from tallyframe.session import shuffle_width
 from tallyframe.sources.generated import from_rows
 
+_COPIES_PER_RUN = 10_000
+
 
 def distinct_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Each combination of the columns (by default, all) once; null equals null."""
     return df.select(*map(column, names or df.columns)).distinct()
 
 
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, without that column.
+
+    This undoes a count of equal rows. Many copies of one row are made in runs, by many tasks.
+    """
+    last_run = F.floor((column(copies) - 1) / _COPIES_PER_RUN)
+    runs = df.where(column(copies) > 0).withColumn("_run", F.explode(F.sequence(F.lit(0), last_run)))
+    # Runs are small for the rows they become, so Spark must not merge their partitions by size.
+    spread = runs.repartition(shuffle_width(df.sparkSession), *map(column, runs.columns))
+    length = F.least(column(copies) - F.col("_run") * _COPIES_PER_RUN, F.lit(_COPIES_PER_RUN))
+    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), length.cast("int"))))
+    return repeated.drop(copies, "_run", "_copy")
+
+
 def append_rows(df: DataFrame, rows: Iterable[Sequence]) -> DataFrame:
     """Append hand-made rows by position, refusing those that don't fit the table's schema."""
     return df.union(from_rows(df.sparkSession, rows, df.schema))

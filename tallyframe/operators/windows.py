@@ -24,6 +24,8 @@ from tallyframe.operators.slices import (
     with_slices,
 )
 
+UNCUT_GROUP_ROWS = 200_000
+
 _ORDER_VALUE = "_order_value"
 _CARRY = "_carry"
 
@@ -97,18 +99,26 @@ def group_sum(value: ColumnOrName) -> Figure:
 
 
 def over_window(
-    df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], figures: Mapping[str, Figure]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[SortKey],
+    figures: Mapping[str, Figure],
+    *,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add window figures per group of ``keys``; without keys the table is one group.
 
     Ranks and row numbers are ``bigint``. End the order with a unique column to make running
     figures advance row by row. ``df`` is read more than once, so checkpoint it first if it is
-    costly or not repeatable.
+    costly or not repeatable. If a bound on the rows of the ``largest_group`` is known to be within
+    ``UNCUT_GROUP_ROWS``, nothing needs cutting and ``df`` is read once.
     """
     if not order:
         raise ValueError("a window needs an order")
     if taken := set(figures) & set(df.columns):
         raise ValueError(f"the table already has the columns {sorted(taken)}")
+    if largest_group is not None and largest_group <= UNCUT_GROUP_ROWS:
+        return _inside_groups(df, keys, order, figures)
     cuts = find_cuts(df, keys, order)
     if not cuts.places:
         return _inside_groups(df, keys, order, figures)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.retail import EMPTY_DESCRIPTION, MISSING_DESCRIPTION
 from tallyframe.functions.text import first_present_text
-from tallyframe.operators.nulls import drop_missing, fill_each, fill_missing, replace_values
+from tallyframe.operators import nulls
 from tallyframe.plans.sql_fragments import DATED_HISTORY
 from tallyframe.reports.sales import clean_history
 from tallyframe.sources.store import open_store
@@ -27,7 +27,7 @@ SELECT line_id, coalesce(description, customer_id::VARCHAR) AS label FROM day_li
 
 def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history lines in which no value is missing."""
-    return drop_missing(read_table(spark, data_dir, "invoice_lines"), "any")
+    return nulls.drop_missing(read_table(spark, data_dir, "invoice_lines"), "any")
 
 
 COMPLETE_LINES_SQL = """
@@ -37,7 +37,7 @@ SELECT * FROM invoice_lines WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(unit_pric
 
 def nonempty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the rows in which every value is missing."""
-    return drop_missing(read_table(spark, data_dir, "invoice_lines"), "all")
+    return nulls.drop_missing(read_table(spark, data_dir, "invoice_lines"), "all")
 
 
 NONEMPTY_LINES_SQL = """
@@ -47,11 +47,19 @@ WHERE coalesce(invoice_no, stock_code, description, invoice_date, country) IS NO
 """
 
 
+def guest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history lines without a customer, which all reports per customer leave out."""
+    return nulls.keep_missing(read_table(spark, data_dir, "invoice_lines"), ["customer_id"])
+
+
+GUEST_LINES_SQL = "SELECT * FROM invoice_lines WHERE customer_id IS NULL"
+
+
 def drop_unidentified_lines(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] = ("stock_code", "invoice_no")
 ) -> DataFrame:
     """The daily lines that have a stock code or an invoice number."""
-    return drop_missing(read_table(spark, data_dir, "day_lines"), "all", names)
+    return nulls.drop_missing(read_table(spark, data_dir, "day_lines"), "all", names)
 
 
 DROP_UNIDENTIFIED_LINES_SQL = """
@@ -65,9 +73,9 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "day_lines")
         .select("line_id", "invoice_no", "stock_code", own_fill, "description", "customer_id")
-        .transform(fill_missing, "all", ["invoice_no", "stock_code"])
-        .transform(fill_each, {"stock_code_own_fill": 5, "description": MISSING_DESCRIPTION})
-        .transform(replace_values, {"": EMPTY_DESCRIPTION}, ["description"])
+        .transform(nulls.fill_missing, "all", ["invoice_no", "stock_code"])
+        .transform(nulls.fill_each, {"stock_code_own_fill": 5, "description": MISSING_DESCRIPTION})
+        .transform(nulls.replace_values, {"": EMPTY_DESCRIPTION}, ["description"])
     )
 
 

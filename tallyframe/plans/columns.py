@@ -1,6 +1,6 @@
 """Queries that reshape rows and compute new columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ LINE_FORMULAS = {
     "below_price": "(bigint(quantity) + 5) * 200 - 6 < unit_price",
 }
 
+OVERVIEW_FIGURES = (
+    "count(*) AS records",
+    "avg(flight_count) AS avg_count",
+    "count(DISTINCT dest_country_name) AS destinations",
+    "count(DISTINCT origin_country_name) AS origins",
+)
+
 ORIGINS_QUESTION = """
 WITH routes AS (
     SELECT `This Long Column-Name` AS origin, dest_country_name, count(*) AS records,
@@ -65,6 +72,21 @@ FROM flight_counts
 """
 
 
+def flight_overview(
+    spark: SparkSession, data_dir: str, *, figures: Sequence[str] = OVERVIEW_FIGURES
+) -> DataFrame:
+    """One row of aggregates over all flight records, selected as SQL text like any column."""
+    return project(read_table(spark, data_dir, "flight_counts"), *figures)
+
+
+FLIGHT_OVERVIEW_SQL = """
+SELECT count(*) AS records, avg(flight_count) AS avg_count,
+    count(DISTINCT dest_country_name) AS destinations,
+    count(DISTINCT origin_country_name) AS origins
+FROM flight_counts
+"""
+
+
 def flight_sql_over_view(
     spark: SparkSession, data_dir: str, *, question: str = ORIGINS_QUESTION
 ) -> DataFrame:

@@ -86,7 +86,7 @@ FROM invoice_lines GROUP BY stock_code
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's period of activity, invoices, cancellations, products and net revenue."""
-    return sales.customer_summaries(sales.with_day(read_table(spark, data_dir, "invoice_lines")))
+    return sales.customer_summaries(read_table(spark, data_dir, "invoice_lines"))
 
 
 CUSTOMER_PROFILES_SQL = f"""

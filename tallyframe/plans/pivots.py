@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import retail
-from tallyframe.functions.columns import column
-from tallyframe.functions.numbers import finite
 from tallyframe.operators.aggregates import aggregate, count_rows
 from tallyframe.operators.filters import keep_after
-from tallyframe.operators.pivots import pivot_column_name, pivot_found, pivot_listed
+from tallyframe.operators.pivots import pivot_column, pivot_found, pivot_listed
 from tallyframe.plans.sql_fragments import DATED_HISTORY, FIRST_COLOR
 from tallyframe.reports import sales
 from tallyframe.reports.flights import DESTINATION, ORIGIN
@@ -25,9 +23,9 @@ def daily_country_pivot(
     spark: SparkSession, data_dir: str, *, countries: Mapping[str, str] = LISTED_COUNTRIES
 ) -> DataFrame:
     """Each day's sums of quantity and price, in a pair of columns per listed country."""
-    lines = sales.dated_sums(read_table(spark, data_dir, "invoice_lines"))
-    measures = {"quantity": "quantity", "price": finite("unit_price")}
-    return pivot_listed(lines, ["day"], "country", countries, measures)
+    sums = sales.daily_sums(read_table(spark, data_dir, "invoice_lines"))
+    measures = {"quantity": "quantity", "price": "price"}
+    return pivot_listed(sums, ["day"], "country", countries, measures)
 
 
 _COUNTRY_SUMS = ", ".join(
@@ -41,15 +39,13 @@ DAILY_COUNTRY_PIVOT_SQL = f"SELECT day, {_COUNTRY_SUMS} FROM {DATED_HISTORY} GRO
 def usa_pivot_column(
     spark: SparkSession, data_dir: str, *, after: str = "2011-12-05", output: str | None = None
 ) -> DataFrame:
-    """The USA's quantities of the last days, read from the stored pivot over all countries found."""
-    lines = sales.dated_sums(read_table(spark, data_dir, "invoice_lines"))
-    tables = numbered_tables("daily_pivot", sales.daily_pivot(lines))
-    quantity = F.lit(None).cast("bigint")
-    for wide in open_store(spark, output, "daily-pivot").publish(tables).values():
-        if name := pivot_column_name(wide, "USA", "quantity"):
-            quantity = column(name)
-            break
-    return keep_after(wide, "day", after).select("day", quantity.alias("usa_quantity"))
+    """The USA's quantities of the last days, read from the stored pivot of all countries found."""
+    history = read_table(spark, data_dir, "invoice_lines")
+    with open_store(spark, output, "daily-pivot").commit() as commit:
+        sums = commit.write("daily_sums", sales.daily_sums(history))
+        wide = commit.write_all(numbered_tables("daily_pivot", sales.daily_pivot(sums)))
+    usa = pivot_column(wide.values(), ["day"], "USA", "quantity")
+    return keep_after(usa, "day", after).selectExpr("day", "bigint(quantity) AS usa_quantity")
 
 
 USA_PIVOT_COLUMN_SQL = f"""

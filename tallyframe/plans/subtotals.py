@@ -55,7 +55,7 @@ def daily_country_rollup(
     ``levels=[1]`` delivers only the day subtotals, and ``levels=[3]`` only the grand total.
     """
     history = read_table(spark, data_dir, "invoice_lines")
-    return sales.daily_rollup(sales.dated_sums(history), levels)
+    return sales.daily_rollup(sales.daily_sums(history), levels)
 
 
 DAILY_COUNTRY_ROLLUP_SQL = _daily_totals_sql("ROLLUP")
@@ -66,7 +66,9 @@ def daily_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_country_rollup(spark, data_dir, levels=[1, 3]).drop("country")
 
 
-DAILY_SUBTOTALS_SQL = f"SELECT * EXCLUDE (country) FROM ({DAILY_COUNTRY_ROLLUP_SQL}) WHERE level > 0"
+DAILY_SUBTOTALS_SQL = f"""
+SELECT * EXCLUDE (country) FROM ({DAILY_COUNTRY_ROLLUP_SQL}) WHERE level > 0
+"""
 
 
 def daily_country_cube(
@@ -74,7 +76,7 @@ def daily_country_cube(
 ) -> DataFrame:
     """Total quantities for every combination of day and country, each also taken as a whole."""
     history = read_table(spark, data_dir, "invoice_lines")
-    return sales.daily_cube(sales.dated_sums(history), levels)
+    return sales.daily_cube(sales.daily_sums(history), levels)
 
 
 DAILY_COUNTRY_CUBE_SQL = _daily_totals_sql("CUBE")

@@ -1,6 +1,6 @@
-"""Reports over invoice lines. Those by day expect a ``day`` column; see :func:`with_day`."""
+"""Reports over the invoice lines of the sales history."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from tallyframe.functions.sort_keys import descending
 from tallyframe.functions.statistics import population_deviation
 from tallyframe.functions.times import month_label
 from tallyframe.operators import subtotals, windows
-from tallyframe.operators.aggregates import Statistics, aggregate, count_rows
+from tallyframe.operators.aggregates import Statistics, aggregate, count_rows, estimate_distinct
 from tallyframe.operators.nested import nest_rows
 from tallyframe.operators.nulls import drop_missing, fill_each, replace_values
 from tallyframe.operators.pivots import pivot_found
-from tallyframe.operators.projection import cast_columns, rename_columns
-from tallyframe.workspace import checkpoint
+from tallyframe.operators.projection import rename_columns
+from tallyframe.operators.rowsets import repeat_rows
 
 DAY_AND_COUNTRY = ("day", "country")
 DOCUMENT_LINE = ("stock_code", "quantity", "unit_price")
@@ -28,14 +28,16 @@ def with_day(history: DataFrame) -> DataFrame:
     return history.withColumn("day", retail.history_day())
 
 
-def dated_sums(history: DataFrame) -> DataFrame:
-    """A stand-in for :func:`with_day` in reports that only sum by day and country.
+def daily_sums(history: DataFrame) -> DataFrame:
+    """The sums of ``quantity`` and of finite ``price`` per day and country.
 
     Many lines share a date text, and reading it costs more than all else that is done per line.
-    So quantities and finite prices are summed per text and country first.
+    So the lines are summed per text and country first.
     """
-    sums = [F.sum("quantity").alias("quantity"), F.sum(finite("unit_price")).alias("unit_price")]
-    return with_day(aggregate(history, ["invoice_date", "country"], sums))
+    amounts = [F.sum("quantity").alias("quantity"), F.sum("price").alias("price")]
+    priced = history.withColumn("price", finite("unit_price"))
+    per_text = aggregate(priced, ["invoice_date", "country"], amounts)
+    return aggregate(with_day(per_text), DAY_AND_COUNTRY, amounts)
 
 
 def with_typed_time(history: DataFrame) -> DataFrame:
@@ -84,50 +86,71 @@ def invoice_statistics(lines: DataFrame, statistics: Statistics | None = None) -
 
 
 def customer_day_ranks(lines: DataFrame) -> DataFrame:
-    """Each known customer's lines of each day, ranked by quantity, beside the largest so far."""
-    purchases = drop_missing(lines, names=["customer_id"]).select("customer_id", "day", "quantity")
-    ranks = {"quantity_rank": windows.rank(), "quantity_dense_rank": windows.dense_rank()}
-    figures = {**ranks, "max_quantity": windows.running_max("quantity")}
+    """Each known customer's lines of each ``day``, ranked by quantity, beside the largest so far.
+
+    Lines of equal quantity get equal figures, so they are counted, ranked as one and repeated
+    afterwards. However busy a customer's day is, it then has one row per different quantity.
+    """
+    keys = ["customer_id", "day"]
+    purchases = drop_missing(lines, names=["customer_id"])
+    figures = {
+        "through": windows.running_sum("copies"),
+        "dense_rank": windows.dense_rank(),
+        "max_quantity": windows.running_max("quantity"),
+    }
     ranked = windows.over_window(
-        purchases, ["customer_id", "day"], [descending("quantity")], figures
+        count_rows(purchases, [*keys, "quantity"], "copies"),
+        keys,
+        [descending("quantity")],
+        figures,
+        largest_group=estimate_distinct(lines, "quantity").first().estimated_distinct,
+    )
+    ranks = ranked.select(
+        *keys,
+        "quantity",
+        (F.col("through") - F.col("copies") + 1).cast("int").alias("quantity_rank"),
+        F.col("dense_rank").cast("int").alias("quantity_dense_rank"),
+        "max_quantity",
+        "copies",
     )
-    return cast_columns(ranked, dict.fromkeys(ranks, "int"))
+    return repeat_rows(ranks, "copies")
 
 
-def daily_rollup(lines: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
-    """Quantities by day and country (level 0), by day (1) and overall (3), in order of day."""
+def daily_rollup(sums: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
+    """The quantities of :func:`daily_sums` (level 0), by day (1) and overall (3), in day order."""
     quantity = {"total_quantity": subtotals.total("quantity")}
-    return _in_order_of_day(subtotals.rollup(lines, DAY_AND_COUNTRY, quantity, levels))
+    return _in_order_of_day(subtotals.rollup(sums, DAY_AND_COUNTRY, quantity, levels))
 
 
-def daily_cube(lines: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
+def daily_cube(sums: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
     """:func:`daily_rollup`, and the quantities by country as level 2."""
     quantity = {"total_quantity": subtotals.total("quantity")}
-    return _in_order_of_day(subtotals.cube(lines, DAY_AND_COUNTRY, quantity, levels))
+    return _in_order_of_day(subtotals.cube(sums, DAY_AND_COUNTRY, quantity, levels))
 
 
-def daily_pivot(lines: DataFrame) -> list[DataFrame]:
-    """One row per day, with the ``quantity`` and ``price`` sums of every country found.
+def daily_pivot(sums: DataFrame) -> Iterator[DataFrame]:
+    """Stored :func:`daily_sums` with one row per day and two columns for every country found.
 
-    See :func:`~tallyframe.operators.pivots.pivot_found` for why this is a list.
+    See :func:`~tallyframe.operators.pivots.pivot_found` for why there may be several tables.
     """
-    sums = [F.sum("quantity").alias("quantity"), F.sum(finite("unit_price")).alias("price")]
-    cells = checkpoint(aggregate(lines, DAY_AND_COUNTRY, sums))
-    return list(pivot_found(cells, ["day"], "country"))
+    return pivot_found(sums, ["day"], "country")
 
 
-def customer_summaries(lines: DataFrame) -> DataFrame:
+def customer_summaries(history: DataFrame) -> DataFrame:
     """Each known customer's period of activity, invoices, cancellations, products and revenue.
 
     Lines are reduced to invoices and to products before they meet under the customer, which
     spreads a large customer over many tasks and needs no ``count(DISTINCT)``.
     """
-    known = drop_missing(lines, names=["customer_id"])
-    invoices = known.groupBy("customer_id", "invoice_no").agg(
+    known = drop_missing(history, names=["customer_id"])
+    # An invoice's lines mostly share their date text, which is then read only once.
+    sums = [row_count().alias("line_count"), F.sum(retail.line_revenue()).alias("revenue")]
+    dated = with_day(aggregate(known, ["customer_id", "invoice_no", "invoice_date"], sums))
+    invoices = dated.groupBy("customer_id", "invoice_no").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        row_count().alias("line_count"),
-        F.sum(retail.line_revenue()).alias("revenue"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("revenue").alias("revenue"),
     )
     products = known.select("customer_id", "stock_code").distinct()
     return (

@@ -26,10 +26,11 @@ class FileSystem:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def absolute(self, path: str) -> str:
-        """The path from its file system's root, without scheme or host."""
+    def address(self, path: str) -> str:
+        """The host, if any, and the absolute path, as they are written in a URL."""
         system, location = self._locate(path)
-        return system.makeQualified(location).toUri().getPath()
+        url = system.makeQualified(location).toUri()
+        return (url.getRawAuthority() or "") + url.getRawPath()
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it doesn't exist."""

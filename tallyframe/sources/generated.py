@@ -1,30 +1,41 @@
 """Tables that come from the caller rather than from files."""
 
+import operator
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few hand-made rows, given as tuples or Rows in the order of the schema.
 
     Rows of the wrong length, values of the wrong type or range, and nulls in required fields
-    are refused here rather than when the table is first used.
+    are refused here rather than when the table is first used. The rows become part of the plan,
+    so reading them starts no Python workers.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    rows = [tuple(row) for row in rows]
-    for row in rows:
-        for value, field in zip(row, schema):
-            # Spark checks every other type itself, but turns any value into text.
-            if isinstance(field.dataType, StringType) and not isinstance(value, str | None):
-                raise ValueError(f"a row doesn't fit the schema: {field.name} is {value!r}")
+    rows = list(rows)
     try:
-        return spark.createDataFrame(rows, schema, verifySchema=True)
-    except (TypeError, ValueError) as misfit:
+        if any(len(row) != len(schema) for row in rows):
+            raise ValueError(f"each row needs {len(schema)} values")
+        arrays = [_checked_array([row[n] for row in rows], field) for n, field in enumerate(schema)]
+    except (TypeError, ValueError, OverflowError) as misfit:
         raise ValueError(f"a row doesn't fit the schema: {misfit}") from misfit
+    return spark.createDataFrame(pa.table(arrays, schema.names), schema)
 
 
 def number_range(spark: SparkSession, count: int, name: str = "num") -> DataFrame:
     """The integers from 0 to ``count - 1``, generated by the executors."""
     return spark.range(count).toDF(name)
+
+
+def _checked_array(values: list, field: StructField) -> pa.Array:
+    if not field.nullable and None in values:
+        raise ValueError(f"{field.name} is required")
+    # Arrow checks types and ranges itself, except that it would cut off a fraction.
+    if isinstance(field.dataType, IntegralType):
+        values = [None if value is None else operator.index(value) for value in values]
+    return pa.array(values, to_arrow_type(field.dataType))

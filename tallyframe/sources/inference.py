@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.csv_text import csv_value
 from tallyframe.functions.json_text import json_members, member_key, member_kind
 from tallyframe.functions.numbers import is_integer_text, is_number_text
 from tallyframe.functions.times import ISO_TIME, parse_time
-from tallyframe.sources.retail_csv import CsvField, is_filler, with_field_texts
+from tallyframe.operators.projection import add_columns_once
+from tallyframe.sources.retail_csv import (
+    WRITTEN_FIELDS,
+    CsvField,
+    is_complete,
+    is_filler,
+    with_written_fields,
+)
 
 # One bit per kind of value, so that the kinds met in any number of rows merge into one integer.
 _KINDS = ("integer", "double", "timestamp", "boolean", "array", "struct", "string")
@@ -16,7 +24,7 @@ _BIT = {kind: 2**place for place, kind in enumerate(_KINDS)}
 
 
 def infer_json_schema(lines: DataFrame) -> DataFrame:
-    """Each top-level key of the lines that are JSON objects, its type, and how often it is filled."""
+    """Each top-level key of the lines that are JSON objects: its type, and how often it is set."""
     members = lines.select(F.explode(json_members("raw_line")).alias("member"))
     kinds = members.select(
         member_key("member").alias("field_name"), member_kind("member").alias("kind")
@@ -32,23 +40,18 @@ def infer_csv_schemas(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame
 
     Only the headers of ``fields`` are used, and only lines with that many fields count.
     """
-    rows = with_field_texts(lines.where(~is_filler(fields)), fields).where("is_complete")
-    kinds = rows.select("file_name", *[_text_kind(F.col(f.header)).alias(f.header) for f in fields])
-    columns = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(field.header).alias("column_name"),
-            F.count(field.header).alias("filled"),
-            F.bit_or(field.header).alias("kinds"),
-        )
-        for position, field in enumerate(fields, start=1)
-    ]
-    return (
-        kinds.groupBy("file_name")
-        .agg(F.array(*columns).alias("columns"))
-        .select("file_name", F.inline("columns"))
-        .withColumn("column_type", _common_type(F.col("kinds")))
-        .drop("kinds")
+    split = with_written_fields(lines.where(~is_filler(fields))).where(is_complete(fields))
+    cells = split.select("file_name", F.posexplode(WRITTEN_FIELDS).alias("place", "field"))
+    values = add_columns_once(cells, {"value": csv_value("field")})
+    columns = values.groupBy("file_name", "place").agg(
+        F.count("value").alias("filled"), F.bit_or(_text_kind(F.col("value"))).alias("kinds")
+    )
+    return columns.select(
+        "file_name",
+        (F.col("place") + 1).alias("position"),
+        F.get(F.lit([field.header for field in fields]), "place").alias("column_name"),
+        "filled",
+        _common_type(F.col("kinds")).alias("column_type"),
     )
 
 
@@ -64,4 +67,5 @@ def _text_kind(text: Column) -> Column:
 def _common_type(kinds: Column) -> Column:
     """The only kind met; ``double`` for a mix of numbers; ``string`` for other mixes or none."""
     types = {bit: kind for kind, bit in _BIT.items()} | {_BIT["integer"] | _BIT["double"]: "double"}
-    return F.coalesce(*[F.when(kinds == bits, name) for bits, name in types.items()], F.lit("string"))
+    names = [F.when(kinds == bits, name) for bits, name in types.items()]
+    return F.coalesce(*names, F.lit("string"))

@@ -47,13 +47,13 @@ def open_landing(spark: SparkSession, location: str, pattern: str) -> Landing:
 
 
 class FolderTree(Landing):
-    """Real files, listed once. As always in Spark, names starting with ``_`` or ``.`` are hidden."""
+    """Real files, listed once. Spark hides the names that start with ``_`` or ``.``."""
 
     def __init__(self, spark: SparkSession, location: str, pattern: str):
         files = FileSystem(spark)
         self._spark = spark
         self._root = (dirname(location) or ".") if files.is_file(location) else location
-        self._prefix = files.absolute(self._root).rstrip("/") + "/"
+        self._root_address = files.address(self._root).rstrip("/") + "/"
         self._text = self._read([location], pathGlobFilter=pattern)
 
     def lines(self) -> DataFrame:
@@ -81,9 +81,10 @@ class FolderTree(Landing):
         )
 
     def _file_name(self, url: Column) -> Column:
-        encoded = F.regexp_replace(url, r"\A[^:/]+:(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(self._prefix) + 1)).alias("file_name")
+        """The path below the root. This runs for every line, so only escaped names are decoded."""
+        name = F.substr(url, F.instr(url, self._root_address) + len(self._root_address))
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(url.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
 class LineTable(Landing):

@@ -14,6 +14,7 @@ from tallyframe.operators.projection import add_columns_once
 from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, SKIPPED, has_outcome
 
 CSV_FILES = "*.csv"
+WRITTEN_FIELDS = "_written_fields"
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,14 @@ def is_filler(fields: Sequence[CsvField]) -> Column:
     return F.col("raw_line").isin("", ",".join(field.header for field in fields))
 
 
-def with_field_texts(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
-    """Add each field's text under its header, and ``is_complete``: whether the count is right."""
-    written = F.col("_written")
-    texts = {field.header: csv_value(F.get(written, place)) for place, field in enumerate(fields)}
-    is_complete = F.size(written).eqNullSafe(len(fields))
-    split = add_columns_once(lines, {"_written": split_csv("raw_line")})
-    return split.withColumns({**texts, "is_complete": is_complete}).drop("_written")
+def with_written_fields(lines: DataFrame) -> DataFrame:
+    """Add the list ``WRITTEN_FIELDS``, which is null for a line with broken quoting."""
+    return add_columns_once(lines, {WRITTEN_FIELDS: split_csv("raw_line")})
+
+
+def is_complete(fields: Sequence[CsvField]) -> Column:
+    """Whether a line has as many ``WRITTEN_FIELDS`` as the schema asks for."""
+    return F.array_size(WRITTEN_FIELDS).eqNullSafe(len(fields))
 
 
 def check_lines(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
@@ -68,18 +70,18 @@ def check_lines(lines: DataFrame, fields: Sequence[CsvField]) -> DataFrame:
     The reason is ``fields`` for a wrong number of fields or broken quoting, else the fault of
     the first field that is neither empty nor readable.
     """
-    texts = with_field_texts(lines, fields).select(
-        *lines.columns, "is_complete", F.struct(*[f.header for f in fields]).alias("_texts")
-    )
-    values, faults = {}, [F.when(~F.col("is_complete"), "fields")]
-    for field in fields:
-        text = F.col("_texts")[field.header]
+    texts, values, faults = [], {}, [F.when(~is_complete(fields), "fields")]
+    for place, field in enumerate(fields):
+        texts.append(csv_value(F.get(WRITTEN_FIELDS, place)).alias(field.name))
+        text = F.col("_texts")[field.name]
         values[field.name] = field.parse(text) if field.parse else text
         if field.parse:
             faults.append(F.when(text.isNotNull() & F.col(field.name).isNull(), field.fault))
-    reason = F.when(~is_filler(fields), F.coalesce(*faults))
-    outcome = F.when(is_filler(fields), SKIPPED).when(reason.isNull(), RECORD).otherwise(REJECTED)
-    return add_columns_once(texts, values).select(
+    is_skipped = is_filler(fields)
+    reason = F.when(~is_skipped, F.coalesce(*faults))
+    outcome = F.when(is_skipped, SKIPPED).when(reason.isNull(), RECORD).otherwise(REJECTED)
+    split = with_written_fields(lines).withColumn("_texts", F.struct(*texts))
+    return add_columns_once(split, values).select(
         *lines.columns, *values, reason.alias("reason"), outcome.alias(OUTCOME)
     )
 
