@@ -13,15 +13,15 @@ from functools import partial
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, row_count
+from tallyframe.functions.columns import column
 from tallyframe.models import kernels
 from tallyframe.operators.aggregates import count_rows
-from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.joins import Lookup, lookup_join
 from tallyframe.operators.nulls import drop_missing
-from tallyframe.operators.rowsets import union_by_name
+from tallyframe.operators.rowsets import distinct_rows, union_by_name
 from tallyframe.session import shuffle_width
 from tallyframe.workspace import checkpoint
 
@@ -46,33 +46,34 @@ def frequent_itemsets(
     One row per set: its sorted ``items``, ``set_size``, the ``baskets`` that hold it, and their
     share of all baskets as ``support``. Rows without a basket or an item don't count.
     """
-    named = df.select(column(basket).alias("basket"), column(item).alias("item"))
-    contents = checkpoint(drop_missing(named).distinct())
-    rows, baskets = contents.agg(row_count(), F.count_distinct("basket")).first()
+    lines = drop_missing(df.select(column(basket).alias("basket"), column(item).alias("item")))
+    baskets = distinct_rows(lines, ["basket"]).count()
     threshold = max(min_baskets, ceil(Fraction(str(min_support)) * baskets), 1)
-    is_frequent = F.col("baskets") >= threshold
-    singles = checkpoint(count_rows(contents, ["item"], "baskets").where(is_frequent))
 
-    spare_blocks = min(shuffle_width(df.sparkSession), threshold // _LEAST_BLOCK_THRESHOLD)
+    # An item is in no more baskets than it has lines, so most items are ruled out unshuffled.
+    common = Lookup(count_rows(lines, ["item"], "lines").where(F.col("lines") >= threshold))
+    rows = common.table.agg(F.zeroifnull(F.sum("lines"))).first()[0]
+    spare_blocks = min(shuffle_width(df.sparkSession, rows), threshold // _LEAST_BLOCK_THRESHOLD)
     blocks = max(ceil(rows / ROWS_PER_BLOCK), spare_blocks, 1)
-    item_type = contents.schema["item"].dataType.simpleString()
-    bitmaps = checkpoint(
-        lookup_join(contents, singles.select("item"), ["item"], "left_semi")
-        .withColumn("block", F.pmod(F.xxhash64("basket"), blocks))
-        .groupBy("block")
-        .applyInArrow(kernels.pack_bitmaps, f"block bigint, item {item_type}, bitmap binary")
-    )
+    item_type = lines.schema["item"].dataType.simpleString()
+    contents = common.join(lines, ["item"], "left_semi").distinct()
+    contents = contents.withColumn("block", F.pmod(F.xxhash64("basket"), blocks).cast("int"))
+    packed = f"block int, item {item_type}, baskets bigint, bitmap binary"
+    bitmaps = checkpoint(_by_block(contents, blocks).applyInArrow(kernels.pack_bitmaps, packed))
+    in_blocks = _by_block(bitmaps, blocks)
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*counts.columns[:-1]).agg(F.sum("baskets").alias("baskets"))
+        return checkpoint(totals.where(F.col("baskets") >= threshold))
 
     extend = partial(kernels.extend_sets, least_baskets=ceil(threshold / blocks))
-    levels = [singles.withColumnRenamed("item", "item_1")]
+    levels = [frequent(bitmaps.selectExpr("item AS item_1", "baskets"))]
     for size in range(2, max_size + 1):
-        members = [f"item_{place}" for place in range(1, size + 1)]
-        schema = ", ".join(f"{member} {item_type}" for member in members)
-        proposed = _in_every_block(bitmaps, levels[-1].drop("baskets"), extend, schema)
+        members = ", ".join(f"item_{place} {item_type}" for place in range(1, size + 1))
+        proposed = _in_every_block(in_blocks, levels[-1].drop("baskets"), extend, members)
         candidates = checkpoint(proposed.distinct())
-        counts = _in_every_block(bitmaps, candidates, kernels.count_sets, f"{schema}, baskets long")
-        totals = counts.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
-        levels.append(checkpoint(totals.where(is_frequent)))
+        counted = f"{members}, baskets bigint"
+        levels.append(frequent(_in_every_block(in_blocks, candidates, kernels.count_sets, counted)))
 
     return union_by_name(
         level.select(
@@ -110,21 +111,24 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
     )
 
 
+def _by_block(df: DataFrame, blocks: int) -> GroupedData:
+    """Deal the blocks to tasks in turn; Spark would size tasks by bytes, not by their work."""
+    tasks = min(blocks, shuffle_width(df.sparkSession))
+    return df.repartitionById(tasks, "block").groupBy("block")
+
+
 def _in_every_block(
-    bitmaps: DataFrame,
+    bitmaps: GroupedData,
     sets: DataFrame,
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Run a kernel on each block and all sets, broadcasting the sets in counted portions."""
-    spark = bitmaps.sparkSession
     portions = max(ceil(sets.count() / SETS_PER_BROADCAST), 1)
-    # Bitmaps are small for the work they cause, so Spark must not merge their partitions by size.
-    blocks = bitmaps.repartition(shuffle_width(spark), "block").groupBy("block")
 
     def run(portion: int) -> DataFrame:
         part = sets.where(F.pmod(F.xxhash64(*sets.columns), portions) == portion)
-        shared = spark.sparkContext.broadcast(part.toArrow())
-        return blocks.applyInArrow(lambda block: kernel(block, shared.value), schema)
+        shared = sets.sparkSession.sparkContext.broadcast(part.toArrow())
+        return bitmaps.applyInArrow(lambda block: kernel(block, shared.value), schema)
 
     return union_by_name(map(run, range(portions)))

@@ -17,15 +17,19 @@ _PRODUCTS_PER_SLAB = 256
 
 
 def pack_bitmaps(key: tuple, block: pa.Table) -> pa.Table:
-    """One row per ``item`` of a block, with one bit for each ``basket`` that holds it."""
+    """One row per ``item`` of a block: how many ``baskets`` hold it, and a bit for each of them."""
     items = block["item"].combine_chunks().dictionary_encode()
     baskets = block["basket"].combine_chunks().dictionary_encode().indices.to_numpy()
     words, bits = np.divmod(baskets, 64)
     bitmaps = np.zeros((len(items.dictionary), words.max() + 1), np.uint64)
     np.bitwise_or.at(bitmaps, (items.indices.to_numpy(), words), 1 << bits.astype(np.uint64))
-    packed = [bitmap.tobytes() for bitmap in bitmaps]
-    columns = [pa.repeat(key[0], len(packed)), items.dictionary, pa.array(packed)]
-    return pa.table(columns, ["block", "item", "bitmap"])
+    columns = {
+        "block": pa.repeat(key[0], len(bitmaps)),
+        "item": items.dictionary,
+        "baskets": np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64),
+        "bitmap": [bitmap.tobytes() for bitmap in bitmaps],
+    }
+    return pa.table(columns)
 
 
 def count_sets(block: pa.Table, sets: pa.Table) -> pa.Table:

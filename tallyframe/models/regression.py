@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, row_count
 from tallyframe.functions.numbers import is_finite
 from tallyframe.functions.statistics import varies
-from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.joins import Lookup
 
 # A group's effect is shrunk as if it had this many further rows that lie exactly on the line.
 _PRIOR_ROWS = 10
@@ -22,13 +22,13 @@ class AdditiveModel:
     feature: str
     intercept: float
     slope: float
-    effects: dict[str, DataFrame] = field(default_factory=dict)
+    effects: dict[str, Lookup] = field(default_factory=dict)
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction. A group that wasn't seen in training has no effect."""
         df = df.withColumn(name, self.intercept + self.slope * column(self.feature))
         for group, effects in self.effects.items():
-            joined = lookup_join(df.select("*", _group_key(group)), effects, ["_group"], "left")
+            joined = effects.join(df.select("*", _group_key(group)), ["_group"], "left")
             adjusted = joined.withColumn(name, column(name) + F.zeroifnull("_effect"))
             df = adjusted.drop("_group", "_effect")
         return df
@@ -49,7 +49,7 @@ def fit_additive_model(
     effect = F.sum(y - F.col("_so_far")) / (row_count() + _PRIOR_ROWS)
     for group in groups:
         missed = model.predict(training, "_so_far")
-        effects = missed.groupBy(_group_key(group)).agg(effect.alias("_effect"))
+        effects = Lookup(missed.groupBy(_group_key(group)).agg(effect.alias("_effect")))
         model = replace(model, effects={**model.effects, group: effects})
     return model
 

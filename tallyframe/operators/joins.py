@@ -19,20 +19,31 @@ _SAMPLES_PER_LANE = 32
 _SAMPLE_SEED = 1
 
 
+class Lookup:
+    """A table with few rows per key, checkpointed and measured once for any number of joins.
+
+    Up to ``BROADCAST_BYTES`` it is broadcast and the other side stays where it is; beyond that,
+    both sides are shuffled with the frequent keys salted.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table = checkpoint(table)
+        self._is_small = fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows``, in which a key may be very frequent, to the table."""
+        if how not in _ROW_SIDE_JOINS:
+            raise ValueError(f"how must be one of {_ROW_SIDE_JOINS}, not {how!r}")
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return SaltedRows(rows, keys).join(self.table, how)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a lookup with few rows per key.
-
-    The lookup is checkpointed and measured. Up to ``BROADCAST_BYTES`` it is broadcast and the
-    rows stay where they are; beyond that, both sides are shuffled with the frequent keys salted.
-    """
-    if how not in _ROW_SIDE_JOINS:
-        raise ValueError(f"how must be one of {_ROW_SIDE_JOINS}, not {how!r}")
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return SaltedRows(rows, keys).join(lookup, how)
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join(rows, keys, how)
 
 
 class SaltedRows:

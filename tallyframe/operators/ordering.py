@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, row_count
 from tallyframe.functions.sort_keys import SortKey, ascending, sort_columns
-from tallyframe.operators.windows import over_window, rank, row_number, running_count
+from tallyframe.operators.aggregates import count_rows
+from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.windows import over_window, row_number, running_sum
 from tallyframe.workspace import checkpoint
 
 # monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
@@ -89,14 +91,24 @@ def with_null_placements(df: DataFrame, name: str) -> DataFrame:
     """Add each row's rank by one column in both directions, with nulls first and last.
 
     The four ranks ``up_nulls_first``, ``up_nulls_last``, ``down_nulls_first`` and
-    ``down_nulls_last`` all follow from one ascending pass and the number of nulls.
+    ``down_nulls_last`` all follow from the number of rows per value. Only those counts are
+    sorted; the rows look their places up.
     """
-    rows, present = df.agg(row_count(), F.count(column(name))).first()
-    figures = {"_up": rank(), "_through": running_count()}
-    ranked = over_window(df, [], [ascending(name, nulls_first=False)], figures)
     is_null = column(name).isNull()
+    counts = checkpoint(count_rows(df, [name], "_rows"))
+    sums = [F.zeroifnull(F.sum(F.when(kind, F.col("_rows")))) for kind in (is_null, ~is_null)]
+    values, missing, present = counts.agg(row_count(), *sums).first()
+    accumulated = over_window(
+        counts.where(~is_null),
+        [],
+        [ascending(name)],
+        {"_through": running_sum("_rows")},
+        largest_group=values,
+    )
+    ahead = {"up": F.col("_through") - F.col("_rows"), "down": present - F.col("_through")}
     places = {}
-    for direction, place in (("up", F.col("_up")), ("down", present + 1 - F.col("_through"))):
-        places[f"{direction}_nulls_first"] = F.when(is_null, 1).otherwise(place + (rows - present))
-        places[f"{direction}_nulls_last"] = F.when(is_null, present + 1).otherwise(place)
-    return ranked.withColumns(places).drop(*figures)
+    for direction, rows in ahead.items():
+        places[f"{direction}_nulls_first"] = 1 + F.when(is_null, 0).otherwise(rows + missing)
+        places[f"{direction}_nulls_last"] = 1 + F.when(is_null, present).otherwise(rows)
+    placed = lookup_join(df, accumulated, [name], "left").withColumns(places)
+    return placed.select(*map(column, df.columns), *places)

@@ -17,7 +17,7 @@ from tallyframe.operators.nested import nest_rows
 from tallyframe.operators.nulls import drop_missing, fill_each, replace_values
 from tallyframe.operators.pivots import pivot_found
 from tallyframe.operators.projection import rename_columns
-from tallyframe.operators.rowsets import repeat_rows
+from tallyframe.operators.rowsets import repeat_rows, union_by_name
 
 DAY_AND_COUNTRY = ("day", "country")
 DOCUMENT_LINE = ("stock_code", "quantity", "unit_price")
@@ -56,17 +56,25 @@ def clean_history(history: DataFrame) -> DataFrame:
 
 
 def overall_totals(lines: DataFrame) -> DataFrame:
-    """One row with the numbers of lines and stock codes and the totals of the quantities."""
-    return lines.agg(
-        row_count().alias("records"),
-        F.count("stock_code").alias("stock_code_count"),
-        F.count_distinct("stock_code").alias("distinct_stock_codes"),
-        F.count("quantity").alias("total_transactions"),
-        F.sum("quantity").alias("total_purchases"),
-        F.sum_distinct("quantity").alias("distinct_quantity_sum"),
+    """One row with the numbers of lines and stock codes and the totals of the quantities.
+
+    Codes and quantities are each reduced to their different values first. Two ``DISTINCT``
+    aggregates side by side would make Spark copy every line three times.
+    """
+    codes = count_rows(lines, ["stock_code"], "code_lines")
+    quantities = count_rows(drop_missing(lines, names=["quantity"]), ["quantity"], "sales")
+    coded_lines = F.sum(F.when(F.col("stock_code").isNotNull(), F.col("code_lines")))
+    units = F.sum(F.col("quantity") * F.col("sales"))
+    return union_by_name([codes, quantities]).agg(
+        F.zeroifnull(F.sum("code_lines")).alias("records"),
+        F.zeroifnull(coded_lines).alias("stock_code_count"),
+        F.count("stock_code").alias("distinct_stock_codes"),
+        F.zeroifnull(F.sum("sales")).alias("total_transactions"),
+        units.alias("total_purchases"),
+        F.sum("quantity").alias("distinct_quantity_sum"),
         F.min("quantity").alias("min_quantity"),
         F.max("quantity").alias("max_quantity"),
-        F.try_divide(F.sum("quantity"), F.count("quantity")).alias("avg_purchases"),
+        (units / F.sum("sales")).alias("avg_purchases"),
     )
 
 
@@ -154,7 +162,7 @@ def customer_summaries(history: DataFrame) -> DataFrame:
     )
     products = known.select("customer_id", "stock_code").distinct()
     return (
-        invoices.unionByName(products, allowMissingColumns=True)
+        union_by_name([invoices, products])
         .groupBy("customer_id")
         .agg(
             F.min("first_day").alias("first_day"),

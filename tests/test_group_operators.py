@@ -108,12 +108,12 @@ class TestPivots:
 
 
 class TestLookupJoin:
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def rows(self, spark):
         key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END").cast("int")
         return spark.range(30_000, numPartitions=8).select("id", key.alias("key"))
 
-    @pytest.fixture(scope="class")
+    @pytest.fixture
     def lookup(self, spark):
         return spark.range(400).selectExpr("id AS key", "array(string(id)) AS note")
 

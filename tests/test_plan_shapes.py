@@ -71,9 +71,14 @@ def test_scans_read_only_the_needed_columns(plan_of, name):
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == COLUMNS_READ[name]
 
 
-@pytest.mark.parametrize(
-    "name", ["flight_total_order", "customer_order_null_placement", "customer_running_max"]
-)
+@pytest.mark.parametrize("name", ["customer_order_null_placement", "quantity_outliers"])
+def test_lines_look_up_small_tables_where_they_lie(plan_of, name):
+    found = operators(plan_of(name))
+    assert "Exchange" not in found and "Window" not in found
+    assert [operator for operator in found if "Join" in operator] == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("name", ["flight_total_order", "customer_running_max"])
 def test_large_groups_are_ranked_in_slices(plan_of, name):
     plan = plan_of(name)
     assert re.search(r"windowspecdefinition\(.*_slice#\d+, _task#", plan)

@@ -1,5 +1,6 @@
 """Operators that project, filter, clean, nest, append and order rows."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -138,6 +139,13 @@ class TestAppending:
         with pytest.raises(ValueError, match="both string and bigint"):
             rowsets.union_by_name([lines, number_range(spark, 1, "invoiceno")])
 
+    def test_many_copies_of_a_row_are_made_by_many_tasks(self, spark):
+        counts = {"none": 0, "one": 1, "a run": 10_000, "many": 200_001}
+        counted = frame(spark, [*counts.items(), ("unknown", None)], "name string, copies bigint")
+        repeated = layout.with_partition_number(rowsets.repeat_rows(counted, "copies"))
+        assert Counter(dict(rows_of(repeated.groupBy("name").count()))) == Counter(counts)
+        assert max(size for _, size in rows_of(repeated.groupBy("partition_no").count())) < 100_000
+
 
 class TestOrdering:
     @pytest.mark.parametrize(
