@@ -44,7 +44,8 @@ def assign_segments(
     def fit(start: int) -> KMeansModel:
         settings = {"k": segments, "maxIter": _MAX_ITERATIONS, "tol": _SETTLED_DISTANCE}
         method = KMeans(featuresCol="_point", predictionCol=name, seed=seed + start, **settings)
-        return method.fit(points)
+        # Among many copies of few points, a seeding step may find just one further point.
+        return method.setInitSteps(segments).fit(points)
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         used = sum(size > 0 for size in model.summary.clusterSizes)

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tallyframe.models import itemsets, recommendations
@@ -107,6 +109,12 @@ class TestSegments:
         found = rows_of(assign_segments(rows, [F.col("value"), F.lit(0.1)], 5).distinct())
         assert len(found) == len({segment for _, segment in found}) == different
 
+    def test_rare_points_among_many_copies_get_their_segments(self, spark):
+        values = [0.0] * 3000 + [1e6] * 3000 + [1e4] * 100 + [1e2] * 10 + [1.0]
+        rows = frame(spark, [(value,) for value in values], "value double")
+        found = rows_of(assign_segments(rows, [F.col("value")], 5).distinct())
+        assert sorted(segment for _, segment in found) == list(range(5))
+
 
 class TestRecommendations:
     def test_each_customer_gets_ranked_products_not_yet_bought(self, spark, data):
@@ -121,7 +129,11 @@ class TestRecommendations:
             assert len(own) == min(10, len(products) - owned)
             assert own == list(enumerate(sorted((score for _, score in own), reverse=True), 1))
 
-    def test_hidden_purchases_are_found_more_often_than_by_best_sellers(self, spark, medium_data):
+    @pytest.mark.parametrize("part_size", [recommendations.PURCHASES_PER_PART, 200])
+    def test_hidden_purchases_are_found_more_often_than_by_best_sellers(
+        self, spark, medium_data, monkeypatch, part_size
+    ):
+        monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", part_size)
         sold = read_table(spark, medium_data, "invoice_lines").where("quantity > 0")
         pairs = sold.select("customer_id", "stock_code").dropna().distinct()
         drawn = assign_splits(pairs, [0.8, 0.2], keys=pairs.columns)
@@ -136,6 +148,17 @@ class TestRecommendations:
         }
         assert len(hidden & set(rows_of(suggested))) > 1.1 * len(hidden & by_popularity)
 
+    def test_a_product_that_nearly_everyone_buys_is_learned_in_parts(self, spark, monkeypatch):
+        monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", 100)
+        rows = [(customer, f"gift {customer % 20}") for customer in range(1000)]
+        rows += [(customer, "postage") for customer in range(1, 1000)]
+        purchases = frame(spark, rows, "customer int, product string")
+        with patch.object(ALS, "fit", autospec=True, side_effect=ALS.fit) as fit:
+            suggested = recommendations.recommend(purchases, "customer", "product", 1)
+        sizes = Counter(rows_of(fit.call_args.args[1].select("item_part")))
+        assert sizes.total() == len(rows) and max(sizes.values()) < 150
+        assert rows_of(suggested.where("customer = 0").select("product")) == [("postage",)]
+
     def test_skipping_the_long_tail_equals_scoring_everything(self, spark, monkeypatch):
         monkeypatch.setattr(recommendations, "PRODUCTS_PER_BROADCAST", 400)
         chance = np.random.default_rng(1)
