@@ -19,12 +19,16 @@ JOBS: dict[str, Callable] = {
         flight_files.report_flights,
         flight_files.load_flights,
         flight_files.infer_flight_schema,
+        flight_files.build_flight_table,
         day_files.prepare_days,
         day_files.load_days,
         day_files.validate_days,
         day_files.infer_day_schemas,
+        day_files.find_type_drift,
+        day_files.build_day_table,
         history_files.report_history,
         history_files.load_history,
+        history_files.build_history_table,
         streams.append_lines,
         streams.append_distinct_lines,
         streams.upsert_daily_totals,

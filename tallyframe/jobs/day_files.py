@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import retail
+from tallyframe.functions.columns import row_count
 from tallyframe.functions.json_text import to_json_object
 from tallyframe.functions.text import split_words
+from tallyframe.functions.times import ISO_DATE, parse_date
 from tallyframe.jobs.loading import LoadedFiles, load_new_files
 from tallyframe.operators.nulls import fill_each
 from tallyframe.operators.profiles import summarize_columns
 from tallyframe.sources.inference import infer_csv_schemas
-from tallyframe.sources.landing import open_landing
+from tallyframe.sources.landing import open_landing, own_name
+from tallyframe.sources.outcomes import RECORD, has_outcome
 from tallyframe.sources.retail_csv import CSV_FILES, DAY_FIELDS, check_lines, read_records
 from tallyframe.sources.store import open_store
+from tallyframe.sources.tables import write_table
+from tallyframe.workspace import new_folder
 
 
 def prepare_days(
@@ -61,6 +66,32 @@ def infer_day_schemas(spark: SparkSession, location: str) -> DataFrame:
     return infer_csv_schemas(open_landing(spark, location, CSV_FILES).lines(), DAY_FIELDS)
 
 
+def find_type_drift(spark: SparkSession, location: str) -> DataFrame:
+    """The types that each column takes over the files, with how many and which files have each.
+
+    A column with several rows would change its type from day to day if it were left to inference.
+    Files in which a column has no value say nothing about its type and don't count.
+    """
+    typed = infer_day_schemas(spark, location).where(F.col("filled") > 0)
+    return typed.groupBy("position", "column_name", "column_type").agg(
+        row_count().alias("files"),
+        F.min("file_name").alias("first_file"),
+        F.max("file_name").alias("last_file"),
+    )
+
+
+def build_day_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Make the table ``day_lines`` in ``output``, so that the named queries can run on it.
+
+    It holds the valid records; :func:`validate_days` lists the other lines. ``file_day`` is the
+    ``yyyy-MM-dd`` that starts the file's name, and null for a file that is named otherwise.
+    """
+    lines = open_landing(spark, location, CSV_FILES).lines()
+    records = check_lines(lines, DAY_FIELDS).where(has_outcome(RECORD))
+    dated = records.withColumn("file_day", parse_date(F.left(own_name(), F.lit(10)), ISO_DATE))
+    return write_table(dated, output or new_folder(spark, "tables"), "day_lines")
+
+
 def _prepared(records: DataFrame) -> DataFrame:
     return fill_each(records, {"description": retail.MISSING_DESCRIPTION}).select(
         "invoice_no",

@@ -8,9 +8,11 @@ from tallyframe.operators.layout import cached
 from tallyframe.reports import flights
 from tallyframe.sources import flight_json
 from tallyframe.sources.inference import infer_json_schema
-from tallyframe.sources.landing import open_landing
+from tallyframe.sources.landing import open_landing, own_name
 from tallyframe.sources.outcomes import RECORD, has_outcome
 from tallyframe.sources.store import open_store
+from tallyframe.sources.tables import write_table
+from tallyframe.workspace import new_folder
 
 
 def report_flights(
@@ -21,13 +23,7 @@ def report_flights(
     They are ``yearly_figures``, ``rare_records`` and ``largest_counts``. The valid records, with
     the year in their file's name, stay available as a view.
     """
-    lines = open_landing(spark, location, flight_json.YEARLY_SUMMARY_FILES).lines()
-    year = F.left(F.substring_index("file_name", "/", -1), F.lit(4)).try_cast("int")
-    records = (
-        flight_json.check_lines(lines)
-        .where(has_outcome(RECORD))
-        .select(*flight_json.FLIGHT_COLUMNS, year.alias("report_year"))
-    )
+    records = _yearly_records(spark, location)
     records.createOrReplaceTempView(view)
     with cached(records):
         reports = {
@@ -50,3 +46,20 @@ def load_flights(
 def infer_flight_schema(spark: SparkSession, location: str) -> DataFrame:
     """The keys that the ``*-summary.json`` files really hold, and their types."""
     return infer_json_schema(open_landing(spark, location, flight_json.SUMMARY_FILES).lines())
+
+
+def build_flight_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Make the table ``flight_counts`` in ``output``, so that the named queries can run on it.
+
+    It holds the valid records of the files ``YYYY-summary.json``; :func:`load_flights` tells
+    which lines aren't valid.
+    """
+    records = _yearly_records(spark, location)
+    return write_table(records, output or new_folder(spark, "tables"), "flight_counts")
+
+
+def _yearly_records(spark: SparkSession, location: str) -> DataFrame:
+    lines = open_landing(spark, location, flight_json.YEARLY_SUMMARY_FILES).lines()
+    records = flight_json.check_lines(lines).where(has_outcome(RECORD))
+    year = F.left(own_name(), F.lit(4)).try_cast("int")
+    return records.select(*flight_json.FLIGHT_COLUMNS, year.alias("report_year"))

@@ -10,6 +10,8 @@ from tallyframe.sources.landing import open_landing
 from tallyframe.sources.outcomes import RECORD, has_outcome
 from tallyframe.sources.retail_csv import CSV_FILES, HISTORY_FIELDS, check_lines, read_records
 from tallyframe.sources.store import numbered_tables, open_store
+from tallyframe.sources.tables import write_table
+from tallyframe.workspace import new_folder
 
 
 def report_history(
@@ -58,3 +60,12 @@ def load_history(
     landing = open_landing(spark, location, CSV_FILES)
     store = open_store(spark, output, "history-load")
     return load_new_files(landing, store, check, figures=figures, commits=commits)
+
+
+def build_history_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Make the table ``invoice_lines`` in ``output``, so that the named queries can run on it.
+
+    It holds the valid records of all exports; :func:`load_history` tells which lines aren't valid.
+    """
+    records = read_records(open_landing(spark, location, CSV_FILES).lines(), HISTORY_FIELDS)
+    return write_table(records, output or new_folder(spark, "tables"), "invoice_lines")

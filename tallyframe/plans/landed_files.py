@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.jobs import day_files, flight_files, history_files
 from tallyframe.plans.sql_fragments import (
     FIRST_COLOR,
+    dashed_date_sql,
     iso_time_sql,
     json_object_sql,
     month_first_time_sql,
@@ -70,6 +71,11 @@ _FLIGHT_LINES = rf"""(
         CASE WHEN NOT fits THEN 'malformed' WHEN flight_count IS NULL THEN 'no_count' ELSE 'ok' END
             AS status
     FROM parsed)"""
+_YEARLY_RECORDS = rf"""(
+    SELECT dest_country_name, origin_country_name, flight_count,
+        TRY_CAST(regexp_extract(file_name, '(^|/)(\d{{4}})-summary\.json$', 2) AS INT)
+            AS report_year
+    FROM {_FLIGHT_LINES} WHERE status = 'ok' AND report_year IS NOT NULL)"""
 
 
 def flight_files_report(
@@ -83,10 +89,7 @@ def flight_files_report(
     return flight_files.report_flights(spark, location, output)["yearly_figures"]
 
 
-FLIGHT_FILES_REPORT_SQL = yearly_figures_sql(rf"""(
-    SELECT *, TRY_CAST(regexp_extract(file_name, '(^|/)(\d{{4}})-summary\.json$', 2) AS INT)
-        AS report_year
-    FROM {_FLIGHT_LINES} WHERE status = 'ok' AND report_year IS NOT NULL)""")
+FLIGHT_FILES_REPORT_SQL = yearly_figures_sql(_YEARLY_RECORDS)
 
 
 def flight_files_load(
@@ -123,6 +126,17 @@ FROM members GROUP BY field_name
 """
 
 
+def flight_files_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The summary files as a stored ``flight_counts`` table, ready for all flight queries."""
+    location = table_path(data_dir, "flight_json_lines")
+    return flight_files.build_flight_table(spark, location, output)
+
+
+FLIGHT_FILES_TABLE_SQL = f"SELECT * FROM {_YEARLY_RECORDS}"
+
+
 def day_files_prepare(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -187,6 +201,33 @@ FROM cells GROUP BY file_name, position, column_name
 """
 
 
+def day_files_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types that each column takes over all daily files, and how many files have each.
+
+    The result stays a page long however many files there are, so it is the one to watch.
+    """
+    return day_files.find_type_drift(spark, table_path(data_dir, "day_csv_lines"))
+
+
+DAY_FILES_TYPE_DRIFT_SQL = f"""
+SELECT position, column_name, column_type, count(*) AS files,
+    min(file_name) AS first_file, max(file_name) AS last_file
+FROM ({DAY_FILES_INFER_SCHEMA_SQL}) WHERE filled > 0 GROUP BY ALL
+"""
+
+
+def day_files_table(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """The daily files as a stored ``day_lines`` table, ready for all queries on deliveries."""
+    return day_files.build_day_table(spark, table_path(data_dir, "day_csv_lines"), output)
+
+
+DAY_FILES_TABLE_SQL = f"""
+SELECT line_id, ({dashed_date_sql("split_part(file_name, '/', -1)[:10]")})::DATE AS file_day,
+    invoice_no, stock_code, description, quantity, invoice_time, unit_price, customer_id, country
+FROM {_DAY_LINES} WHERE is_record
+"""
+
+
 def history_files_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -217,3 +258,18 @@ SELECT file_name, count(*) FILTER (is_record) AS records,
     count(*) FILTER (skipped) AS skipped, count(reason) AS rejected
 FROM {_HISTORY_LINES} GROUP BY file_name
 """
+
+
+def history_files_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """The history exports as a stored ``invoice_lines`` table, ready for all sales queries."""
+    location = table_path(data_dir, "history_csv_lines")
+    return history_files.build_history_table(spark, location, output)
+
+
+HISTORY_FILES_TABLE_SQL = f"""
+SELECT invoice_no, stock_code, description, quantity, field[5] AS invoice_date, unit_price,
+    customer_id, country
+FROM {_HISTORY_LINES} WHERE is_record
+"""

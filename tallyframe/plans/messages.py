@@ -20,7 +20,7 @@ def json_path_values(
     spark: SparkSession, data_dir: str, *, paths: Mapping[str, JsonPath] = PACK_SIZE_PATHS
 ) -> DataFrame:
     """Each message's pack-size object as JSON and the second size it lists, or other ``paths``."""
-    messages = read_table(spark, data_dir, "json_messages")
+    messages = read_table(spark, data_dir, "json_messages", spread=True)
     found = messages.withColumn("found", json_values("json_string", paths))
     return found.select("message_id", "found.*")
 
@@ -34,7 +34,7 @@ FROM {_OBJECTS}
 
 def lines_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's invoice number and description as JSON text, and as read back from that text."""
-    lines = read_table(spark, data_dir, "day_lines")
+    lines = read_table(spark, data_dir, "day_lines", spread=True)
     written = lines.select("line_id", to_json_object(MESSAGE_KEYS).alias("new_json"))
     # The text has just been written, so it needs none of the checks for broken messages.
     schema = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
@@ -51,7 +51,7 @@ FROM day_lines
 
 def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming messages as typed columns, with the broken ones marked."""
-    messages = read_table(spark, data_dir, "json_messages")
+    messages = read_table(spark, data_dir, "json_messages", spread=True)
     parsed = messages.withColumn("line", json_values("json_string", LINE_PATHS))
     return parsed.selectExpr("message_id", "line IS NOT NULL AS is_valid", "line.*")
 

@@ -26,6 +26,11 @@ class FileSystem:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of one file."""
+        system, location = self._locate(path)
+        return system.getFileStatus(location).getLen()
+
     def address(self, path: str) -> str:
         """The host, if any, and the absolute path, as they are written in a URL."""
         system, location = self._locate(path)

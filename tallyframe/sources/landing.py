@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators.joins import lookup_join
 from tallyframe.sources.filesystem import FileSystem, literal_glob
-from tallyframe.sources.tables import FILE_LINES_SCHEMA
+from tallyframe.sources.tables import FILE_LINES_SCHEMA, read_parquet
 
 
 class Landing(ABC):
@@ -46,6 +46,11 @@ def open_landing(spark: SparkSession, location: str, pattern: str) -> Landing:
     return kind(spark, location, pattern)
 
 
+def own_name() -> Column:
+    """The ``file_name`` without its folders."""
+    return F.substring_index("file_name", "/", -1)
+
+
 class FolderTree(Landing):
     """Real files, listed once. Spark hides the names that start with ``_`` or ``.``."""
 
@@ -91,18 +96,18 @@ class LineTable(Landing):
     """Files packed into a Parquet table with one row per line."""
 
     def __init__(self, spark: SparkSession, path: str, pattern: str):
-        name = F.col("file_name")
         # The pattern's fixed ending is a test that the scan itself can apply.
-        fits = name.endswith(re.split(r"[*?\]]", pattern)[-1])
+        fits = F.col("file_name").endswith(re.split(r"[*?\]]", pattern)[-1])
         if not re.fullmatch(r"\*[^*?\[]*", pattern):
-            fits &= F.substring_index(name, "/", -1).rlike(_glob_as_regex(pattern))
-        self._lines = spark.read.schema(FILE_LINES_SCHEMA).parquet(path).where(fits)
+            fits &= own_name().rlike(_glob_as_regex(pattern))
+        self._lines = read_parquet(spark, path, FILE_LINES_SCHEMA, spread=True).where(fits)
+        self._names = read_parquet(spark, path, "file_name string").where(fits)
 
     def lines(self) -> DataFrame:
         return self._lines
 
     def file_names(self) -> DataFrame:
-        return self._lines.select("file_name").distinct()
+        return self._names.distinct()
 
     def lines_of(self, file_names: DataFrame) -> DataFrame:
         wanted = lookup_join(self._lines, file_names, ["file_name"], "left_semi")

@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyframe.sources.filesystem import FileSystem
 
 FILE_LINES_SCHEMA = "line_id bigint, file_name string, raw_line string"
 
@@ -25,15 +28,36 @@ TABLE_SCHEMAS = {
     "date_entries": "entry_id bigint, start_text string, end_text string, due_text string",
 }
 
+SMALL_FILE_BYTES = 32 * 2**20
+
+_LEAST_BYTES_PER_TASK = 192 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], spread=spread)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder. Ask to ``spread`` it before costly work on every row.
+
+    A small file has only a row group or two, so one task would do all that work while the other
+    cores idle. Its rows are then dealt out first. Folders and larger files are never shuffled.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    tasks = _tasks_for_small_file(spark, path) if spread else 0
+    return table.repartition(tasks, table.columns[0]) if tasks > 1 else table
+
+
+def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Store a table for the named queries, and return it as stored. It must not exist yet."""
+    df.to(StructType.fromDDL(TABLE_SCHEMAS[name])).write.parquet(table_path(data_dir, name))
+    return read_table(df.sparkSession, data_dir, name)
 
 
 def stored_place() -> Column:
@@ -42,3 +66,10 @@ def stored_place() -> Column:
     It tells copies of a row apart and is the same on every read, with nothing to checkpoint.
     """
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def _tasks_for_small_file(spark: SparkSession, path: str) -> int:
+    files = FileSystem(spark)
+    if not files.is_file(path) or (size := files.size(path)) > SMALL_FILE_BYTES:
+        return 0
+    return min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)

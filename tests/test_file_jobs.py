@@ -5,13 +5,15 @@ The files that the tests write, including the damaged lines, are made up for the
 
 import json
 from collections import defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyframe.jobs import day_files, flight_files, history_files
 from tallyframe.plans import landed_files
-from tallyframe.plans.catalog import sql_of
+from tallyframe.plans.catalog import QUERIES, sql_of
 from tallyframe.sources.landing import open_landing
 from tallyframe.sources.store import Commit, Store
 from tallyframe.sources.tables import table_path
@@ -24,6 +26,7 @@ ON_FOLDERS = {
     "day_files_prepare": lambda *place: day_files.prepare_days(*place)["prepared_lines"],
     "day_files_load": lambda *place: day_files.load_days(*place, commits=2).records(),
     "day_files_infer_schema": day_files.infer_day_schemas,
+    "day_files_type_drift": day_files.find_type_drift,
     "history_files_report": lambda *place: history_files.report_history(*place)["totals"],
     "history_files_load": lambda *place: history_files.load_history(*place).ledger(),
 }
@@ -115,6 +118,30 @@ class TestLoads:
             assert records.schema["flight_count"].metadata == {"hello": "world"}
 
 
+class TestTables:
+    @pytest.mark.parametrize(
+        ("job", "packed", "query"),
+        [
+            (flight_files.build_flight_table, "flight_json_lines", "route_year_pivot"),
+            (day_files.build_day_table, "day_csv_lines", "stream_day_lines_append"),
+            (history_files.build_history_table, "history_csv_lines", "daily_country_pivot"),
+        ],
+    )
+    def test_queries_run_on_tables_built_from_folders(
+        self, spark, small_data, tmp_path, job, packed, query
+    ):
+        tables = str(tmp_path / "tables")
+        assert not job(spark, unpack(small_data, packed, tmp_path / "landing"), tables).isEmpty()
+        assert_matches_sql(QUERIES[query](spark, tables), tables, sql_of(query))
+
+    def test_an_existing_table_is_left_alone(self, spark, tmp_path):
+        landing = land_files(tmp_path / "landing", {"2011-01-02.csv": [day_line(1)]})
+        table = day_files.build_day_table(spark, landing, str(tmp_path))
+        with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+            day_files.build_day_table(spark, landing, str(tmp_path))
+        assert rows_of(table.select("file_day", "invoice_no")) == [(date(2011, 1, 2), "1")]
+
+
 class TestReports:
     def test_flight_side_outputs(self, spark, tmp_path):
         records = [{"ORIGIN_COUNTRY_NAME": "A", "count": count} for count in range(8)]

@@ -3,11 +3,14 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyframe import workspace
+from tallyframe.sources import tables
 from tallyframe.sources.files import read_csv, read_json
 from tallyframe.sources.flight_json import FLIGHT_SCHEMA
 from tallyframe.sources.store import Store
@@ -71,6 +74,18 @@ class TestStore:
         assert "PartitionFilters: [isnull(code" in physical_plan(stored.where("code IS NULL"))
 
 
+def test_only_a_small_single_file_is_spread(spark, tmp_path, monkeypatch):
+    def is_shuffled(path: Path) -> bool:
+        table = tables.read_parquet(spark, str(path), "id bigint", spread=True)
+        assert table.distinct().count() == table.count() == 200_000
+        return "Exchange" in physical_plan(table)
+
+    pq.write_table(pa.table({"id": range(200_000)}), tmp_path / "ids.parquet")
+    assert is_shuffled(tmp_path / "ids.parquet") and not is_shuffled(tmp_path)
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 1000)
+    assert not is_shuffled(tmp_path / "ids.parquet")
+
+
 class TestFileReaders:
     def test_csv_types_are_inferred_over_a_glob(self, spark, tmp_path):
         files = {"a.csv": ["n,text", '1,"A\\""B"'], "b.csv": ["n,text", "2.5,"], "c.tmp": ["x"]}
