@@ -13,6 +13,9 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests are too short for the optimising compiler to earn back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.ui.retainedExecutions": "10",
