@@ -105,9 +105,9 @@ def _best_estimate(estimates: DataFrame) -> tuple[DataFrame, float, float]:
     names = estimates.columns[1:]
     changes = [f"({later} - {earlier})" for earlier, later in pairwise(names)]
     pairs = list(combinations_with_replacement(range(len(changes)), 2))
-    sums = estimates.selectExpr(*[f"zeroifnull(sum({changes[i]} * {changes[j]}))" for i, j in pairs])
+    sums = [f"zeroifnull(sum({changes[i]} * {changes[j]}))" for i, j in pairs]
     products = np.zeros((len(changes), len(changes)))
-    for (i, j), product in zip(pairs, sums.first()):
+    for (i, j), product in zip(pairs, estimates.selectExpr(*sums).first()):
         products[i, j] = products[j, i] = product
     # A trace of the identity keeps the system solvable once the changes have all but vanished.
     ridge = (1e-14 * products.trace() or 1.0) * np.eye(len(changes))

@@ -16,7 +16,7 @@ def with_partition_number(df: DataFrame, name: str = "partition_no") -> DataFram
 
 
 def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Precede each row by a unique id, without a shuffle. Ids have gaps; store them to keep them."""
+    """Precede each row by a unique id, without a shuffle. Ids have gaps and last only if stored."""
     return df.select(F.monotonically_increasing_id().alias(name), "*")
 
 
@@ -42,7 +42,7 @@ def merge_partitions(df: DataFrame, partitions: int) -> DataFrame:
 
 
 def partition_sizes(numbered: DataFrame, partitions: int, name: str = "partition_no") -> DataFrame:
-    """The ``records`` under each number of :func:`with_partition_number`, 0 where there are none."""
+    """The ``records`` under each number of :func:`with_partition_number`, 0 if there are none."""
     empty = numbered.sparkSession.range(partitions, numPartitions=1)
     rows = numbered.select(column(name), F.lit(1).alias("records"))
     rows = rows.union(empty.select(F.col("id").cast("int"), F.lit(0)))

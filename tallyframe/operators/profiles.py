@@ -14,7 +14,7 @@ from tallyframe.operators.rowsets import union_by_name, union_labelled
 
 
 def describe_schema(df: DataFrame) -> DataFrame:
-    """Each column's ``position``, ``data_type`` and ``nullable``, beside its real ``null_count``."""
+    """Each column's ``position``, ``data_type`` and ``nullable``, beside its ``null_count``."""
     figures = {
         field.name: [
             F.lit(position).alias("position"),

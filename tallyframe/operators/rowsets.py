@@ -23,8 +23,8 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
 
     This undoes a count of equal rows. Many copies of one row are made in runs, by many tasks.
     """
-    last_run = F.floor((column(copies) - 1) / _COPIES_PER_RUN)
-    runs = df.where(column(copies) > 0).withColumn("_run", F.explode(F.sequence(F.lit(0), last_run)))
+    run_numbers = F.sequence(F.lit(0), F.floor((column(copies) - 1) / _COPIES_PER_RUN))
+    runs = df.where(column(copies) > 0).withColumn("_run", F.explode(run_numbers))
     # Runs are small for the rows they become, so Spark must not merge their partitions by size.
     spread = runs.repartition(shuffle_width(df.sparkSession), *map(column, runs.columns))
     length = F.least(column(copies) - F.col("_run") * _COPIES_PER_RUN, F.lit(_COPIES_PER_RUN))

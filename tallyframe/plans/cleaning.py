@@ -15,7 +15,10 @@ from tallyframe.sources.tables import read_table
 
 
 def description_or_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A label for each line: its description or, failing that, its customer's number."""
+    """A label for each line: its description or, failing that, its customer's number.
+
+    An empty description is still a description. The label is null only if both are missing.
+    """
     label = first_present_text("description", "customer_id").alias("label")
     return read_table(spark, data_dir, "day_lines").select("line_id", label)
 
@@ -26,7 +29,10 @@ SELECT line_id, coalesce(description, customer_id::VARCHAR) AS label FROM day_li
 
 
 def complete_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history lines in which no value is missing."""
+    """The history lines in which no value is missing.
+
+    A price that is NaN counts as missing; empty text and unreadable dates don't.
+    """
     return nulls.drop_missing(read_table(spark, data_dir, "invoice_lines"), "any")
 
 
@@ -36,7 +42,10 @@ SELECT * FROM invoice_lines WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(unit_pric
 
 
 def nonempty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history without the rows in which every value is missing."""
+    """The history without the rows in which every value is missing.
+
+    Such rows come from lines of bare commas in the exports, and would inflate every count.
+    """
     return nulls.drop_missing(read_table(spark, data_dir, "invoice_lines"), "all")
 
 
@@ -58,7 +67,10 @@ GUEST_LINES_SQL = "SELECT * FROM invoice_lines WHERE customer_id IS NULL"
 def drop_unidentified_lines(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] = ("stock_code", "invoice_no")
 ) -> DataFrame:
-    """The daily lines that have a stock code or an invoice number."""
+    """The daily lines that have a stock code or an invoice number.
+
+    A line is dropped only if all of ``names`` are missing, since nothing could be traced from it.
+    """
     return nulls.drop_missing(read_table(spark, data_dir, "day_lines"), "all", names)
 
 
@@ -68,7 +80,11 @@ SELECT * FROM day_lines WHERE stock_code IS NOT NULL OR invoice_no IS NOT NULL
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lines with nulls filled by a shared or an own value, and empty descriptions named."""
+    """Daily lines with nulls filled by a shared or an own value, and empty descriptions named.
+
+    A fill value takes its column's type, so the number 5 fills a text column as ``'5'``. Guests
+    keep their null ``customer_id``.
+    """
     own_fill = F.col("stock_code").alias("stock_code_own_fill")
     return (
         read_table(spark, data_dir, "day_lines")
@@ -90,7 +106,11 @@ FROM day_lines
 def clean_history_table(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The clean sales history, stored by month; a rerun replaces it in one commit."""
+    """The clean sales history, stored by month; a rerun replaces it in one commit.
+
+    Empty rows are dropped, descriptions trimmed and filled, and times typed; rows that are then
+    equal are merged. Lines without a readable time are stored under the null month.
+    """
     clean = clean_history(read_table(spark, data_dir, "invoice_lines"))
     # Months are few, so each task writes a file per month rather than shuffling once more.
     with open_store(spark, output, "clean-history").commit() as commit:

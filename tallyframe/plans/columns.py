@@ -48,7 +48,11 @@ FROM routes
 
 
 def flight_projection(spark: SparkSession, data_dir: str, *, exact_case: bool = False) -> DataFrame:
-    """Flight records with renamed, copied, dropped, computed and constant columns."""
+    """Flight records with renamed, copied, dropped, computed and constant columns.
+
+    ``within_country`` marks domestic flights, and is null if either end is unknown. Column names
+    match in any case unless ``exact_case`` is set.
+    """
     flights = read_table(spark, data_dir, "flight_counts")
     flights = rename_columns(flights, {"dest_country_name": "dest"})
     reshaped = project(
@@ -110,7 +114,11 @@ FROM flight_counts GROUP BY ROLLUP (origin_country_name)
 def formula_columns(
     spark: SparkSession, data_dir: str, *, formulas: Mapping[str, str] = LINE_FORMULAS
 ) -> DataFrame:
-    """Arithmetic and comparison formulas, given as SQL text, for every daily line."""
+    """Arithmetic and comparison formulas, given as SQL text, for every daily line.
+
+    ``formulas`` maps each new column's name to its text, so analysts can add figures without
+    touching code. The default ones widen the quantity first, so that no quantity overflows.
+    """
     computed = add_columns(read_table(spark, data_dir, "day_lines"), formulas)
     return project(computed, "line_id", "customer_id", *formulas)
 
@@ -123,7 +131,10 @@ FROM day_lines
 
 
 def tolerant_casts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions between text, numbers and truth values that give null instead of failing."""
+    """Conversions between text, numbers and truth values that give null instead of failing.
+
+    Cancellation numbers and codes with a letter are no integers; a plain cast would stop at them.
+    """
     lines = read_table(spark, data_dir, "day_lines").select(
         "line_id",
         parse_integer("invoice_no", allow_padding=True).alias("invoice_number"),
@@ -144,7 +155,11 @@ FROM day_lines
 
 
 def price_rounding(spark: SparkSession, data_dir: str, *, decimals: int = 0) -> DataFrame:
-    """Prices rounded in the commercial and in the banker's way."""
+    """Prices rounded in the commercial and in the banker's way.
+
+    They differ only at exact halves, where the commercial way goes away from zero and so inflates
+    sums of positive prices. Prices that aren't finite pass through.
+    """
     return read_table(spark, data_dir, "day_lines").select(
         "line_id",
         "unit_price",
@@ -167,7 +182,10 @@ def quantity_cubed_user_function(
     function: Callable = lambda number: number**3,
     result_type: str = "double",
 ) -> DataFrame:
-    """A caller's own Python function, by default the third power, of every quantity sold."""
+    """A caller's own Python function, by default the third power, of every quantity sold.
+
+    The function must be pure. It is never called with null, and its results take ``result_type``.
+    """
     cubed = scalar_function(function, result_type)("quantity").alias("cubed")
     history = read_table(spark, data_dir, "invoice_lines")
     return history.select("invoice_no", "stock_code", "quantity", cubed)

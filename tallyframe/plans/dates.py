@@ -18,7 +18,10 @@ HISTORY_LAYOUTS = {
 
 
 def run_date_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line with the instant and the UTC date of the run, and its age in days."""
+    """Every delivered line with the instant and the UTC date of the run, and its age in days.
+
+    All rows carry the same instant, so a stored result tells when it was made.
+    """
     return (
         read_table(spark, data_dir, "day_lines")
         .select("line_id", "file_day", F.current_timestamp().alias("run_time"))
@@ -28,7 +31,11 @@ def run_date_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_date_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed-in periods as dates, shifted by five days, and start minus end in days and months."""
+    """Typed-in periods as dates, shifted by five days, and start minus end in days and months.
+
+    Only a real date written as ``yyyy-MM-dd`` is read; anything else leaves the figures that need
+    it null. A period that runs forwards has negative distances.
+    """
     periods = read_table(spark, data_dir, "date_entries").select(
         "entry_id",
         times.parse_date("start_text", times.ISO_DATE).alias("start_date"),
@@ -56,7 +63,11 @@ FROM date_entries
 
 
 def day_first_dates(spark: SparkSession, data_dir: str, *, after: str = "2017-12-12") -> DataFrame:
-    """Due dates, written with the day before the month, that lie after a cut-off date."""
+    """Due dates, written with the day before the month, that lie after a cut-off date.
+
+    The other order is never tried, since ``2017-12-11`` would be valid in both. Entries that can't
+    be read are left out.
+    """
     due_date = times.parse_date("due_text", times.DAY_FIRST_DATE)
     entries = add_columns_once(read_table(spark, data_dir, "date_entries"), {"due_date": due_date})
     due_time = F.col("due_date").cast("timestamp_ntz").alias("due_time")
@@ -71,7 +82,11 @@ WHERE due_date > DATE '2017-12-12'
 
 
 def invoice_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each different date text of the history, with the layout it is readable in and its time."""
+    """Each different date text of the history, with the layout it is readable in and its time.
+
+    This shows what the reports lose by reading only the ``month_first`` layout: the lines of
+    ``iso_time``, ``iso_date``, ``unreadable`` and ``missing`` texts all end up on their null day.
+    """
     texts = count_rows(read_table(spark, data_dir, "invoice_lines"), ["invoice_date"])
     readings = {
         name: times.parse_time("invoice_date", layout) for name, layout in HISTORY_LAYOUTS.items()

@@ -20,7 +20,10 @@ def rare_routes(
     below: int = flights.RARE_BELOW,
     excluded_origin: str = flights.EXCLUDED_ORIGIN,
 ) -> DataFrame:
-    """Flight records with fewer than two flights that don't start in the excluded country."""
+    """Flight records with fewer than two flights that don't start in the excluded country.
+
+    A record whose count or origin is unknown can't be said to qualify, and is left out.
+    """
     records = read_table(spark, data_dir, "flight_counts")
     return flights.rare_records(records, below, excluded_origin)
 
@@ -33,7 +36,10 @@ SELECT * FROM flight_counts WHERE flight_count < 2 AND origin_country_name <> 'C
 def invoice_lookup(
     spark: SparkSession, data_dir: str, *, invoice_no: str = FIRST_INVOICE, others: bool = False
 ) -> DataFrame:
-    """All delivered lines of one invoice or, with ``others``, of every other invoice."""
+    """All delivered lines of one invoice or, with ``others``, of every other invoice.
+
+    Invoice numbers are text: the cancellation ``C536365`` is another invoice than ``536365``.
+    """
     lines = read_table(spark, data_dir, "day_lines")
     return keep_values(lines, "invoice_no", [invoice_no], others=others)
 
@@ -54,7 +60,10 @@ OTHER_INVOICE_LINES_SQL = "SELECT * FROM day_lines WHERE invoice_no <> '536365'"
 def expensive_postage_lines(
     spark: SparkSession, data_dir: str, *, codes: Sequence[str] = (POSTAGE_CODE,)
 ) -> DataFrame:
-    """Lines under a postage code that are costly or described as postage."""
+    """Lines under a postage code that are costly or described as postage.
+
+    Either sign is enough, so a line without a price is still found by its description.
+    """
     lines = read_table(spark, data_dir, "day_lines")
     lines = lines.select("line_id", "invoice_no", "stock_code", "description", "unit_price")
     return flag_and_keep(lines, "is_expensive", is_expensive_postage(codes))

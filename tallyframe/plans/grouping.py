@@ -28,7 +28,10 @@ FLIGHT_YEARLY_FIGURES_SQL = yearly_figures_sql("flight_counts")
 
 
 def first_last_stock_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock codes of the first and the last delivered line."""
+    """The stock codes of the first and the last delivered line.
+
+    First and last go by ``line_id``, so the answer doesn't depend on how the table is read.
+    """
     return first_and_last(read_table(spark, data_dir, "day_lines"), "stock_code", by="line_id")
 
 
@@ -40,7 +43,10 @@ FROM day_lines
 
 
 def invoice_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of lines of every invoice and customer."""
+    """The number of lines of every invoice and customer.
+
+    An invoice should have one customer; one that has several rows here doesn't.
+    """
     return sales.invoice_line_counts(read_table(spark, data_dir, "invoice_lines"))
 
 
@@ -85,7 +91,11 @@ FROM invoice_lines GROUP BY stock_code
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's period of activity, invoices, cancellations, products and net revenue."""
+    """Each customer's period of activity, invoices, cancellations, products and net revenue.
+
+    Revenue is summed exactly, from prices rounded to cents, and cancellations reduce it. Undated
+    lines count for everything but the period. Guests have no profile.
+    """
     return sales.customer_summaries(read_table(spark, data_dir, "invoice_lines"))
 
 

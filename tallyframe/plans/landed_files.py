@@ -95,7 +95,12 @@ FLIGHT_FILES_REPORT_SQL = yearly_figures_sql(_YEARLY_RECORDS)
 def flight_files_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load the flight summaries, and list every stored or quarantined line with its status."""
+    """Load the flight summaries, and list every stored or quarantined line with its status.
+
+    A line is ``ok``, has ``no_count``, or is ``malformed``; only the first kind becomes a record.
+    Blank lines and half-written copies of files are passed over. With the same ``output``, a
+    further run takes in only files that are new.
+    """
     loaded = flight_files.load_flights(spark, table_path(data_dir, "flight_json_lines"), output)
     return loaded.lines().select("file_name", *FLIGHT_COLUMNS, "status")
 
@@ -104,7 +109,11 @@ FLIGHT_FILES_LOAD_SQL = f"SELECT * EXCLUDE (object) FROM {_FLIGHT_LINES}"
 
 
 def flight_files_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys found in the flight summaries, with their types and how often they are filled."""
+    """The keys found in the flight summaries, with their types and how often they are filled.
+
+    Every line that is a JSON object counts, not a sample of them, so one reporter who sends counts
+    as text is enough to turn that key's type into ``string``.
+    """
     return flight_files.infer_flight_schema(spark, table_path(data_dir, "flight_json_lines"))
 
 
@@ -160,7 +169,11 @@ WHERE is_record AND coalesce(invoice_no, stock_code) IS NOT NULL
 
 
 def day_files_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the daily files into a typed table, setting bad lines aside, and list its records."""
+    """Load the daily files into a typed table, setting bad lines aside, and list its records.
+
+    Headers and empty lines are passed over wherever they stand. With the same ``output``, a file
+    that is already stored is not stored again, so the job can simply be rerun.
+    """
     return day_files.load_days(spark, table_path(data_dir, "day_csv_lines"), output).records()
 
 
@@ -172,7 +185,11 @@ FROM {_DAY_LINES} WHERE is_record
 
 
 def day_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the daily files that breaks the schema, with its first fault."""
+    """Every line of the daily files that breaks the schema, with its first fault.
+
+    The ``reason`` is ``fields``, ``quantity``, ``time``, ``price`` or ``customer``. Nothing is
+    stored, so this can check a delivery before it is loaded.
+    """
     return day_files.validate_days(spark, table_path(data_dir, "day_csv_lines"))
 
 
@@ -182,7 +199,11 @@ SELECT line_id, file_name, raw_line, reason FROM {_DAY_LINES} WHERE reason IS NO
 
 
 def day_files_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily file's column types, judged by its values, to show where types drift."""
+    """Each daily file's column types, judged by its values, to show where types drift.
+
+    A single cancellation makes the invoice number a ``string`` in its file, which is why the loads
+    declare their schema instead of inferring it.
+    """
     return day_files.infer_day_schemas(spark, table_path(data_dir, "day_csv_lines"))
 
 
@@ -246,7 +267,12 @@ HISTORY_FILES_REPORT_SQL = overall_totals_sql(f"(FROM {_HISTORY_LINES} WHERE is_
 def history_files_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load the history exports into a dated table, and account for the lines of every file."""
+    """Load the history exports into a dated table, and account for the lines of every file.
+
+    Each file's ``records``, ``skipped`` and ``rejected`` add up to its lines. A record whose date
+    can't be read is kept and counted as ``undated``. With the same ``output``, a load that was
+    stopped goes on with the files that are still missing.
+    """
     location = table_path(data_dir, "history_csv_lines")
     return history_files.load_history(spark, location, output).ledger()
 

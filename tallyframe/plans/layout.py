@@ -12,7 +12,11 @@ from tallyframe.sources.tables import read_table
 
 
 def flight_sort_within_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight records sorted by count inside the partitions they were read into."""
+    """The flight records sorted by count inside the partitions they were read into.
+
+    This needs no shuffle, and is enough to give each written file tight ranges of counts. Each row
+    shows its ``partition_no`` and its ``position`` there.
+    """
     records = layout.with_partition_number(read_table(spark, data_dir, "flight_counts"))
     return sort_within_partitions(records, [ascending("flight_count")])
 
@@ -45,5 +49,8 @@ def flight_rebalance_report(
 
 
 def line_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless sales history with an id for every line, copies included."""
+    """The keyless sales history with an id for every line, copies included.
+
+    Ids have gaps and depend on how the table is read, so store the result before referring to them.
+    """
     return layout.with_row_ids(read_table(spark, data_dir, "invoice_lines"))

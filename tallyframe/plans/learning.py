@@ -26,7 +26,11 @@ def frequent_product_sets(
     min_baskets: int = 5,
     max_size: int = 3,
 ) -> DataFrame:
-    """The products, pairs and triples that are often bought on one invoice."""
+    """The products, pairs and triples that are often bought on one invoice.
+
+    A set is listed if at least ``min_baskets`` invoices, and the share ``min_support`` of all
+    invoices with a sale, hold all its products. Counts are exact, and long invoices count in full.
+    """
     limits = {"min_support": min_support, "min_baskets": min_baskets, "max_size": max_size}
     sets = frequent_itemsets(_sold_lines(spark, data_dir), "invoice_no", "stock_code", **limits)
     return sets.withColumnRenamed("items", "stock_codes")
@@ -98,7 +102,11 @@ def quantity_prediction(
 
 
 def customer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> DataFrame:
-    """Customers in five segments, by how often, how much and how dearly they buy."""
+    """Customers in five segments, by how often, how much and how dearly they buy.
+
+    The three habits are compared by their logarithms, since they span orders of magnitude. Only
+    paid purchases count. The numbers of the segments carry no meaning.
+    """
     purchases = read_table(spark, data_dir, "invoice_lines").where(is_paid_purchase())
     habits = {
         "line_count": "count(*)",

@@ -19,7 +19,10 @@ _OBJECTS = f"(SELECT message_id, {json_object_sql('json_string')} AS object FROM
 def json_path_values(
     spark: SparkSession, data_dir: str, *, paths: Mapping[str, JsonPath] = PACK_SIZE_PATHS
 ) -> DataFrame:
-    """Each message's pack-size object as JSON and the second size it lists, or other ``paths``."""
+    """Each message's pack-size object as JSON and the second size it lists, or other ``paths``.
+
+    A message that isn't one whole JSON object gives nulls, even if it was cut after the value.
+    """
     messages = read_table(spark, data_dir, "json_messages", spread=True)
     found = messages.withColumn("found", json_values("json_string", paths))
     return found.select("message_id", "found.*")
@@ -33,7 +36,10 @@ FROM {_OBJECTS}
 
 
 def lines_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's invoice number and description as JSON text, and as read back from that text."""
+    """Each line's invoice number and description as JSON text, and as read back from that text.
+
+    A null value's key is left out of the text, so null and empty text stay apart on the way back.
+    """
     lines = read_table(spark, data_dir, "day_lines", spread=True)
     written = lines.select("line_id", to_json_object(MESSAGE_KEYS).alias("new_json"))
     # The text has just been written, so it needs none of the checks for broken messages.
@@ -50,7 +56,11 @@ FROM day_lines
 
 
 def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming messages as typed columns, with the broken ones marked."""
+    """Incoming messages as typed columns, with the broken ones marked.
+
+    A message ``is_valid`` only if it is one whole JSON object. Nothing is salvaged from the others,
+    since a value in a cut message may itself be cut.
+    """
     messages = read_table(spark, data_dir, "json_messages", spread=True)
     parsed = messages.withColumn("line", json_values("json_string", LINE_PATHS))
     return parsed.selectExpr("message_id", "line IS NOT NULL AS is_valid", "line.*")

@@ -18,7 +18,10 @@ _DOCUMENT = f"""count(*) AS line_count, list_sort(list_distinct(list(stock_code)
 
 
 def line_struct_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's description and invoice number packed into a record and read back out."""
+    """Each line's description and invoice number packed into a record and read back out.
+
+    The record ``complex`` exists even where both of its fields are null.
+    """
     fields = ["description", "invoice_no"]
     lines = read_table(spark, data_dir, "day_lines").select("line_id", *fields)
     return nested.unpack_record(nested.pack_record(lines, "complex", fields), "complex")
@@ -31,7 +34,10 @@ FROM day_lines
 
 
 def description_word_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions as word lists, with each list's first word, length and whether it has WHITE."""
+    """Descriptions as word lists, with each list's first word, length and whether it has WHITE.
+
+    Doubled and outer spaces leave empty words in the list, so joining it restores the text.
+    """
     lines = read_table(spark, data_dir, "day_lines")
     return lines.select("line_id", split_words("description").alias("words")).select(
         "*",
@@ -49,7 +55,11 @@ FROM day_lines
 
 
 def description_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per word of each description, with its position and the line's other values."""
+    """One row per word of each description, with its position and the line's other values.
+
+    Positions start at 0, and the empty words between doubled spaces have rows too. A line without a
+    description has none.
+    """
     lines = read_table(spark, data_dir, "day_lines")
     words = nested.unfold_list(lines, split_words("description"), "word")
     return words.select("line_id", "position", "invoice_no", "description", "word")
@@ -65,7 +75,10 @@ FROM (SELECT *, string_split(description, ' ') AS words FROM day_lines)
 def description_map_lookup(
     spark: SparkSession, data_dir: str, *, key: str = "WHITE METAL LANTERN"
 ) -> DataFrame:
-    """Each line as a map from description to invoice, with one key's value and the map's entry."""
+    """Each line as a map from description to invoice, with one key's value and the map's entry.
+
+    A map can't have a null key, so lines without a description are left out.
+    """
     return (
         read_table(spark, data_dir, "day_lines")
         .transform(nested.pack_map, "complex_map", "description", "invoice_no")

@@ -8,7 +8,11 @@ from tallyframe.sources.tables import read_table
 
 
 def flight_hops(spark: SparkSession, data_dir: str, *, hub: str = HUB) -> DataFrame:
-    """The fewest flight legs from the hub to each country; null where there is no way."""
+    """The fewest flight legs from the hub to each country; null where there is no way.
+
+    A leg is a direction in which any year reports a flight. The search goes on until no further
+    country is reached.
+    """
     edges = legs(read_table(spark, data_dir, "flight_counts"))
     return hops_from(edges, hub).withColumnRenamed("node", "country")
 
@@ -32,6 +36,10 @@ SELECT country, min(hops) AS hops FROM countries LEFT JOIN journeys USING (count
 def flight_country_importance(
     spark: SparkSession, data_dir: str, *, damping: float = 0.85
 ) -> DataFrame:
-    """Each country's share of the visits of a traveller who follows the flights (PageRank)."""
+    """Each country's share of the visits of a traveller who follows the flights (PageRank).
+
+    Busier routes are taken more often, and domestic flights not at all. A country scores high if it
+    is fed by countries that score high themselves. The scores add up to 1.
+    """
     edges = legs(read_table(spark, data_dir, "flight_counts")).where("source <> target")
     return page_rank(edges, damping).withColumnRenamed("node", "country")

@@ -9,7 +9,10 @@ from tallyframe.sources.tables import read_table, stored_place
 
 
 def flights_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flight records, delivered by rising count and then by destination."""
+    """All flight records, delivered by rising count and then by destination.
+
+    Unknown values come first. The many records that tie are sorted by several tasks.
+    """
     records = read_table(spark, data_dir, "flight_counts")
     return sort_rows(records, [ascending("flight_count"), ascending(DESTINATION)])
 
@@ -20,14 +23,21 @@ SELECT * FROM flight_counts ORDER BY flight_count NULLS FIRST, dest_country_name
 
 
 def flight_total_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All flight records with their position by count, largest first, and then by destination."""
+    """All flight records with their position by count, largest first, and then by destination.
+
+    Positions run from 1 without gaps, and unknown counts come last. The numbering is spread over
+    all tasks, even where most records tie.
+    """
     records = read_table(spark, data_dir, "flight_counts")
     order = [descending("flight_count"), ascending(DESTINATION)]
     return number_rows(records, order, tie_breaker=stored_place())
 
 
 def customer_order_null_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each daily line's place by customer in both directions, with guests first and last."""
+    """Each daily line's place by customer in both directions, with guests first and last.
+
+    A place is one more than the number of lines ahead, so a customer's lines share theirs.
+    """
     lines = read_table(spark, data_dir, "day_lines").select("line_id", "customer_id")
     return with_null_placements(lines, "customer_id")
 
@@ -43,7 +53,10 @@ FROM day_lines
 
 
 def top_flight_counts(spark: SparkSession, data_dir: str, *, count: int = 6) -> DataFrame:
-    """The six flight records with the largest counts."""
+    """The six flight records with the largest counts.
+
+    Records compete as reported, without being summed by route; ties are settled arbitrarily.
+    """
     return largest_records(read_table(spark, data_dir, "flight_counts"), count)
 
 

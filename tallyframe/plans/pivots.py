@@ -22,7 +22,11 @@ REPORT_YEARS = range(2010, 2016)
 def daily_country_pivot(
     spark: SparkSession, data_dir: str, *, countries: Mapping[str, str] = LISTED_COUNTRIES
 ) -> DataFrame:
-    """Each day's sums of quantity and price, in a pair of columns per listed country."""
+    """Each day's sums of quantity and price, in a pair of columns per listed country.
+
+    ``countries`` maps each exact name to the start of its column names, so the schema never depends
+    on the data. A cell is null where the country sold nothing that day.
+    """
     sums = sales.daily_sums(read_table(spark, data_dir, "invoice_lines"))
     measures = {"quantity": "quantity", "price": "price"}
     return pivot_listed(sums, ["day"], "country", countries, measures)
@@ -39,7 +43,10 @@ DAILY_COUNTRY_PIVOT_SQL = f"SELECT day, {_COUNTRY_SUMS} FROM {DATED_HISTORY} GRO
 def usa_pivot_column(
     spark: SparkSession, data_dir: str, *, after: str = "2011-12-05", output: str | None = None
 ) -> DataFrame:
-    """The USA's quantities of the last days, read from the stored pivot of all countries found."""
+    """The USA's quantities of the last days, read from the stored pivot of all countries found.
+
+    Every day after ``after`` with any sale has a row, with null where the USA had none.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     with open_store(spark, output, "daily-pivot").commit() as commit:
         sums = commit.write("daily_sums", sales.daily_sums(history))
@@ -75,7 +82,10 @@ SELECT stock_code, quantity, count(*) AS line_count FROM invoice_lines GROUP BY
 
 
 def monthly_color_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's units sold, by the first color named in the description."""
+    """Each month's units sold, by the first color named in the description.
+
+    Each line counts for one column, ``no_color`` taking the rest, so a row adds up to its month.
+    """
     color = F.coalesce(retail.description_color(), F.lit(""))
     lines = read_table(spark, data_dir, "invoice_lines").withColumn("color", color)
     sums = aggregate(lines, ["invoice_date", "color"], ["sum(quantity) AS units"])
@@ -98,7 +108,10 @@ FROM (SELECT *, coalesce({FIRST_COLOR}, '') AS color FROM {DATED_HISTORY}) GROUP
 def route_year_pivot(
     spark: SparkSession, data_dir: str, *, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
-    """Each route's flights of the yearly summaries side by side, and their total of all years."""
+    """Each route's flights of the yearly summaries side by side, and their total of all years.
+
+    A year in which nobody reported the route is null, which is not the same as zero flights.
+    """
     return pivot_listed(
         read_table(spark, data_dir, "flight_counts"),
         [ORIGIN, DESTINATION],

@@ -27,7 +27,11 @@ def history_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column's count, mean, deviation and extremes."""
+    """Every column's count, mean, deviation and extremes.
+
+    Numbers get numeric figures over their finite values, and texts their first and last value in
+    code point order. Unlike the output of ``describe``, the figures keep their types.
+    """
     return profiles.summarize_columns(read_table(spark, data_dir, "invoice_lines"))
 
 
@@ -43,7 +47,11 @@ COLUMN_SUMMARY_SQL = f"""
 
 
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column's missing, blank, padded and different values, as a guide for cleaning."""
+    """Every column's missing, blank, padded and different values, as a guide for cleaning.
+
+    A text is blank if it has nothing but spaces, and padded if it otherwise starts or ends with
+    one. All counts are exact.
+    """
     return profiles.profile_columns(read_table(spark, data_dir, "invoice_lines"))
 
 
@@ -63,7 +71,11 @@ def frequent_values_approx(
     names: Sequence[str] = WATCHED_COLUMNS,
     above: float = 0.01,
 ) -> DataFrame:
-    """Candidates for the most frequent stock codes and quantities, missing none above 1%."""
+    """Candidates for the most frequent stock codes and quantities, missing none above 1%.
+
+    One pass with a hundred counters per column finds them, at the price of some rarer values among
+    the candidates. :func:`frequent_values_exact` has none of those.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     return frequencies.frequent_candidates(history, names, above)
 
@@ -75,7 +87,11 @@ def frequent_values_exact(
     names: Sequence[str] = WATCHED_COLUMNS,
     above: float = 0.01,
 ) -> DataFrame:
-    """Exactly the stock codes and quantities that fill more than 1% of the lines."""
+    """Exactly the stock codes and quantities that fill more than 1% of the lines.
+
+    These are the keys that would overload a task in a join or a window. The ``share`` is of all
+    lines, also those without a value.
+    """
     return frequencies.frequent_values(read_table(spark, data_dir, "invoice_lines"), names, above)
 
 
@@ -89,7 +105,11 @@ HAVING 100 * line_count > (SELECT count(*) FROM invoice_lines)
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact counts of rows, of present and different stock codes, and of different whole rows."""
+    """Exact counts of rows, of present and different stock codes, and of different whole rows.
+
+    ``distinct_lines`` treats null as a value. ``distinct_complete_lines`` leaves out rows with any
+    null, as SQL's ``COUNT(DISTINCT *)`` does.
+    """
     counts = aggregates.count_distinct(read_table(spark, data_dir, "invoice_lines"), "stock_code")
     return counts.toDF(
         "line_count",
@@ -113,7 +133,10 @@ FROM invoice_lines
 def stock_codes_approx(
     spark: SparkSession, data_dir: str, *, relative_deviation: float = 0.05
 ) -> DataFrame:
-    """A cheap estimate of the number of different stock codes."""
+    """A cheap estimate of the number of different stock codes.
+
+    Tasks exchange only a small sketch. Expect an error of up to three times ``relative_deviation``.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     estimate = aggregates.estimate_distinct(
         history, "stock_code", relative_deviation=relative_deviation
@@ -122,7 +145,11 @@ def stock_codes_approx(
 
 
 def country_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The set of the history's countries, and how many lines name each."""
+    """The set of the history's countries, and how many lines name each.
+
+    The two lists are in the same order. They say all that a list of every line's country would, in
+    a size that doesn't grow with the lines.
+    """
     collected = aggregates.collect_counts(read_table(spark, data_dir, "invoice_lines"), "country")
     return collected.toDF("countries", "occurrences")
 

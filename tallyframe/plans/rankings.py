@@ -12,7 +12,12 @@ from tallyframe.sources.tables import read_table
 
 
 def customer_day_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's purchases of each day ranked by quantity, beside the largest so far."""
+    """Every customer's purchases of each day ranked by quantity, beside the largest so far.
+
+    The largest quantity has rank 1 and unknown ones come last. Ties share a rank, after which
+    ``quantity_rank`` skips places and ``quantity_dense_rank`` doesn't. A customer's undated lines
+    are ranked together; guests are left out.
+    """
     return sales.customer_day_ranks(sales.with_day(read_table(spark, data_dir, "invoice_lines")))
 
 
@@ -26,7 +31,11 @@ WINDOW purchases AS (PARTITION BY customer_id, day ORDER BY quantity DESC NULLS
 
 
 def customer_running_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's largest purchase so far, line by line through time."""
+    """Each customer's largest purchase so far, line by line through time.
+
+    Lines stand at their invoice time, however late they were delivered, and then by ``line_id``.
+    Lines without a customer or a time have no place in that order and are left out.
+    """
     lines = read_table(spark, data_dir, "day_lines")
     lines = lines.select("line_id", "customer_id", "invoice_time", "quantity")
     return over_window(
@@ -45,7 +54,10 @@ FROM day_lines WHERE customer_id IS NOT NULL AND invoice_time IS NOT NULL
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str, *, ranks: int = 6) -> DataFrame:
-    """Each country's six best-selling products by net quantity, ties included."""
+    """Each country's six best-selling products by net quantity, ties included.
+
+    Cancelled units are subtracted. Lines without a country are ranked as a country of their own.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     lines = drop_missing(history, names=["stock_code", "quantity"])
     totals = aggregate(lines, ["country", "stock_code"], ["sum(quantity) AS total_quantity"])

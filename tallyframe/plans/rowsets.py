@@ -14,7 +14,10 @@ from tallyframe.sources.tables import read_table
 
 
 def distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of origin and destination once."""
+    """Every pair of origin and destination once.
+
+    The two directions are different routes, and an unknown country counts as a name of its own.
+    """
     return distinct_rows(read_table(spark, data_dir, "flight_counts"), [ORIGIN, DESTINATION])
 
 
@@ -22,7 +25,11 @@ DISTINCT_ROUTES_SQL = "SELECT DISTINCT origin_country_name, dest_country_name FR
 
 
 def retail_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily deliveries and the sales history as one table, each row with its source."""
+    """The daily deliveries and the sales history as one table, each row with its source.
+
+    Columns are matched by name, after the history's date text has been read as a time. History rows
+    have no ``file_day``. No row is removed.
+    """
     tables = {
         "daily": read_table(spark, data_dir, "day_lines").drop("line_id"),
         "history": with_typed_time(read_table(spark, data_dir, "invoice_lines")),
@@ -40,7 +47,10 @@ SELECT 'history' AS source, * EXCLUDE (invoice_date, day, month) FROM {DATED_HIS
 def flight_sample(
     spark: SparkSession, data_dir: str, *, share: float = 0.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable random half of the flight records, without replacement."""
+    """A repeatable random half of the flight records, without replacement.
+
+    Every row is drawn on its own, copies too. The same files and seed give the same sample.
+    """
     return sample_rows(read_table(spark, data_dir, "flight_counts"), share, seed)
 
 
@@ -55,7 +65,11 @@ def flight_bootstrap_sample(
 def invoice_key_sample(
     spark: SparkSession, data_dir: str, *, share: float = 0.5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Half of the invoices with all their lines, the same ones however the data is laid out."""
+    """Half of the invoices with all their lines, the same ones however the data is laid out.
+
+    Sampling lines would tear invoices apart. Here a hash of the invoice number and the seed
+    decides, so lines without a number are never drawn.
+    """
     return sample_keys(read_table(spark, data_dir, "invoice_lines"), ["invoice_no"], share, seed)
 
 
@@ -67,7 +81,10 @@ def flight_random_split(
     seed: int = DEFAULT_SEED,
     output: str | None = None,
 ) -> DataFrame:
-    """The flight records split at random, each split stored in a folder ``split_no=N``."""
+    """The flight records split at random, each split stored in a folder ``split_no=N``.
+
+    The draw is made once and written, so every record is in exactly one split.
+    """
     drawn = assign_splits(read_table(spark, data_dir, "flight_counts"), weights, seed)
     with open_store(spark, output, "flight-splits").commit() as commit:
         return commit.write("splits", drawn, partition_by=["split_no"])

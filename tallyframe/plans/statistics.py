@@ -15,7 +15,11 @@ PRICE_QUARTILES = {"lower_quartile": 0.25, "median_price": 0.5, "upper_quartile"
 
 
 def quantity_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, spread, asymmetry and tails of the quantities sold."""
+    """The mean, spread, asymmetry and tails of the quantities sold.
+
+    Variance and deviation come in their population and sample forms. ``skew`` and
+    ``excess_kurtosis`` are population figures, and null if all quantities are equal.
+    """
     described = moments(read_table(spark, data_dir, "invoice_lines"), "quantity")
     return described.withColumnRenamed("value_count", "quantities")
 
@@ -31,7 +35,11 @@ FROM (SELECT quantity, quantity - avg(quantity) OVER () AS distance FROM invoice
 
 
 def quantity_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quantity and price move together over the whole history."""
+    """How quantity and price move together over the whole history.
+
+    This is Pearson's coefficient over the ``pairs`` of a quantity and a finite price. It is null if
+    either side never varies.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     return covariation(history, "quantity", "unit_price").select("pairs", "correlation")
 
@@ -43,7 +51,11 @@ FROM invoice_lines WHERE quantity IS NOT NULL AND isfinite(unit_price)
 
 
 def invoice_quantity_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether quantities drift with the invoice number, over the invoices that have a plain one."""
+    """Whether quantities drift with the invoice number, over the invoices that have a plain one.
+
+    Invoice numbers rise with time, so this is a test for a trend that needs no readable dates.
+    Cancellations take no part, since their numbers start with a letter.
+    """
     number = {"invoice_number": parse_integer("invoice_no", allow_padding=True)}
     history = add_columns_once(read_table(spark, data_dir, "invoice_lines"), number)
     return covariation(history, "invoice_number", "quantity")
@@ -61,7 +73,10 @@ WHERE number IS NOT NULL AND quantity IS NOT NULL
 def price_median_approx(
     spark: SparkSession, data_dir: str, *, rank_error: float = 0.05
 ) -> DataFrame:
-    """The median unit price, estimated within a stated rank error."""
+    """The median unit price, estimated within a stated rank error.
+
+    The estimate is a price that really occurs, found in one pass and without sorting the prices.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     median = {"median_price": 0.5}
     found = approximate_quantiles(history, "unit_price", median, rank_error=rank_error)
@@ -82,7 +97,11 @@ def product_price_quartiles_approx(
 def price_quantiles_exact(
     spark: SparkSession, data_dir: str, *, shares: Mapping[str, float] = PRICE_QUARTILES
 ) -> DataFrame:
-    """The exact quartiles of the unit price, per country and overall."""
+    """The exact quartiles of the unit price, per country and overall.
+
+    Each is the lowest price that reaches its share of the group, without interpolation.
+    ``is_total`` tells the overall row from that of the lines without a country.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     found = exact_quantiles(history, "unit_price", shares, ["country"])
     return found.withColumnRenamed("value_count", "prices")
@@ -98,7 +117,11 @@ FROM invoice_lines WHERE isfinite(unit_price) GROUP BY ROLLUP (country) HAVING p
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str, *, threshold: float = 3.0) -> DataFrame:
-    """The lines whose quantity lies more than three deviations from their product's mean."""
+    """The lines whose quantity lies more than three deviations from their product's mean.
+
+    They are the first to check for typing errors and bulk orders. A product that is always sold in
+    the same quantity has none.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     lines = history.select("invoice_no", "stock_code", "quantity")
     return outliers(lines, "quantity", ["stock_code"], threshold)

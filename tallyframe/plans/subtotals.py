@@ -74,7 +74,11 @@ SELECT * EXCLUDE (country) FROM ({DAILY_COUNTRY_ROLLUP_SQL}) WHERE level > 0
 def daily_country_cube(
     spark: SparkSession, data_dir: str, *, levels: Collection[int] | None = None
 ) -> DataFrame:
-    """Total quantities for every combination of day and country, each also taken as a whole."""
+    """Total quantities for every combination of day and country, each also taken as a whole.
+
+    ``level`` is 0 for a day and country, 1 for a day, 2 for a country and 3 for the grand total.
+    Only the level tells a subtotal from the row of an unknown day or country.
+    """
     history = read_table(spark, data_dir, "invoice_lines")
     return sales.daily_cube(sales.daily_sums(history), levels)
 

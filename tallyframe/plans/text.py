@@ -22,7 +22,10 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_case_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions in lower, upper and title case."""
+    """Descriptions in lower, upper and title case.
+
+    Only a space starts a word of the title, so ``TWO-TONE JUG`` becomes ``Two-tone Jug``.
+    """
     return _descriptions(spark, data_dir).select("line_id", *text.case_forms("description"))
 
 
@@ -37,7 +40,10 @@ FROM day_lines
 
 
 def description_trim_pad(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions without their outer spaces, and fitted to widths of 3 and 10."""
+    """Descriptions without their outer spaces, and fitted to widths of 3 and 10.
+
+    Tabs and no-break spaces aren't trimmed. Text that is too long for a width loses its end.
+    """
     return _descriptions(spark, data_dir).select(
         "line_id",
         *text.trimmed_forms("description"),
@@ -57,7 +63,11 @@ FROM day_lines
 def color_mask_and_extract(
     spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = COLORS, mask: str = "COLOR"
 ) -> DataFrame:
-    """Descriptions with every color name masked, and the first color that each named."""
+    """Descriptions with every color name masked, and the first color that each named.
+
+    Masking lets the color variants of a product be compared. Names match in their exact case, also
+    inside longer words; ``first_color`` is empty where there is none.
+    """
     return _descriptions(spark, data_dir).select(
         "line_id",
         text.mask_keywords("description", keywords, mask).alias("color_clean"),
@@ -76,7 +86,10 @@ FROM day_lines
 def description_character_map(
     spark: SparkSession, data_dir: str, *, characters: str = "LEET", replacements: str = "1337"
 ) -> DataFrame:
-    """Descriptions with single characters replaced by a mapping."""
+    """Descriptions with single characters replaced by a mapping.
+
+    Each of ``characters`` becomes the one at the same place in ``replacements``; case counts.
+    """
     mapped = text.map_characters("description", characters, replacements)
     return _descriptions(spark, data_dir).withColumn("mapped", mapped)
 
@@ -89,7 +102,10 @@ SELECT line_id, description, translate(description, 'LET', '137') AS mapped FROM
 def black_or_white_lines(
     spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = ("BLACK", "WHITE")
 ) -> DataFrame:
-    """Lines whose description mentions black or white, and where it first does."""
+    """Lines whose description mentions black or white, and where it first does.
+
+    Positions count characters from 1, and are 0 for the word that a line doesn't have.
+    """
     lines = keep_where(_descriptions(spark, data_dir), text.contains_any("description", keywords))
     return lines.select("*", *text.keyword_positions("description", keywords))
 
@@ -108,7 +124,11 @@ def color_flags(
     keywords: Sequence[str] = COLORS,
     keep: str = "is_white OR is_red",
 ) -> DataFrame:
-    """One flag per color keyword, for the white or red lines or those that ``keep`` asks for."""
+    """One flag per color keyword, for the white or red lines or those that ``keep`` asks for.
+
+    A keyword is looked for in upper case, also inside longer words. ``keep`` is SQL text over the
+    flags, which are named ``is_<keyword>``.
+    """
     flags = text.keyword_flags("description", keywords)
     return keep_where(_descriptions(spark, data_dir).select("*", *flags), keep)
 
@@ -122,7 +142,11 @@ FROM day_lines WHERE is_white OR is_red
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every word of the history's descriptions, with the lines and products that use it."""
+    """Every word of the history's descriptions, with the lines and products that use it.
+
+    Words are lower-cased and cut at spaces only. ``occurrences`` counts a word as often as it
+    stands in a line, and ``line_count`` once per line.
+    """
     counts = word_counts(read_table(spark, data_dir, "invoice_lines"), "description", "stock_code")
     return counts.withColumnRenamed("owners", "products")
 

@@ -63,7 +63,7 @@ def shuffle_width(spark: SparkSession, rows: int | None = None) -> int:
 
 
 def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call ``action`` for all items at once, so that one job's last tasks leave no executor idle."""
+    """Call ``action`` for all items at once, so that one job's last tasks leave no core idle."""
     with ThreadPoolExecutor(_JOBS_SIDE_BY_SIDE) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [call.result() for call in calls]

@@ -35,7 +35,8 @@ QUANTITIES = [1, 1, 2, 3, 12, 0, -4, 2**31 - 1, -(2**31), None]
 PRICES = [2.5, 3.5, -2.5, 1.005, 0.49999999999999994, 0.0, -0.0, 250.0, 600.0, 600.01, 1e-7]
 PRICES += [NAN, INFINITY, -INFINITY, None]
 CUSTOMERS = [7, 7, 7, 8, 9, 10, 11, 12, 0, -1, 2**53 + 1, None]
-COUNTRIES = ["USA", "usa", "Velmora", "Velmora ", "Velmora_", "St. Orrivan", "`a`", "null", "", None]
+COUNTRIES = ["USA", "usa", "Velmora", "Velmora ", "Velmora_", "St. Orrivan"]
+COUNTRIES += ["`a`", "null", "", None]
 DATE_TEXTS = [
     "12/6/2011 8:26",
     "12/06/2011 08:26",

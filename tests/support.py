@@ -31,7 +31,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return [_plain(row) for row in zip(*(values.to_pylist() for values in table.columns))]
 
 
-def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "string"
+) -> list:
     """The expression's result for each of the values, which it finds in the column ``value``."""
     results = frame(spark, [(value,) for value in values], f"value {kind}").select(expression)
     return [result for (result,) in rows_of(results)]

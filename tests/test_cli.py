@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyframe.cli import JOBS, main
@@ -16,6 +19,14 @@ def test_the_list_describes_every_query_and_job(capsys):
     assert all(description.endswith(".") for description in lines[1::2])
 
 
+def test_the_documents_name_every_query_and_job():
+    root = Path(__file__).parents[1]
+    catalog = (root / "docs" / "queries.md").read_text("utf-8")
+    readme = (root / "README.md").read_text("utf-8")
+    assert re.findall(r"^### (\w+)", catalog, re.MULTILINE) == list(QUERIES)
+    assert [job for job in JOBS if f"`{job}`" not in readme] == []
+
+
 def test_a_query_takes_options_and_saves_its_result(spark, small_data, tmp_path):
     options = ["--option", "levels=[3]", "--save", str(tmp_path)]
     main(["query", "daily_country_rollup", small_data, *options])

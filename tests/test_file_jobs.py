@@ -30,7 +30,11 @@ ON_FOLDERS = {
     "history_files_report": lambda *place: history_files.report_history(*place)["totals"],
     "history_files_load": lambda *place: history_files.load_history(*place).ledger(),
 }
-LINE_TABLES = {"flight": "flight_json_lines", "day": "day_csv_lines", "history": "history_csv_lines"}
+LINE_TABLES = {
+    "flight": "flight_json_lines",
+    "day": "day_csv_lines",
+    "history": "history_csv_lines",
+}
 
 
 def unpack(data_dir: str, table: str, folder) -> str:
@@ -155,7 +159,8 @@ class TestReports:
         assert not spark.catalog.isCached("flights_seen")
 
     def test_day_side_outputs(self, spark, tmp_path):
-        landing = land_files(tmp_path, {"a.csv": [HEADER, day_line(1, 2), day_line(1, 4), ",,,,,,,"]})
+        lines = [HEADER, day_line(1, 2), day_line(1, 4), ",,,,,,,"]
+        landing = land_files(tmp_path, {"a.csv": lines})
         tables = day_files.prepare_days(spark, landing)
         message = '{"InvoiceNo":"1","Description":"JUG, 7\\""}'
         assert rows_of(tables["messages"]) == [(message,), (message,)]

@@ -27,7 +27,8 @@ def assert_maps(spark, expression, expected: dict, kind: str = "string") -> None
 def test_any_name_can_be_referred_to(spark):
     name = "This Long `Column`-Name.1"
     table = spark.range(1).toDF(name)
-    assert table.select(column(name)).columns == table.selectExpr(quote_name(name)).columns == [name]
+    assert table.select(column(name)).columns == [name]
+    assert table.selectExpr(quote_name(name)).columns == [name]
 
 
 class TestTimes:

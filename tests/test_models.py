@@ -43,7 +43,8 @@ class TestItemsets:
         assert {row[1] for row in expected} == {1, 2, 3, 4}
         rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
         table = frame(spark, [*rows, (None, 1), (-1, None)], "invoice int, product int")
-        found = itemsets.frequent_itemsets(table, "invoice", "product", min_support=0.02, max_size=4)
+        limits = {"min_support": 0.02, "max_size": 4}
+        found = itemsets.frequent_itemsets(table, "invoice", "product", **limits)
         assert_same_rows(found, expected)
 
     def test_a_very_long_basket_counts_in_full(self, spark):
@@ -118,8 +119,8 @@ class TestSegments:
 
 class TestRecommendations:
     def test_each_customer_gets_ranked_products_not_yet_bought(self, spark, data):
-        pairs = run_sql(data, "SELECT customer_id, stock_code FROM invoice_lines WHERE quantity > 0")
-        bought = {pair for pair in rows_of(pairs) if None not in pair}
+        sold = "SELECT customer_id, stock_code FROM invoice_lines WHERE quantity > 0"
+        bought = {pair for pair in rows_of(run_sql(data, sold)) if None not in pair}
         products = {product for _, product in bought}
         rows = rows_of(learning.product_recommendations(spark, data))
         assert not bought & {row[:2] for row in rows} and {row[1] for row in rows} <= products

@@ -214,7 +214,8 @@ class TestSideOutputs:
         assert Counter(codes) == Counter({code for code, _ in cells})
         assert table.num_columns == 1 + len(quantities)
         for quantity in quantities:
-            name = pivot_column_name(wide, None if quantity is None else str(quantity), "line_count")
+            value = None if quantity is None else str(quantity)
+            name = pivot_column_name(wide, value, "line_count")
             assert table[name].to_pylist() == [cells.get((code, quantity), 0) for code in codes]
 
     def test_the_stored_pivot_has_every_day_and_country(self, spark, run, sql, tmp_path):
@@ -255,7 +256,8 @@ def test_all_lines_carry_one_instant_of_the_run(run, sql):
 
 
 def test_the_schema_report_counts_the_real_nulls(spark, data, run):
-    table, types = run_sql(data, "FROM invoice_lines"), read_table(spark, data, "invoice_lines").dtypes
+    table = run_sql(data, "FROM invoice_lines")
+    types = read_table(spark, data, "invoice_lines").dtypes
     expected = [
         (name, position, data_type, True, table[name].null_count)
         for position, (name, data_type) in enumerate(types, start=1)

@@ -61,7 +61,9 @@ def test_deliveries_over_several_runs(spark, awkward_data, deliveries, inbox, tm
 
 @pytest.mark.parametrize("name", STATEFUL)
 @pytest.mark.parametrize(
-    ("owner", "step"), [(Commit, "write"), (AppendSink, "write_batch")], ids=["written", "committed"]
+    ("owner", "step"),
+    [(Commit, "write"), (AppendSink, "write_batch")],
+    ids=["written", "committed"],
 )
 def test_a_stop_inside_a_batch(
     spark, awkward_data, deliveries, inbox, tmp_path, monkeypatch, name, owner, step
