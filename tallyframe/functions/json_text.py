@@ -17,9 +17,10 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     StructType,
+    VariantType,
 )
 
-from tallyframe.functions.columns import ColumnOrName, all_of, column, let
+from tallyframe.functions.columns import ColumnOrName, all_of, column, let, quote_name
 from tallyframe.functions.numbers import is_integer_text
 
 JsonPath = Sequence[str | int]
@@ -34,6 +35,8 @@ _STRICT = {
 }
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+# How other values start when Spark reads them as text; it puts an infinite number in quotes.
+_MAYBE_NO_STRING = r'\A(?:[-0-9\[{"]|true|false)'
 _PLAIN_TYPES = (StringType, NumericType, BooleanType)
 
 
@@ -71,19 +74,15 @@ def json_record(text: ColumnOrName, schema: StructType) -> Column:
     """
     if not all(isinstance(field.dataType, _PLAIN_TYPES) for field in schema):
         raise ValueError("the fields must be texts, numbers or truth values")
+    text = column(text)
+    text_keys = [field.name for field in schema if isinstance(field.dataType, StringType)]
 
     def record(found: Column) -> Column:
-        values, checks = [], []
-        for field in schema:
-            value = found[_STRING_TAG + field.name]
-            if isinstance(field.dataType, StringType):
-                checks.append(value.isNull() | value.startswith(_STRING_TAG))
-                value = _without_tag(value)
-            values.append(value.alias(field.name))
-        return F.when(all_of(checks), F.struct(*values))
+        fits = all_of(found[key].isNull() | _is_string(text, key, found[key]) for key in text_keys)
+        return F.when(fits, found.dropFields(quote_name(_END)))
 
-    types = {_STRING_TAG + field.name: field.dataType for field in schema}
-    return _read_sole_object(_with_tagged_strings(text), _record_type(types), record)
+    types = {field.name: field.dataType for field in schema}
+    return _read_sole_object(text, _record_type(types), record)
 
 
 def json_members(text: ColumnOrName) -> Column:
@@ -110,6 +109,12 @@ def member_kind(member: ColumnOrName) -> Column:
     )
 
 
+def _is_string(text: Column, key: str, value: Column) -> Column:
+    """Whether a key's value was written as a string. Only doubtful values are parsed again."""
+    as_written = F.from_json(text, StructType().add(key, VariantType()))[key]
+    return ~value.rlike(_MAYBE_NO_STRING) | F.schema_of_variant(as_written).eqNullSafe("STRING")
+
+
 def _with_tagged_strings(text: ColumnOrName) -> Column:
     """Start every string, keys included, with a tag. Spark would read "12" and 12 as one text."""
     return F.regexp_replace(column(text), _STRING_TOKEN, f'"{_STRING_TAG}$1')

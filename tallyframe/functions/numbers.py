@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
+_INTEGER = "[+-]?[0-9]++"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def is_integer_text(text: ColumnOrName) -> Column:
     """Whether the text is an optional sign and ASCII digits, of any length."""
-    return column(text).rlike(_INTEGER)
+    return column(text).rlike(rf"\A{_INTEGER}\z")
 
 
 def is_number_text(text: ColumnOrName) -> Column:
@@ -33,11 +32,11 @@ def parse_integer(
     the ``.0`` that spreadsheets append to ids.
     """
     text = column(text)
-    if allow_padding:
-        text = F.btrim(text, F.lit(_ASCII_WHITE_SPACE))
-    if allow_point_zero:
-        text = F.regexp_replace(text, r"\.0\z", "")
-    return F.when(is_integer_text(text), text.try_cast(data_type))
+    padding = r"\s*+" if allow_padding else ""
+    ending = r"(?:\.0)?" if allow_point_zero else ""
+    digits = F.substring_index(text, ".", 1) if allow_point_zero else text
+    fits = text.rlike(rf"\A{padding}{_INTEGER}{ending}{padding}\z")
+    return F.when(fits, digits.try_cast(data_type))
 
 
 def parse_number(text: ColumnOrName) -> Column:

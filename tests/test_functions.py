@@ -192,6 +192,15 @@ class TestJson:
         }
         assert_maps(spark, found, expected)
 
+    def test_a_text_field_takes_strings_only_whatever_they_look_like(self, spark):
+        others = ["12", "-0.5", "1e999", "-1e999", "true", "false", "[]", '{"x":1,"x":2}']
+        strings = [*others, '"Infinity"', "null", "trueborn", "7 Isles", ""]
+        expected = {f'{{"name": {other}}}': None for other in others}
+        expected |= {json.dumps({"name": name}): (name,) for name in [*strings, None]}
+        expected |= {'{"name": 1, "name": "2"}': ("2",), '{"name": "1", "name": 2}': None}
+        record = json_text.json_record("value", StructType.fromDDL("name string"))
+        assert_maps(spark, record, expected)
+
     def test_members_have_their_kinds_and_the_last_of_a_repeated_key(self, spark):
         described = F.transform(
             json_text.json_members("value"),
