@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := options.keys() - _option_names(function):
         parser.error(f"{arguments.name} takes {_option_names(function)}, not {sorted(unknown)}")
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyframe").setLevel(logging.INFO)
     spark = build_session(f"tallyframe {arguments.name}", arguments.master, dict(arguments.conf))
     for name, table in _tables(function(spark, arguments.location, **options)).items():
         if arguments.save:

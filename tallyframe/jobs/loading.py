@@ -19,6 +19,8 @@ from tallyframe.workspace import checkpoint
 
 _LINES = "lines"
 _LEDGER = "ledger"
+# The columns that explain a rejection: CSV lines have a reason, and JSON lines a status.
+_EVIDENCE = ("raw_line", "reason", "status")
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,13 @@ class LoadedFiles:
 
     def records(self) -> DataFrame:
         """The typed records, with the name of their file."""
-        return self.lines().where(has_outcome(RECORD)).drop(OUTCOME, "raw_line", "reason", "status")
+        return self.lines().where(has_outcome(RECORD)).drop(OUTCOME, *_EVIDENCE)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their file, their text and what is wrong with them."""
-        return self.lines().where(has_outcome(REJECTED)).drop(OUTCOME)
+        rejected = self.lines().where(has_outcome(REJECTED))
+        evidence = [name for name in _EVIDENCE if name in rejected.columns]
+        return rejected.select("file_name", *evidence)
 
     def ledger(self) -> DataFrame:
         """One row per file, whose ``records``, ``skipped`` and ``rejected`` add up to its lines."""

@@ -1,6 +1,6 @@
 """Storing a job's tables so that readers see all of a run or nothing of it.
 
-Every run writes plain Spark output into new folders, and then leaves an empty marker::
+Every run writes plain Spark output into new folders, and then leaves a marker naming its job::
 
     <root>/<table>/commit=<id>/part-...
     <root>/_commits/<id>
@@ -11,6 +11,7 @@ time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -27,13 +28,16 @@ COMMIT = "commit"
 
 _DESCRIPTION_FILE = "_table.json"
 
+logger = logging.getLogger(__name__)
+
 
 class Store:
     """Named tables under one root folder, written in numbered commits."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, job: str = ""):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.job = job
         self.files = FileSystem(spark)
 
     def commits(self) -> list["Commit"]:
@@ -51,7 +55,8 @@ class Store:
         yield commit
         if self.commits() != earlier:
             raise RuntimeError(f"another writer has changed {self.root}; run again")
-        self.files.create(f"{self.root}/_commits/{commit.id}")
+        self.files.create(commit.marker, self.job)
+        logger.info("stored commit %d in %s", commit.number, self.root)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write the tables as one commit, and return them as stored."""
@@ -90,6 +95,11 @@ class Commit:
         """The commit's place in the store, from 0."""
         return int(self.id.partition("-")[0])
 
+    @property
+    def marker(self) -> str:
+        """The file whose presence makes the commit visible."""
+        return f"{self.store.root}/_commits/{self.id}"
+
     def folder(self, table: str) -> str:
         """Where this commit keeps a table's files, for tools that read them directly."""
         return f"{self.store.root}/{table}/{COMMIT}={self.id}"
@@ -118,9 +128,17 @@ class Commit:
         return dict(zip(tables, stored))
 
 
-def open_store(spark: SparkSession, root: str | None, label: str) -> Store:
-    """The store at ``root`` or, without one, a new store in the cluster's shared folder."""
-    return Store(spark, root or new_folder(spark, label))
+def open_store(spark: SparkSession, root: str | None, job: str) -> Store:
+    """A job's store at ``root`` or, without one, a new store in the cluster's shared folder.
+
+    Another job's store is refused, since tables of the same name would be mixed.
+    """
+    store = Store(spark, root or new_folder(spark, job), job)
+    earlier = store.commits()
+    # A run that stopped while writing its marker has left that marker empty.
+    if earlier and (owner := store.files.read(earlier[-1].marker)) not in (job, ""):
+        raise ValueError(f"{root} holds the tables of {owner!r}; give {job!r} a folder of its own")
+    return store
 
 
 def numbered_tables(name: str, parts: Iterable[DataFrame]) -> dict[str, DataFrame]:

@@ -15,7 +15,6 @@ from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, has_outcome
 from tallyframe.sources.store import open_store
 from tallyframe.streaming.deliveries import catch_up, read_deliveries
 from tallyframe.streaming.sinks import AppendSink, UpsertSink
-from tallyframe.workspace import new_folder
 
 
 def append_lines(
@@ -30,7 +29,7 @@ def append_lines(
     Lines with neither invoice number nor stock code are quarantined. Both tables are folders of
     one file sink, so one stream without state or shuffle commits them together.
     """
-    output = output or new_folder(spark, "delivered-lines")
+    output = open_store(spark, output, "delivered-lines").root
     marks = {
         "days_late": F.datediff("file_day", F.col("invoice_time").cast("date")),
         OUTCOME: F.when(is_identified(), RECORD).otherwise(REJECTED),

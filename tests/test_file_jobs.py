@@ -80,11 +80,17 @@ class TestLoads:
         land_files(landing, {"later/a.csv": [day_line(3)], "void.csv": [], "b.csv.tmp": ["x"]})
         loaded = day_files.load_days(spark, str(landing), output)
         assert_same_rows(loaded.records().select("invoice_no"), [("1",), ("1",), ("3",)])
-        quarantine = loaded.quarantine().select("file_name", "raw_line", "reason")
-        assert rows_of(quarantine) == [("a.csv", day_line(2, "many"), "quantity")]
+        assert rows_of(loaded.quarantine()) == [("a.csv", day_line(2, "many"), "quantity")]
         ledger = [("a.csv", 2, 2, 1), ("later/a.csv", 1, 0, 0), ("void.csv", 0, 0, 0)]
         assert_same_rows(loaded.ledger(), ledger)
 
+    def test_another_jobs_output_folder_is_refused(self, spark, tmp_path):
+        landing = land_files(tmp_path / "landing", {"a.csv": [day_line(1)]})
+        loaded = day_files.load_days(spark, landing)
+        with pytest.raises(ValueError, match="holds the tables of 'day-load'"):
+            history_files.load_history(spark, landing, loaded.store.root)
+        assert len(loaded.store.commits()) == 1
+
     def test_reloading_packed_lines_adds_nothing(self, spark, small_data, tmp_path):
         for _ in range(2):
             records = landed_files.day_files_load(spark, small_data, output=str(tmp_path))
