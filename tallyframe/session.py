@@ -1,5 +1,6 @@
 """Creating Spark sessions, reading their settings and submitting work to them."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _JOBS_SIDE_BY_SIDE = 8
 _LEAST_ROWS_PER_TASK = 20_000
 _LEAST_TASKS = 8
@@ -31,7 +34,8 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies.
 
-    The library also works on any session made elsewhere; no result depends on these settings.
+    ``settings`` take precedence over ``DEFAULT_SETTINGS``. The library also works on any session
+    made elsewhere; no result depends on these settings.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +43,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and restore the session afterwards."""
@@ -56,9 +65,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 
 def shuffle_width(spark: SparkSession, rows: int | None = None) -> int:
-    """The number of tasks over which the session spreads a shuffle, or fewer for few ``rows``."""
+    """The number of tasks over which to spread a shuffle, or fewer for few ``rows``.
+
+    It is the session's own choice. If that has made none, a single machine uses a task per core.
+    """
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    width = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    chosen = adaptive or spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if not chosen and is_single_machine(spark):
+        chosen = spark.sparkContext.defaultParallelism
+    width = int(chosen or spark.conf.get(SHUFFLE_PARTITIONS))
     return width if rows is None else min(width, max(rows // _LEAST_ROWS_PER_TASK, _LEAST_TASKS))
 
 

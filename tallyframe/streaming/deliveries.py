@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyframe.session import scoped_settings
+from tallyframe.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_width
 from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.tables import TABLE_SCHEMAS
 
@@ -38,9 +38,11 @@ def read_deliveries(
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process all that has arrived since the last run into ``output``, and return.
 
-    Progress and state are kept under ``output``. State settings of the session take precedence.
+    Progress and state are kept under ``output``. The first run fixes the number of partitions of
+    the state for good. Settings that the session has chosen take precedence.
     """
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    unset = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
     writer = writer.option("checkpointLocation", f"{output}/_progress").trigger(availableNow=True)
     with scoped_settings(spark, unset):
         query = writer.start()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyframe.plans.catalog import sql_of
+from tallyframe.session import SHUFFLE_PARTITIONS
 from tallyframe.sources.store import Commit, Store
 from tallyframe.sources.tables import table_path
 from tallyframe.streaming import jobs
@@ -86,6 +87,16 @@ def test_a_stop_inside_a_batch(
     assert_matches_sql(run(), awkward_data, sql_of(name))
 
 
+def test_an_untuned_session_gets_a_state_per_core_and_stays_untuned(spark, small_data, tmp_path):
+    untuned = spark.newSession()
+    untuned.conf.unset(SHUFFLE_PARTITIONS)
+    before = untuned.conf.getAll
+    jobs.upsert_daily_totals(untuned, table_path(small_data, "day_lines"), str(tmp_path))
+    states = list(tmp_path.glob("_progress/state/0/[0-9]*"))
+    assert len(states) == spark.sparkContext.defaultParallelism
+    assert untuned.conf.getAll == before
+
+
 def test_unidentified_lines_are_quarantined(spark, awkward_data):
     quarantine = jobs.append_lines(spark, table_path(awkward_data, "day_lines"))["quarantine"]
     assert not quarantine.isEmpty()
