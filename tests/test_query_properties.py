@@ -237,6 +237,12 @@ class TestSideOutputs:
         sizes = [(document["invoice_no"], len(document["lines"])) for document in exported]
         assert_same_rows(sizes, [document[:2] for document in documents])
 
+    def test_an_invoice_too_long_for_one_value_is_reported(self, run, tmp_path, monkeypatch):
+        monkeypatch.setattr("tallyframe.plans.nested.LINES_PER_DOCUMENT", 100)
+        with pytest.raises(ValueError, match="needs invoice_document_pages"):
+            run("invoice_documents", output=str(tmp_path))
+        assert not list(tmp_path.iterdir())
+
     def test_a_rerun_replaces_the_clean_history(self, spark, data, small_data, run, tmp_path):
         QUERIES["clean_history_table"](spark, small_data, output=str(tmp_path))
         months = {row[-1] for row in run("clean_history_table", output=str(tmp_path))}
