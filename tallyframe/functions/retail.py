@@ -19,7 +19,7 @@ MISSING_DESCRIPTION = "No Value"
 EMPTY_DESCRIPTION = "UNKNOWN"
 # The keys under which a line's columns travel in JSON messages.
 MESSAGE_KEYS = {"InvoiceNo": "invoice_no", "Description": "description"}
-
+# The derived figure that prepared lines carry as real_quantity.
 REAL_QUANTITY_FORMULA = "power(quantity * unit_price, 2) + 5"
 
 

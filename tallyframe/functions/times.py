@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
 
+# The layouts of history exports, daily files, billing periods and due dates.
 MONTH_FIRST_TIME = "M/d/yyyy H:mm"
 ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 ISO_DATE = "yyyy-MM-dd"

@@ -9,6 +9,7 @@ from tallyframe.functions.numbers import parse_integer, round_half_even, round_h
 from tallyframe.functions.retail import REAL_QUANTITY_FORMULA
 from tallyframe.functions.user import scalar_function
 from tallyframe.operators.projection import (
+    Expression,
     add_columns,
     cast_columns,
     drop_columns,
@@ -19,6 +20,15 @@ from tallyframe.operators.views import ask_view
 from tallyframe.plans.sql_fragments import padded_integer_sql
 from tallyframe.sources.tables import read_table
 
+PROJECTED_COLUMNS = (
+    "dest",
+    "dest AS destination",
+    "flight_count",
+    "string(flight_count) AS count_text",
+    "origin_country_name = dest AS within_country",
+)
+
+# The formulas that are computed unless the caller gives others.
 LINE_FORMULAS = {
     "real_quantity": REAL_QUANTITY_FORMULA,
     "below_price": "(bigint(quantity) + 5) * 200 - 6 < unit_price",
@@ -47,23 +57,21 @@ FROM routes
 """
 
 
-def flight_projection(spark: SparkSession, data_dir: str, *, exact_case: bool = False) -> DataFrame:
+def flight_projection(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    columns: Sequence[Expression] = PROJECTED_COLUMNS,
+    exact_case: bool = False,
+) -> DataFrame:
     """Flight records with renamed, copied, dropped, computed and constant columns.
 
-    ``within_country`` marks domestic flights, and is null if either end is unknown. Column names
-    match in any case unless ``exact_case`` is set.
+    ``columns`` are names or SQL texts, whose names match in any case unless ``exact_case`` is set.
+    Of the default ones, ``within_country`` marks domestic flights and is null if an end is unknown.
     """
     flights = read_table(spark, data_dir, "flight_counts")
-    flights = rename_columns(flights, {"dest_country_name": "dest"})
-    reshaped = project(
-        drop_columns(flights, "report_year"),
-        "dest",
-        "dest AS destination",
-        "flight_count",
-        "string(flight_count) AS count_text",
-        "origin_country_name = dest AS within_country",
-        exact_case=exact_case,
-    )
+    flights = drop_columns(rename_columns(flights, {"dest_country_name": "dest"}), "report_year")
+    reshaped = project(flights, *columns, exact_case=exact_case)
     constants = {"number_one": F.lit(1), "five_text": F.lit("five"), "five_double": F.lit(5.0)}
     return add_columns(reshaped, constants)
 

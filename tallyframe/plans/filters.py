@@ -10,6 +10,7 @@ from tallyframe.operators.filters import flag_and_keep, keep_failing, keep_value
 from tallyframe.reports import flights
 from tallyframe.sources.tables import read_table
 
+# The invoice that is looked up unless the caller names another.
 FIRST_INVOICE = "536365"
 
 

@@ -10,6 +10,7 @@ from tallyframe.functions.retail import MESSAGE_KEYS
 from tallyframe.plans.sql_fragments import json_object_sql
 from tallyframe.sources.tables import read_table
 
+# Where a message keeps its line's values, and its pack sizes.
 LINE_PATHS = {name: [key] for key, name in MESSAGE_KEYS.items()}
 PACK_SIZE_PATHS = {"key_value": ["myJSONKey"], "second_value": ["myJSONKey", "myJSONValue", 1]}
 

@@ -15,6 +15,7 @@ from tallyframe.reports.flights import DESTINATION, ORIGIN
 from tallyframe.sources.store import numbered_tables, open_store
 from tallyframe.sources.tables import read_table
 
+# The countries and years that get columns unless the caller lists others.
 LISTED_COUNTRIES = {"USA": "usa", "Velmora": "velmora", "St. Orrivan": "st_orrivan"}
 REPORT_YEARS = range(2010, 2016)
 
