@@ -55,12 +55,12 @@ def json_values(text: ColumnOrName, paths: Mapping[str, JsonPath]) -> Column:
     """
     text = column(text)
 
+    def value_at(path: JsonPath, found: Column) -> Column:
+        value = found[path[0]] if len(path) == 1 else _follow(text, path, StringType())
+        return let(value, lambda read: _with_whole_characters(text, path, read))
+
     def values(found: Column) -> Column:
-        fields = [
-            (found[path[0]] if len(path) == 1 else _nested_value(text, path)).alias(name)
-            for name, path in paths.items()
-        ]
-        return F.struct(*fields)
+        return F.struct(*[value_at(path, found).alias(name) for name, path in paths.items()])
 
     top_level = {path[0]: StringType() for path in paths.values() if len(path) == 1}
     return _read_sole_object(text, _record_type(top_level), values)
@@ -77,9 +77,12 @@ def json_record(text: ColumnOrName, schema: StructType) -> Column:
     text = column(text)
     text_keys = [field.name for field in schema if isinstance(field.dataType, StringType)]
 
+    def fits(key: str, value: Column) -> Column:
+        return value.isNull() | ~value.rlike(_MAYBE_NO_STRING) | _is_string(text, [key])
+
     def record(found: Column) -> Column:
-        fits = all_of(found[key].isNull() | _is_string(text, key, found[key]) for key in text_keys)
-        return F.when(fits, found.dropFields(quote_name(_END)))
+        all_fit = all_of(fits(key, found[key]) for key in text_keys)
+        return F.when(all_fit, found.dropFields(quote_name(_END)))
 
     types = {field.name: field.dataType for field in schema}
     return _read_sole_object(text, _record_type(types), record)
@@ -109,10 +112,20 @@ def member_kind(member: ColumnOrName) -> Column:
     )
 
 
-def _is_string(text: Column, key: str, value: Column) -> Column:
-    """Whether a key's value was written as a string. Only doubtful values are parsed again."""
-    as_written = F.from_json(text, StructType().add(key, VariantType()))[key]
-    return ~value.rlike(_MAYBE_NO_STRING) | F.schema_of_variant(as_written).eqNullSafe("STRING")
+def _is_string(text: Column, path: JsonPath) -> Column:
+    """Whether a string is written at the path. This parses again, so ask only when in doubt."""
+    return F.schema_of_variant(_follow(text, path, VariantType())).eqNullSafe("STRING")
+
+
+def _with_whole_characters(text: Column, path: JsonPath, value: Column) -> Column:
+    """Inside a list or object, Spark writes an emoji as two escapes; turn them back into it.
+
+    All other escapes are doubled, so that decoding the value as a string leaves them as they are.
+    """
+    guarded = F.regexp_replace(value, r"(\\uD[89A-F])|(\\\\?)", "$1$2$2")
+    quoted = F.format_string('["%s"]', F.replace(guarded, F.lit('"'), F.lit('\\"')))
+    is_affected = value.contains("\\uD") & ~_is_string(text, path)
+    return F.when(is_affected, F.get_json_object(quoted, "$[0]")).otherwise(value)
 
 
 def _with_tagged_strings(text: ColumnOrName) -> Column:
@@ -149,9 +162,9 @@ def _read_sole_object(
     return let(F.from_json(wrapped, envelope, _STRICT), unwrap)
 
 
-def _nested_value(text: Column, path: JsonPath) -> Column:
+def _follow(text: Column, path: JsonPath, data_type: DataType) -> Column:
     """Follow a path by a schema, so that a string which merely looks like JSON isn't entered."""
-    schema: DataType = StringType()
+    schema = data_type
     for step in reversed(path):
         schema = ArrayType(schema) if isinstance(step, int) else StructType().add(step, schema)
     value = F.from_json(text, schema, _STRICT)

@@ -61,7 +61,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    actual = result.toArrow()
+    if not _are_identical(actual, expected):
+        assert_same_rows(actual, expected)
 
 
 def land_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
@@ -78,6 +80,14 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def _are_identical(first: pa.Table, second: pa.Table) -> bool:
+    """A quick test for flat tables, which spares most results the comparison row by row."""
+    if any(pa.types.is_nested(kind) for kind in first.schema.types + second.schema.types):
+        return False
+    order = [(name, "ascending") for name in first.column_names]
+    return first.sort_by(order).columns == second.sort_by(order).columns
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
