@@ -12,12 +12,12 @@ from tallyframe.functions.sort_keys import descending
 from tallyframe.functions.statistics import population_deviation
 from tallyframe.functions.times import month_label
 from tallyframe.operators import subtotals, windows
-from tallyframe.operators.aggregates import Statistics, aggregate, count_rows, estimate_distinct
+from tallyframe.operators.aggregates import Statistics, aggregate, count_rows
 from tallyframe.operators.nested import nest_rows
 from tallyframe.operators.nulls import drop_missing, fill_each, replace_values
 from tallyframe.operators.pivots import pivot_found
 from tallyframe.operators.projection import rename_columns
-from tallyframe.operators.rowsets import repeat_rows, union_by_name
+from tallyframe.operators.rowsets import distinct_rows, repeat_rows, union_by_name
 
 DAY_AND_COUNTRY = ("day", "country")
 DOCUMENT_LINE = ("stock_code", "quantity", "unit_price")
@@ -111,7 +111,7 @@ def customer_day_ranks(lines: DataFrame) -> DataFrame:
         keys,
         [descending("quantity")],
         figures,
-        largest_group=estimate_distinct(lines, "quantity").first().estimated_distinct,
+        largest_group=distinct_rows(lines, ["quantity"]).count(),
     )
     ranks = ranked.select(
         *keys,
