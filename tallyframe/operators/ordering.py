@@ -9,6 +9,7 @@ from tallyframe.functions.columns import column, row_count
 from tallyframe.functions.sort_keys import SortKey, ascending, sort_columns
 from tallyframe.operators.aggregates import count_rows
 from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.rowsets import repeat_rows
 from tallyframe.operators.windows import over_window, row_number, running_sum
 from tallyframe.workspace import checkpoint
 
@@ -71,6 +72,21 @@ def number_rows(
     return numbered.select(*map(column, [name, *df.columns]))
 
 
+def number_repeated_rows(
+    df: DataFrame, order: Sequence[SortKey], name: str = "position"
+) -> DataFrame:
+    """:func:`number_rows` for a table in which most rows have many copies.
+
+    Each different row is shuffled and sorted once, and hands its range of positions on to its
+    copies. Ties are broken by the remaining columns, so the result is the same on every run.
+    """
+    counted = checkpoint(count_rows(df, df.columns, "_copies"))
+    remaining = map(ascending, df.drop(*[key.name for key in order]).columns)
+    placed = over_window(counted, [], [*order, *remaining], {"_last": running_sum("_copies")})
+    position = (F.col("_last") - F.col("_number")).alias(name)
+    return repeat_rows(placed, "_copies", "_number").select(position, *map(column, df.columns))
+
+
 def number_pages(
     df: DataFrame,
     keys: Sequence[str],

@@ -18,17 +18,21 @@ def distinct_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFram
     return df.select(*map(column, names or df.columns)).distinct()
 
 
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(df: DataFrame, copies: str, number: str | None = None) -> DataFrame:
     """Each row as often as its column ``copies`` says, without that column.
 
     This undoes a count of equal rows. Many copies of one row are made in runs, by many tasks.
+    The column ``number``, if one is named, tells a row's copies apart, counting from 0.
     """
     run_numbers = F.sequence(F.lit(0), F.floor((column(copies) - 1) / _COPIES_PER_RUN))
     runs = df.where(column(copies) > 0).withColumn("_run", F.explode(run_numbers))
     # Runs are small for the rows they become, so Spark must not merge their partitions by size.
     spread = runs.repartition(shuffle_width(df.sparkSession), *map(column, runs.columns))
-    length = F.least(column(copies) - F.col("_run") * _COPIES_PER_RUN, F.lit(_COPIES_PER_RUN))
-    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), length.cast("int"))))
+    earlier = F.col("_run") * _COPIES_PER_RUN
+    length = F.least(column(copies) - earlier, F.lit(_COPIES_PER_RUN)).cast("int")
+    repeated = spread.withColumn("_copy", F.explode(F.sequence(F.lit(0), length - 1)))
+    if number:
+        repeated = repeated.withColumn(number, earlier + F.col("_copy"))
     return repeated.drop(copies, "_run", "_copy")
 
 

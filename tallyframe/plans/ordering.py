@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.sort_keys import ascending, descending
-from tallyframe.operators.ordering import first_rows, number_rows, sort_rows, with_null_placements
+from tallyframe.operators.ordering import (
+    first_rows,
+    number_repeated_rows,
+    sort_rows,
+    with_null_placements,
+)
 from tallyframe.reports.flights import DESTINATION, largest_records
-from tallyframe.sources.tables import read_table, stored_place
+from tallyframe.sources.tables import read_table
 
 
 def flights_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +34,7 @@ def flight_total_order(spark: SparkSession, data_dir: str) -> DataFrame:
     all tasks, even where most records tie.
     """
     records = read_table(spark, data_dir, "flight_counts")
-    order = [descending("flight_count"), ascending(DESTINATION)]
-    return number_rows(records, order, tie_breaker=stored_place())
+    return number_repeated_rows(records, [descending("flight_count"), ascending(DESTINATION)])
 
 
 def customer_order_null_placement(spark: SparkSession, data_dir: str) -> DataFrame:

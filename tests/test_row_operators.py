@@ -170,6 +170,13 @@ class TestOrdering:
         tasks = layout.with_partition_number(numbered).groupBy("partition_no")
         assert max(row[1] for row in rows_of(tasks.agg(F.count_distinct("position")))) < 10_000
 
+    def test_counted_rows_hand_their_positions_on_to_all_copies(self, spark):
+        rows = [("b", 2)] * 25_000 + [("a", 2)] * 3 + [("c", 7), (None, None), (None, None)]
+        table = frame(spark, rows, "shop string, units int")
+        numbered = ordering.number_repeated_rows(table, [descending("units")])
+        in_order = sorted(rows, key=lambda row: (-(row[1] or 0), row[0] or ""))
+        assert sorted(rows_of(numbered)) == [(n, *row) for n, row in enumerate(in_order, start=1)]
+
     def test_pages_divide_each_group_in_order(self, spark):
         rows = frame(spark, [("a", 3), ("a", 1), ("a", 2), (None, 5)], "shop string, units int")
         paged = ordering.number_pages(rows, ["shop"], [ascending("units")], 2)

@@ -89,6 +89,28 @@ def test_many_cuts_keep_the_plan_manageable(spark):
         assert ranked.where(F.col("rank") == rows - F.col("id")).count() == rows
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "timestampadd(YEAR, int(id * 7 - 20000), TIMESTAMP_NTZ '2000-01-01 00:00:00.000001')",
+        "timestamp_micros((id - 3000) * 99999999999999)",
+        "date_from_unix_date(int(id - 3000) * 2000)",
+        "cast(id AS decimal(38, 20)) / 7",
+        "unhex(hex(hash(id)))",
+        "string(unhex(hex(hash(id))))",
+    ],
+    ids=["far times", "far instants", "far dates", "decimals", "bytes", "invalid text"],
+)
+def test_groups_of_any_values_can_be_cut(spark, value):
+    group = value.replace("id", "(id % 5 * 1400)")
+    table = spark.range(6000).selectExpr("id", f"{group} AS shop", f"{value} AS value")
+    order = [ascending("value")]
+    assert find_cuts(table, ["shop"], order).places
+    ranked = windows.over_window(table, ["shop"], order, {"rank": windows.rank()})
+    plain = F.rank().over(Window.partitionBy("shop").orderBy("value"))
+    assert_same_rows(ranked.select("id", "rank"), table.select("id", plain))
+
+
 def test_small_groups_need_only_a_plain_window(spark):
     numbers = spark.range(20_000).select("id", (F.col("id") % 5000).alias("shop"))
     ranked = windows.over_window(numbers, ["shop"], [ascending("id")], {"rank": windows.rank()})
