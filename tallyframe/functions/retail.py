@@ -38,6 +38,11 @@ def history_month() -> Column:
     return month_label(history_time())
 
 
+def days_late() -> Column:
+    """The days from a delivered line's invoice to its delivery; null without an invoice time."""
+    return F.datediff("file_day", F.col("invoice_time").cast("date"))
+
+
 def description_color() -> Column:
     """The leftmost color name in the description, or empty text."""
     return first_keyword("description", COLORS)

@@ -26,6 +26,7 @@ from tallyframe.plans import (
     streams,
     subtotals,
     text,
+    trade,
 )
 
 _TOPICS = (
@@ -46,6 +47,7 @@ _TOPICS = (
     rankings,
     subtotals,
     pivots,
+    trade,
     streams,
     network,
     learning,

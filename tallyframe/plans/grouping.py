@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.functions.numbers import finite
 from tallyframe.operators.aggregates import Statistics, aggregate, first_and_last
-from tallyframe.plans.sql_fragments import DATED_HISTORY, overall_totals_sql, yearly_figures_sql
+from tallyframe.plans.sql_fragments import (
+    DATED_HISTORY,
+    LINE_REVENUE,
+    overall_totals_sql,
+    yearly_figures_sql,
+)
 from tallyframe.reports import flights, sales
 from tallyframe.sources.tables import read_table
 
@@ -104,6 +109,6 @@ SELECT customer_id, min(day) AS first_day, max(day) AS last_day, count(*) AS lin
     count(DISTINCT invoice_no) AS invoices,
     count(DISTINCT invoice_no) FILTER (invoice_no LIKE 'C%') AS cancellations,
     count(DISTINCT stock_code) AS products,
-    coalesce(sum(quantity * TRY_CAST(unit_price::VARCHAR AS DECIMAL(28, 2))), 0) AS revenue
+    coalesce(sum({LINE_REVENUE}), 0) AS revenue
 FROM {DATED_HISTORY} WHERE customer_id IS NOT NULL GROUP BY customer_id
 """

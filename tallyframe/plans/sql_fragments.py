@@ -61,6 +61,7 @@ def overall_totals_sql(lines: str) -> str:
 
 
 FIRST_COLOR = "regexp_extract(description, 'BLACK|WHITE|RED|GREEN|BLUE')"
+LINE_REVENUE = "quantity * TRY_CAST(unit_price::VARCHAR AS DECIMAL(28, 2))"
 
 DATED_HISTORY = f"""(
     SELECT *, invoice_time::DATE AS day, strftime(invoice_time, '%Y-%m') AS month

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import retail
@@ -144,6 +144,18 @@ def daily_pivot(sums: DataFrame) -> Iterator[DataFrame]:
     return pivot_found(sums, ["day"], "country")
 
 
+def weekly_trend(sums: DataFrame) -> DataFrame:
+    """The dated :func:`daily_sums`, with each country's units of the last two spans of seven days.
+
+    A country has one row per day here, so even the largest makes a small window.
+    """
+    days = Window.partitionBy("country").orderBy(F.unix_date("day"))
+    weeks = {"last_week": days.rangeBetween(-6, 0), "week_before": days.rangeBetween(-13, -7)}
+    totals = [F.zeroifnull(F.sum("quantity").over(week)).alias(n) for n, week in weeks.items()]
+    # A filter ahead of the window would be pushed down to the lines, and read every line's date.
+    return drop_missing(sums.select(*DAY_AND_COUNTRY, "quantity", *totals), names=["day"])
+
+
 def customer_summaries(history: DataFrame) -> DataFrame:
     """Each known customer's period of activity, invoices, cancellations, products and revenue.
 

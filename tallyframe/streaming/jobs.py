@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import row_count
-from tallyframe.functions.retail import is_identified
+from tallyframe.functions.retail import days_late, is_identified
 from tallyframe.operators.nulls import drop_missing
 from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, has_outcome
 from tallyframe.sources.store import open_store
@@ -31,7 +31,7 @@ def append_lines(
     """
     output = open_store(spark, output, "delivered-lines").root
     marks = {
-        "days_late": F.datediff("file_day", F.col("invoice_time").cast("date")),
+        "days_late": days_late(),
         OUTCOME: F.when(is_identified(), RECORD).otherwise(REJECTED),
     }
     lines = read_deliveries(spark, location, files_per_batch).withColumns(marks)

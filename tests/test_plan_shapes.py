@@ -21,6 +21,11 @@ ONE_SHUFFLE = """
     route_year_pivot
 """.split()
 
+READ_EACH_DATE_TEXT_ONCE = """
+    country_weekly_trend customer_cohorts customer_profiles daily_country_pivot
+    daily_country_rollup monthly_color_sales monthly_customers_approx
+""".split()
+
 PUSHED_FILTERS = {
     "rare_routes": "LessThan(flight_count,2)",
     "invoice_lookup": "EqualTo(invoice_no,536365)",
@@ -71,6 +76,13 @@ def test_scans_read_only_the_needed_columns(plan_of, name):
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == COLUMNS_READ[name]
 
 
+@pytest.mark.parametrize("name", READ_EACH_DATE_TEXT_ONCE)
+def test_dates_are_read_after_equal_texts_are_merged(plan_of, name):
+    steps = re.split(r"^\(\d+\) ", plan_of(name), flags=re.MULTILINE)
+    first_shuffle = min(n for n, step in enumerate(steps) if step.startswith("Exchange"))
+    assert min(n for n, step in enumerate(steps) if "regexp_replace" in step) > first_shuffle
+
+
 @pytest.mark.parametrize("name", ["customer_order_null_placement", "quantity_outliers"])
 def test_lines_look_up_small_tables_where_they_lie(plan_of, name):
     found = operators(plan_of(name))
