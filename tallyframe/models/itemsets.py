@@ -52,7 +52,7 @@ def frequent_itemsets(
 
     # An item is in no more baskets than it has lines, so most items are ruled out unshuffled.
     common = Lookup(count_rows(lines, ["item"], "lines").where(F.col("lines") >= threshold))
-    rows = common.table.agg(F.zeroifnull(F.sum("lines"))).first()[0]
+    rows = common.table.agg(F.zeroifnull(F.sum(F.least("lines", F.lit(baskets))))).first()[0]
     spare_blocks = min(shuffle_width(df.sparkSession, rows), threshold // _LEAST_BLOCK_THRESHOLD)
     blocks = max(ceil(rows / ROWS_PER_BLOCK), spare_blocks, 1)
     item_type = lines.schema["item"].dataType.simpleString()

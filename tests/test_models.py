@@ -149,6 +149,21 @@ class TestRecommendations:
         }
         assert len(hidden & set(rows_of(suggested))) > 1.1 * len(hidden & by_popularity)
 
+    def test_each_customer_is_offered_what_their_kind_buys(self, spark, tmp_path):
+        def line(customer: int | None, code: str | None, quantity: int | None = 1) -> tuple:
+            return "1", code, None, quantity, None, None, customer, None
+
+        tastes = [[f"{kind}{number}" for number in range(6)] for kind in "abcdefghijk🎁"]
+        lines, lacking = [line(None, "a0"), line(1, None), line(2, "unsold", None)], {}
+        for customer in range(360):
+            liked = tastes[customer % 12]
+            lacking[customer] = liked[customer // 12 % 6]
+            lines += [line(customer, code) for code in liked if code != lacking[customer]] * 2
+            lines.append(line(customer, lacking[customer], -1))
+        write_table(tmp_path, "invoice_lines", lines)
+        suggested = learning.product_recommendations(spark, str(tmp_path), count=1)
+        assert_same_rows(suggested.select("customer_id", "stock_code"), lacking.items())
+
     def test_a_product_that_nearly_everyone_buys_is_learned_in_parts(self, spark, monkeypatch):
         monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", 100)
         rows = [(customer, f"gift {customer % 20}") for customer in range(1000)]
