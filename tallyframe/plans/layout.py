@@ -26,7 +26,8 @@ def flight_partition_by_destination(
 ) -> DataFrame:
     """Where each destination lies once the records are put in five partitions and these in two.
 
-    The records are stored in that layout, one file per partition.
+    The records are stored in that layout, one file per partition. Spark merges partitions by where
+    their data lies, so which ones end up together can differ from run to run.
     """
     five = layout.partition_by(read_table(spark, data_dir, "flight_counts"), [DESTINATION], 5)
     two = layout.merge_partitions(layout.with_partition_number(five, "partition_of_five"), 2)
