@@ -4,6 +4,9 @@ They go through Hadoop's file system classes, so they work wherever Spark itself
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,15 +47,33 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def create(self, path: str, text: str = "") -> None:
-        """Write a new, small text file; an existing one is an error."""
+    def create(self, path: str, content: str | bytes = "") -> None:
+        """Write a new, small file; an existing one is an error."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is not taken yet."""
+        system, location = self._locate(path)
+        target = self._path_class(new_path)
+        if system.exists(target) or not system.rename(location, target):
+            raise OSError(f"could not rename {path} to {new_path}")
+
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder of a new name inside ``parent``, and remove it when the block ends."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        try:
+            yield path
+        finally:
+            system.delete(location, True)
+
     def read(self, path: str) -> str:
         """The content of a small text file."""
         system, location = self._locate(path)

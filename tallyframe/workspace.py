@@ -1,14 +1,24 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import gc
+import io
 import tempfile
 import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.session import is_single_machine
+from tallyframe.sources.filesystem import FileSystem, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE_ARCHIVE = f"{__package__}.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -35,3 +45,47 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, which also cuts its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` into a compressed table in the shared folder that lasts until the block ends.
+
+    It suits the large steps of a job, whose space must be free again before the job is over.
+    Whatever is to outlive the block must be checkpointed or written inside it.
+    """
+    spark = df.sparkSession
+    with FileSystem(spark).temporary_folder(shared_folder(spark), "scratch") as folder:
+        df.write.parquet(f"{folder}/table", compression="zstd")
+        yield spark.read.schema(df.schema).parquet(literal_glob(f"{folder}/table"))
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now, instead of up to 30 minutes later.
+
+    Spark keeps them until the plans that made them are collected as garbage.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, unless it was submitted with the application."""
+    context = spark.sparkContext
+    if any(path.endswith(f"/{_PACKAGE_ARCHIVE}") for path in context.listFiles):
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, source in _sources(resources.files(__package__), __package__):
+            archive.writestr(name, source)
+    path = f"{new_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+    FileSystem(spark).create(path, packed.getvalue())
+    context.addPyFile(path)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
