@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from tallyframe.llm import arrays
 
 # A word also counts by its first so many bytes, which relates its inflected forms.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6)
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])

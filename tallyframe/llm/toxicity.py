@@ -33,9 +33,12 @@ _LEAST_RATE_RATIO = 4
 _LEAST_EVIDENCE = 6.0
 _STEPS = 400
 _LEARNING_RATE = 0.3
-_L1_PENALTY = 0.2
+_L1_PENALTY = 0.02
+_L2_PENALTY = 0.003
+# Each step hides this share of the cues, so that insults which come together also count alone.
+_DROPOUT = 0.1
 # The share of documents that are labelled toxic for no reason found in their text.
-_LABEL_NOISE = 1e-3
+_LABEL_NOISE = 0.01
 _RESULT_SCHEMA = (
     "score double, n_sentences int, "
     "toxic_sentences array<struct<start: int, sentence: string, score: double>>"
@@ -81,7 +84,7 @@ class ToxicityModel:
         """Add each whole text's ``score``, ``n_sentences`` and ``toxic_sentences``; no shuffle.
 
         Those are the sentences that reach the threshold by themselves, with their ``start`` in
-        characters from 0. A null text, or one without words, scores 0. Rows are scored one by one,
+        characters from 0. A null text, or one without cues, scores 0. Rows are scored one by one,
         by their text alone: repeated rows repeat, and an empty table stays empty. Columns named
         like the new ones are replaced.
         """
@@ -99,7 +102,8 @@ class ToxicityModel:
         sentences = Sentences.of(texts)
         hits, owners = finder.hits(sentences), sentences.owners
         logits = self.bias + np.bincount(hits.sentence, self.weights[hits.cue], len(owners))
-        hazards = np.logaddexp(0, logits) * hits.has_words
+        # Without the risk that any sentence has by default, length alone makes no text toxic.
+        hazards = np.logaddexp(0, logits) - np.logaddexp(0, self.bias)
         scores = -np.expm1(-hazards)
 
         toxic = np.flatnonzero(hits.has_words & (scores >= threshold))
@@ -159,7 +163,7 @@ def train(
         cues = _choose_cues(sample, *sizes)
         bags = _bags(sample, cues).toArrow().sort_by("id")
     shares = np.array([totals.get(value, 0) / max(sizes[value], 1) for value in (0, 1)])
-    weights, bias = _fit(bags, len(cues), shares / shares[1])
+    weights, bias = _fit(bags, len(cues), shares / shares[1], seed)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -222,7 +226,9 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> DataFrame:
     return sample.withColumn("id", F.xxhash64("id")).mapInArrow(describe, schema)
 
 
-def _fit(bags: pa.Table, cue_count: int, label_weights: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(
+    bags: pa.Table, cue_count: int, label_weights: np.ndarray, seed: int
+) -> tuple[np.ndarray, float]:
     """Adam on the noisy-or likelihood. Weights stay sparse, and no word can excuse another."""
     labels, sizes = bags["toxic"].to_numpy(), bags["size"].to_numpy()
     sentence, cue = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
@@ -232,19 +238,21 @@ def _fit(bags: pa.Table, cue_count: int, label_weights: np.ndarray) -> tuple[np.
     instance, cued = np.cumsum(is_new) - 1, bag_of_hit[is_new]
     bag = np.concatenate([cued, np.arange(len(labels))])
     copies = np.concatenate([np.ones(len(cued)), sizes - np.bincount(cued, minlength=len(labels))])
-    importance = label_weights[labels]
+    importance, random = label_weights[labels], np.random.default_rng(seed)
 
     parameters = np.zeros(cue_count + 1)
     parameters[-1] = np.log((importance @ labels) / max(importance @ sizes, 1))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        logits = parameters[-1] + np.bincount(instance, parameters[cue], len(bag))
+        is_shown = (random.random(cue_count) >= _DROPOUT)[cue]
+        logits = parameters[-1] + np.bincount(instance, parameters[cue] * is_shown, len(bag))
         hazards = np.logaddexp(0, logits)
         toxicity = -np.expm1(-np.bincount(bag, copies * hazards) - _LABEL_NOISE)
         by_hazard = importance * (1 - labels / toxicity)
         by_logit = by_hazard[bag] * copies * -np.expm1(-hazards)
-        by_weight = np.bincount(cue, by_logit[instance], cue_count) + _L1_PENALTY
-        gradient = np.append(by_weight, by_logit.sum())
+        by_weight = np.bincount(cue, by_logit[instance] * is_shown, cue_count)
+        penalty = _L1_PENALTY + _L2_PENALTY * parameters[:-1]
+        gradient = np.append(by_weight + penalty, by_logit.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         parameters -= _LEARNING_RATE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-8)
