@@ -3,6 +3,7 @@
 import gc
 import io
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from tallyframe.sources.filesystem import FileSystem, literal_glob
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _PACKAGE_ARCHIVE = f"{__package__}.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,15 +74,16 @@ def release_shuffles(spark: SparkSession) -> None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, unless it was submitted with the application."""
     context = spark.sparkContext
-    if any(path.endswith(f"/{_PACKAGE_ARCHIVE}") for path in context.listFiles):
-        return
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for name, source in _sources(resources.files(__package__), __package__):
-            archive.writestr(name, source)
-    path = f"{new_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
-    FileSystem(spark).create(path, packed.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if any(path.endswith(f"/{_PACKAGE_ARCHIVE}") for path in context.listFiles):
+            return
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+            for name, source in _sources(resources.files(__package__), __package__):
+                archive.writestr(name, source)
+        path = f"{new_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+        FileSystem(spark).create(path, packed.getvalue())
+        context.addPyFile(path)
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
