@@ -56,6 +56,34 @@ def extend_sets(block: pa.Table, sets: pa.Table, least_baskets: int) -> pa.Table
     return grown.append_column(f"item_{sets.num_columns + 1}", new_members)
 
 
+def sum_equations(purchases: pa.RecordBatch) -> pa.RecordBatch:
+    """For each run of one ``id``: the sums of all products of two among its ``features`` and 1.
+
+    They hold the number of purchases, the sum of their factors, and that of the outer products.
+    """
+    ids = purchases["id"].to_numpy()
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    terms = np.vstack([_matrix(purchases["features"]).T, np.ones(len(ids))]).copy(order="C")
+    pairs = zip(*np.triu_indices(len(terms)))
+    sums = np.column_stack([np.add.reduceat(terms[a] * terms[b], starts) for a, b in pairs])
+    return pa.record_batch({"id": ids[starts], "sums": _lists(sums)})
+
+
+def solve_equations(parts: pa.RecordBatch, gram: np.ndarray, penalty: float) -> pa.RecordBatch:
+    """Each ``id``'s ``features`` from the list of its :func:`sum_equations`.
+
+    ``gram`` accounts for all pairs, bought or not; a purchase weighs twice and aims at 1.
+    """
+    rank, lists = len(gram), parts["sums"]
+    starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
+    sums, (rows, columns) = np.empty((len(lists), rank + 1, rank + 1)), np.triu_indices(rank + 1)
+    totals = np.add.reduceat(_matrix(lists.flatten()), starts)
+    sums[:, rows, columns] = sums[:, columns, rows] = totals
+    left = gram + sums[:, :rank, :rank] + penalty * sums[:, rank:, rank:] * np.eye(rank)
+    factors = np.linalg.solve(left, 2 * sums[:, :rank, rank:])[:, :, 0]
+    return pa.record_batch({"id": parts["id"], "features": _lists(factors)})
+
+
 def improve_picks(
     customers: pd.DataFrame, product_ids: np.ndarray, product_factors: np.ndarray, count: int
 ) -> pd.DataFrame:
@@ -88,6 +116,14 @@ def improve_picks(
     return improved.drop(columns="bought")
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _bitmaps(block: pa.Table) -> np.ndarray:
     joined = b"".join(block["bitmap"].to_pylist())
     return np.frombuffer(joined, np.uint64).reshape(block.num_rows, -1)

@@ -1,40 +1,31 @@
 """Recommending products from what similar customers buy.
 
-MLlib's implicit-feedback ALS learns a short vector of factors per customer and per product, whose
-inner product is the score. Two things are done differently from plain MLlib:
-
-* ALS keeps all purchases of an id in one task. A customer or product with very many purchases is
-  therefore learned as several ids that share them. Scores are linear, so the parts' factors add up.
-* MLlib would score every customer against every product. Here the products are visited by falling
-  vector length, and a customer drops out as soon as no remaining product can beat their picks,
-  which gives the same best products without scoring the long tail.
+:mod:`.factorization` learns a short vector of factors per customer and per product, whose inner
+product is the score. MLlib would then score every customer against every product. Here the
+products are visited by falling vector length, and a customer drops out as soon as no remaining
+product can beat their picks, which gives the same best products without scoring the long tail.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, row_count
+from tallyframe.functions.columns import column
 from tallyframe.functions.sort_keys import ascending, descending
 from tallyframe.models import kernels
-from tallyframe.operators.aggregates import aggregate
+from tallyframe.models.factorization import factorize
 from tallyframe.operators.joins import Lookup
 from tallyframe.operators.nulls import drop_missing
 from tallyframe.operators.rowsets import distinct_rows, union_by_name
 from tallyframe.operators.sampling import DEFAULT_SEED
-from tallyframe.operators.windows import over_window, row_number, running_sum
+from tallyframe.operators.windows import over_window, row_number
 from tallyframe.session import run_side_by_side
 from tallyframe.workspace import checkpoint
 
 PRODUCTS_PER_BROADCAST = 200_000
-PURCHASES_PER_PART = 1_000_000
-
-_PURCHASES_PER_BLOCK = 5_000_000
-_ALS_SETTINGS = {"implicitPrefs": True, "maxIter": 8, "regParam": 0.1, "checkpointInterval": 4}
 
 
 def recommend(
@@ -53,30 +44,16 @@ def recommend(
     """
     spark = purchases.sparkSession
     pairs = checkpoint(drop_missing(distinct_rows(purchases, [customer, product])))
-    pair_count = pairs.count()
-    if not pair_count:
+    if pairs.isEmpty():
         return pairs.withColumns({"position": F.lit(0), "score": F.lit(0.0)})
     sides = [(customer, "_user"), (product, "_item")]
-    customers, products = run_side_by_side(spark, lambda side: _Ids(pairs, *side), sides)
-    bought = products.numbered(customers.numbered(pairs)).select(
-        F.col("_user").alias("user"),
-        F.col("_item").alias("item"),
-        customers.part_for("_item").alias("user_part"),
-        products.part_for("_user").alias("item_part"),
-    )
-    bought = checkpoint(bought)
-
-    blocks = max(spark.sparkContext.defaultParallelism, pair_count // _PURCHASES_PER_BLOCK)
-    method = ALS(userCol="user_part", itemCol="item_part", rank=factors, seed=seed, **_ALS_SETTINGS)
-    model = method.setNumBlocks(blocks).fit(bought.withColumn("rating", F.lit(1.0)))
-    learned = [
-        customers.added_up(model.userFactors, factors),
-        products.added_up(model.itemFactors, factors),
-    ]
+    customers, products = run_side_by_side(spark, lambda side: _numbers(pairs, *side), sides)
+    numbered = products.join(customers.join(pairs, [customer]), [product])
+    bought = checkpoint(numbered.select("_user", "_item").toDF("user", "item"))
 
-    picks = best_products(*run_side_by_side(spark, checkpoint, learned), bought, count)
+    picks = best_products(*factorize(bought, factors, seed=seed), bought, count)
     picks = picks.withColumnsRenamed({"user": "_user", "item": "_item"})
-    named = products.named(customers.named(picks))
+    named = products.join(customers.join(picks, ["_user"]), ["_item"])
     return named.select(column(customer), column(product), "position", "score")
 
 
@@ -97,14 +74,14 @@ def best_products(
     waiting = user_factors.select(
         F.col("id").alias("user"),
         "features",
-        F.array_repeat(F.lit(0), count).alias("picks"),
+        F.array_repeat(F.lit(0).cast("bigint"), count).alias("picks"),
         F.array_repeat(F.lit(float("-inf")), count).alias("scores"),
         F.lit(False).alias("settled"),
     )
     settled = []
     for first in range(1, item_count + 1, PRODUCTS_PER_BROADCAST):
         portion = items.where(F.col("position").between(first, first + PRODUCTS_PER_BROADCAST - 1))
-        improved = checkpoint(_offer(waiting, portion, bought, count))
+        improved = _offer(waiting, portion, bought, count)
         settled.append(improved.where("settled"))
         waiting = improved.where("NOT settled")
         if waiting.isEmpty():
@@ -119,40 +96,11 @@ def best_products(
     )
 
 
-class _Ids:
-    """The 32-bit ids by which ALS knows the values of one column.
-
-    A value gets one consecutive id for every ``PURCHASES_PER_PART`` of its purchases. The last of
-    them, in the column ``number``, also stands for the value as a whole.
-    """
-
-    def __init__(self, pairs: DataFrame, name: str, number: str):
-        self._name, self._number, self._parts = name, number, f"{number}_parts"
-        parts = F.ceil(row_count() / PURCHASES_PER_PART).cast("int").alias(self._parts)
-        values = checkpoint(aggregate(pairs, [name], [parts]))
-        figures = {number: running_sum(self._parts)}
-        ids = over_window(values, [], [ascending(name)], figures, largest_group=values.count())
-        self._lookup = Lookup(ids.withColumn(number, F.col(number).cast("int")))
-
-    def numbered(self, df: DataFrame) -> DataFrame:
-        """Add the number of each row's value."""
-        return self._lookup.join(df, [self._name])
-
-    def named(self, df: DataFrame) -> DataFrame:
-        """Add the value of each row's number."""
-        return self._lookup.join(df, [self._number])
-
-    def part_for(self, other: str) -> Column:
-        """The id under which a numbered purchase is learned, chosen by its ``other`` side."""
-        return F.col(self._number) - F.pmod(F.hash(other), self._parts)
-
-    def added_up(self, learned: DataFrame, factors: int) -> DataFrame:
-        """The ``features`` of each whole value's ``id``, from those ``learned`` for its parts."""
-        last = F.col(self._number)
-        part = F.explode(F.sequence(last - F.col(self._parts) + 1, last))
-        parts = self._lookup.table.select(last, part.alias("id"))
-        sums = F.array(*[F.sum(F.col("features")[place]) for place in range(factors)])
-        return learned.join(parts, "id").groupBy(last).agg(sums).toDF("id", "features")
+def _numbers(pairs: DataFrame, name: str, number: str) -> Lookup:
+    """The different values of a column, each with its ``number`` in their order."""
+    values = checkpoint(distinct_rows(pairs, [name]))
+    figures = {number: row_number()}
+    return Lookup(over_window(values, [], [ascending(name)], figures, largest_group=values.count()))
 
 
 def _offer(users: DataFrame, portion: DataFrame, bought: DataFrame, count: int) -> DataFrame:
@@ -169,4 +117,6 @@ def _offer(users: DataFrame, portion: DataFrame, bought: DataFrame, count: int)
     known = bought.join(offered, "item", "left_semi").groupBy("user")
     with_known = users.join(known.agg(F.collect_list("item").alias("bought")), "user", "left")
     with_known = with_known.withColumn("bought", F.coalesce("bought", F.array()))
-    return with_known.mapInPandas(improve, users.schema.toNullable())
+    improved = checkpoint(with_known.mapInPandas(improve, users.schema.toNullable()))
+    shared.destroy()
+    return improved

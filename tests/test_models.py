@@ -3,18 +3,18 @@
 import random
 from collections import Counter
 from itertools import combinations
-from unittest.mock import patch
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from tallyframe.models import itemsets, recommendations
+from tallyframe.models import factorization, itemsets, recommendations
 from tallyframe.models.regression import fit_additive_model
 from tallyframe.models.segments import assign_segments
+from tallyframe.operators import joins
 from tallyframe.operators.sampling import assign_splits
 from tallyframe.plans import learning
+from tallyframe.session import scoped_settings
 from tallyframe.sources.tables import read_table
 from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
@@ -130,11 +130,7 @@ class TestRecommendations:
             assert len(own) == min(10, len(products) - owned)
             assert own == list(enumerate(sorted((score for _, score in own), reverse=True), 1))
 
-    @pytest.mark.parametrize("part_size", [recommendations.PURCHASES_PER_PART, 200])
-    def test_hidden_purchases_are_found_more_often_than_by_best_sellers(
-        self, spark, medium_data, monkeypatch, part_size
-    ):
-        monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", part_size)
+    def test_hidden_purchases_are_found_more_often_than_by_best_sellers(self, spark, medium_data):
         sold = read_table(spark, medium_data, "invoice_lines").where("quantity > 0")
         pairs = sold.select("customer_id", "stock_code").dropna().distinct()
         drawn = assign_splits(pairs, [0.8, 0.2], keys=pairs.columns)
@@ -164,16 +160,21 @@ class TestRecommendations:
         suggested = learning.product_recommendations(spark, str(tmp_path), count=1)
         assert_same_rows(suggested.select("customer_id", "stock_code"), lacking.items())
 
-    def test_a_product_that_nearly_everyone_buys_is_learned_in_parts(self, spark, monkeypatch):
-        monkeypatch.setattr(recommendations, "PURCHASES_PER_PART", 100)
-        rows = [(customer, f"gift {customer % 20}") for customer in range(1000)]
-        rows += [(customer, "postage") for customer in range(1, 1000)]
-        purchases = frame(spark, rows, "customer int, product string")
-        with patch.object(ALS, "fit", autospec=True, side_effect=ALS.fit) as fit:
-            suggested = recommendations.recommend(purchases, "customer", "product", 1)
-        sizes = Counter(rows_of(fit.call_args.args[1].select("item_part")))
-        assert sizes.total() == len(rows) and max(sizes.values()) < 150
-        assert rows_of(suggested.where("customer = 0").select("product")) == [("postage",)]
+    def test_the_model_is_the_same_however_a_best_seller_is_split(self, spark, monkeypatch):
+        owned = np.random.default_rng(2).random((300, 12)) < np.linspace(1, 0.1, 12)
+        bought = frame(spark, np.argwhere(owned).tolist(), "user bigint, item bigint")
+
+        def learned() -> list[np.ndarray]:
+            sides = factorization.factorize(bought, 3, sweeps=2)
+            return [np.array([features for _, features in sorted(rows_of(s))]) for s in sides]
+
+        users, items = whole = learned()
+        for own, factors in zip(owned, users):
+            left = items.T @ (items * (1 + own[:, None])) + 0.1 * own.sum() * np.eye(3)
+            assert np.allclose(left @ factors, 2 * items[own].sum(axis=0))
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
+            assert all(map(np.allclose, learned(), whole))
 
     def test_skipping_the_long_tail_equals_scoring_everything(self, spark, monkeypatch):
         monkeypatch.setattr(recommendations, "PRODUCTS_PER_BROADCAST", 400)
