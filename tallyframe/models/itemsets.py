@@ -71,7 +71,7 @@ def frequent_itemsets(
     for size in range(2, max_size + 1):
         members = ", ".join(f"item_{place} {item_type}" for place in range(1, size + 1))
         proposed = _in_every_block(in_blocks, levels[-1].drop("baskets"), extend, members)
-        candidates = checkpoint(proposed.distinct())
+        candidates = checkpoint(_with_frequent_subsets(proposed.distinct(), levels[-1]))
         counted = f"{members}, baskets bigint"
         levels.append(frequent(_in_every_block(in_blocks, candidates, kernels.count_sets, counted)))
 
@@ -111,6 +111,16 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.5) -> DataF
     )
 
 
+def _with_frequent_subsets(sets: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The sets that stay frequent without any one member. Without the last, they are by origin."""
+    members = sets.columns
+    frequent = Lookup(smaller.select(F.array(*members[:-1]).alias("subset")))
+    for left_out in members[:-1]:
+        subset = F.array(*[member for member in members if member != left_out])
+        sets = frequent.join(sets.withColumn("subset", subset), ["subset"], "left_semi")
+    return sets.select(*members)
+
+
 def _by_block(df: DataFrame, blocks: int) -> GroupedData:
     """Deal the blocks to tasks in turn; Spark would size tasks by bytes, not by their work."""
     tasks = min(blocks, shuffle_width(df.sparkSession))
@@ -123,12 +133,14 @@ def _in_every_block(
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Run a kernel on each block and all sets, broadcasting the sets in counted portions."""
+    """Run a kernel on each block and all sets, broadcasting one counted portion at a time."""
     portions = max(ceil(sets.count() / SETS_PER_BROADCAST), 1)
 
     def run(portion: int) -> DataFrame:
         part = sets.where(F.pmod(F.xxhash64(*sets.columns), portions) == portion)
         shared = sets.sparkSession.sparkContext.broadcast(part.toArrow())
-        return bitmaps.applyInArrow(lambda block: kernel(block, shared.value), schema)
+        found = checkpoint(bitmaps.applyInArrow(lambda block: kernel(block, shared.value), schema))
+        shared.destroy()
+        return found
 
     return union_by_name(map(run, range(portions)))
