@@ -5,6 +5,7 @@ value, anything after the first object. Here a text is either one valid JSON obj
 Keys match in exact case, and of a repeated key the last value counts.
 """
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -25,9 +26,8 @@ from tallyframe.functions.numbers import is_integer_text
 
 JsonPath = Sequence[str | int]
 
-_ENVELOPE = "tallyframe:items"
-_END = "tallyframe:end"
-_DAMAGE = "tallyframe:damage"
+# The keys that are wrapped around a text. They are drawn at random, so no text can imitate them.
+_ENVELOPE, _END, _DAMAGE = (f"_{secrets.token_hex(8)}" for _ in range(3))
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,9 +35,13 @@ _STRICT = {
 }
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_NUMBER_TAG = "n"
+_UP_TO_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
+_TAGGED_TOKEN = rf'"{_NUMBER_TAG}([^"]*+)"|("){_STRING_TAG}((?:[^"\\]++|\\.)*+")'
+# How a number looks after Spark has passed it through a double.
+_MAYBE_REWRITTEN = r"[0-9]\.[0-9]|Infinity"
 # How other values start when Spark reads them as text; it puts an infinite number in quotes.
 _MAYBE_NO_STRING = r'\A(?:[-0-9\[{"]|true|false)'
-_PLAIN_TYPES = (StringType, NumericType, BooleanType)
 
 
 def to_json_object(members: Mapping[str, ColumnOrName]) -> Column:
@@ -50,14 +54,14 @@ def json_values(text: ColumnOrName, paths: Mapping[str, JsonPath]) -> Column:
     """A record with the value at each named path, as text; null if the text isn't one object.
 
     A path is a top-level key, followed by further keys and list positions from 0. Strings are
-    decoded and other values are JSON without spacing. JSON null and a path that leads nowhere
-    give null.
+    decoded and other values are JSON without spacing, with numbers as they are written. JSON null
+    and a path that leads nowhere give null.
     """
     text = column(text)
 
     def value_at(path: JsonPath, found: Column) -> Column:
         value = found[path[0]] if len(path) == 1 else _follow(text, path, StringType())
-        return let(value, lambda read: _with_whole_characters(text, path, read))
+        return let(value, lambda read: _as_written(text, path, read))
 
     def values(found: Column) -> Column:
         return F.struct(*[value_at(path, found).alias(name) for name, path in paths.items()])
@@ -70,12 +74,13 @@ def json_record(text: ColumnOrName, schema: StructType) -> Column:
     """The object as a record of ``schema``; null if it is no object or a value has another type.
 
     Absent keys are null and further keys are ignored. A text field takes only JSON strings, and
-    an integer field only numbers without fraction or exponent.
+    an integer field only numbers without fraction or exponent. Lists and records may be nested to
+    any depth, and hold numbers or truth values.
     """
-    if not all(isinstance(field.dataType, _PLAIN_TYPES) for field in schema):
-        raise ValueError("the fields must be texts, numbers or truth values")
     text = column(text)
     text_keys = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    if not all(field.name in text_keys or _is_read_strictly(field.dataType) for field in schema):
+        raise ValueError("only numbers and truth values can be nested, and texts at the top")
 
     def fits(key: str, value: Column) -> Column:
         return value.isNull() | ~value.rlike(_MAYBE_NO_STRING) | _is_string(text, [key])
@@ -88,6 +93,11 @@ def json_record(text: ColumnOrName, schema: StructType) -> Column:
     return _read_sole_object(text, _record_type(types), record)
 
 
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one valid JSON object; false for null."""
+    return _read_sole_object(column(text), _record_type({}), lambda found: found).isNotNull()
+
+
 def json_members(text: ColumnOrName) -> Column:
     """A list of the object's members, to be read by :func:`member_key` and :func:`member_kind`."""
     members = MapType(StringType(), StringType())
@@ -112,6 +122,37 @@ def member_kind(member: ColumnOrName) -> Column:
     )
 
 
+def _is_read_strictly(data_type: DataType) -> bool:
+    """Whether Spark refuses values of other types there. As text, it would accept anything."""
+    if isinstance(data_type, StructType):
+        return all(_is_read_strictly(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_read_strictly(data_type.elementType)
+    return isinstance(data_type, (NumericType, BooleanType))
+
+
+def _as_written(text: Column, path: JsonPath, value: Column) -> Column:
+    """Undo what Spark changes when it gives a value as text. Few values need the second parse."""
+    is_in_doubt = value.rlike(_MAYBE_NO_STRING) & (
+        value.rlike(_MAYBE_REWRITTEN) | text.rlike(r"-0(?![0-9])")
+    )
+    exact = F.when(is_in_doubt, _with_written_numbers(text, path)).otherwise(value)
+    return let(exact, lambda read: _with_whole_characters(text, path, read))
+
+
+def _with_written_numbers(text: Column, path: JsonPath) -> Column:
+    """The value at the path, read from a copy of the text in which numbers are tagged strings."""
+    quoted = F.regexp_replace(_with_tagged_strings(text), _UP_TO_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    steps = [step if isinstance(step, int) else _STRING_TAG + step for step in path]
+
+    def untagged(value: Column) -> Column:
+        is_single = value.startswith(_STRING_TAG) | value.startswith(_NUMBER_TAG)
+        nested = F.regexp_replace(value, _TAGGED_TOKEN, "$1$2$3")
+        return F.when(is_single, _without_tag(value)).otherwise(nested)
+
+    return let(_follow(quoted, steps, StringType()), untagged)
+
+
 def _is_string(text: Column, path: JsonPath) -> Column:
     """Whether a string is written at the path. This parses again, so ask only when in doubt."""
     return F.schema_of_variant(_follow(text, path, VariantType())).eqNullSafe("STRING")
@@ -156,7 +197,8 @@ def _read_sole_object(
 
     def unwrap(parsed: Column) -> Column:
         found, mark = F.get(parsed[_ENVELOPE], 0), F.get(parsed[_ENVELOPE], 1)
-        is_whole = parsed[_DAMAGE].isNull() & found.isNotNull() & mark[_END].isNotNull()
+        is_pair = (F.size(parsed[_ENVELOPE]) == 2) & found.isNotNull() & mark[_END].isNotNull()
+        is_whole = parsed[_DAMAGE].isNull() & is_pair
         return F.when(is_whole, read(found))
 
     return let(F.from_json(wrapped, envelope, _STRICT), unwrap)

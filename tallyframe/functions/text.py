@@ -1,4 +1,4 @@
-"""Case, padding, keyword and word expressions over text. Positions count code points."""
+"""Case, padding, pattern, keyword and word expressions over text. Positions count code points."""
 
 import re
 from collections.abc import Sequence
@@ -54,15 +54,33 @@ def map_characters(text: ColumnOrName, characters: str, replacements: str) -> Co
     return F.translate(column(text), characters, replacements)
 
 
+def first_match(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """A group of the first match of a Java regular expression; 0 is the whole match.
+
+    It is empty text if nothing matches or the group takes no part.
+    """
+    return F.regexp_extract(column(text), pattern, group)
+
+
+def all_matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """The list of a group in every match, from left to right and without overlap."""
+    return F.regexp_extract_all(column(text), F.lit(pattern), group)
+
+
+def replace_matches(text: ColumnOrName, pattern: str, replacement: str) -> Column:
+    """Replace every match, with ``$1`` standing for its first group; nothing is searched twice."""
+    return F.regexp_replace(column(text), pattern, replacement)
+
+
 def mask_keywords(text: ColumnOrName, keywords: Sequence[str], mask: str) -> Column:
     """Replace every keyword, from left to right and also inside longer words, by ``mask``."""
     literal_mask = re.sub(r"[\\$]", r"\\\g<0>", mask)
-    return F.regexp_replace(column(text), _any_keyword(keywords), literal_mask)
+    return replace_matches(text, _any_keyword(keywords), literal_mask)
 
 
 def first_keyword(text: ColumnOrName, keywords: Sequence[str]) -> Column:
     """The leftmost keyword in the text, or empty text if it has none."""
-    return F.regexp_extract(column(text), _any_keyword(keywords), 0)
+    return first_match(text, _any_keyword(keywords))
 
 
 def contains_any(text: ColumnOrName, keywords: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """Reading local dates and times from text, and calculating with them."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,23 +14,24 @@ ISO_TIME = "yyyy-MM-dd HH:mm:ss"
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "yyyy-dd-MM"
 
-# The letters of a layout, and the digits that each accepts. The calendar has no year 0000.
-_LAYOUT_DIGITS = {
+# The parts of a layout that have one exact form. The calendar has no year 0000.
+_PART_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
-    "HH": "[0-9]{2}",
-    "H": "[0-9]{1,2}",
-    "mm": "[0-9]{2}",
-    "ss": "[0-9]{2}",
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "hh", "mm", "ss"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d", "H", "h", "m", "s"], "[0-9]{1,2}"),
+    **{"S" * digits: f"[0-9]{{{digits}}}" for digits in range(1, 10)},
+    "MMM": "[A-Z][a-z]{2}",
 }
+# The letters that Spark's parser reads, and the parts that a plain cast reads once reordered.
+_LAYOUT_LETTERS = "GyDMLdahKkHmsSVzOXxZ"
+_CAST_PARTS = {"yyyy", "MM", "M", "dd", "d", "HH", "H", "mm", "ss"}
+_LAYOUT_PIECE = re.compile(r"(?s)'(?:[^']|'')*'|([A-Za-z])\1*|.")
 
 
 def parse_time(text: ColumnOrName, *layouts: str, strict: bool = False) -> Column:
     """Read the whole text as a ``timestamp_ntz`` in the first of the layouts that fits.
 
+    Layouts are Spark's datetime patterns, with English names and ``yy`` from 2000 to 2099.
     Impossible or otherwise written text gives null, or stops the job if ``strict``. Unlike
     ``to_timestamp``, the outcome depends neither on the session's parser policy nor on its time
     zone, which would move times that fall into a daylight-saving gap.
@@ -37,7 +39,7 @@ def parse_time(text: ColumnOrName, *layouts: str, strict: bool = False) -> Colum
     if not layouts:
         raise ValueError("give at least one layout")
     text = column(text)
-    time = F.coalesce(*[_as_iso_text(text, layout).try_cast("timestamp_ntz") for layout in layouts])
+    time = F.coalesce(*[_read(text, layout) for layout in layouts])
     if not strict:
         return time
     complaint = F.concat(F.lit(f"not a time written as {' or '.join(layouts)}: "), text)
@@ -49,6 +51,11 @@ def parse_date(text: ColumnOrName, *layouts: str, strict: bool = False) -> Colum
     return parse_time(text, *layouts, strict=strict).cast("date")
 
 
+def parse_by_layout(text: ColumnOrName, layout: ColumnOrName, layouts: Sequence[str]) -> Column:
+    """:func:`parse_time` in the one of the ``layouts`` that each row names; null for any other."""
+    return F.coalesce(*[F.when(column(layout) == own, parse_time(text, own)) for own in layouts])
+
+
 def month_label(time: ColumnOrName) -> Column:
     """The ``yyyy-MM`` of a date or local time."""
     return F.substring_index(column(time).cast("date").cast("string"), "-", 2)
@@ -68,20 +75,32 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def _as_iso_text(text: Column, layout: str) -> Column:
-    """Rearrange text of the layout's shape into ISO order; other text turns into no valid time."""
-    shape, groups = "", {}
-    for piece in re.split("([A-Za-z]+)", layout):
-        if piece in _LAYOUT_DIGITS and piece[0] not in groups:
-            groups[piece[0]] = f"${len(groups) + 1}"
-            shape += f"({_LAYOUT_DIGITS[piece]})"
-        elif piece.isalpha():
-            raise ValueError(f"unsupported or repeated part {piece!r} in layout {layout!r}")
-        else:
-            shape += re.escape(piece)
-    if not groups.keys() >= {"y", "M", "d"}:
-        raise ValueError(f"layout {layout!r} needs a year, a month and a day")
+def _read(text: Column, layout: str) -> Column:
+    """Read text of the layout's exact shape; Spark's parser by itself is more forgiving."""
+    pieces = [found[0] for found in _LAYOUT_PIECE.finditer(layout)]
+    parts = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
+    if not parts or "'" in pieces or any(part[0] not in _LAYOUT_LETTERS for part in parts):
+        raise ValueError(f"layout {layout!r} has no part, an unknown letter or an open quote")
+    shape = "".join(map(_shape_of, pieces))
+    fitting = F.when(text.rlike(rf"\A{shape}\z"), text)
+    groups = {part[0]: f"${number}" for number, part in enumerate(parts, start=1)}
+    is_plain = {*parts} <= _CAST_PARTS and len(groups) == len(parts) and "[" not in pieces
+    if not (is_plain and groups.keys() >= {"y", "M", "d"}):
+        # Only Spark's file formats offer its parser without a zone and without errors. The optional
+        # ending keeps its older parser from fitting, which some sessions report as a conflict.
+        options = {"timestampNTZFormat": f"{layout}[~]", "locale": "en-US"}
+        record = F.to_json(F.struct(fitting.alias("time")))
+        return F.from_json(record, "time timestamp_ntz", options)["time"]
     if ISO_TIME.startswith(layout):
-        return F.when(text.rlike(rf"\A{shape}\z"), text)
+        return fitting.try_cast("timestamp_ntz")
+    # Plain numbers are put in ISO order and cast, which is several times as fast as the parser.
     iso = "{y}-{M}-{d} {H}:{m}:{s}".format_map({"H": "00", "m": "00", "s": "00", **groups})
-    return F.regexp_replace(text, rf"(?s)\A(?:{shape}|.*)\z", iso)
+    return F.regexp_replace(text, rf"(?s)\A(?:{shape}|.*)\z", iso).try_cast("timestamp_ntz")
+
+
+def _shape_of(piece: str) -> str:
+    if piece.startswith("'"):
+        return re.escape(piece[1:-1].replace("''", "'") or "'")
+    if piece[0] in _LAYOUT_LETTERS:
+        return f"({_PART_SHAPES.get(piece, '.{1,40}')})"
+    return {"[": "(?:", "]": ")?"}.get(piece, re.escape(piece))

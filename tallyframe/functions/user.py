@@ -43,8 +43,30 @@ def scalar_function(function: Callable, result_type: DataType | str) -> Callable
     return F.arrow_udf(apply_to_batch, result_type)
 
 
+def array_function(function: Callable, result_type: DataType | str) -> Callable[..., Column]:
+    """Turn a function of whole Arrow arrays into a function of columns: one call per batch.
+
+    It sees nulls, and returns an Arrow or numpy array of the same length. A result that doesn't
+    convert to ``result_type`` without loss stops the job.
+    """
+    if isinstance(result_type, str):
+        result_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def apply_to_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.array(function(*arrays)).cast(arrow_type)
+
+    return F.arrow_udf(apply_to_batch, result_type)
+
+
 def register_function(
-    spark: SparkSession, name: str, function: Callable, result_type: DataType | str
+    spark: SparkSession,
+    name: str,
+    function: Callable,
+    result_type: DataType | str,
+    *,
+    takes_arrays: bool = False,
 ) -> None:
-    """Make :func:`scalar_function` of ``function`` callable as ``name`` in the session's SQL."""
-    spark.udf.register(name, scalar_function(function, result_type))
+    """Make a :func:`scalar_function` or :func:`array_function` callable as ``name`` in SQL."""
+    wrap = array_function if takes_arrays else scalar_function
+    spark.udf.register(name, wrap(function, result_type))

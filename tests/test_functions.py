@@ -60,7 +60,33 @@ class TestTimes:
         with pytest.raises(SparkRuntimeException, match="2016-20-12"):
             evaluate(spark, strict, ["2016-20-12"])
 
-    @pytest.mark.parametrize("layout", ["MMM d yyyy", "yyyy-MM", "yyyy-MM-dd-dd"])
+    @pytest.mark.parametrize(
+        ("layout", "good", "time", "bad"),
+        [
+            ("yyyyMMdd", "20160229", (2016, 2, 29), ["20170229", "2016229"]),
+            ("yyyy-MM-dd'T'HH:mm:ss", "2017-03-12T02:30:09", (2017, 3, 12, 2, 30, 9), ["2017"]),
+            (
+                "yyyy-MM-dd HH:mm:ss.SSS",
+                "2017-03-12 02:30:00.250",
+                (2017, 3, 12, 2, 30, 0, 250_000),
+                ["2017-03-12 02:30:00.25", "2017-02-30 02:30:00.250"],
+            ),
+            ("dd MMM yyyy", "10 Oct 1582", (1582, 10, 10), ["5 Jan 2017", "05 13 2017"]),
+            ("M/d/yy", "1/05/99", (2099, 1, 5), ["1/5/1999", "2/30/17"]),
+            ("MMMM d, yyyy[ h:mm a]", "May 3, 2018 1:05 PM", (2018, 5, 3, 13, 5), ["Mai 3, 2018"]),
+            ("yyyy-MM", "2018-05", (2018, 5, 1), ["0000-05", "2018-13"]),
+        ],
+    )
+    def test_any_layout_of_sparks_parser(self, spark, layout, good, time, bad):
+        expected = {good: datetime(*time)} | dict.fromkeys([*bad, f" {good}", f"{good}x", "", None])
+        settings = {
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.legacy.timeParserPolicy": "EXCEPTION",
+        }
+        with scoped_settings(spark, settings):
+            assert_maps(spark, times.parse_time("value", layout), expected)
+
+    @pytest.mark.parametrize("layout", ["", "YYYY-ww", "yyyy-jj", "yyyy-MM-dd'T"])
     def test_unusable_layouts_are_refused(self, spark, layout):
         with pytest.raises(ValueError, match="layout"):
             times.parse_time("value", layout)
@@ -125,6 +151,16 @@ class TestText:
         masked = text.mask_keywords("value", ["A.B", "(C)"], "$1\\")
         assert_maps(spark, masked, {"A.B AxB (C)": "$1\\ AxB $1\\"})
 
+    def test_patterns_give_their_groups(self, spark):
+        pattern = r"(\p{L})?(\d+)"
+        found = F.struct(
+            text.first_match("value", pattern, 1),
+            text.all_matches("value", pattern, 2),
+            text.replace_matches("value", pattern, "$2$1"),
+        )
+        expected = {"1 é22": ("", ("1", "22"), "1 22é"), "-": ("", (), "-"), None: (None,) * 3}
+        assert_maps(spark, found, expected)
+
     def test_flags_follow_any_list_of_keywords(self, spark):
         table = frame(spark, [("TEAL plum",)], "value string")
         flags = table.select(*text.keyword_flags("value", ["teal", "plum"]))
@@ -192,6 +228,28 @@ class TestJson:
         }
         assert_maps(spark, found, expected)
 
+    def test_numbers_stay_as_they_are_written(self, spark):
+        written = ["12345678901234567890.5", "12345678.0", "1e400", "-0", "2.50", "1E-2"]
+        expected = {f'{{"b": "1.0", "a": {number}}}': number for number in written}
+        expected['{"a": {"n1": [true, 1.10, "n2.50 \\" 🎁", 7]}}'] = (
+            '{"n1":[true,1.10,"n2.50 \\" 🎁",7]}'
+        )
+        expected['{"a": "1.50 \\"n1\\""}'] = '1.50 "n1"'
+        assert_maps(spark, json_text.json_values("value", {"a": ["a"]})["a"], expected)
+
+    def test_no_text_can_imitate_the_end_of_an_object(self, spark):
+        mark = '{"tallyframe:end":""}'
+        forged = [f'{{"a":"1"}},{mark}', f'{{"a":"1"}},{mark}]}}', '1],"tallyframe:items":[{}']
+        assert_maps(spark, json_text.is_json_object("value"), dict.fromkeys([*forged, None], False))
+
+    def test_nested_fields_take_only_their_declared_types(self, spark):
+        schema = StructType.fromDDL("a struct<b: array<bigint>>")
+        lists = ["[1.0]", '["1"]', '[""]', "[1e2]", "[[1]]", f"[{2**63}]", "1", '""', "{}"]
+        misfits = ["[]", "[{}]", '""', "1", *(f'{{"b": {misfit}}}' for misfit in lists)]
+        expected = {f'{{"a": {misfit}}}': None for misfit in misfits}
+        expected |= {'{"a": {"b": [2, null], "c": 1}}': (((2, None),),), '{"a": null}': (None,)}
+        assert_maps(spark, json_text.json_record("value", schema), expected)
+
     def test_a_text_field_takes_strings_only_whatever_they_look_like(self, spark):
         others = ["12", "-0.5", "1e999", "-1e999", "true", "false", "[]", '{"x":1,"x":2}']
         strings = [*others, '"Infinity"', "null", "trueborn", "7 Isles", ""]
@@ -231,6 +289,11 @@ class TestUserFunctions:
         with pytest.raises(PythonException, match="not a whole number"):
             evaluate(spark, scalar_function(lambda number: number / 2, "int")("value"), [1], "int")
 
+    def test_an_array_function_is_called_once_per_batch(self, spark):
+        register_function(spark, "batch", lambda n: [len(n)] * len(n), "int", takes_arrays=True)
+        sizes = spark.range(500, numPartitions=1).selectExpr("batch(id)")
+        assert rows_of(sizes) == [(500,)] * 500
+
     def test_a_function_of_several_columns_is_callable_from_sql(self, spark):
         register_function(spark, "repeated", lambda word, times: word * times, "string")
         table = frame(spark, [("ab", 2), ("ab", None)], "word string, times int")
