@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
 from tallyframe.functions.columns import column
 from tallyframe.session import scoped_settings
@@ -40,11 +40,16 @@ def typed_literal(df: DataFrame, name: str, value: object) -> Column:
     """``value`` in the type of the named column; using one that doesn't convert stops the job.
 
     Left to itself Spark converts the column instead, which defeats filter pushdown and fails on
-    the first row that doesn't fit.
+    the first row that doesn't fit. A value that would lose digits or its time of day doesn't
+    convert either.
     """
     data_type = df.schema[resolve_names(df, [name])[0]].dataType
     complaint = f"{value!r} doesn't fit column {name} of type {data_type.simpleString()}"
-    return F.coalesce(F.lit(value).try_cast(data_type), F.raise_error(complaint))
+    converted = F.lit(value).try_cast(data_type)
+    if isinstance(data_type, (IntegralType, DecimalType, DateType)):
+        finer = "timestamp_ntz" if isinstance(data_type, DateType) else "double"
+        converted = F.when(converted.cast(finer) == F.lit(value).try_cast(finer), converted)
+    return F.coalesce(converted, F.raise_error(complaint))
 
 
 def project(df: DataFrame, *items: Expression, exact_case: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyframe.session import shuffle_width
 from tallyframe.sources.generated import from_rows
 
 _COPIES_PER_RUN = 10_000
+_COPIES_IN_PLACE = 1_000
 
 
 def distinct_rows(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -36,6 +37,18 @@ def repeat_rows(df: DataFrame, copies: str, number: str | None = None) -> DataFr
     return repeated.drop(copies, "_run", "_copy")
 
 
+def repeat_rows_in_place(df: DataFrame, copies: str) -> DataFrame:
+    """:func:`repeat_rows` for a table in which nearly all rows have few copies.
+
+    Those are repeated where they lie, and only the others are shuffled. The steps of ``df`` since
+    its last shuffle run twice, so they must give the same rows each time.
+    """
+    has_many = column(copies) > _COPIES_IN_PLACE
+    few = F.array_repeat(F.lit(0), F.when(~has_many, column(copies).cast("int")))
+    in_place = df.withColumn("_copy", F.explode(few)).drop(copies, "_copy")
+    return in_place.union(repeat_rows(df.where(has_many), copies))
+
+
 def append_rows(df: DataFrame, rows: Iterable[Sequence]) -> DataFrame:
     """Append hand-made rows by position, refusing those that don't fit the table's schema."""
     return df.union(from_rows(df.sparkSession, rows, df.schema))

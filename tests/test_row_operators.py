@@ -81,6 +81,19 @@ class TestFilters:
         with pytest.raises(SparkRuntimeException, match="doesn't fit column day"):
             rows_of(filters.keep_after(days, "day", "2017-20-12"))
 
+    @pytest.mark.parametrize(
+        "operator",
+        [
+            lambda lines: filters.keep_values(lines, "Quantity", [2.5]),
+            lambda lines: filters.keep_after(lines, "Quantity", -0.5),
+            lambda lines: nulls.replace_values(lines, {2.7: 99}, ["Quantity"]),
+        ],
+    )
+    def test_a_fraction_is_not_cut_off_to_fit_an_integer_column(self, lines, operator):
+        with pytest.raises(SparkRuntimeException, match="doesn't fit column Quantity"):
+            rows_of(operator(lines))
+        assert invoices(filters.keep_values(lines, "Quantity", [6.0])) == ["536365"]
+
 
 class TestNulls:
     def test_dropping(self, lines):
@@ -139,10 +152,11 @@ class TestAppending:
         with pytest.raises(ValueError, match="both string and bigint"):
             rowsets.union_by_name([lines, number_range(spark, 1, "invoiceno")])
 
-    def test_many_copies_of_a_row_are_made_by_many_tasks(self, spark):
+    @pytest.mark.parametrize("repeat", [rowsets.repeat_rows, rowsets.repeat_rows_in_place])
+    def test_many_copies_of_a_row_are_made_by_many_tasks(self, spark, repeat):
         counts = {"none": 0, "one": 1, "a run": 10_000, "many": 200_001}
         counted = frame(spark, [*counts.items(), ("unknown", None)], "name string, copies bigint")
-        repeated = layout.with_partition_number(rowsets.repeat_rows(counted, "copies"))
+        repeated = layout.with_partition_number(repeat(counted, "copies"))
         assert Counter(dict(rows_of(repeated.groupBy("name").count()))) == Counter(counts)
         assert max(size for _, size in rows_of(repeated.groupBy("partition_no").count())) < 100_000
 
