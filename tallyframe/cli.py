@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyframe.jobs import day_files, flight_files, history_files
+from tallyframe.jobs import day_files, flight_files, history_files, messages
 from tallyframe.jobs.loading import LoadedFiles
 from tallyframe.plans.catalog import QUERIES
 from tallyframe.session import build_session
@@ -30,6 +30,7 @@ JOBS: dict[str, Callable] = {
         history_files.report_history,
         history_files.load_history,
         history_files.build_history_table,
+        messages.load_messages,
         streams.append_lines,
         streams.append_distinct_lines,
         streams.upsert_daily_totals,

@@ -18,7 +18,7 @@ from tallyframe.sources.landing import open_landing, own_name
 from tallyframe.sources.outcomes import RECORD, has_outcome
 from tallyframe.sources.retail_csv import CSV_FILES, DAY_FIELDS, check_lines, read_records
 from tallyframe.sources.store import open_store
-from tallyframe.sources.tables import write_table
+from tallyframe.sources.tables import table_path, write_table
 from tallyframe.workspace import new_folder
 
 
@@ -83,13 +83,19 @@ def find_type_drift(spark: SparkSession, location: str) -> DataFrame:
 def build_day_table(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Make the table ``day_lines`` in ``output``, so that the named queries can run on it.
 
-    It holds the valid records; :func:`validate_days` lists the other lines. ``file_day`` is the
-    ``yyyy-MM-dd`` that starts the file's name, and null for a file that is named otherwise.
+    It holds the valid records, and ``file_day`` is the ``yyyy-MM-dd`` that starts their file's
+    name. The table ``day_lines_quarantine`` beside it holds the other lines with their ``reason``,
+    which is ``file_day`` for a sound line in a file that is named otherwise.
     """
-    lines = open_landing(spark, location, CSV_FILES).lines()
-    records = check_lines(lines, DAY_FIELDS).where(has_outcome(RECORD))
-    dated = records.withColumn("file_day", parse_date(F.left(own_name(), F.lit(10)), ISO_DATE))
-    return write_table(dated, output or new_folder(spark, "tables"), "day_lines")
+    folder = output or new_folder(spark, "tables")
+    lines = open_landing(spark, location, CSV_FILES).numbered_lines()
+    day = parse_date(F.left(own_name(), F.lit(10)), ISO_DATE)
+    reason = F.coalesce("reason", F.when(has_outcome(RECORD) & day.isNull(), "file_day"))
+    checked = check_lines(lines, DAY_FIELDS).withColumns({"file_day": day, "reason": reason})
+    table = write_table(checked.where(has_outcome(RECORD) & day.isNotNull()), folder, "day_lines")
+    rejected = checked.where("reason IS NOT NULL").select(*lines.columns, "reason")
+    rejected.write.parquet(table_path(folder, "day_lines_quarantine"))
+    return table
 
 
 def _prepared(records: DataFrame) -> DataFrame:

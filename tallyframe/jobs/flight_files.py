@@ -20,18 +20,20 @@ def report_flights(
 ) -> dict[str, DataFrame]:
     """Turn the files ``YYYY-summary.json`` into three stored reports, from one cached reading.
 
-    They are ``yearly_figures``, ``rare_records`` and ``largest_counts``. The valid records, with
-    the year in their file's name, stay available as a view.
+    They are ``yearly_figures``, ``rare_records`` and ``largest_counts``. The valid ``records``,
+    with the year in their file's name, are stored beside them and offered as a view.
     """
     records = _yearly_records(spark, location)
-    records.createOrReplaceTempView(view)
     with cached(records):
-        reports = {
+        tables = {
+            "records": records,
             "yearly_figures": flights.yearly_figures(records),
             "rare_records": flights.rare_records(records),
             "largest_counts": flights.largest_records(records),
         }
-        return open_store(spark, output, "flight-report").publish(reports)
+        stored = open_store(spark, output, "flight-report").publish(tables)
+    stored["records"].createOrReplaceTempView(view)
+    return stored
 
 
 def load_flights(

@@ -9,7 +9,7 @@ from tallyframe.reports import sales
 from tallyframe.sources.landing import open_landing
 from tallyframe.sources.outcomes import RECORD, has_outcome
 from tallyframe.sources.retail_csv import CSV_FILES, HISTORY_FIELDS, check_lines, read_records
-from tallyframe.sources.store import numbered_tables, open_store
+from tallyframe.sources.store import open_store
 from tallyframe.sources.tables import write_table
 from tallyframe.workspace import new_folder
 
@@ -34,7 +34,7 @@ def report_history(
             "customer_day_ranks": sales.customer_day_ranks(records),
             "daily_rollup": sales.daily_rollup(sums),
             "daily_cube": sales.daily_cube(sums),
-            **numbered_tables("daily_pivot", sales.daily_pivot(sums)),
+            "daily_pivot": sales.daily_pivot(sums),
         }
         stored = commit.write_all(reports)
     records.createOrReplaceTempView(view)

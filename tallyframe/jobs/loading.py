@@ -7,11 +7,14 @@ whenever an earlier run has stopped. A file is known by its name and must not ch
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.sort_keys import ascending
 from tallyframe.operators.rowsets import union_by_name
+from tallyframe.operators.windows import over_window, row_number
 from tallyframe.sources.landing import Landing
 from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, SKIPPED, has_outcome
 from tallyframe.sources.store import Store
@@ -59,7 +62,8 @@ def load_new_files(
     """Store the files that the ledger doesn't list yet.
 
     ``check`` adds typed columns and an ``outcome`` to lines, and ``figures`` are further
-    aggregates for the ledger. More ``commits`` mean less work to repeat after a stop.
+    aggregates for the ledger. More ``commits`` mean less work to repeat after a stop; a large
+    backlog of real files is divided into further commits by itself.
     """
     if commits < 1:
         raise ValueError("a load needs at least one commit")
@@ -75,18 +79,21 @@ def load_new_files(
 def _pending_batches(
     landing: Landing, store: Store, batches: int
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The names and lines of the files still to load, divided into at most so many batches."""
-    pending = landing.file_names()
-    if store.commits():
-        pending = pending.join(store.read_all(_LEDGER), "file_name", "left_anti")
-    elif batches == 1 or pending.isEmpty():
+    """The names and lines of the files still to load, in batches by the order of their names."""
+    pending, is_first_load = landing.file_names(), not store.has_commit(0)
+    if not is_first_load:
+        pending = checkpoint(pending.join(store.read_all(_LEDGER), "file_name", "left_anti"))
+    elif (batches == 1 and landing.fits_one_batch()) or pending.isEmpty():
         yield pending, landing.lines()
         return
-    pending = checkpoint(pending)
-    for batch in range(batches):
-        file_names = pending.where(F.pmod(F.xxhash64("file_name"), batches) == batch)
-        if not file_names.isEmpty():
-            yield file_names, landing.lines_of(file_names)
+    if not (files := pending.count()):
+        return
+    order, place = [ascending("file_name")], {"place": row_number()}
+    placed = checkpoint(over_window(pending, [], order, place, largest_group=files))
+    size = min(ceil(files / batches), landing.files_per_batch)
+    for first in range(1, files + 1, size):
+        file_names = placed.where(F.col("place").between(first, first + size - 1)).drop("place")
+        yield file_names, landing.lines_of(file_names)
 
 
 def _ledger(stored: DataFrame, file_names: DataFrame, figures: Sequence[Column]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
+from tallyframe.operators.aggregates import count_rows
 
 
 def pack_record(df: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
@@ -50,8 +51,12 @@ def unfold_map(df: DataFrame, entries: ColumnOrName, key: str, value: str) -> Da
 def nest_rows(df: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """One row per group, with a sorted list holding one record of ``fields`` per input row.
 
-    The list is a single value, so a group that may outgrow a task's memory needs a page number
-    among its keys; see :func:`~tallyframe.operators.ordering.number_pages`.
+    Equal rows are counted before the shuffle and repeated only after the sort. The list is a
+    single value, so a group that may outgrow a task's memory needs a page number among its keys;
+    see :func:`~tallyframe.operators.ordering.number_pages`.
     """
-    records = F.sort_array(F.collect_list(F.struct(*map(column, fields))))
-    return df.groupBy(*map(column, keys)).agg(records.alias(name))
+    run = F.struct(F.struct(*map(column, fields)).alias("record"), "_copies")
+    runs = F.sort_array(F.collect_list(run))
+    records = F.transform(runs, lambda r: F.array_repeat(r["record"], r["_copies"].cast("int")))
+    counted = count_rows(df, list(dict.fromkeys([*keys, *fields])), "_copies")
+    return counted.groupBy(*map(column, keys)).agg(F.flatten(records).alias(name))

@@ -2,19 +2,19 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain
+from collections.abc import Callable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
 from tallyframe.operators.aggregates import count_rows
-
-VALUES_PER_TABLE = 2_000
+from tallyframe.operators.projection import add_columns_once
 
 _VALUE_KEY = "pivot_value"
 _MEASURE_KEY = "pivot_measure"
+_PLACES = pa.schema({"_value": pa.string(), "_place": pa.int32()})
 
 
 def pivot_listed(
@@ -45,28 +45,30 @@ def pivot_listed(
 
 
 def pivot_found(
-    cells: DataFrame,
-    keys: Sequence[str],
-    on: str,
-    *,
-    empty: int | float | None = None,
-    values_per_table: int = VALUES_PER_TABLE,
-) -> Iterator[DataFrame]:
+    cells: DataFrame, keys: Sequence[str], on: str, *, empty: int | float | None = None
+) -> DataFrame:
     """Spread cells over one column per measure and per value of ``on`` found in them.
 
     ``cells`` has one row per combination of ``keys`` and ``on``; its other columns are the
-    measures. It is read more than once, so store or checkpoint it. Missing cells hold ``empty``.
+    measures. It is read twice, so store or checkpoint it. Missing cells hold ``empty``.
 
-    Usually there is one wide table. If there are more values than one table can sensibly hold,
-    they continue in further tables with the same rows, so that none is left out. Of values that
-    differ only in case or punctuation, the one with the most cells gets the plain column name and
-    the others a suffix; :func:`pivot_column_name` finds a column by its exact value.
+    Of values that differ only in case or punctuation, the one with the most cells gets the plain
+    column name and the others a suffix; :func:`pivot_column_name` finds a column by its exact
+    value.
     """
     found = count_rows(cells, [on], "_cells").orderBy(column(on))
     found = found.select(column(on).cast("string"), "_cells")
-    pages = batched(found.toLocalIterator(), values_per_table)
-    for page in chain([next(pages, ())], pages):
-        yield _spread(cells, keys, on, _distinct_labels(Counter(dict(page))), empty)
+    labels = _distinct_labels(Counter(dict(found.collect())))
+    measures = [name for name in cells.columns if name not in (*keys, on)]
+    wide = [
+        F.expr(f"_measure_{number}[{place}]").alias(
+            f"{label}_{measure}", metadata={_VALUE_KEY: value, _MEASURE_KEY: measure}
+        )
+        for place, (value, label) in enumerate(labels.items())
+        for number, measure in enumerate(measures)
+    ]
+    lists = _as_lists(cells, keys, on, list(labels), measures, empty)
+    return lists.select(*map(column, keys), *wide)
 
 
 def pivot_column_name(wide: DataFrame, value: str | None, measure: str) -> str | None:
@@ -78,48 +80,44 @@ def pivot_column_name(wide: DataFrame, value: str | None, measure: str) -> str |
 
 
 def pivot_column(
-    tables: Iterable[DataFrame], keys: Sequence[str], value: str | None, measure: str
+    wide: DataFrame, keys: Sequence[str], value: str | None, measure: str
 ) -> DataFrame:
     """The keys and one value's measure from :func:`pivot_found`; null if the value wasn't found."""
-    tables = list(tables)
-    for wide in tables:
-        if name := pivot_column_name(wide, value, measure):
-            return wide.select(*map(column, keys), column(name).alias(measure))
-    return tables[0].select(*map(column, keys), F.lit(None).alias(measure))
+    name = pivot_column_name(wide, value, measure)
+    return wide.select(*map(column, keys), (column(name) if name else F.lit(None)).alias(measure))
 
 
-def _spread(
+def _as_lists(
     cells: DataFrame,
     keys: Sequence[str],
     on: str,
-    labels: Mapping[str | None, str],
+    values: Sequence[str | None],
+    measures: Sequence[str],
     empty: int | float | None,
 ) -> DataFrame:
-    if not labels:
-        return cells.select(*map(column, keys))
-    measures = [name for name in cells.columns if name not in (*keys, on)]
-    # The leading sign keeps null apart from any text.
-    tag = F.coalesce(F.concat(F.lit("="), column(on).cast("string")), F.lit("null"))
-    tags = ["null" if value is None else f"={value}" for value in labels]
-    # Shuffling the narrow cells first saves shuffling wide, mostly empty partial rows.
-    wide = (
-        cells.repartition(*map(column, keys))
-        .withColumn(on, tag)
-        .groupBy(*map(column, keys))
-        .pivot(on, tags)
-        .agg(*[F.first(column(measure)) for measure in measures])
-    )
-    described = {
-        f"{label}_{measure}": {_VALUE_KEY: value, _MEASURE_KEY: measure}
-        for value, label in labels.items()
-        for measure in measures
-    }
-    wide = wide.toDF(*keys, *described)
-    wide = wide if empty is None else wide.fillna(empty, list(described))
-    schema = wide.schema
-    for name, metadata in described.items():
-        schema[name].metadata = metadata
-    return wide.to(schema)
+    """One row per group, with a list per measure that has a place for each of the ``values``.
+
+    Only filled cells are shuffled, and the plan doesn't grow with the number of values.
+    """
+    numbered = pa.table([values, range(len(values))], schema=_PLACES)
+    places = cells.sparkSession.createDataFrame(numbered)
+    placed = cells.join(places, column(on).cast("string").eqNullSafe(places["_value"]))
+    filled = F.sort_array(F.collect_list(F.struct("_place", *map(column, measures))))
+    groups = placed.groupBy(*map(column, keys)).agg(filled.alias("_filled"))
+    taken = F.col("_places")
+
+    def as_list(measure: str) -> Column:
+        blank = F.lit(empty).cast(cells.schema[measure].dataType)
+
+        def with_gap(cell: Column, number: Column) -> Column:
+            gap = cell["_place"] - F.coalesce(F.get(taken, number - 1) + 1, F.lit(0))
+            return F.array_append(F.array_repeat(blank, gap), F.coalesce(cell[measure], blank))
+
+        rest = F.array_repeat(blank, len(values) - 1 - F.array_max(taken))
+        return F.concat(F.flatten(F.transform("_filled", with_gap)), rest)
+
+    lists = {f"_measure_{number}": as_list(measure) for number, measure in enumerate(measures)}
+    return add_columns_once(add_columns_once(groups, {"_places": F.col("_filled._place")}), lists)
 
 
 def _distinct_labels(cell_counts: Counter[str | None]) -> dict[str | None, str]:

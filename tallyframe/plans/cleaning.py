@@ -114,7 +114,9 @@ def clean_history_table(
     clean = clean_history(read_table(spark, data_dir, "invoice_lines"))
     # Months are few, so each task writes a file per month rather than shuffling once more.
     with open_store(spark, output, "clean-history").commit() as commit:
-        return commit.write("history", clean, partition_by=["month"])
+        stored = commit.write("history", clean, partition_by=["month"])
+    commit.supersede("history")
+    return stored
 
 
 CLEAN_HISTORY_TABLE_SQL = f"""

@@ -93,7 +93,7 @@ FLIGHT_FILES_REPORT_SQL = yearly_figures_sql(_YEARLY_RECORDS)
 
 
 def flight_files_load(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, commits: int = 1, output: str | None = None
 ) -> DataFrame:
     """Load the flight summaries, and list every stored or quarantined line with its status.
 
@@ -101,7 +101,8 @@ def flight_files_load(
     Blank lines and half-written copies of files are passed over. With the same ``output``, a
     further run takes in only files that are new.
     """
-    loaded = flight_files.load_flights(spark, table_path(data_dir, "flight_json_lines"), output)
+    location = table_path(data_dir, "flight_json_lines")
+    loaded = flight_files.load_flights(spark, location, output, commits=commits)
     return loaded.lines().select("file_name", *FLIGHT_COLUMNS, "status")
 
 
@@ -168,13 +169,16 @@ WHERE is_record AND coalesce(invoice_no, stock_code) IS NOT NULL
 """
 
 
-def day_files_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def day_files_load(
+    spark: SparkSession, data_dir: str, *, commits: int = 1, output: str | None = None
+) -> DataFrame:
     """Load the daily files into a typed table, setting bad lines aside, and list its records.
 
     Headers and empty lines are passed over wherever they stand. With the same ``output``, a file
     that is already stored is not stored again, so the job can simply be rerun.
     """
-    return day_files.load_days(spark, table_path(data_dir, "day_csv_lines"), output).records()
+    location = table_path(data_dir, "day_csv_lines")
+    return day_files.load_days(spark, location, output, commits=commits).records()
 
 
 DAY_FILES_LOAD_SQL = f"""
@@ -245,7 +249,7 @@ def day_files_table(spark: SparkSession, data_dir: str, *, output: str | None =
 DAY_FILES_TABLE_SQL = f"""
 SELECT line_id, ({dashed_date_sql("split_part(file_name, '/', -1)[:10]")})::DATE AS file_day,
     invoice_no, stock_code, description, quantity, invoice_time, unit_price, customer_id, country
-FROM {_DAY_LINES} WHERE is_record
+FROM {_DAY_LINES} WHERE is_record AND file_day IS NOT NULL
 """
 
 
@@ -265,7 +269,7 @@ HISTORY_FILES_REPORT_SQL = overall_totals_sql(f"(FROM {_HISTORY_LINES} WHERE is_
 
 
 def history_files_load(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession, data_dir: str, *, commits: int = 1, output: str | None = None
 ) -> DataFrame:
     """Load the history exports into a dated table, and account for the lines of every file.
 
@@ -274,7 +278,7 @@ def history_files_load(
     stopped goes on with the files that are still missing.
     """
     location = table_path(data_dir, "history_csv_lines")
-    return history_files.load_history(spark, location, output).ledger()
+    return history_files.load_history(spark, location, output, commits=commits).ledger()
 
 
 HISTORY_FILES_LOAD_SQL = f"""

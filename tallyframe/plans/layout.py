@@ -22,17 +22,25 @@ def flight_sort_within_partitions(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def flight_partition_by_destination(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partitions: int = 5,
+    merged_partitions: int = 2,
+    output: str | None = None,
 ) -> DataFrame:
     """Where each destination lies once the records are put in five partitions and these in two.
 
     The records are stored in that layout, one file per partition. Spark merges partitions by where
-    their data lies, so which ones end up together can differ from run to run.
+    their data lies, so which ones end up together can differ from run to run. On a cluster, choose
+    larger numbers; the columns keep their names.
     """
-    five = layout.partition_by(read_table(spark, data_dir, "flight_counts"), [DESTINATION], 5)
-    two = layout.merge_partitions(layout.with_partition_number(five, "partition_of_five"), 2)
+    records = read_table(spark, data_dir, "flight_counts")
+    placed = layout.partition_by(records, [DESTINATION], partitions)
+    numbered = layout.with_partition_number(placed, "partition_of_five")
+    merged = layout.merge_partitions(numbered, merged_partitions)
     with open_store(spark, output, "flights-by-destination").commit() as commit:
-        stored = commit.write("records", layout.with_partition_number(two, "partition_of_two"))
+        stored = commit.write("records", layout.with_partition_number(merged, "partition_of_two"))
     return count_rows(stored, [DESTINATION, "partition_of_five", "partition_of_two"], "records")
 
 

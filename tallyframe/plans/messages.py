@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.json_text import JsonPath, json_values, to_json_object
 from tallyframe.functions.retail import MESSAGE_KEYS
+from tallyframe.jobs.messages import load_messages
 from tallyframe.plans.sql_fragments import json_object_sql
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, table_path
 
 # Where a message keeps its line's values, and its pack sizes.
 LINE_PATHS = {name: [key] for key, name in MESSAGE_KEYS.items()}
@@ -24,7 +25,7 @@ def json_path_values(
 
     A message that isn't one whole JSON object gives nulls, even if it was cut after the value.
     """
-    messages = read_table(spark, data_dir, "json_messages", spread=True)
+    messages = read_table(spark, data_dir, "json_messages")
     found = messages.withColumn("found", json_values("json_string", paths))
     return found.select("message_id", "found.*")
 
@@ -41,7 +42,7 @@ def lines_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A null value's key is left out of the text, so null and empty text stay apart on the way back.
     """
-    lines = read_table(spark, data_dir, "day_lines", spread=True)
+    lines = read_table(spark, data_dir, "day_lines")
     written = lines.select("line_id", to_json_object(MESSAGE_KEYS).alias("new_json"))
     # The text has just been written, so it needs none of the checks for broken messages.
     schema = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
@@ -62,7 +63,7 @@ def json_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     A message ``is_valid`` only if it is one whole JSON object. Nothing is salvaged from the others,
     since a value in a cut message may itself be cut.
     """
-    messages = read_table(spark, data_dir, "json_messages", spread=True)
+    messages = read_table(spark, data_dir, "json_messages")
     parsed = messages.withColumn("line", json_values("json_string", LINE_PATHS))
     return parsed.selectExpr("message_id", "line IS NOT NULL AS is_valid", "line.*")
 
@@ -72,3 +73,36 @@ SELECT message_id, object IS NOT NULL AS is_valid, object ->> '$.InvoiceNo' AS i
     object ->> '$.Description' AS description
 FROM {_OBJECTS}
 """
+
+
+def json_messages_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Load each different message once, and list it with its status and its typed values.
+
+    A message is ``malformed`` if it isn't one JSON object, and a ``misfit`` if a value has another
+    type than declared; both kinds are quarantined and have no values. With the same ``output``, a
+    further run takes in only new messages.
+    """
+    return load_messages(spark, table_path(data_dir, "json_messages"), output)["messages"]
+
+
+JSON_MESSAGES_LOAD_SQL = f"""
+WITH parts AS (
+    SELECT DISTINCT *, object -> '$.myJSONKey.myJSONValue' AS sizes FROM {_OBJECTS}
+), judged AS (
+    SELECT *, CASE WHEN object IS NULL THEN 'malformed'
+        WHEN json_type(object, '$.InvoiceNo') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(object, '$.Description') NOT IN ('VARCHAR', 'NULL')
+            OR json_type(object, '$.myJSONKey') NOT IN ('OBJECT', 'NULL')
+            OR json_type(sizes) NOT IN ('ARRAY', 'NULL')
+            OR list_bool_or([json_type(size) <> 'NULL' AND (json_type(size) NOT LIKE '%BIGINT'
+                OR TRY_CAST(size AS BIGINT) IS NULL) FOR size IN json_extract(sizes, '$[*]')])
+        THEN 'misfit' ELSE 'ok' END AS status
+    FROM parts
+)
+SELECT message_id, status, if(status = 'ok', object ->> '$.InvoiceNo', NULL) AS invoice_no,
+    if(status = 'ok', object ->> '$.Description', NULL) AS description,
+    if(status = 'ok', sizes, NULL)::BIGINT[] AS pack_sizes
+FROM judged
+"""

@@ -6,16 +6,12 @@ from pyspark.sql import functions as F
 from tallyframe.functions.sort_keys import ascending
 from tallyframe.functions.text import split_words
 from tallyframe.operators import nested
-from tallyframe.operators.aggregates import count_rows
 from tallyframe.operators.nulls import drop_missing
 from tallyframe.operators.ordering import number_pages
 from tallyframe.reports.sales import DOCUMENT_LINE, documents
 from tallyframe.sources.store import open_store
 from tallyframe.sources.tables import read_table, stored_place
 
-# At some 65 bytes of JSON per line, this many lines fill the largest value that Spark can hold.
-LINES_PER_DOCUMENT = 32_000_000
-
 _LINE_ORDER = "stock_code NULLS FIRST, quantity NULLS FIRST, unit_price NULLS FIRST"
 _DOCUMENT = f"""count(*) AS line_count, list_sort(list_distinct(list(stock_code))) AS stock_codes,
     list(struct_pack(stock_code, quantity, unit_price) ORDER BY {_LINE_ORDER}) AS lines"""
@@ -104,16 +100,14 @@ def invoice_documents(
 ) -> DataFrame:
     """Each invoice as one nested document, exported as one JSON line.
 
-    A document is a single value, and Spark limits those to 2 GB. An invoice too long for that is
-    reported before the work starts; :func:`invoice_document_pages` takes invoices of any length.
+    A document is a single value, which Spark limits to 2 GB; :func:`invoice_document_pages` has
+    no such limit. The result is read from a Parquet copy, which spares parsing the export.
     """
-    lines = drop_missing(read_table(spark, data_dir, "invoice_lines"), names=["invoice_no"])
-    lengths = count_rows(lines, ["invoice_no"])
-    if oversized := lengths.where(F.col("line_count") > LINES_PER_DOCUMENT).first():
-        raise ValueError(f"invoice {oversized.invoice_no} needs invoice_document_pages")
+    nested_lines = documents(read_table(spark, data_dir, "invoice_lines"))
     with open_store(spark, output, "invoice-documents").commit() as commit:
-        as_json = {"file_format": "json", "ignoreNullFields": "false"}
-        return commit.write("documents", documents(lines), **as_json)
+        stored = commit.write("invoices", nested_lines)
+        commit.write("documents", stored, file_format="json", ignoreNullFields="false")
+    return stored
 
 
 INVOICE_DOCUMENTS_SQL = f"""

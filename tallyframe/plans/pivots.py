@@ -12,7 +12,7 @@ from tallyframe.operators.pivots import pivot_column, pivot_found, pivot_listed
 from tallyframe.plans.sql_fragments import DATED_HISTORY, FIRST_COLOR
 from tallyframe.reports import sales
 from tallyframe.reports.flights import DESTINATION, ORIGIN
-from tallyframe.sources.store import numbered_tables, open_store
+from tallyframe.sources.store import open_store
 from tallyframe.sources.tables import read_table
 
 # The countries and years that get columns unless the caller lists others.
@@ -51,8 +51,8 @@ def usa_pivot_column(
     history = read_table(spark, data_dir, "invoice_lines")
     with open_store(spark, output, "daily-pivot").commit() as commit:
         sums = commit.write("daily_sums", sales.daily_sums(history))
-        wide = commit.write_all(numbered_tables("daily_pivot", sales.daily_pivot(sums)))
-    usa = pivot_column(wide.values(), ["day"], "USA", "quantity")
+        wide = commit.write("daily_pivot", sales.daily_pivot(sums))
+    usa = pivot_column(wide, ["day"], "USA", "quantity")
     return keep_after(usa, "day", after).selectExpr("day", "bigint(quantity) AS usa_quantity")
 
 
@@ -72,8 +72,7 @@ def stock_quantity_crosstab(
     counts = count_rows(read_table(spark, data_dir, "invoice_lines"), ["stock_code", "quantity"])
     with open_store(spark, output, "crosstab").commit() as commit:
         cells = commit.write("cells", counts)
-        wide = pivot_found(cells, ["stock_code"], "quantity", empty=0)
-        commit.write_all(numbered_tables("crosstab", wide))
+        commit.write("crosstab", pivot_found(cells, ["stock_code"], "quantity", empty=0))
     return cells
 
 

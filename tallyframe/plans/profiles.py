@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.operators import aggregates, frequencies, profiles
+from tallyframe.functions.times import month_label
+from tallyframe.operators import aggregates, drift, frequencies, profiles
 from tallyframe.sources.tables import read_table
 
 WATCHED_COLUMNS = ("stock_code", "quantity")
+COMPARED_COLUMNS = ("stock_code", "description", "quantity", "unit_price", "customer_id", "country")
 
 _TEXTS = ("invoice_no", "stock_code", "description", "invoice_date", "country")
 _NUMBERS = ("quantity", "unit_price", "customer_id")
@@ -160,3 +162,40 @@ SELECT coalesce(list(country ORDER BY country), []) AS countries,
 FROM (SELECT country, count(*) AS line_count FROM invoice_lines GROUP BY country)
 WHERE country IS NOT NULL
 """
+
+
+def delivery_drift_report(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = COMPARED_COLUMNS
+) -> DataFrame:
+    """Whether each month's deliveries look like the sales history, column by column.
+
+    Run it before appending them. It shows the shares of nulls, the values that the history has
+    never seen with the lines that hold them, and a ``distance`` from 0 for the same distribution
+    to 1 for one without any common value.
+    """
+    lines = read_table(spark, data_dir, "day_lines").withColumn("month", month_label("file_day"))
+    return drift.compare(lines, read_table(spark, data_dir, "invoice_lines"), "month", columns)
+
+
+DELIVERY_DRIFT_REPORT_SQL = " UNION ALL ".join(
+    f"""(
+    WITH new AS (
+        SELECT strftime(file_day, '%Y-%m') AS month, {name} AS cell, count(*) AS n
+        FROM day_lines GROUP BY ALL
+    ), old AS (SELECT {name} AS cell, count(*) AS h FROM invoice_lines GROUP BY ALL),
+    cells AS (
+        SELECT month, cell, coalesce(sum(n), 0) AS n, coalesce(sum(h), 0) AS h
+        FROM (FROM new UNION ALL BY NAME FROM old, (SELECT DISTINCT month FROM new)) GROUP BY ALL
+    ), shares AS (
+        SELECT *, n / sum(n) OVER months AS p, h / nullif(sum(h) OVER months, 0) AS q
+        FROM cells WINDOW months AS (PARTITION BY month)
+    )
+    SELECT month, '{name}' AS column_name, sum(n)::BIGINT AS line_count,
+        sum(p * (cell IS NULL)::INT) AS null_share,
+        sum(q * (cell IS NULL)::INT) AS history_null_share,
+        count(cell) FILTER (h = 0) AS new_values,
+        sum(if(h = 0 AND cell IS NOT NULL, n, 0))::BIGINT AS new_lines,
+        sum(abs(p - q)) / 2 AS distance
+    FROM shares GROUP BY month)"""
+    for name in COMPARED_COLUMNS
+)

@@ -11,14 +11,18 @@ from tallyframe.reports import sales
 from tallyframe.sources.tables import read_table
 
 
-def customer_day_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_day_ranking(
+    spark: SparkSession, data_dir: str, *, slice_days: bool = False
+) -> DataFrame:
     """Every customer's purchases of each day ranked by quantity, beside the largest so far.
 
     The largest quantity has rank 1 and unknown ones come last. Ties share a rank, after which
     ``quantity_rank`` skips places and ``quantity_dense_rank`` doesn't. A customer's undated lines
-    are ranked together; guests are left out.
+    are ranked together; guests are left out. Ask to ``slice_days`` if one customer's day can have
+    millions of different quantities.
     """
-    return sales.customer_day_ranks(sales.with_day(read_table(spark, data_dir, "invoice_lines")))
+    lines = sales.with_day(read_table(spark, data_dir, "invoice_lines"))
+    return sales.customer_day_ranks(lines, slice_days=slice_days)
 
 
 CUSTOMER_DAY_RANKING_SQL = f"""

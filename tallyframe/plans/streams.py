@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.sources.tables import table_path
 from tallyframe.streaming import jobs
+from tallyframe.streaming.deliveries import FILES_PER_BATCH
 
 
 def stream_day_lines_append(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """The deliveries appended to a table exactly once, each line with the days it came late.
 
     Lines with neither invoice number nor stock code go to a quarantine beside the table.
     """
-    return jobs.append_lines(spark, table_path(data_dir, "day_lines"), output)["lines"]
+    location = table_path(data_dir, "day_lines")
+    return jobs.append_lines(spark, location, output, files_per_batch=files_per_batch)["lines"]
 
 
 STREAM_DAY_LINES_APPEND_SQL = """
@@ -23,13 +29,18 @@ FROM day_lines WHERE invoice_no IS NOT NULL OR stock_code IS NOT NULL
 
 
 def stream_daily_totals_upsert(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """A stored table of totals by day and country that follows the deliveries, also late ones.
 
     A line counts for the day of its invoice, so a late delivery corrects a total stored long ago.
     """
-    return jobs.upsert_daily_totals(spark, table_path(data_dir, "day_lines"), output)
+    location = table_path(data_dir, "day_lines")
+    return jobs.upsert_daily_totals(spark, location, output, files_per_batch=files_per_batch)
 
 
 STREAM_DAILY_TOTALS_UPSERT_SQL = """
@@ -40,26 +51,36 @@ FROM day_lines GROUP BY ALL
 
 
 def stream_distinct_lines(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Each different invoice line once, from a stream in which lines are sent again.
 
     A copy has a new ``line_id`` and ``file_day``, so only the eight invoice columns are compared.
     """
-    return jobs.append_distinct_lines(spark, table_path(data_dir, "day_lines"), output)
+    location = table_path(data_dir, "day_lines")
+    return jobs.append_distinct_lines(spark, location, output, files_per_batch=files_per_batch)
 
 
 STREAM_DISTINCT_LINES_SQL = "SELECT DISTINCT * EXCLUDE (line_id, file_day) FROM day_lines"
 
 
 def stream_customer_day_max(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    output: str | None = None,
 ) -> DataFrame:
     """Each customer's largest and mean purchase of each day, kept current over the deliveries.
 
     Lines without a customer or a time are ignored; late lines never are.
     """
-    return jobs.upsert_customer_days(spark, table_path(data_dir, "day_lines"), output)
+    location = table_path(data_dir, "day_lines")
+    return jobs.upsert_customer_days(spark, location, output, files_per_batch=files_per_batch)
 
 
 STREAM_CUSTOMER_DAY_MAX_SQL = """

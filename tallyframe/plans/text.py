@@ -1,6 +1,6 @@
 """Queries over the text of product descriptions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,10 @@ from tallyframe.operators.frequencies import word_counts
 from tallyframe.plans.sql_fragments import FIRST_COLOR
 from tallyframe.sources.tables import read_table
 
+# A number with the pack or model marker before it and the inch or percent sign after it.
+SIZE_PATTERN = '(X |NO[.])?([0-9]+)(["%])?'
+SIZE_GROUPS = {"first_match": 0, "marker": 1, "number_text": 2, "unit": 3}
+
 
 def _lower_sql(value: str) -> str:
     """DuckDB maps case letter by letter; this adds the longer lower case of the dotted I."""
@@ -160,3 +164,36 @@ SELECT word, count(*) AS occurrences, count(DISTINCT line) AS line_count,
     count(DISTINCT stock_code) AS products
 FROM words WHERE word <> '' GROUP BY word
 """
+
+
+def description_pattern_groups(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pattern: str = SIZE_PATTERN,
+    groups: Mapping[str, int] = SIZE_GROUPS,
+    listed_group: int = 2,
+    replacement: str = "$1#$3",
+) -> DataFrame:
+    """Sizes and pack numbers pulled out of descriptions, and masked, by a regular expression.
+
+    ``groups`` names the columns taken from the first match, ``numbers`` lists the ``listed_group``
+    of every match, and ``masked`` has every match replaced. A null description gives nulls.
+    """
+    return _descriptions(spark, data_dir).select(
+        "line_id",
+        *[text.first_match("description", pattern, n).alias(name) for name, n in groups.items()],
+        text.all_matches("description", pattern, listed_group).alias("numbers"),
+        text.replace_matches("description", pattern, replacement).alias("masked"),
+    )
+
+
+_SIZE_GROUPS_SQL = ", ".join(
+    f"regexp_extract(description, '{SIZE_PATTERN}', {group}) AS {name}"
+    for name, group in SIZE_GROUPS.items()
+)
+DESCRIPTION_PATTERN_GROUPS_SQL = rf"""
+SELECT line_id, {_SIZE_GROUPS_SQL}, regexp_extract_all(description, '{SIZE_PATTERN}', 2) AS numbers,
+    regexp_replace(description, '{SIZE_PATTERN}', '\1#\3', 'g') AS masked
+FROM day_lines
+"""

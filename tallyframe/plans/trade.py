@@ -8,6 +8,7 @@ from tallyframe.functions.retail import days_late
 from tallyframe.operators.quantiles import exact_quantiles
 from tallyframe.plans.sql_fragments import DATED_HISTORY, LINE_REVENUE
 from tallyframe.reports import customers, products, sales
+from tallyframe.sources.store import open_store
 from tallyframe.sources.tables import read_table
 
 WAITING_SHARES = {"days_for_half": 0.5, "days_for_99_percent": 0.99, "days_for_all": 1}
@@ -145,3 +146,35 @@ SELECT grouping(country) = 1 AS is_total, country, count(*) AS line_count,
 FROM (SELECT country, (file_day - invoice_time::DATE)::INT AS days_late FROM day_lines)
 WHERE days_late IS NOT NULL GROUP BY ROLLUP (country) HAVING line_count > 0
 """
+
+
+def product_price_periods(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Each product's price history, derived from its sales and stored as periods of validity.
+
+    A period lasts until the first day on which most paid lines have another price; days without
+    sales don't end it, and the last one has no ``valid_until``. Undated lines are left out.
+    """
+    periods = products.price_periods(read_table(spark, data_dir, "invoice_lines"))
+    with open_store(spark, output, "price-periods").commit() as commit:
+        stored = commit.write("periods", periods)
+    commit.supersede("periods")
+    return stored
+
+
+PRODUCT_PRICE_PERIODS_SQL = f"""
+WITH daily AS (
+    SELECT stock_code, day, unit_price FROM {DATED_HISTORY}
+    WHERE {_PAID} AND stock_code IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY stock_code, day ORDER BY count(*) DESC, unit_price) = 1
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY day)
+        - row_number() OVER (PARTITION BY stock_code, unit_price ORDER BY day) AS run
+    FROM daily
+)
+SELECT stock_code, min(day) AS valid_from, lead(min(day)) OVER periods AS valid_until, unit_price,
+    lag(unit_price) OVER periods AS previous_price, count(*) AS sales_days
+FROM runs GROUP BY stock_code, unit_price, run
+WINDOW periods AS (PARTITION BY stock_code ORDER BY min(day))
+"""

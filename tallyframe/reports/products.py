@@ -1,6 +1,6 @@
-"""Reports with one row per product."""
+"""Reports on products: their names, their part in the revenue, and their prices over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import retail
@@ -9,6 +9,7 @@ from tallyframe.functions.sort_keys import ascending, descending
 from tallyframe.operators import windows
 from tallyframe.operators.aggregates import count_rows
 from tallyframe.operators.nulls import drop_missing
+from tallyframe.operators.projection import add_columns_once
 from tallyframe.workspace import checkpoint
 
 # The percentage of all revenue that each class of products fills up, best sellers first.
@@ -55,3 +56,33 @@ def revenue_classes(lines: DataFrame) -> DataFrame:
         (F.col("through").cast("double") / total).alias("cumulative_share"),
         F.coalesce(*classes).alias("revenue_class"),
     )
+
+
+def price_periods(lines: DataFrame) -> DataFrame:
+    """Each product's runs of sales days with one price of the day, as periods of validity.
+
+    The price of the day is the one on most paid lines, the lowest among ties. Lines are reduced to
+    one row per product and day first, so even a best seller makes a small window.
+    """
+    sold = drop_missing(lines, names=["stock_code"]).where(retail.is_paid_purchase())
+    dated = add_columns_once(sold, {"day": retail.history_day()}).where("day IS NOT NULL")
+    most_used = F.min(F.struct(-F.col("line_count"), "unit_price"))["unit_price"]
+    counts = count_rows(dated, ["stock_code", "day", "unit_price"])
+    daily = counts.groupBy("stock_code", "day").agg(most_used.alias("unit_price"))
+
+    product = Window.partitionBy("stock_code")
+    in_time = product.orderBy("day")
+    figures = {
+        "previous_price": F.lag("unit_price").over(in_time),
+        "number": F.row_number().over(in_time),
+        "end": row_count().over(product) + 1,
+    }
+    changes = daily.withColumns(figures).where("NOT unit_price <=> previous_price")
+    return changes.select(
+        "stock_code",
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(in_time).alias("valid_until"),
+        "unit_price",
+        "previous_price",
+        (F.coalesce(F.lead("number").over(in_time), "end") - F.col("number")).alias("sales_days"),
+    )

@@ -1,6 +1,6 @@
 """Reports over the invoice lines of the sales history."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tallyframe.operators.nested import nest_rows
 from tallyframe.operators.nulls import drop_missing, fill_each, replace_values
 from tallyframe.operators.pivots import pivot_found
 from tallyframe.operators.projection import rename_columns
-from tallyframe.operators.rowsets import distinct_rows, repeat_rows, union_by_name
+from tallyframe.operators.rowsets import repeat_rows_in_place, union_by_name
 
 DAY_AND_COUNTRY = ("day", "country")
 DOCUMENT_LINE = ("stock_code", "quantity", "unit_price")
@@ -93,11 +93,13 @@ def invoice_statistics(lines: DataFrame, statistics: Statistics | None = None) -
     return aggregate(lines, ["invoice_no"], statistics or usual)
 
 
-def customer_day_ranks(lines: DataFrame) -> DataFrame:
+def customer_day_ranks(lines: DataFrame, *, slice_days: bool = False) -> DataFrame:
     """Each known customer's lines of each ``day``, ranked by quantity, beside the largest so far.
 
     Lines of equal quantity get equal figures, so they are counted, ranked as one and repeated
     afterwards. However busy a customer's day is, it then has one row per different quantity.
+    Where even those may be millions, ``slice_days`` spreads such a day over many tasks, for the
+    price of reading the lines more than once. The result is the same.
     """
     keys = ["customer_id", "day"]
     purchases = drop_missing(lines, names=["customer_id"])
@@ -111,7 +113,7 @@ def customer_day_ranks(lines: DataFrame) -> DataFrame:
         keys,
         [descending("quantity")],
         figures,
-        largest_group=distinct_rows(lines, ["quantity"]).count(),
+        largest_group=None if slice_days else windows.UNCUT_GROUP_ROWS,
     )
     ranks = ranked.select(
         *keys,
@@ -121,7 +123,7 @@ def customer_day_ranks(lines: DataFrame) -> DataFrame:
         "max_quantity",
         "copies",
     )
-    return repeat_rows(ranks, "copies")
+    return repeat_rows_in_place(ranks, "copies")
 
 
 def daily_rollup(sums: DataFrame, levels: Collection[int] | None = None) -> DataFrame:
@@ -136,11 +138,8 @@ def daily_cube(sums: DataFrame, levels: Collection[int] | None = None) -> DataFr
     return _in_order_of_day(subtotals.cube(sums, DAY_AND_COUNTRY, quantity, levels))
 
 
-def daily_pivot(sums: DataFrame) -> Iterator[DataFrame]:
-    """Stored :func:`daily_sums` with one row per day and two columns for every country found.
-
-    See :func:`~tallyframe.operators.pivots.pivot_found` for why there may be several tables.
-    """
+def daily_pivot(sums: DataFrame) -> DataFrame:
+    """Stored :func:`daily_sums` with one row per day and two columns for every country found."""
     return pivot_found(sums, ["day"], "country")
 
 

@@ -6,11 +6,12 @@ damage go through :mod:`~tallyframe.sources.landing` and are checked line by lin
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe.functions.columns import column
+from tallyframe.session import scoped_settings
 
 Paths = str | Sequence[str]
 
@@ -23,32 +24,52 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header from files, folders or globs such as ``all/*.csv``.
 
-    Headers are checked against ``schema``. Without one, a further pass infers the types.
+    Headers are checked against ``schema``. Without one, a further pass infers the types, and
+    takes times without a zone for local ones.
     """
+    schema = _parsed(schema)
     settings = {**_CSV_DIALECT, "inferSchema": schema is None, **options}
-    return _read(spark, "csv", paths, schema, settings)
+    with scoped_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        table = spark.read.load(_listed(paths), "csv", schema, **settings)
+    return _require_fields(table, schema)
 
 
 def read_json(
-    spark: SparkSession, paths: Paths, schema: StructType | str | None = None, **options: str
-) -> DataFrame:
-    """Read JSON lines from files, folders or globs. Without a schema, a further pass infers it."""
-    return _read(spark, "json", paths, schema, {"mode": "FAILFAST", **options})
-
-
-def _read(
     spark: SparkSession,
-    file_format: str,
     paths: Paths,
-    schema: StructType | str | None,
-    options: dict,
+    schema: StructType | str | None = None,
+    *,
+    mark_missing: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Load the files and enforce required fields, which Spark's readers make optional."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.load(paths, file_format, schema, **options)
-    for field in schema or []:
-        if not field.nullable:
-            complaint = f"the required field {field.name} is missing"
-            df = df.where(F.assert_true(column(field.name).isNotNull(), complaint).isNull())
-    return df
+    """Read JSON lines from files, folders or globs. Without a schema, a further pass infers it.
+
+    A line that lacks a required field stops the read, unless ``mark_missing`` names a further
+    column: that then holds the first such field of each line, or null.
+    """
+    schema = _parsed(schema)
+    table = spark.read.load(_listed(paths), "json", schema, **{"mode": "FAILFAST", **options})
+    if mark_missing:
+        return table.withColumn(mark_missing, _first_missing(schema))
+    return _require_fields(table, schema)
+
+
+def _parsed(schema: StructType | str | None) -> StructType | None:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _first_missing(schema: StructType | None) -> Column:
+    required = [field.name for field in schema or [] if not field.nullable]
+    missing = [F.when(column(name).isNull(), name) for name in required]
+    return F.coalesce(*missing, F.lit(None).cast("string"))
+
+
+def _require_fields(table: DataFrame, schema: StructType | None) -> DataFrame:
+    """Enforce the required fields, which Spark's readers make optional."""
+    missing = _first_missing(schema)
+    complaint = F.format_string("the required field %s is missing", missing)
+    return table.where(F.assert_true(missing.isNull(), complaint).isNull())

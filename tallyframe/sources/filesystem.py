@@ -29,11 +29,6 @@ class FileSystem:
         system, location = self._locate(path)
         return system.isFile(location)
 
-    def size(self, path: str) -> int:
-        """The bytes of one file."""
-        system, location = self._locate(path)
-        return system.getFileStatus(location).getLen()
-
     def address(self, path: str) -> str:
         """The host, if any, and the absolute path, as they are written in a URL."""
         system, location = self._locate(path)
@@ -57,9 +52,10 @@ class FileSystem:
             stream.close()
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a file a name that is not taken yet."""
+        """Give a file or folder a path that is not taken yet."""
         system, location = self._locate(path)
         target = self._path_class(new_path)
+        system.mkdirs(target.getParent())
         if system.exists(target) or not system.rename(location, target):
             raise OSError(f"could not rename {path} to {new_path}")
 

@@ -6,22 +6,29 @@ rises within a file.
 """
 
 import re
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from posixpath import dirname
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import row_count
+from tallyframe.functions.sort_keys import ascending
 from tallyframe.operators.joins import lookup_join
+from tallyframe.operators.windows import over_window, running_sum
 from tallyframe.sources.filesystem import FileSystem, literal_glob
-from tallyframe.sources.tables import FILE_LINES_SCHEMA, read_parquet
+from tallyframe.sources.tables import FILE_LINES_SCHEMA
+from tallyframe.workspace import checkpoint
 
 
 class Landing(ABC):
     """The files at one location whose names match a pattern."""
 
+    # The most files that :meth:`lines_of` may be asked for at once.
+    files_per_batch = sys.maxsize
+
     @abstractmethod
     def lines(self) -> DataFrame:
         """The lines of all the files."""
@@ -34,6 +41,14 @@ class Landing(ABC):
     def lines_of(self, file_names: DataFrame) -> DataFrame:
         """The lines of some of the files."""
 
+    def numbered_lines(self) -> DataFrame:
+        """:meth:`lines` with ids that are the same on every run, and so are fit to be stored."""
+        return self.lines()
+
+    def fits_one_batch(self) -> bool:
+        """Whether there are at most ``files_per_batch`` files."""
+        return True
+
 
 def open_landing(spark: SparkSession, location: str, pattern: str) -> Landing:
     """The files at ``location``, or in any folder under it, whose own name matches ``pattern``.
@@ -54,6 +69,8 @@ def own_name() -> Column:
 class FolderTree(Landing):
     """Real files, listed once. Spark hides the names that start with ``_`` or ``.``."""
 
+    files_per_batch = 10_000
+
     def __init__(self, spark: SparkSession, location: str, pattern: str):
         files = FileSystem(spark)
         self._spark = spark
@@ -65,15 +82,35 @@ class FolderTree(Landing):
         return self._as_lines(self._text)
 
     def file_names(self) -> DataFrame:
-        # Taken from the listing, which costs no read and also knows files without any line.
-        listing = pa.table({"url": pa.array(self._text.inputFiles(), pa.string())})
-        return self._spark.createDataFrame(listing).select(self._file_name(F.col("url")))
+        # Spark's own listing costs no read, knows files without any line, and stays in the JVM.
+        jvm = self._spark._jvm
+        urls = jvm.java.util.Arrays.asList(self._text._jdf.inputFiles())
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        listing = self._spark._jsparkSession.createDataset(urls, as_text).toDF()
+        return DataFrame(listing, self._spark).select(self._file_name(F.col("value")))
 
     def lines_of(self, file_names: DataFrame) -> DataFrame:
-        # The names are part of a listing that is already in memory; other files stay unopened.
         paths = [f"{self._root}/{row.file_name}" for row in file_names.collect()]
         return self._as_lines(self._read(paths)) if paths else self.lines().limit(0)
 
+    def numbered_lines(self) -> DataFrame:
+        """Lines count from 1, by their file's own name, then by its folder, then by their place.
+
+        Each piece into which Spark splits a file is counted, and adds the lines ahead of it.
+        """
+        piece = ["file_name", "_start"]
+        lines = checkpoint(self.lines().withColumn("_start", F.col("_metadata.file_block_start")))
+        sizes = F.max("line_id").alias("_last"), row_count().alias("_lines")
+        pieces = checkpoint(lines.groupBy(*piece).agg(*sizes).withColumn("_own", own_name()))
+        order = [ascending(name) for name in ("_own", *piece)]
+        counted = over_window(pieces, [], order, {"_through": running_sum("_lines")})
+        shifts = counted.select(*piece, F.expr("_through - _last").alias("_shift"))
+        shifted = lookup_join(lines, shifts, piece)
+        return shifted.selectExpr("line_id + _shift AS line_id", "file_name", "raw_line")
+
+    def fits_one_batch(self) -> bool:
+        return len(self._text._jdf.inputFiles()) <= self.files_per_batch
+
     def _read(self, paths: Sequence[str], **options: str) -> DataFrame:
         globs = [literal_glob(path) for path in paths]
         return self._spark.read.text(globs, recursiveFileLookup=True, **options)
@@ -100,14 +137,13 @@ class LineTable(Landing):
         fits = F.col("file_name").endswith(re.split(r"[*?\]]", pattern)[-1])
         if not re.fullmatch(r"\*[^*?\[]*", pattern):
             fits &= own_name().rlike(_glob_as_regex(pattern))
-        self._lines = read_parquet(spark, path, FILE_LINES_SCHEMA, spread=True).where(fits)
-        self._names = read_parquet(spark, path, "file_name string").where(fits)
+        self._lines = spark.read.schema(FILE_LINES_SCHEMA).parquet(path).where(fits)
 
     def lines(self) -> DataFrame:
         return self._lines
 
     def file_names(self) -> DataFrame:
-        return self._names.distinct()
+        return self._lines.select("file_name").distinct()
 
     def lines_of(self, file_names: DataFrame) -> DataFrame:
         wanted = lookup_join(self._lines, file_names, ["file_name"], "left_semi")

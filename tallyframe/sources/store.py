@@ -1,19 +1,21 @@
 """Storing a job's tables so that readers see all of a run or nothing of it.
 
-Every run writes plain Spark output into new folders, and then leaves a marker naming its job::
+Every run writes plain Spark output into new folders, and then leaves a marker::
 
-    <root>/<table>/commit=<id>/part-...
-    <root>/_commits/<id>
+    <root>/<table>/commit=<number>-<id>/part-...
+    <root>/_commits/<number>
 
-Folders without a marker are never read. Nothing is overwritten, renamed or removed, so a run that
-stops at any point leaves the store as it was, also on object storage. A store has one writer at a
-time.
+Folders that no marker names are never read, so a run that stops at any point leaves the store as
+it was, also on object storage. Markers are looked up by number, never listed, and each also names
+the commits just before it, so that few have to be read. Nothing is overwritten or removed. A store
+has one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -25,6 +27,7 @@ from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.workspace import new_folder
 
 COMMIT = "commit"
+COMMITS_PER_MARKER = 256
 
 _DESCRIPTION_FILE = "_table.json"
 
@@ -40,22 +43,45 @@ class Store:
         self.job = job
         self.files = FileSystem(spark)
 
-    def commits(self) -> list["Commit"]:
-        """The finished commits, oldest first."""
-        return [Commit(self, name) for name in self.files.names_in(f"{self.root}/_commits")]
+    def has_commit(self, number: int) -> bool:
+        """Whether the commit of that number is finished."""
+        return self.files.is_file(self._marker(number))
+
+    def commit_count(self) -> int:
+        """The number of finished commits, found by doubling and halving."""
+        bound = 1
+        while self.has_commit(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, bound // 2, key=lambda n: not self.has_commit(n))
+
+    def commits(self, since: int = 0, before: int | None = None) -> list["Commit"]:
+        """The finished commits from the number ``since``, oldest first."""
+        ids, end = [], self.commit_count() if before is None else before
+        while end > since:
+            ids[:0] = (named := self.read_marker(end - 1)["commits"])
+            end -= len(named)
+        return [Commit(self, name) for name in ids[since - end :]]
+
+    def read_marker(self, number: int) -> dict:
+        """The ``job`` that made a commit, and the ids of the latest ``commits`` up to that one."""
+        return json.loads(self.files.read(self._marker(number)))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator["Commit"]:
         """Write tables inside the block; they become visible together if it ends without error."""
-        earlier = self.commits()
-        following = earlier[-1].number + 1 if earlier else 0
-        if number not in (None, following):
+        if number is None:
+            number = self.commit_count()
+        elif self.has_commit(number) or (number and not self.has_commit(number - 1)):
+            following = self.commit_count()
             raise ValueError(f"the next commit of {self.root} is {following}, not {number}")
-        commit = Commit(self, f"{following:010d}-{uuid.uuid4().hex}")
+        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex}")
         yield commit
-        if self.commits() != earlier:
+        if self.has_commit(number):
             raise RuntimeError(f"another writer has changed {self.root}; run again")
-        self.files.create(commit.marker, self.job)
+        earlier = self.read_marker(number - 1)["commits"] if number % COMMITS_PER_MARKER else []
+        draft = f"{self.root}/_commits/_{commit.id}"
+        self.files.create(draft, json.dumps({"job": self.job, "commits": [*earlier, commit.id]}))
+        self.files.rename(draft, self._marker(number))
         logger.info("stored commit %d in %s", commit.number, self.root)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -65,7 +91,7 @@ class Store:
 
     def read_latest(self, table: str) -> DataFrame:
         """A table that each run replaces: its rows in the newest commit."""
-        return self.read(table, self.commits()[-1:]).drop(COMMIT)
+        return self.read(table, self.commits(max(self.commit_count() - 1, 0))).drop(COMMIT)
 
     def read_all(self, table: str) -> DataFrame:
         """A table that each run adds to: its rows in all commits."""
@@ -82,6 +108,9 @@ class Store:
         stored = reader.load([literal_glob(folder) for folder in folders], description["format"])
         return stored if stored.columns == schema.names else stored.to(schema.toNullable())
 
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:010d}"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -95,11 +124,6 @@ class Commit:
         """The commit's place in the store, from 0."""
         return int(self.id.partition("-")[0])
 
-    @property
-    def marker(self) -> str:
-        """The file whose presence makes the commit visible."""
-        return f"{self.store.root}/_commits/{self.id}"
-
     def folder(self, table: str) -> str:
         """Where this commit keeps a table's files, for tools that read them directly."""
         return f"{self.store.root}/{table}/{COMMIT}={self.id}"
@@ -127,6 +151,16 @@ class Commit:
         stored = run_side_by_side(self.store.spark, lambda pair: self.write(*pair), tables.items())
         return dict(zip(tables, stored))
 
+    def supersede(self, table: str) -> None:
+        """Let readers of the table's folder see only this finished commit's version of it.
+
+        The other versions stay readable in the folder ``_earlier``, which such readers skip.
+        """
+        files, folder = self.store.files, f"{self.store.root}/{table}"
+        for name in files.names_in(folder):
+            if name.startswith(f"{COMMIT}=") and name != f"{COMMIT}={self.id}":
+                files.rename(f"{folder}/{name}", f"{folder}/_earlier/{name}")
+
 
 def open_store(spark: SparkSession, root: str | None, job: str) -> Store:
     """A job's store at ``root`` or, without one, a new store in the cluster's shared folder.
@@ -134,13 +168,6 @@ def open_store(spark: SparkSession, root: str | None, job: str) -> Store:
     Another job's store is refused, since tables of the same name would be mixed.
     """
     store = Store(spark, root or new_folder(spark, job), job)
-    earlier = store.commits()
-    # A run that stopped while writing its marker has left that marker empty.
-    if earlier and (owner := store.files.read(earlier[-1].marker)) not in (job, ""):
+    if store.has_commit(0) and (owner := store.read_marker(0)["job"]) not in (job, ""):
         raise ValueError(f"{root} holds the tables of {owner!r}; give {job!r} a folder of its own")
     return store
-
-
-def numbered_tables(name: str, parts: Iterable[DataFrame]) -> dict[str, DataFrame]:
-    """Name a table that may come in several parts: ``name``, ``name_2``, ``name_3`` and so on."""
-    return {name if n == 1 else f"{name}_{n}": part for n, part in enumerate(parts, start=1)}

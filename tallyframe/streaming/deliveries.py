@@ -7,6 +7,9 @@ from tallyframe.session import SHUFFLE_PARTITIONS, scoped_settings, shuffle_widt
 from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.tables import TABLE_SCHEMAS
 
+# A backlog is taken in batches of this size, so that a stop repeats little of it.
+FILES_PER_BATCH = 1_000
+
 # Lines may be any amount late, so no watermark ever retires state. RocksDB keeps that state off
 # the heap, and a batch then saves only its changes to the shared folder.
 _STATE_SETTINGS = {
@@ -21,7 +24,7 @@ _ANY_FILE_AGE = "36500d"
 
 
 def read_deliveries(
-    spark: SparkSession, location: str, files_per_batch: int | None = None
+    spark: SparkSession, location: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, under the declared schema."""
     location = str(location)
@@ -30,9 +33,7 @@ def read_deliveries(
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS["day_lines"]).option("maxFileAge", _ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:

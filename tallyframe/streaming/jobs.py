@@ -13,7 +13,7 @@ from tallyframe.functions.retail import days_late, is_identified
 from tallyframe.operators.nulls import drop_missing
 from tallyframe.sources.outcomes import OUTCOME, RECORD, REJECTED, has_outcome
 from tallyframe.sources.store import open_store
-from tallyframe.streaming.deliveries import catch_up, read_deliveries
+from tallyframe.streaming.deliveries import FILES_PER_BATCH, catch_up, read_deliveries
 from tallyframe.streaming.sinks import AppendSink, UpsertSink
 
 
@@ -22,7 +22,7 @@ def append_lines(
     location: str,
     output: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> dict[str, DataFrame]:
     """Append every line once, with its ``days_late``, to ``lines`` or to ``quarantine``.
 
@@ -50,7 +50,7 @@ def append_distinct_lines(
     location: str,
     output: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append each different invoice line once, however long after it its copies come.
 
@@ -72,7 +72,7 @@ def upsert_daily_totals(
     location: str,
     output: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the number of lines and their total quantity per invoice day and country."""
     keys = ["day", "country"]
@@ -88,7 +88,7 @@ def upsert_customer_days(
     location: str,
     output: str | None = None,
     *,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each customer's number of lines and largest and mean quantity per invoice day."""
     keys = ["customer_id", "day"]
@@ -110,4 +110,4 @@ def _keep_up(changes: DataFrame, sink: AppendSink) -> DataFrame:
     spark = changes.sparkSession
     writer = changes.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     catch_up(spark, writer, sink.store.root)
-    return sink.read() if sink.store.commits() else spark.createDataFrame([], changes.schema)
+    return sink.read() if sink.store.has_commit(0) else spark.createDataFrame([], changes.schema)

@@ -22,8 +22,7 @@ class AppendSink:
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """The function to give to ``foreachBatch``."""
-        stored = len(self.store.commits())
-        if number == stored - 1:
+        if self.store.has_commit(number) and not self.store.has_commit(number + 1):
             # Only a batch that is run to its end saves its state.
             batch.write.format("noop").mode("append").save()
             return
@@ -50,20 +49,19 @@ class UpsertSink(AppendSink):
     batches_per_snapshot: int = 16
 
     def read(self) -> DataFrame:
-        commits = self._since_snapshot()
+        commits = self._since_snapshot(self.store.commit_count())
         versions = self.store.read(self.table, commits)
         return versions.drop(COMMIT) if len(commits) == 1 else self._newest(versions)
 
     def _rows_to_store(self, batch: DataFrame, commit: Commit) -> DataFrame:
         if commit.number == 0 or commit.number % self.batches_per_snapshot:
             return batch
-        earlier = self.store.read(self.table, self._since_snapshot())
+        earlier = self.store.read(self.table, self._since_snapshot(commit.number))
         return self._newest(batch.withColumn(COMMIT, F.lit(commit.id)).unionByName(earlier))
 
-    def _since_snapshot(self) -> list[Commit]:
-        commits = self.store.commits()
-        last = len(commits) - 1
-        return commits[last - last % self.batches_per_snapshot :]
+    def _since_snapshot(self, before: int) -> list[Commit]:
+        last = max(before - 1, 0)
+        return self.store.commits(last - last % self.batches_per_snapshot, before)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         names = versions.drop(COMMIT).columns

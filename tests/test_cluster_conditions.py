@@ -43,6 +43,11 @@ def test_the_ways_for_large_tables_match_the_sql(spark, awkward_data, everything
     assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(name))
 
 
+def test_ranking_in_slices_matches_the_sql(spark, awkward_data):
+    sliced = QUERIES["customer_day_ranking"](spark, awkward_data, slice_days=True)
+    assert_matches_sql(sliced, awkward_data, sql_of("customer_day_ranking"))
+
+
 def test_predictions_do_not_depend_on_broadcasts(spark, awkward_data, request):
     usual = rows_of(QUERIES["quantity_prediction"](spark, awkward_data))
     request.getfixturevalue("everything_is_large")

@@ -14,7 +14,8 @@ from pyspark.errors import AnalysisException
 from tallyframe.jobs import day_files, flight_files, history_files
 from tallyframe.plans import landed_files
 from tallyframe.plans.catalog import QUERIES, sql_of
-from tallyframe.sources.landing import open_landing
+from tallyframe.session import scoped_settings
+from tallyframe.sources.landing import FolderTree, open_landing
 from tallyframe.sources.store import Commit, Store
 from tallyframe.sources.tables import table_path
 from tests.awkward_tables import HEADER, write_table
@@ -84,6 +85,12 @@ class TestLoads:
         ledger = [("a.csv", 2, 2, 1), ("later/a.csv", 1, 0, 0), ("void.csv", 0, 0, 0)]
         assert_same_rows(loaded.ledger(), ledger)
 
+    def test_a_backlog_is_loaded_in_bounded_batches(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(FolderTree, "files_per_batch", 2)
+        landing = land_files(tmp_path, {f"{n}.csv": [day_line(n)] for n in range(5)})
+        store = day_files.load_days(spark, landing).store
+        assert [store.read("ledger", [commit]).count() for commit in store.commits()] == [2, 2, 1]
+
     def test_another_jobs_output_folder_is_refused(self, spark, tmp_path):
         landing = land_files(tmp_path / "landing", {"a.csv": [day_line(1)]})
         loaded = day_files.load_days(spark, landing)
@@ -144,6 +151,18 @@ class TestTables:
         assert not job(spark, unpack(small_data, packed, tmp_path / "landing"), tables).isEmpty()
         assert_matches_sql(QUERIES[query](spark, tables), tables, sql_of(query))
 
+    @pytest.mark.parametrize("split_bytes", ["100", "128m"])
+    def test_lines_are_numbered_by_file_and_place(self, spark, tmp_path, split_bytes):
+        invoices = {"b/2010-12-01.csv": [1], "a/2010-12-02.csv": [2, 3, 4], "c/today.csv": [12]}
+        invoices["a/2010-12-03.csv"] = range(5, 12)
+        files = {name: list(map(day_line, numbers)) for name, numbers in invoices.items()}
+        landing = land_files(tmp_path / "landing", files)
+        with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = day_files.build_day_table(spark, landing, str(tmp_path))
+        assert_same_rows(table.select("line_id", "invoice_no"), [(n, str(n)) for n in range(1, 12)])
+        quarantine = pq.read_table(table_path(tmp_path, "day_lines_quarantine"))
+        assert rows_of(quarantine) == [(12, "c/today.csv", day_line(12), "file_day")]
+
     def test_an_existing_table_is_left_alone(self, spark, tmp_path):
         landing = land_files(tmp_path / "landing", {"2011-01-02.csv": [day_line(1)]})
         table = day_files.build_day_table(spark, landing, str(tmp_path))

@@ -85,21 +85,21 @@ class TestSubtotals:
 
 
 class TestPivots:
-    @pytest.mark.parametrize(("values_per_table", "tables"), [(100, 1), (4, 2)])
-    def test_found_values_can_be_stored_and_read_by_their_exact_text(
-        self, spark, sales, tmp_path, values_per_table, tables
-    ):
+    def test_found_values_can_be_stored_and_read_by_their_exact_text(self, spark, sales, tmp_path):
         cells = sales.groupBy("shop", "item").agg(F.sum("units").alias("units"), F.count("day"))
-        parts = list(pivots.pivot_found(cells, ["shop"], "item", values_per_table=values_per_table))
-        assert len(parts) == tables
-        found = {}
-        for part in parts:
-            wide = Store(spark, tmp_path).publish({"wide": part})["wide"]
-            for item in ["x", "X", "x ", "x_", "null", None, "absent"]:
-                if name := pivots.pivot_column_name(wide, item, "units"):
-                    found |= {(row.shop, item): row[name] for row in wide.collect()}
+        tables = {"wide": pivots.pivot_found(cells, ["shop"], "item")}
+        wide, found = Store(spark, tmp_path).publish(tables)["wide"], {}
+        for item in ["x", "X", "x ", "x_", "null", None, "absent"]:
+            if name := pivots.pivot_column_name(wide, item, "units"):
+                found |= {(row.shop, item): row[name] for row in wide.collect()}
         assert found == dict.fromkeys(found) | {row[:2]: row[2] for row in rows_of(cells)}
 
+    def test_thousands_of_values_make_one_table(self, spark):
+        cells = spark.range(2_500).selectExpr("id % 2 AS shop", "id AS size", "id + 1 AS units")
+        wide = pivots.pivot_found(cells, ["shop"], "size", empty=0)
+        rows = [(shop, *((n + 1) * (n % 2 == shop) for n in range(2_500))) for shop in (0, 1)]
+        assert_same_rows(wide, rows)
+
     def test_listed_values_may_include_null(self, sales):
         labels, measures = {1: "one", None: "none"}, {"top": "units"}
         wide = pivots.pivot_listed(sales, ["shop"], "day", labels, measures, function=F.max)

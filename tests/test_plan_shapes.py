@@ -9,10 +9,11 @@ from tests.support import physical_plan
 
 WITHOUT_SHUFFLE = """
     black_or_white_lines color_flags color_mask_and_extract complete_lines day_files_validation
-    day_first_dates description_case_forms description_map_lookup description_word_rows
-    fill_missing_values flight_projection flight_sample flight_sort_within_partitions
-    formula_columns invoice_key_sample json_path_values json_to_records latest_lines_preview
-    line_unique_ids lines_to_json period_date_arithmetic retail_union_by_name top_flight_counts
+    day_first_dates description_case_forms description_map_lookup description_pattern_groups
+    description_word_rows fill_missing_values flight_projection flight_sample
+    flight_sort_within_partitions formula_columns invoice_key_sample json_path_values
+    json_to_records latest_lines_preview line_unique_ids lines_to_json period_date_arithmetic
+    retail_union_by_name top_flight_counts
 """.split()
 
 ONE_SHUFFLE = """
@@ -50,17 +51,18 @@ COLUMNS_READ = {
 
 
 @pytest.fixture
-def plan_of(spark, medium_data):
-    return lambda name: physical_plan(QUERIES[name](spark, medium_data))
+def plan_of(spark, data_root):
+    return lambda name, scale="sf0.01": physical_plan(QUERIES[name](spark, str(data_root / scale)))
 
 
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("name", [*WITHOUT_SHUFFLE, *ONE_SHUFFLE])
-def test_no_more_shuffles_than_needed_and_no_python(plan_of, name):
-    found = operators(plan_of(name))
+def test_no_more_shuffles_than_needed_and_no_python(plan_of, name, scale):
+    found = operators(plan_of(name, scale))
     assert found.count("Exchange") == (name in ONE_SHUFFLE)
     assert not [operator for operator in found if "Python" in operator or "Join" in operator]
 
@@ -105,3 +107,14 @@ def test_all_levels_come_from_one_scan(spark, medium_data, name):
     result.collect()
     executed = physical_plan(result).split("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == 1
+
+
+def test_the_daily_ranking_scans_once_and_repeats_ordinary_lines_in_place(spark, medium_data):
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = set(tracker.getJobIdsForGroup())
+    result = QUERIES["customer_day_ranking"](spark, medium_data)
+    assert set(tracker.getJobIdsForGroup()) <= jobs_before
+    result.collect()
+    executed = physical_plan(result).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1
+    assert len(re.findall(r"- Exchange ", executed)) == 2

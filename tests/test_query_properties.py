@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.jobs.messages import load_messages
 from tallyframe.operators import sampling
 from tallyframe.operators.pivots import pivot_column_name
 from tallyframe.plans.catalog import QUERIES, sql_of
 from tallyframe.plans.sql_fragments import DATED_HISTORY
 from tallyframe.sources.store import Store
-from tallyframe.sources.tables import read_table
+from tallyframe.sources.tables import read_table, table_path
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -154,6 +155,12 @@ class TestLayout:
         assert sorted(sorted({row[5] for row in file}) for file in files) == [[0], [1]]
         assert_same_rows([row[:4] for file in files for row in file], flights)
 
+    def test_the_numbers_of_partitions_can_be_chosen(self, spark, medium_data):
+        layout = QUERIES["flight_partition_by_destination"]
+        report = rows_of(layout(spark, medium_data, partitions=9, merged_partitions=4))
+        assert {row[1] for row in report} == set(range(9))
+        assert {row[2] for row in report} == set(range(4))
+
     def test_rebalanced_files_are_even_and_as_reported(self, run, flights, tmp_path):
         sizes = dict(run("flight_rebalance_report", output=str(tmp_path)))
         files = sorted(tmp_path.glob("records/*/*.parquet"))
@@ -237,11 +244,13 @@ class TestSideOutputs:
         sizes = [(document["invoice_no"], len(document["lines"])) for document in exported]
         assert_same_rows(sizes, [document[:2] for document in documents])
 
-    def test_an_invoice_too_long_for_one_value_is_reported(self, run, tmp_path, monkeypatch):
-        monkeypatch.setattr("tallyframe.plans.nested.LINES_PER_DOCUMENT", 100)
-        with pytest.raises(ValueError, match="needs invoice_document_pages"):
-            run("invoice_documents", output=str(tmp_path))
-        assert not list(tmp_path.iterdir())
+    def test_a_long_invoice_of_copies_keeps_every_line(self, spark, tmp_path):
+        values = "'1' AS invoice_no", "string(id % 2) AS stock_code", "2.5D AS unit_price"
+        lines = spark.range(300_000).selectExpr(*values)
+        lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+        document = QUERIES["invoice_documents"](spark, str(tmp_path))
+        found = document.selectExpr("line_count", "slice(lines, 150000, 2)")
+        assert rows_of(found) == [(300_000, (("0", None, 2.5), ("1", None, 2.5)))]
 
     def test_a_rerun_replaces_the_clean_history(self, spark, data, small_data, run, tmp_path):
         QUERIES["clean_history_table"](spark, small_data, output=str(tmp_path))
@@ -250,6 +259,17 @@ class TestSideOutputs:
         assert_matches_sql(store.read_latest("history"), data, sql_of("clean_history_table"))
         folders = Path(store.commits()[-1].folder("history")).glob("month=*")
         assert None in months and len(list(folders)) == len(months)
+        as_any_reader_sees_it = spark.read.parquet(f"{tmp_path}/history").drop("commit")
+        assert_matches_sql(as_any_reader_sees_it, data, sql_of("clean_history_table"))
+
+    def test_loading_messages_again_adds_nothing(self, spark, data, run, tmp_path):
+        rows = run("json_messages_load", output=str(tmp_path))
+        assert_same_rows(run("json_messages_load", output=str(tmp_path)), rows)
+        tables = load_messages(spark, table_path(data, "json_messages"), str(tmp_path))
+        texts = dict(rows_of(read_table(spark, data, "json_messages")))
+        assert_same_rows(tables["records"], [(row[0], *row[2:]) for row in rows if row[1] == "ok"])
+        broken = [(row[0], texts[row[0]], row[1]) for row in rows if row[1] != "ok"]
+        assert_same_rows(tables["quarantine"], broken)
 
 
 def test_all_lines_carry_one_instant_of_the_run(run, sql):

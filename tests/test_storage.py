@@ -1,17 +1,16 @@
 """The shared folder, the store, and the readers of well-formed files."""
 
+import zipfile
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tallyframe import workspace
-from tallyframe.sources import tables
 from tallyframe.sources.files import read_csv, read_json
+from tallyframe.sources.filesystem import FileSystem
 from tallyframe.sources.flight_json import FLIGHT_SCHEMA
 from tallyframe.sources.store import Store
 from tests.support import assert_same_rows, frame, land_files, physical_plan, rows_of
@@ -61,6 +60,17 @@ class TestStore:
             store.publish({"numbers": spark.range(1)})
         assert len(store.commits()) == 1
 
+    def test_a_commit_costs_the_same_however_many_came_before(self, store, monkeypatch):
+        monkeypatch.setattr("tallyframe.sources.store.COMMITS_PER_MARKER", 16)
+        made, costs = [], []
+        for number in range(70):
+            with patch.object(FileSystem, "_locate", wraps=store.files._locate) as calls:
+                with store.commit(number) as commit:
+                    made.append(commit)
+            costs.append(calls.call_count)
+        assert max(costs[60:]) == costs[5]
+        assert store.commits() == made and store.commits(since=47) == made[47:]
+
     def test_nothing_can_be_read_before_the_first_commit(self, store):
         with pytest.raises(FileNotFoundError):
             store.read_latest("numbers")
@@ -74,16 +84,19 @@ class TestStore:
         assert "PartitionFilters: [isnull(code" in physical_plan(stored.where("code IS NULL"))
 
 
-def test_only_a_small_single_file_is_spread(spark, tmp_path, monkeypatch):
-    def is_shuffled(path: Path) -> bool:
-        table = tables.read_parquet(spark, str(path), "id bigint", spread=True)
-        assert table.distinct().count() == table.count() == 200_000
-        return "Exchange" in physical_plan(table)
+def test_a_scratch_table_lasts_only_for_its_block(spark):
+    with pytest.raises(InterruptedError), workspace.scratch_table(spark.range(3)) as table:
+        folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists() and table.count() == 3
+        raise InterruptedError
+    assert not folder.parent.exists() and folder.parents[1].exists()
+
 
-    pq.write_table(pa.table({"id": range(200_000)}), tmp_path / "ids.parquet")
-    assert is_shuffled(tmp_path / "ids.parquet") and not is_shuffled(tmp_path)
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 1000)
-    assert not is_shuffled(tmp_path / "ids.parquet")
+def test_the_package_is_shipped_once(spark):
+    for _ in range(2):
+        workspace.ship_package(spark)
+    (shipped,) = [path for path in spark.sparkContext.listFiles if path.endswith(".zip")]
+    assert "tallyframe/workspace.py" in zipfile.ZipFile(shipped.removeprefix("file:")).namelist()
 
 
 class TestFileReaders:
@@ -107,3 +120,5 @@ class TestFileReaders:
         assert read_json(spark, f"{tmp_path}/*.json").dtypes == [("count", "bigint")]
         with pytest.raises(PySparkException, match="required field count"):
             read_json(spark, f"{tmp_path}/*.json", FLIGHT_SCHEMA).collect()
+        marked = read_json(spark, f"{tmp_path}/*.json", FLIGHT_SCHEMA, mark_missing="missing")
+        assert_same_rows(marked.select("count", "missing"), [(1, None), (None, "count")])
