@@ -47,6 +47,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_has_schema(result: DataFrame, schema: str) -> None:
+    assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, over the tables of the folder."""
     with duckdb.connect() as connection:

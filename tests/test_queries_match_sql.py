@@ -1,29 +1,41 @@
 """Every query that has a SQL statement returns the rows that DuckDB finds for it."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 from tallyframe.plans.catalog import QUERIES, sql_of
 from tallyframe.session import scoped_settings
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_has_schema, assert_matches_sql, rows_of
 
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
+# The names, order and types of the result columns on which callers rely.
+SCHEMAS = json.loads(Path(__file__).with_name("result_schemas.json").read_text())
+
+
+def run(spark, data_dir: str, name: str):
+    result = QUERIES[name](spark, data_dir)
+    if name in SCHEMAS:
+        assert_has_schema(result, SCHEMAS[name])
+    return result
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample_tables(spark, medium_data, name):
-    assert_matches_sql(QUERIES[name](spark, medium_data), medium_data, sql_of(name))
+    assert_matches_sql(run(spark, medium_data, name), medium_data, sql_of(name))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_values_in_a_zone_with_daylight_saving(spark, awkward_data, name):
     with scoped_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, sql_of(name))
+        assert_matches_sql(run(spark, awkward_data, name), awkward_data, sql_of(name))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, sql_of(name))
+    assert_matches_sql(run(spark, empty_data, name), empty_data, sql_of(name))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
@@ -35,4 +47,4 @@ def test_other_queries_run_on_empty_tables(spark, empty_data, name):
         "price_median_approx": 1,
         "stock_codes_approx": 1,
     }
-    assert len(rows_of(QUERIES[name](spark, empty_data))) == fixed_sizes.get(name, 0)
+    assert len(rows_of(run(spark, empty_data, name))) == fixed_sizes.get(name, 0)
