@@ -137,10 +137,11 @@ def allocate(leaves: DataFrame, budget: int, max_epochs: float = 1.0) -> DataFra
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: the nodes that run dry first are those with the least capacity per weight."""
-    siblings = Window.partitionBy("parent")
-    in_turn = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
+    siblings, per_weight = Window.partitionBy("parent"), F.col("capacity") / F.col("weight")
+    in_turn = siblings.orderBy(per_weight, "path")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = in_turn.rowsBetween(0, Window.unboundedFollowing)
+    backwards = siblings.orderBy(per_weight.desc(), F.desc("path"))
+    from_here = backwards.rowsBetween(Window.unboundedPreceding, 0)
     capacity, weight, is_short = F.col("capacity"), F.col("weight"), F.col("is_short")
 
     left = F.col("shared") - F.sum(capacity).over(so_far) + capacity
