@@ -111,25 +111,37 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress integer columns of equal length into one value; it helps if the first one rises.
 
     As rows of a shuffle, a few numbers cost 20 bytes or more; packed by byte plane, about five.
+    A value holds the number of rows, each column's base, a bit for each plane that isn't all zero,
+    and then those planes.
     """
     table = np.array(columns, np.int64)
+    bases = [table[0, 0], *table[1:].min(axis=1)] if table.size else [0] * len(table)
+    table -= np.array(bases)[:, None]
     table[0, 1:] = np.diff(table[0])
-    planes = table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).copy()
-    stream = zstandard.ZstdCompressor(1).compressobj(planes.size)
-    ending = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [stream.compress(plane) + stream.flush(ending) for row in planes for plane in row]
+    is_used = np.bitwise_or.reduce(table, axis=1).view(np.uint8) > 0
+    stream = zstandard.ZstdCompressor(1).compressobj(int(is_used.sum()) * table.shape[1])
+    parts = [np.array([table.shape[1], *bases]).tobytes(), np.packbits(is_used).tobytes()]
+    for place in np.flatnonzero(is_used):
+        plane = table.view(np.uint8)[place // 8, place % 8 :: 8].copy()
+        parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join(parts) + stream.flush()
 
 
 def unpack(blocks: pa.ChunkedArray, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns of several packed values end to end, and the number of rows in each value."""
-    decompressor, tables = zstandard.ZstdDecompressor(), [np.zeros((columns, 0), np.int64)]
-    for block in blocks.to_pylist():
-        planes = np.frombuffer(decompressor.decompress(block), np.uint8).reshape(columns, 8, -1)
-        table = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+    values, decompressor = blocks.to_pylist(), zstandard.ZstdDecompressor()
+    heads = [np.frombuffer(value, np.int64, 1 + columns) for value in values]
+    counts = np.array([head[0] for head in heads], np.int64)
+    whole = np.zeros((columns, counts.sum()), np.int64)
+    for value, head, stop in zip(values, heads, np.cumsum(counts)):
+        table = whole[:, stop - head[0] : stop]
+        used = np.flatnonzero(np.unpackbits(np.frombuffer(value, np.uint8, columns, head.nbytes)))
+        planes = np.frombuffer(decompressor.decompress(value[head.nbytes + columns :]), np.uint8)
+        for place, plane in zip(used, planes.reshape(len(used), head[0])):
+            table[place // 8].view(np.uint8)[place % 8 :: 8] = plane
         np.cumsum(table[0], out=table[0])
-        tables.append(table)
-    return np.hstack(tables), np.array([table.shape[1] for table in tables[1:]], np.int64)
+        table += head[1:, None]
+    return whole, counts
 
 
 def pack_by_target(targets: np.ndarray, columns: Sequence[np.ndarray]) -> dict[str, pa.Array]:

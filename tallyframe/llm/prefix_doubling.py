@@ -7,11 +7,11 @@ A suffix whose pair is unique is settled, and takes no part in later sorts.
 
 Passages lie in shards of bounded size. In each round, Spark sends every different pair of a shard
 to its range of the sort order, each range is sorted and ranked, and the ranks travel back. Copies
-of a pair cost one record per shard, so no range grows with the frequency of a passage. Positions
-never leave their shard, which finds them again from its own bytes. No hash is involved.
+of a pair cost one record per shard, so no range grows with the frequency of a passage. A shard
+finds the positions of its pairs again from its own bytes. No hash is involved.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm import arrays
-from tallyframe.llm.suffix_shards import SHARD_SCHEMA, Shard, prefix_lengths
+from tallyframe.llm.suffix_shards import MEMO, SHARD_SCHEMA, Places, Shard, prefix_lengths
 from tallyframe.session import shuffle_width
 from tallyframe.workspace import checkpoint, release_shuffles, scratch_table, ship_package
 
 SHARD_BYTES = 2**20
-RANGE_SUFFIXES = 2**21
+RANGE_SUFFIXES = 3 * 2**20
 # The strings between the ranges are broadcast; beyond this size, ranges widen instead.
 BOUNDARY_BYTES = 64 * 2**20
 
@@ -71,9 +71,9 @@ def later_occurrences(
         tables.callback(sorter.boundaries.unpersist)
         answers = spark.createDataFrame([], _BLOCK_SCHEMA).limit(0)
         for size in prefix_lengths(length)[1:]:
-            pairs = sorter.rank_pairs(answers, size)
-            answers = answers.union(store(sorter.rerank(pairs, size == length)))
-        return checkpoint(sorter.spans(answers))
+            newest = store(sorter.rerank(sorter.rank_pairs(answers, size), size == length))
+            answers = answers.union(newest)
+        return checkpoint(sorter.spans(newest))
 
 
 @dataclass(frozen=True)
@@ -104,13 +104,14 @@ class _Sorter:
         boundaries, length = self.boundaries, self.length
 
         def send(row: pa.Table, received: pa.Table) -> pa.Table:
-            shard = Shard.of_row(row, length)
-            ranges, blocks = shard.pairs(_by_size(received), size, boundaries.value).values()
-            sender = {"shard": row["shard"][0], "size": size}
-            columns = {name: pa.repeat(value, len(blocks)) for name, value in sender.items()}
-            return pa.table({**columns, "range": ranges, "block": blocks})
+            number, shard = row["shard"][0].as_py(), Shard.of_row(row, length)
+            blocks, memo = shard.pairs(_by_size(received), size, boundaries.value)
+            sent = [_addressed(number, size, blocks["target"], blocks["block"])]
+            if memo:
+                sent.append(_addressed(number, MEMO, [-1 - number], [memo]))
+            return pa.concat_tables(sent)
 
-        return self._shards_with(answers).applyInArrow(send, _BLOCK_SCHEMA)
+        return self._with_answers(self.shards, answers).applyInArrow(send, _BLOCK_SCHEMA)
 
     def rerank(self, pairs: DataFrame, is_last: bool) -> DataFrame:
         """Sort each range, and answer every pair with its new rank and a mark.
@@ -119,6 +120,8 @@ class _Sorter:
         """
 
         def sort_range(blocks: pa.Table) -> pa.Table:
+            if blocks["size"][0].as_py() == MEMO:
+                return blocks
             (left, right, note), counts = arrays.unpack(blocks["block"], 3)
             order = arrays.sort_order(left - left.min(), right)
             first, note = arrays.is_first(left[order], right[order]), note[order]
@@ -141,16 +144,21 @@ class _Sorter:
         length = self.length
 
         def locate(row: pa.Table, received: pa.Table) -> pa.Table:
-            return Shard.of_row(row, length).later_spans(_by_size(received))
+            return Places.of_row(row).later_spans(_by_size(received), length)
 
         schema = "doc_id bigint, version bigint, start int, stop int"
-        return self._shards_with(answers).applyInArrow(locate, schema)
+        return self._with_answers(self.shards.drop("content"), answers).applyInArrow(locate, schema)
 
-    def _shards_with(self, answers: DataFrame):
-        shards, answers = (df.repartition(self.tasks, "shard") for df in (self.shards, answers))
+    def _with_answers(self, shards: DataFrame, answers: DataFrame):
+        shards, answers = (df.repartition(self.tasks, "shard") for df in (shards, answers))
         return shards.groupBy("shard").cogroup(answers.groupBy("shard"))
 
 
+def _addressed(shard: int, size: int, ranges: Sequence[int], blocks: Sequence[bytes]) -> pa.Table:
+    sender = {"shard": pa.repeat(shard, len(blocks)), "size": pa.repeat(size, len(blocks))}
+    return pa.table({**sender, "range": ranges, "block": blocks})
+
+
 def _by_size(received: pa.Table) -> dict[int, np.ndarray]:
     """The ranks and marks of each round, in the order in which the shard has sent its pairs."""
     received = received.sort_by("range")

@@ -17,7 +17,7 @@ from tallyframe.llm.repeat_candidates import candidate_passages
 from tallyframe.llm.rows import attach, utf8_bytes, with_fields
 from tallyframe.operators.joins import Lookup
 from tallyframe.session import shuffle_width
-from tallyframe.workspace import release_shuffles, ship_package
+from tallyframe.workspace import release_shuffles, scratch_table, ship_package
 
 REPEAT_BYTES = 50
 
@@ -56,7 +56,9 @@ def remove_repeats(
     identity = {"doc_id": column(key).cast("bigint"), "version": F.xxhash64(utf8_bytes(text))}
     texts = docs.select(identity["doc_id"], utf8_bytes(text)).toDF("doc_id", "content").dropna()
 
-    candidates = Lookup(_per_document(candidate_passages(texts, length), ["doc_id"], "passages"))
+    found = _per_document(candidate_passages(texts, length), ["doc_id"], "found")
+    with scratch_table(found["doc_id", "found.start", "found.size", "found.likeness"]) as lists:
+        candidates = Lookup(lists)
     release_shuffles(spark)
     # Similar passages share a shard, which sends their common pairs once. The further keys cut a
     # passage that very many documents have into as many partitions as it needs.
@@ -82,7 +84,8 @@ def _cut_passages(texts: DataFrame) -> DataFrame:
         return passage.withField("content", content).dropFields("size")
 
     versions = texts.withColumn("version", F.xxhash64("content"))
-    return versions.select("doc_id", "version", F.inline(F.transform("passages", with_content)))
+    passages = F.transform(F.arrays_zip("start", "size", "likeness"), with_content)
+    return versions.select("doc_id", "version", F.inline(passages))
 
 
 def _without_spans(content: Column, spans: Column) -> Column:

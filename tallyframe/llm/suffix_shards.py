@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +15,9 @@ SHARD_SCHEMA = "shard bigint, suffixes bigint, places binary, content binary, sa
 
 # For each prefix length: the ranks and the marks of the pairs that the shard has sent.
 Answers = Mapping[int, np.ndarray]
+# Under this length, a shard's message to itself: the positions that are open in the last round,
+# each with the number of its pair, or -1 if the shard itself has that pair under a smaller id.
+MEMO = 0
 
 _BYTES_AS_RANK = 7
 _SETTLED = -1
@@ -35,7 +37,6 @@ class _Groups(NamedTuple):
 
     suffixes: np.ndarray
     starts: np.ndarray
-    group_of: np.ndarray
 
     @classmethod
     def by(cls, keys: np.ndarray) -> "_Groups":
@@ -47,19 +48,20 @@ class _Groups(NamedTuple):
         else:
             suffixes = np.argsort(keys)
             keys = keys[suffixes]
-        first = arrays.is_first(keys)
-        group_of = np.empty(len(keys), np.int32)
-        group_of[suffixes] = np.cumsum(first, dtype=np.int32) - 1
-        return cls(suffixes, np.flatnonzero(first), group_of)
+        return cls(suffixes, np.flatnonzero(arrays.is_first(keys)))
 
     def leaders(self) -> np.ndarray:
         """One suffix of each group."""
         return self.suffixes[self.starts]
 
-    def lengthened(self, offset: int) -> "_Groups":
-        """The groups by ``offset`` more bytes."""
-        left = self.group_of[: len(self.group_of) - offset].astype(np.int64)
-        return _Groups.by(left * len(self.starts) + self.group_of[offset:])
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.starts, append=len(self.suffixes))
+
+    def by_position(self) -> np.ndarray:
+        """The number of each suffix's group."""
+        numbers = np.empty(len(self.suffixes), np.int32)
+        numbers[self.suffixes] = np.arange(len(self.starts), dtype=np.int32).repeat(self.sizes())
+        return numbers
 
 
 class _Round(NamedTuple):
@@ -69,30 +71,74 @@ class _Round(NamedTuple):
     open: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    is_repeated: np.ndarray
+
+
+class Places(NamedTuple):
+    """Where each passage of a shard comes from, and at which ``offset`` its bytes lie there."""
+
+    offset: np.ndarray
+    size: np.ndarray
+    doc_id: np.ndarray
+    version: np.ndarray
+    start: np.ndarray
+
+    @classmethod
+    def of_row(cls, row: pa.Table) -> "Places":
+        return cls(*arrays.unpack(row["places"], len(cls._fields))[0])
+
+    def take(self, rows: np.ndarray) -> "Places":
+        return Places(*(values[rows] for values in self))
+
+    def originals(self) -> "Places":
+        """Of the passages with the same bytes, one of the smallest id."""
+        return self.take(arrays.is_first(self.offset))
+
+    def later_spans(self, answers: Answers, length: int) -> pa.Table:
+        """The spans of the suffixes whose prefix occurs under a smaller id, here or elsewhere."""
+        positions, pair_of = answers[MEMO]
+        _, is_preceded = answers.get(length, _NO_ANSWERS)
+        later = positions[np.append(is_preceded > 0, True)[pair_of]]
+        originals = self.originals()
+        offset = originals.offset[np.searchsorted(originals.offset, later, "right") - 1]
+        opens = arrays.is_first(offset)
+        opens[1:] |= np.diff(later) > length
+        starts, stops = (later - offset)[opens], (later - offset)[np.roll(opens, -1)] + length
+
+        # All suffixes of a passage are later if its very bytes have a smaller id.
+        is_copy = self.doc_id > originals.doc_id[np.searchsorted(originals.offset, self.offset)]
+        first, last = (np.searchsorted(offset[opens], self.offset, s) for s in ("left", "right"))
+        counts, copies = np.where(is_copy, 0, last - first), np.flatnonzero(is_copy)
+        span = arrays.ranges(first, counts)
+        owner = self.take(np.append(np.arange(len(counts)).repeat(counts), copies))
+        columns = {
+            "doc_id": owner.doc_id,
+            "version": owner.version,
+            "start": (owner.start + np.append(starts[span], 0 * copies)).astype(np.int32),
+            "stop": (owner.start + np.append(stops[span], self.size[copies])).astype(np.int32),
+        }
+        return pa.table(columns)
 
 
 @dataclass(frozen=True)
 class Shard:
-    """Passages whose bytes lie end to end in ``data``, to be compared over ``length`` bytes."""
+    """The different passages' bytes end to end, to be compared over ``length`` bytes."""
 
-    doc_ids: np.ndarray
-    versions: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
+    places: Places
     data: np.ndarray
     length: int
 
     @classmethod
     def of_passages(cls, table: pa.Table, length: int) -> "Shard":
-        data, offsets = arrays.joined_bytes(table["content"].combine_chunks())
-        places = (table[name].to_numpy() for name in ("doc_id", "version", "start"))
-        return cls(*places, np.diff(offsets), data, length)
+        contents = table["content"].combine_chunks().dictionary_encode()
+        (data, offsets), which = arrays.joined_bytes(contents.dictionary), contents.indices
+        origins = (table[name].to_numpy() for name in ("doc_id", "version", "start"))
+        places = Places(offsets[which], np.diff(offsets)[which], *origins)
+        return cls(places.take(np.lexsort([places.doc_id, places.offset])), data, length)
 
     @classmethod
     def of_row(cls, row: pa.Table, length: int) -> "Shard":
         data = np.frombuffer(zstandard.decompress(row["content"][0].as_py()), np.uint8)
-        return cls(*arrays.unpack(row["places"], 4)[0], data, length)
+        return cls(Places.of_row(row), data, length)
 
     def to_row(self, number: int, sampled_share: float) -> pa.RecordBatch:
         """The shard under ``SHARD_SCHEMA``, with a sample of its suffixes."""
@@ -102,90 +148,68 @@ class Shard:
         columns = {
             "shard": [number],
             "suffixes": [len(self.data)],
-            "places": [arrays.pack([self.doc_ids, self.versions, self.starts, self.sizes])],
+            "places": [arrays.pack(self.places)],
             "content": [zstandard.compress(self.data.tobytes())],
             "sample": pa.array([sample.tolist()], pa.list_(pa.binary())),
         }
         return pa.record_batch(columns)
 
-    def pairs(self, answers: Answers, size: int, boundaries: np.ndarray) -> dict[str, pa.Array]:
+    def pairs(
+        self, answers: Answers, size: int, boundaries: np.ndarray
+    ) -> tuple[dict[str, pa.Array], bytes | None]:
         """The different open pairs for ``size`` bytes, in sorted order and packed by range.
 
         Each has a note: whether it repeats in the shard or, in the last round, its smallest id.
+        The last round also gives the ``MEMO``.
         """
-        current = self._round(answers, size)
-        note = self._earliest(current)[current.open] if size == self.length else current.is_repeated
-        leaders = current.groups.leaders()[current.open]
+        groups, still_open, left, right = self._round(answers, size)
+        notes, memo = groups.sizes() > 1, None
+        if size == self.length:
+            originals = self.places.originals()
+            doc_of, group_of = originals.doc_id.repeat(originals.size), groups.by_position()
+            notes = np.minimum.reduceat(doc_of[groups.suffixes], groups.starts)
+            pair_of = np.full(len(notes), _SETTLED)
+            pair_of[still_open] = np.arange(len(still_open))
+            positions = np.flatnonzero((pair_of != _SETTLED)[group_of])
+            group = group_of[positions]
+            is_later = doc_of[positions] > notes[group]
+            memo = arrays.pack([positions, np.where(is_later, -1, pair_of[group])])
+
+        leaders = groups.leaders()[still_open]
         cuts = _count_smaller(self._prefixes(size), leaders, boundaries.astype(f"S{size}"))
-        ranges = np.repeat(np.arange(len(cuts) + 1), np.diff([0, *cuts, len(leaders)]))
-        return arrays.pack_by_target(ranges, [current.left, current.right, note])
-
-    def later_spans(self, answers: Answers) -> pa.Table:
-        """The spans of the suffixes whose prefix occurs under a smaller id, here or elsewhere."""
-        last = self._round(answers, self.length)
-        is_preceded = np.zeros(len(last.groups.starts), bool)
-        is_preceded[last.open] = answers.get(self.length, _NO_ANSWERS)[1]
-        whole = np.flatnonzero(self._room >= self.length)
-        group, passage = last.groups.group_of[whole], self._passage_of[whole]
-        is_later = is_preceded[group] | (self.doc_ids[passage] > self._earliest(last)[group])
-        later, passage = whole[is_later], passage[is_later]
-
-        opens = arrays.is_first(passage)
-        opens[1:] |= np.diff(later) > self.length
-        passage = passage[opens]
-        to_document = (self.starts + self.sizes - np.cumsum(self.sizes))[passage]
-        columns = {
-            "doc_id": self.doc_ids[passage],
-            "version": self.versions[passage],
-            "start": (later[opens] + to_document).astype(np.int32),
-            "stop": (later[np.roll(opens, -1)] + self.length + to_document).astype(np.int32),
-        }
-        return pa.table(columns)
+        ranges = np.arange(len(cuts) + 1).repeat(np.diff(cuts, prepend=0, append=len(leaders)))
+        return arrays.pack_by_target(ranges, [left, right, notes[still_open]]), memo
 
     def _round(self, answers: Answers, size: int) -> _Round:
         """Retrace the rounds so far, which is cheaper than storing a rank for every position."""
         sizes = [length for length in prefix_lengths(self.length) if length <= size]
-        first_bytes = arrays.words_at_every_byte(self.data, ">u8") >> 64 - 8 * sizes[0]
-        groups = _Groups.by(first_bytes.view(np.int64))
-        ranks = first_bytes[groups.leaders()].view(np.int64)
+        words = arrays.words_at_every_byte(self.data, ">u8")[: len(self.data) - sizes[0] + 1]
+        first_bytes = (words >> 64 - 8 * sizes[0]).view(np.int64)
+        groups = _Groups.by(first_bytes)
+        ranks = first_bytes[groups.leaders()]
         for shorter, longer in pairwise(sizes):
-            current = self._pair_up(groups, ranks, shorter, longer)
+            current = self._pair_up(groups, ranks, longer - shorter, longer)
             if longer < size:
                 new_ranks, is_unique = answers.get(longer, _NO_ANSWERS)
                 groups, ranks = current.groups, np.full(len(current.groups.starts), _SETTLED)
                 ranks[current.open] = np.where(is_unique, _SETTLED, new_ranks)
         return current
 
-    def _pair_up(self, groups: _Groups, ranks: np.ndarray, shorter: int, longer: int) -> _Round:
-        offset = longer - shorter
-        finer = groups.lengthened(offset)
-        leaders = finer.leaders()
-        left, right = ranks[groups.group_of[leaders]], ranks[groups.group_of[leaders + offset]]
-        fits = self._room[: len(finer.group_of)] >= longer
-        copies = np.bincount(finer.group_of[fits], minlength=len(leaders))
-        still_open = np.flatnonzero((copies > 0) & (left != _SETTLED) & (right != _SETTLED))
-        pairs = left[still_open], right[still_open]
-        return _Round(finer, still_open, *pairs, copies[still_open] > 1)
-
-    def _earliest(self, last: _Round) -> np.ndarray:
-        """The smallest id under which each group's prefix lies inside one passage."""
-        whole = np.flatnonzero(self._room >= self.length)
-        earliest = np.full(len(last.groups.starts), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, last.groups.group_of[whole], self.doc_ids[self._passage_of[whole]])
-        return earliest
+    def _pair_up(self, groups: _Groups, ranks: np.ndarray, offset: int, size: int) -> _Round:
+        group_of, count = groups.by_position(), len(groups.starts)
+        keys = group_of[:-offset].astype(np.int64) * count + group_of[offset:]
+        # The suffixes that end too soon, with their passage, form a last group that is left out.
+        seams = self.places.originals().offset[1:]
+        keys[seams[:, None] - np.arange(1, size)] = count * count
+        finer = _Groups.by(keys)
+        leaders = finer.leaders()[: -1 if len(seams) else None]
+        left, right = ranks[group_of[leaders]], ranks[group_of[leaders + offset]]
+        still_open = np.flatnonzero((left != _SETTLED) & (right != _SETTLED))
+        return _Round(finer, still_open, left[still_open], right[still_open])
 
     def _prefixes(self, size: int) -> np.ndarray:
         return arrays.words_at_every_byte(self.data, f"S{size}")
 
-    @cached_property
-    def _passage_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.sizes)), self.sizes)
-
-    @cached_property
-    def _room(self) -> np.ndarray:
-        """The bytes from each position to the end of its passage."""
-        return np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(self.data))
-
 
 def _count_smaller(prefixes: np.ndarray, in_order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of the suffixes ``in_order`` sort before each bound, by binary search."""
