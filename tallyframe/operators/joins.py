@@ -54,7 +54,8 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._key_hash = F.xxhash64(*[column(key).cast(rows.schema[key].dataType) for key in keys])
+        schema = rows.schema.toNullable()
+        self._key_hash = F.xxhash64(*[column(key).cast(schema[key].dataType) for key in keys])
         self._lanes = _lanes_of_frequent_keys(rows.select(self._key_hash.alias("_key")))
         # Unlike a random salt, the partition's number sends a row the same way in a rerun task.
         self._rows = self._with_lane(rows, lambda lanes: F.spark_partition_id() % lanes)
