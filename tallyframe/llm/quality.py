@@ -50,6 +50,7 @@ _SYMBOL = "[#*$%&|<>]"
 _MENU_SEPARATOR = "[|>»›•·](?: |$)"
 _NOISE = "[#*$%&|<>!?]"
 _SENTENCE_END = r"""[.!?:…。！？؟।]["'”’»)\]]*\s*\z"""
+_INNER_SENTENCE_END = r"[.!?] \p{Lu}|[。！？]"
 _ENDING_CHARACTERS = 12
 _WINDOW_WORDS = 3
 
@@ -60,6 +61,7 @@ class QualityRules:
 
     separators_per_hundred_words: int = 25
     noise_per_hundred_words: int = 100
+    paragraph_sentences: int = 2
     boilerplate_characters: int = 200
     boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
     menu_labels: Sequence[str] = MENU_LABELS
@@ -77,7 +79,8 @@ def clean_documents(
 
     * ``navigation``: it is a menu label, or dense with separators such as ``|`` and ``»``;
     * ``boilerplate``: it is short and holds one of the phrases;
-    * ``punctuation``: it doesn't end like a sentence, or has more signs like ``#!`` than words.
+    * ``punctuation``: it has more signs like ``#`` and ``!`` than words, or it doesn't end like a
+      sentence and has too few finished ones to be a paragraph that is merely cut off.
 
     Lines without a word stay. A document is rejected if ``lost_chars``, the characters of removed
     lines, exceed their share of all lines' characters, or if ``base_failed``: the text as given
@@ -114,13 +117,14 @@ def _fault(line: Column, rules: QualityRules) -> Column:
     is_short = F.length(line) <= rules.boilerplate_characters
     has_phrase = line.rlike(f"(?i){_any_of(rules.boilerplate_phrases)}")
     ending = F.right(F.rtrim(line, F.lit(" \t\r")), F.lit(_ENDING_CHARACTERS))
+    is_fragment = F.regexp_count(line, F.lit(_INNER_SENTENCE_END)) < rules.paragraph_sentences
     is_noisy = is_dense(_NOISE, rules.noise_per_hundred_words)
     is_menu = is_label | is_dense(_MENU_SEPARATOR, rules.separators_per_hundred_words)
     return (
         F.when(~line.rlike(WORD), F.lit(None))
         .when(is_menu, "navigation")
         .when(is_short & has_phrase, "boilerplate")
-        .when(~ending.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        .when((~ending.rlike(_SENTENCE_END) & is_fragment) | is_noisy, "punctuation")
     )
 
 

@@ -17,6 +17,7 @@ LINES = {
     "これは文です。": None,
     "If a > b, the first of the two numbers is the larger one.": None,
     "   ": None,
+    "One sentence. Another one. And a third that is cut": None,
     "Home | News | Sport | Weather.": "navigation",
     "Shop » Garden » Tools": "navigation",
     " Read more...": "navigation",
