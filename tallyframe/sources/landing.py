@@ -84,7 +84,7 @@ class FolderTree(Landing):
     def file_names(self) -> DataFrame:
         # Spark's own listing costs no read, knows files without any line, and stays in the JVM.
         jvm = self._spark._jvm
-        urls = jvm.java.util.Arrays.asList(self._text._jdf.inputFiles())
+        urls = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._text._jdf.inputFiles())
         as_text = jvm.org.apache.spark.sql.Encoders.STRING()
         listing = self._spark._jsparkSession.createDataset(urls, as_text).toDF()
         return DataFrame(listing, self._spark).select(self._file_name(F.col("value")))
