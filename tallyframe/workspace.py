@@ -65,8 +65,10 @@ def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished jobs now, instead of up to 30 minutes later.
 
-    Spark keeps them until the plans that made them are collected as garbage.
+    Spark keeps them until the plans that made them are collected as garbage. Its event queue holds
+    on to the latest plan, so an empty query takes that place first.
     """
+    spark.range(0).collect()
     gc.collect()
     spark._jvm.System.gc()
 
