@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job with many reports generates more classes than the 100 that Spark keeps compiled.
