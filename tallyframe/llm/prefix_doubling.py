@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm import arrays
+from tallyframe.llm import arrays, packing
 from tallyframe.llm.suffix_shards import MEMO, SHARD_SCHEMA, Places, Shard, prefix_lengths
 from tallyframe.session import shuffle_width
 from tallyframe.workspace import checkpoint, release_shuffles, scratch_table, ship_package
@@ -107,7 +107,7 @@ class _Sorter:
             number, shard = row["shard"][0].as_py(), Shard.of_row(row, length)
             blocks, memo = shard.pairs(_by_size(received), size, boundaries.value)
             sent = [_addressed(number, size, blocks["target"], blocks["block"])]
-            if memo:
+            if memo is not None:
                 sent.append(_addressed(number, MEMO, [-1 - number], [memo]))
             return pa.concat_tables(sent)
 
@@ -121,8 +121,8 @@ class _Sorter:
 
         def sort_range(blocks: pa.Table) -> pa.Table:
             if blocks["size"][0].as_py() == MEMO:
-                return blocks
-            (left, right, note), counts = arrays.unpack(blocks["block"], 3)
+                return blocks.drop_columns("task")
+            (left, right, note), counts = packing.unpack(blocks["block"], 3)
             order = arrays.sort_order(left - left.min(), right)
             first, note = arrays.is_first(left[order], right[order]), note[order]
             ranks, marks = answers = np.zeros((2, len(order)), np.int64)
@@ -133,11 +133,10 @@ class _Sorter:
                 marks[order] = is_unique = arrays.is_alone(first) & (note == 0)
                 base = blocks["range"][0].as_py() << _RANK_BITS_IN_RANGE
                 ranks[order] = base + np.cumsum(first & ~is_unique)
-            packed = [arrays.pack(part) for part in np.hsplit(answers, np.cumsum(counts)[:-1])]
-            return blocks.drop_columns("block").append_column("block", pa.array(packed))
+            packed = packing.pack_runs(counts, answers)
+            return blocks.drop_columns(["block", "task"]).append_column("block", packed)
 
-        ranges = pairs.repartition(self.tasks, "range").groupBy("range")
-        return ranges.applyInArrow(sort_range, _BLOCK_SCHEMA)
+        return packing.deal(pairs, "range", self.tasks).applyInArrow(sort_range, _BLOCK_SCHEMA)
 
     def spans(self, answers: DataFrame) -> DataFrame:
         """Turn the last round's answers into spans of documents."""
@@ -162,5 +161,5 @@ def _addressed(shard: int, size: int, ranges: Sequence[int], blocks: Sequence[by
 def _by_size(received: pa.Table) -> dict[int, np.ndarray]:
     """The ranks and marks of each round, in the order in which the shard has sent its pairs."""
     received = received.sort_by("range")
-    sizes = received["size"].to_numpy()
-    return {size: arrays.unpack(received["block"].filter(sizes == size), 2)[0] for size in {*sizes}}
+    sizes, blocks = received["size"].to_numpy(), received["block"]
+    return {size: packing.unpack(blocks.filter(sizes == size), 2)[0] for size in {*sizes}}

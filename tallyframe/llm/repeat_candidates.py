@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm import arrays
+from tallyframe.llm import arrays, packing
 from tallyframe.session import shuffle_width
 
 TEXT_BYTES_PER_BUCKET = 2**23
@@ -64,14 +64,11 @@ def candidate_passages(docs: DataFrame, length: int) -> DataFrame:
     def merge_runs(bucket: pa.Table) -> pa.Table:
         return _passages(_unpack(bucket), length)
 
-    def by_bucket(blocks: DataFrame):
-        return blocks.repartition(tasks, "target").groupBy("target")
-
     block_schema = "target bigint, block binary"
     anchors = docs.select("doc_id", "content").mapInArrow(send_anchors, block_schema)
-    repeated = by_bucket(anchors).applyInArrow(keep_repeated, block_schema)
+    repeated = packing.deal(anchors, "target", tasks).applyInArrow(keep_repeated, block_schema)
     passage_schema = "doc_id bigint, start int, size int, likeness bigint"
-    return by_bucket(repeated).applyInArrow(merge_runs, passage_schema)
+    return packing.deal(repeated, "target", tasks).applyInArrow(merge_runs, passage_schema)
 
 
 def _anchored_runs(docs: pa.RecordBatch, length: int) -> Iterator[_Runs]:
@@ -133,11 +130,11 @@ def _bucket_of_place(runs: _Runs, buckets: int) -> np.ndarray:
 
 def _blocks(runs: _Runs, targets: np.ndarray) -> dict[str, pa.Array]:
     order = arrays.sort_order(targets, runs.doc_id.astype(np.uint64))
-    return arrays.pack_by_target(targets[order], runs.take(order))
+    return packing.pack_by_target(targets[order], runs.take(order))
 
 
 def _unpack(bucket: pa.Table) -> _Runs:
-    return _Runs(*arrays.unpack(bucket["block"], len(_Runs._fields))[0])
+    return _Runs(*packing.unpack(bucket["block"], len(_Runs._fields))[0])
 
 
 def _passages(runs: _Runs, length: int) -> pa.Table:

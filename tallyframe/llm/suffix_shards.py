@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallyframe.llm import arrays
+from tallyframe.llm import arrays, packing
 
 SHARD_SCHEMA = "shard bigint, suffixes bigint, places binary, content binary, sample array<binary>"
 
@@ -84,7 +84,7 @@ class Places(NamedTuple):
 
     @classmethod
     def of_row(cls, row: pa.Table) -> "Places":
-        return cls(*arrays.unpack(row["places"], len(cls._fields))[0])
+        return cls(*packing.unpack(row["places"], len(cls._fields))[0])
 
     def take(self, rows: np.ndarray) -> "Places":
         return Places(*(values[rows] for values in self))
@@ -148,7 +148,7 @@ class Shard:
         columns = {
             "shard": [number],
             "suffixes": [len(self.data)],
-            "places": [arrays.pack(self.places)],
+            "places": [packing.pack(self.places)],
             "content": [zstandard.compress(self.data.tobytes())],
             "sample": pa.array([sample.tolist()], pa.list_(pa.binary())),
         }
@@ -173,12 +173,12 @@ class Shard:
             positions = np.flatnonzero((pair_of != _SETTLED)[group_of])
             group = group_of[positions]
             is_later = doc_of[positions] > notes[group]
-            memo = arrays.pack([positions, np.where(is_later, -1, pair_of[group])])
+            memo = packing.pack([positions, np.where(is_later, -1, pair_of[group])])
 
         leaders = groups.leaders()[still_open]
         cuts = _count_smaller(self._prefixes(size), leaders, boundaries.astype(f"S{size}"))
         ranges = np.arange(len(cuts) + 1).repeat(np.diff(cuts, prepend=0, append=len(leaders)))
-        return arrays.pack_by_target(ranges, [left, right, notes[still_open]]), memo
+        return packing.pack_by_target(ranges, [left, right, notes[still_open]]), memo
 
     def _round(self, answers: Answers, size: int) -> _Round:
         """Retrace the rounds so far, which is cheaper than storing a rank for every position."""
