@@ -5,13 +5,17 @@ All but the last return the columns that they were given, whatever further ones
 Every stage reads whole texts, and turns an empty table into an empty table.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column
 from tallyframe.llm import bpe, recipe, simhash, suffix_dedup, toxicity
 from tallyframe.llm.rows import utf8_bytes
-from tallyframe.sources.filesystem import literal_glob
+from tallyframe.session import build_session
+from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.workspace import new_folder, release_shuffles
 
 
@@ -74,18 +78,36 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, and return the last one's table.
 
     Each stage's table is written as Parquet under its name into ``output``, by default a new
-    folder in the cluster's shared one, and is read from there by the next stage.
+    folder in the cluster's shared one, and is read from there by the next stage. A table gets its
+    name only once it is complete, so a run with the same ``output`` goes on where one has stopped.
     """
-    folder = output or new_folder(spark, "corpus")
+    folder, files = output or new_folder(spark, "corpus"), FileSystem(spark)
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if name not in files.names_in(folder):
+            attempt = f"{folder}/_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+            files.rename(attempt, f"{folder}/{name}")
+            release_shuffles(spark)
         docs = spark.read.parquet(literal_glob(f"{folder}/{name}"))
-        release_shuffles(spark)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, or through spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that keeps each stage's table")
+    arguments = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
 def _wrapped(docs: DataFrame, *further: str) -> DataFrame:
     """The columns that an operator reads, beside the whole ``document``, which it can't touch."""
     document = F.struct(*map(column, docs.columns)).alias("document")
     return docs.select("doc_id", "text", *further, document)
+
+
+if __name__ == "__main__":
+    main()
