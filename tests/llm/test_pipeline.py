@@ -84,3 +84,20 @@ def test_the_ids_are_those_of_the_mixture(tables, published_bpe):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path, tokenizer_dir):
     write_tables(spark, tmp_path, [], [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.selectExpr("string(raise_error('stopped')) AS doc_id")
+
+    def doubling(spark, docs, sf_dir):
+        return docs.selectExpr("2 * doc_id AS doc_id")
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+
+    write_tables(spark, tmp_path, [(1, "text")], [])
+    with pytest.raises(Exception, match="stopped"):
+        run(doubling, failing)
+    assert rows_of(run(failing, doubling)) == [(4,)]
