@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.arrays import gather_rows
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import Lookup
-from tallyframe.workspace import checkpoint, ship_package
+from tallyframe.workspace import checkpoint
 
 LINK_SCHEMA = "node bigint, root bigint"
 LINKS_PER_BATCH = 500_000
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, *, links_per_batch: int = LINKS_PER_B
     links to its smallest neighbour and skips to that one's smallest. Links never multiply, and
     the number of steps grows with the logarithm of a component's diameter.
     """
-    ship_package(links.sparkSession)
+    prepare_tasks(links.sparkSession)
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gather_rows(batches, links_per_batch):

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, row_count
 from tallyframe.llm.components import connected_components, with_component_ids
 from tallyframe.llm.shard_search import FINDINGS_SCHEMA, Search, Shard
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import lookup_join
 from tallyframe.session import shuffle_width
-from tallyframe.workspace import checkpoint, scratch_table, ship_package
+from tallyframe.workspace import checkpoint, scratch_table
 
 THRESHOLD = 0.9
 RECALL_TARGET = 0.95
@@ -55,7 +56,7 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1 or not 0 <= recall_target <= 1 or first_beam < 1:
         raise ValueError("threshold and recall must lie between 0 and 1, and a beam needs a width")
-    ship_package(embeddings.sparkSession)
+    prepare_tasks(embeddings.sparkSession)
     values = column(vector)
     is_finite = F.forall(values, lambda value: F.abs(value.cast("double")) < math.inf)
     is_usable = is_finite & F.exists(values, lambda value: value != 0)

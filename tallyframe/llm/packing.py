@@ -34,7 +34,7 @@ def pack_by_target(targets: np.ndarray, columns: Sequence[np.ndarray]) -> dict[s
 
 def pack_runs(counts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Array:
     """One block for each run of so many consecutive rows."""
-    table, is_long = np.array(columns, np.int64), counts >= _LEAST_COMPRESSED_ROWS
+    table, is_long = np.asarray(columns, np.int64), counts >= _LEAST_COMPRESSED_ROWS
     rows = np.ascontiguousarray(table.T[~is_long.repeat(counts)]).ravel()
     offsets = np.append(0, np.cumsum(counts[~is_long])).astype(np.int32) * (8 * len(table))
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows)]

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import arrays
 from tallyframe.llm.components import LINK_SCHEMA, connected_components, link_batch, stars, unite
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import Lookup
-from tallyframe.workspace import checkpoint, ship_package
+from tallyframe.workspace import checkpoint
 
 BITS = 64
 LANE_ROWS = 1_000
@@ -107,7 +108,7 @@ def near_components(
     """
     if not 0 <= distance < BITS // 2:
         raise ValueError(f"the distance must be from 0 to {BITS // 2 - 1} bits")
-    ship_package(fingerprints.sparkSession)
+    prepare_tasks(fingerprints.sparkSession)
     ring = ring or Ring.fitting(distance, fingerprints.count())
     masks = np.array([key for key, _ in ring.chains], np.uint64).view(np.int64).tolist()
     keyed = fingerprints.select("*", F.posexplode(F.lit(masks)).alias("chain", "mask"))

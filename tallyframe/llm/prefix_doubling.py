@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import arrays, packing
 from tallyframe.llm.suffix_shards import MEMO, SHARD_SCHEMA, Places, Shard, prefix_lengths
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.session import shuffle_width
-from tallyframe.workspace import checkpoint, release_shuffles, scratch_table, ship_package
+from tallyframe.workspace import checkpoint, release_shuffles, scratch_table
 
 SHARD_BYTES = 2**20
-RANGE_SUFFIXES = 3 * 2**20
+RANGE_SUFFIXES = 2**21
 # The strings between the ranges are broadcast; beyond this size, ranges widen instead.
 BOUNDARY_BYTES = 64 * 2**20
 
@@ -50,7 +51,7 @@ def later_occurrences(
     less is shuffled. Spans are ``doc_id``, ``version``, ``start`` and ``stop``, and may overlap.
     """
     spark = passages.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     sampled_share = min(_SAMPLES_PER_RANGE / range_suffixes, 1)
 
     def make_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from tallyframe.session import shuffle_width
 TEXT_BYTES_PER_BUCKET = 2**23
 WINDOWS_PER_PASSAGE = 2**14
 
+_PORTION_BYTES = 2**22
 _CACHED_WINDOWS = 2**16
 
 
@@ -50,11 +50,9 @@ def candidate_passages(docs: DataFrame, length: int) -> DataFrame:
     tasks = min(buckets, shuffle_width(docs.sparkSession))
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["content"]).to_numpy()
-            for rows in arrays.slices_by_size(sizes, TEXT_BYTES_PER_BUCKET):
-                for runs in _anchored_runs(batch[rows], length):
-                    yield _to_anchor_buckets(runs, buckets)
+        for table in arrays.gather_bytes(batches, "content", _PORTION_BYTES):
+            for runs in _anchored_runs(table, length):
+                yield _to_anchor_buckets(runs, buckets)
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
         runs = _mark_repeated(_unpack(bucket))
@@ -71,12 +69,12 @@ def candidate_passages(docs: DataFrame, length: int) -> DataFrame:
     return packing.deal(repeated, "target", tasks).applyInArrow(merge_runs, passage_schema)
 
 
-def _anchored_runs(docs: pa.RecordBatch, length: int) -> Iterator[_Runs]:
+def _anchored_runs(docs: pa.Table, length: int) -> Iterator[_Runs]:
     """The runs of the documents' windows, in portions that are bounded even for one huge text."""
-    data, offsets = arrays.joined_bytes(docs["content"])
+    data, offsets = arrays.joined_bytes(docs["content"].combine_chunks())
     windows = len(data) - length + 1
-    for portion in range(0, windows, TEXT_BYTES_PER_BUCKET):
-        stop = min(portion + TEXT_BYTES_PER_BUCKET, windows)
+    for portion in range(0, windows, 2 * _PORTION_BYTES):
+        stop = min(portion + 2 * _PORTION_BYTES, windows)
         pieces = [
             _anchors(data, offsets, first, min(first + _CACHED_WINDOWS, stop), length)
             for first in range(portion, stop, _CACHED_WINDOWS)

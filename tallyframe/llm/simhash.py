@@ -12,8 +12,9 @@ from tallyframe.functions.columns import ColumnOrName, column, row_count
 from tallyframe.llm.components import with_component_ids
 from tallyframe.llm.pigeonring import BITS, near_components
 from tallyframe.llm.rows import attach, unused_name, utf8_bytes
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import Lookup, lookup_join
-from tallyframe.workspace import checkpoint, ship_package
+from tallyframe.workspace import checkpoint
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -45,7 +46,7 @@ def simhash_groups(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     described = docs.select(column(key), _text_hash(text), _fingerprint(text, shingle_words))
     rows = checkpoint(described.toDF("id", "hash", "node"))
     # However many copies a text has, only one fingerprint of it takes part in the search.

@@ -15,9 +15,10 @@ from tallyframe.functions.columns import column
 from tallyframe.llm import arrays, prefix_doubling
 from tallyframe.llm.repeat_candidates import candidate_passages
 from tallyframe.llm.rows import attach, utf8_bytes, with_fields
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import Lookup
 from tallyframe.session import shuffle_width
-from tallyframe.workspace import release_shuffles, scratch_table, ship_package
+from tallyframe.workspace import release_shuffles, scratch_table
 
 REPEAT_BYTES = 50
 
@@ -52,7 +53,7 @@ def remove_repeats(
     if length < 2:
         raise ValueError("a repeat must have at least two bytes")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     identity = {"doc_id": column(key).cast("bigint"), "version": F.xxhash64(utf8_bytes(text))}
     texts = docs.select(identity["doc_id"], utf8_bytes(text)).toDF("doc_id", "content").dropna()
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.rows import utf8_bytes
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.llm.vocabularies import UnigramModel
-from tallyframe.workspace import ship_package
 
 MAX_PIECES = 2**20
 TRIE_NODES = 600_000
@@ -111,7 +111,7 @@ def count_tokens(
     """
     if not 0 < len(model.scores) <= MAX_PIECES:
         raise ValueError(f"a model must have from 1 to {MAX_PIECES} pieces")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

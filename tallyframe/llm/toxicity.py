@@ -20,14 +20,15 @@ from tallyframe.functions.columns import column
 from tallyframe.llm import arrays
 from tallyframe.llm.rows import text_or_empty, with_fields
 from tallyframe.llm.sentences import Sentences
-from tallyframe.workspace import checkpoint, scratch_table, ship_package
+from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.workspace import checkpoint, scratch_table
 
 THRESHOLD = 0.3
 DOCUMENTS_PER_LABEL = 20_000
 MAX_CUES = 20_000
 
 _PORTION_BYTES = 2**19
-_COUNTED_BYTES = 2**22
+_COUNTED_BYTES = 2**21
 _SIEVE_BITS = 20
 _LEAST_RATE_RATIO = 4
 _LEAST_EVIDENCE = 6.0
@@ -88,7 +89,7 @@ class ToxicityModel:
         by their text alone: repeated rows repeat, and an empty table stays empty. Columns named
         like the new ones are replaced.
         """
-        ship_package(docs.sparkSession)
+        prepare_tasks(docs.sparkSession)
 
         def score_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             finder = _CueFinder(self.cues)
@@ -143,7 +144,7 @@ def train(
     ignored. A key counts once: as toxic if any label says so, and with the greatest of its texts.
     Without any toxic example the model scores everything 0.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(column(key), _readable(text)).toDF("id", "text")
     known = labels.select(column(key), column(label).try_cast("int")).toDF("id", "toxic")
     known = known.where("toxic IN (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column
 from tallyframe.llm import warc_format
 from tallyframe.llm.rows import attach, unused_name, with_fields
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.sources.filesystem import literal_glob
-from tallyframe.workspace import ship_package
 
 ARCHIVE_FILES = "*.{warc,warc.gz}"
 MAX_RECORD_BYTES = 2**30
@@ -54,7 +54,7 @@ def header(name: str) -> Column:
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records as they are stored, under ``RECORD_SCHEMA``. A task holds one file at a time."""
-    ship_package(spark)
+    prepare_tasks(spark)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -120,7 +120,7 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     Other blocks are their own payload, a revisit has none, and a message whose head or chunks
     don't end as they should gets the fault ``bad framing``. Content codings stay as they are.
     """
-    ship_package(records.sparkSession)
+    prepare_tasks(records.sparkSession)
 
     def decode(blocks: pa.Array, are_http: pa.Array) -> pa.Array:
         rows = zip(blocks.to_pylist(), are_http.to_pylist())

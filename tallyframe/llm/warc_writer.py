@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column, let, row_count
 from tallyframe.llm import arrays, warc_format
 from tallyframe.llm.rows import utf8_bytes, with_fields
+from tallyframe.llm.tasks import prepare_tasks
 from tallyframe.operators.joins import Lookup
 from tallyframe.operators.rowsets import union_by_name
 from tallyframe.sources.filesystem import FileSystem
-from tallyframe.workspace import checkpoint, ship_package
+from tallyframe.workspace import checkpoint
 
 SEGMENT_BYTES = 8 * 2**10
 CHUNK_BYTES = 4 * 2**10
@@ -65,7 +66,7 @@ def write_archives(
     """
     if min(segment_bytes, chunk_bytes) < 1 or file_bytes < segment_bytes:
         raise ValueError("segments and chunks need a positive size, and a file must hold a segment")
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     stamp = f"{(date or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     own = pages.select(column(key).cast("bigint"), F.make_valid_utf8(column(url)), utf8_bytes(html))
     captures = _captures(own.toDF("page_id", "url", "payload"), least_revisit_bytes)
