@@ -7,6 +7,7 @@ one repeated character. Here the pairs wait in a :class:`RankQueue`, so time is
 
 from array import array
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column
 from tallyframe.llm import arrays
 from tallyframe.llm.rows import utf8_bytes, with_fields
-from tallyframe.workspace import ship_package
+from tallyframe.llm.tasks import prepare_tasks
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 2**20
-CACHE_BYTES = 64 * 2**20
+CACHE_BYTES = 80 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 120
 _PORTION = 2**20
@@ -98,12 +99,16 @@ class Encoder(dict):
         whole = self._ranks.get(piece)
         ids = array("i", self._merge(piece) if whole is None else [whole]).tobytes()
         if self._free_bytes < 0:
-            self.clear()
-            self._free_bytes = self._cache_bytes
-        self._free_bytes -= len(piece) + len(ids) + _BYTES_PER_CACHE_ENTRY
+            self._forget_newer_half()
+        self._free_bytes -= len(pre_token) + len(ids) + _BYTES_PER_CACHE_ENTRY
         self[pre_token] = ids
         return ids
 
+    def _forget_newer_half(self) -> None:
+        """The later a pre-token is first met, the rarer it is likely to be."""
+        while self._free_bytes < self._cache_bytes // 2:
+            self._free_bytes += sum(map(len, self.popitem())) + _BYTES_PER_CACHE_ENTRY
+
     def _merge(self, piece: bytes) -> list[int]:
         """A part is known by its first byte. An entry is stale if its part's pair has changed."""
         rank_of, push, size = self._ranks.get, self._queue.push, len(piece)
@@ -138,19 +143,20 @@ class Encoder(dict):
 
 
 class _Codec:
-    """Encodes and decodes the Arrow arrays of one task."""
+    """Encodes and decodes the Arrow arrays of a worker, which keeps it from task to task."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ids_of, self._split = Encoder(ranks).__getitem__, regex.compile(pattern).findall
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+        self._encoder, self._pattern = Encoder(ranks), regex.compile(pattern)
         token_of = {rank: token for token, rank in ranks.items()}
         self._unknown = max(token_of) + 1
         self._tokens = pa.array(map(token_of.get, range(self._unknown + 1)), pa.binary())
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        ids_of, split = self._encoder.__getitem__, partial(self._pattern.findall, concurrent=False)
         for texts in batches:
             for portion in arrays.portions(texts, _PORTION):
-                pre_tokens = (self._split(t.decode(errors="replace")) for t in portion.to_pylist())
-                packed = [b"".join(map(self._ids_of, found)) for found in pre_tokens]
+                pre_tokens = (split(t.decode(errors="replace")) for t in portion.to_pylist())
+                packed = [b"".join(map(ids_of, found)) for found in pre_tokens]
                 data, offsets = arrays.joined_bytes(pa.array(packed, pa.binary()))
                 yield pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
 
@@ -170,10 +176,10 @@ def encode(
     count as U+FFFD. Rows are encoded one by one, so repeated rows repeat and an empty table stays
     empty. The ``ranks`` must include all 256 single bytes, and are broadcast.
     """
-    shared = _share(docs, ranks)
+    shared = _share(docs, ranks, pattern)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _Codec(shared.value, pattern).encode(batches)
+        return shared.value.encode(batches)
 
     return docs.withColumn("token_ids", F.arrow_udf(encode_batches, "array<int>")(utf8_bytes(text)))
 
@@ -187,7 +193,7 @@ def decode(docs: DataFrame, ranks: Mapping[bytes, int], *, ids: str = "token_ids
     shared = _share(docs, ranks)
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(shared.value)
+        codec = shared.value
         for lists in batches:
             for rows in arrays.slices_by_size(np.diff(lists.offsets), _PORTION):
                 yield codec.decode(lists[rows])
@@ -209,10 +215,10 @@ def encode_and_decode(
     If ``packed``, the ``token_ids`` are little-endian unsigned 32-bit integers in one binary
     value, which is how training loaders store them.
     """
-    shared = _share(docs, ranks)
+    shared = _share(docs, ranks, pattern)
 
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(shared.value, pattern)
+        codec = shared.value
         for lists in codec.encode(batches):
             fields = [_as_bytes(lists) if packed else lists, codec.decode(lists)]
             yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
@@ -227,10 +233,10 @@ def _as_bytes(lists: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
 
-def _share(docs: DataFrame, ranks: Mapping[bytes, int]) -> Broadcast:
+def _share(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Broadcast:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
     if len(ranks) > MAX_TOKENS or not all(0 <= rank < MAX_TOKENS for rank in ranks.values()):
         raise ValueError(f"ranks must lie from 0 to {MAX_TOKENS - 1}")
-    ship_package(docs.sparkSession)
-    return docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    prepare_tasks(docs.sparkSession)
+    return docs.sparkSession.sparkContext.broadcast(_Codec(dict(ranks), pattern))
