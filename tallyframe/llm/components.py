@@ -20,9 +20,9 @@ def connected_components(links: DataFrame, *, links_per_batch: int = LINKS_PER_B
     """Every linked ``node`` with the smallest node it can reach as ``root``; roots have no row.
 
     ``links`` has two integer columns. Links with a null end, or from a node to itself, say
-    nothing. In each step, tasks reduce their own links to stars, and then every node hands its
-    links to its smallest neighbour and skips to that one's smallest. Links never multiply, and
-    the number of steps grows with the logarithm of a component's diameter.
+    nothing. In each step, every node hands its links to its smallest neighbour and skips to that
+    one's smallest, and then tasks reduce their own links to stars. Links never multiply, and the
+    number of steps grows about with the logarithm of a component's diameter.
     """
     prepare_tasks(links.sparkSession)
 
@@ -30,12 +30,15 @@ def connected_components(links: DataFrame, *, links_per_batch: int = LINKS_PER_B
         for table in gather_rows(batches, links_per_batch):
             yield link_batch(*stars(*(ends.to_numpy() for ends in table.columns)))
 
-    links = links.toDF("node", "root").selectExpr("bigint(node)", "bigint(root)").dropna()
+    ends = links.toDF("a", "b").where("a != b")
+    links = ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
     while True:
-        links = checkpoint(links.mapInArrow(reduce_batches, LINK_SCHEMA))
-        if _are_stars(links):
+        links = checkpoint(links)
+        nodes = checkpoint(_linking_nodes(links))
+        if not nodes.where("is_unsettled").count():
             return links
-        links = _hand_over(links)
+        links = _hand_over(links, nodes.drop("is_unsettled"))
+        links = links.mapInArrow(reduce_batches, LINK_SCHEMA)
 
 
 def with_component_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -75,16 +78,15 @@ def link_batch(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes.astype(np.int64), "root": roots.astype(np.int64)})
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root itself."""
-    roles = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "node"))
-    claims = F.count_if(F.col("is_root") == 0) + F.max("is_root")
-    return roles.groupBy("node").agg(claims.alias("claims")).where("claims > 1").isEmpty()
+def _linking_nodes(links: DataFrame) -> DataFrame:
+    """Each node's ``smallest`` root. It is unsettled if it has further roots, or is one itself."""
+    ends = links.selectExpr("stack(2, node, root, root, NULL) AS (node, root)")
+    smallest, is_unsettled = F.min("root").alias("smallest"), F.count("node") > 1
+    return ends.groupBy("node").agg(smallest, is_unsettled.alias("is_unsettled")).dropna()
 
 
-def _hand_over(links: DataFrame) -> DataFrame:
-    smallest = Lookup(links.groupBy("node").agg(F.min("root").alias("smallest")))
-    others = smallest.join(links, ["node"]).where("root != smallest").select("smallest", "root")
-    moved = smallest.table.union(others).toDF("start", "node")
-    skipped = smallest.join(moved, ["node"], "left")
+def _hand_over(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both tables are stored, so Spark's skew join can split the many links of one root."""
+    others = links.join(nodes, "node").where("root != smallest").select("smallest", "root")
+    skipped = nodes.union(others).toDF("start", "node").join(nodes, "node", "left")
     return skipped.select("start", F.coalesce("smallest", "node")).toDF("node", "root")

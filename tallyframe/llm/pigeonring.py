@@ -121,7 +121,7 @@ def near_components(
     if crowded.table.isEmpty():
         return components
 
-    members = Lookup(components).join(entries.where("lanes > 1"), ["node"], "left")
+    members = entries.where("lanes > 1").join(components, "node", "left")
     members = checkpoint(members.withColumn("root", F.coalesce("root", "node")))
     return connected_components(components.union(_links(_across_lanes(members, lane_rows), ring)))
 

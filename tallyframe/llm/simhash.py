@@ -13,7 +13,7 @@ from tallyframe.llm.components import with_component_ids
 from tallyframe.llm.pigeonring import BITS, near_components
 from tallyframe.llm.rows import attach, unused_name, utf8_bytes
 from tallyframe.llm.tasks import prepare_tasks
-from tallyframe.operators.joins import Lookup, lookup_join
+from tallyframe.operators.joins import Lookup, SaltedRows, lookup_join
 from tallyframe.workspace import checkpoint
 
 SHINGLE_WORDS = 4
@@ -53,7 +53,7 @@ def simhash_groups(
     different = checkpoint(rows.groupBy("node").agg(F.min("id").alias("id")))
     components = near_components(different.select("node"), max_distance)
     groups = with_component_ids(different, components).drop("id")
-    result = lookup_join(rows, groups, ["node"])["id", "node", "component_id", "root", "hash"]
+    result = SaltedRows(rows, ["node"]).join(groups)["id", "node", "component_id", "root", "hash"]
     return result.toDF(key, "fingerprint", "component_id", "group", "text_hash")
 
 
