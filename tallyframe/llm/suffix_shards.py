@@ -33,10 +33,11 @@ def prefix_lengths(length: int) -> list[int]:
 
 
 class _Groups(NamedTuple):
-    """A shard's suffixes in sorted order, grouped by equal prefixes."""
+    """A shard's suffixes in sorted order, grouped by equal prefixes, and each group's key."""
 
     suffixes: np.ndarray
     starts: np.ndarray
+    keys: np.ndarray
 
     @classmethod
     def by(cls, keys: np.ndarray) -> "_Groups":
@@ -48,11 +49,8 @@ class _Groups(NamedTuple):
         else:
             suffixes = np.argsort(keys)
             keys = keys[suffixes]
-        return cls(suffixes, np.flatnonzero(arrays.is_first(keys)))
-
-    def leaders(self) -> np.ndarray:
-        """One suffix of each group."""
-        return self.suffixes[self.starts]
+        starts = np.flatnonzero(arrays.is_first(keys))
+        return cls(suffixes, starts, keys[starts])
 
     def sizes(self) -> np.ndarray:
         return np.diff(self.starts, append=len(self.suffixes))
@@ -175,7 +173,7 @@ class Shard:
             is_later = doc_of[positions] > notes[group]
             memo = packing.pack([positions, np.where(is_later, -1, pair_of[group])])
 
-        leaders = groups.leaders()[still_open]
+        leaders = groups.suffixes[groups.starts[still_open]]
         cuts = _count_smaller(self._prefixes(size), leaders, boundaries.astype(f"S{size}"))
         ranges = np.arange(len(cuts) + 1).repeat(np.diff(cuts, prepend=0, append=len(leaders)))
         return packing.pack_by_target(ranges, [left, right, notes[still_open]]), memo
@@ -184,9 +182,8 @@ class Shard:
         """Retrace the rounds so far, which is cheaper than storing a rank for every position."""
         sizes = [length for length in prefix_lengths(self.length) if length <= size]
         words = arrays.words_at_every_byte(self.data, ">u8")[: len(self.data) - sizes[0] + 1]
-        first_bytes = (words >> 64 - 8 * sizes[0]).view(np.int64)
-        groups = _Groups.by(first_bytes)
-        ranks = first_bytes[groups.leaders()]
+        groups = _Groups.by((words >> 64 - 8 * sizes[0]).view(np.int64))
+        ranks = groups.keys
         for shorter, longer in pairwise(sizes):
             current = self._pair_up(groups, ranks, longer - shorter, longer)
             if longer < size:
@@ -196,14 +193,14 @@ class Shard:
         return current
 
     def _pair_up(self, groups: _Groups, ranks: np.ndarray, offset: int, size: int) -> _Round:
-        group_of, count = groups.by_position(), len(groups.starts)
-        keys = group_of[:-offset].astype(np.int64) * count + group_of[offset:]
+        group_of, bits = groups.by_position(), len(ranks).bit_length()
+        keys = group_of[:-offset].astype(np.int64) << bits | group_of[offset:]
         # The suffixes that end too soon, with their passage, form a last group that is left out.
         seams = self.places.originals().offset[1:]
-        keys[seams[:, None] - np.arange(1, size)] = count * count
+        keys[seams[:, None] - np.arange(1, size)] = len(ranks) << bits
         finer = _Groups.by(keys)
-        leaders = finer.leaders()[: -1 if len(seams) else None]
-        left, right = ranks[group_of[leaders]], ranks[group_of[leaders + offset]]
+        pairs = finer.keys[: -1 if len(seams) else None]
+        left, right = ranks[pairs >> bits], ranks[pairs & (2**bits - 1)]
         still_open = np.flatnonzero((left != _SETTLED) & (right != _SETTLED))
         return _Round(finer, still_open, left[still_open], right[still_open])
 
