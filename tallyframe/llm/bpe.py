@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column
 from tallyframe.llm import arrays
 from tallyframe.llm.rows import utf8_bytes, with_fields
-from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.llm.tasks import prepare_tasks, return_free_memory
 
 # The pre-tokens of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +28,7 @@ MAX_TOKENS = 2**20
 CACHE_BYTES = 80 * 2**20
 
 _BYTES_PER_CACHE_ENTRY = 120
-_PORTION = 2**20
+_PORTION = 2**18
 _NO_PAIR = -1
 
 
@@ -145,13 +145,14 @@ class Encoder(dict):
 class _Codec:
     """Encodes and decodes the Arrow arrays of a worker, which keeps it from task to task."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._encoder, self._pattern = Encoder(ranks), regex.compile(pattern)
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str, cache_bytes: int):
+        self._encoder, self._pattern = Encoder(ranks, cache_bytes), regex.compile(pattern)
         token_of = {rank: token for token, rank in ranks.items()}
         self._unknown = max(token_of) + 1
         self._tokens = pa.array(map(token_of.get, range(self._unknown + 1)), pa.binary())
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        return_free_memory()
         ids_of, split = self._encoder.__getitem__, partial(self._pattern.findall, concurrent=False)
         for texts in batches:
             for portion in arrays.portions(texts, _PORTION):
@@ -209,13 +210,15 @@ def encode_and_decode(
     *,
     text: str = "text",
     packed: bool = False,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one pass through Python.
 
     If ``packed``, the ``token_ids`` are little-endian unsigned 32-bit integers in one binary
-    value, which is how training loaders store them.
+    value, which is how training loaders store them. Each worker remembers pre-tokens in about
+    ``cache_bytes``; less memory costs time and changes no id.
     """
-    shared = _share(docs, ranks, pattern)
+    shared = _share(docs, ranks, pattern, cache_bytes)
 
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = shared.value
@@ -233,10 +236,15 @@ def _as_bytes(lists: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
 
 
-def _share(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Broadcast:
+def _share(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    cache_bytes: int = CACHE_BYTES,
+) -> Broadcast:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary must rank all 256 single bytes")
     if len(ranks) > MAX_TOKENS or not all(0 <= rank < MAX_TOKENS for rank in ranks.values()):
         raise ValueError(f"ranks must lie from 0 to {MAX_TOKENS - 1}")
     prepare_tasks(docs.sparkSession)
-    return docs.sparkSession.sparkContext.broadcast(_Codec(dict(ranks), pattern))
+    return docs.sparkSession.sparkContext.broadcast(_Codec(dict(ranks), pattern, cache_bytes))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm import arrays, packing
 from tallyframe.llm.suffix_shards import MEMO, SHARD_SCHEMA, Places, Shard, prefix_lengths
-from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.llm.tasks import prepare_tasks, return_free_memory
 from tallyframe.session import shuffle_width
 from tallyframe.workspace import checkpoint, release_shuffles, scratch_table
 
@@ -58,6 +58,7 @@ def later_occurrences(
         first = TaskContext.get().partitionId() << 32
         for number, table in enumerate(arrays.gather_bytes(batches, "content", shard_bytes), first):
             yield Shard.of_passages(table, length).to_row(number, sampled_share)
+        return_free_memory()
 
     with ExitStack() as tables:
 

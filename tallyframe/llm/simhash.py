@@ -1,5 +1,6 @@
 """Grouping near copies of documents by SimHash fingerprints (Charikar, 2002)."""
 
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -12,7 +13,7 @@ from tallyframe.functions.columns import ColumnOrName, column, row_count
 from tallyframe.llm.components import with_component_ids
 from tallyframe.llm.pigeonring import BITS, near_components
 from tallyframe.llm.rows import attach, unused_name, utf8_bytes
-from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.llm.tasks import prepare_tasks, return_free_memory
 from tallyframe.operators.joins import Lookup, SaltedRows, lookup_join
 from tallyframe.workspace import checkpoint
 
@@ -98,11 +99,13 @@ def _text_hash(text: ColumnOrName) -> Column:
 
 
 def _fingerprint(text: ColumnOrName, shingle_words: int) -> Column:
-    def of_batch(texts: pa.Array) -> pa.Array:
-        values = b"".join(_fingerprint_of(value.as_py(), shingle_words) for value in texts)
-        return pa.array(np.frombuffer(values, np.int64))
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return_free_memory()
+        for texts in batches:
+            values = b"".join(_fingerprint_of(value.as_py(), shingle_words) for value in texts)
+            yield pa.array(np.frombuffer(values, np.int64))
 
-    return F.arrow_udf(of_batch, "bigint")(utf8_bytes(text))
+    return F.arrow_udf(of_batches, "bigint")(utf8_bytes(text))
 
 
 def _fingerprint_of(text: bytes, shingle_words: int) -> bytes:

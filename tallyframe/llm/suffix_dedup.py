@@ -15,7 +15,7 @@ from tallyframe.functions.columns import column
 from tallyframe.llm import arrays, prefix_doubling
 from tallyframe.llm.repeat_candidates import candidate_passages
 from tallyframe.llm.rows import attach, utf8_bytes, with_fields
-from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.llm.tasks import prepare_tasks, return_free_memory
 from tallyframe.operators.joins import Lookup
 from tallyframe.session import shuffle_width
 from tallyframe.workspace import release_shuffles, scratch_table
@@ -91,6 +91,7 @@ def _cut_passages(texts: DataFrame) -> DataFrame:
 
 def _without_spans(content: Column, spans: Column) -> Column:
     def cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return_free_memory()
         for contents, span_lists in batches:
             for rows in arrays.slices_by_size(pc.binary_length(contents).to_numpy(), _PORTION):
                 pairs = zip(contents[rows].to_pylist(), span_lists[rows].to_pylist())

@@ -41,11 +41,15 @@ class _Groups(NamedTuple):
 
     @classmethod
     def by(cls, keys: np.ndarray) -> "_Groups":
+        """Group by non-negative ``keys``, which are overwritten to save memory."""
         place_bits = len(keys).bit_length()
         if int(keys.max()).bit_length() + place_bits < 64:
-            packed = keys << place_bits | np.arange(len(keys))
-            packed.sort()
-            suffixes, keys = packed & (2**place_bits - 1), packed >> place_bits
+            suffixes = np.arange(len(keys))
+            keys <<= place_bits
+            keys |= suffixes
+            keys.sort()
+            np.bitwise_and(keys, 2**place_bits - 1, out=suffixes)
+            keys >>= place_bits
         else:
             suffixes = np.argsort(keys)
             keys = keys[suffixes]

@@ -1,5 +1,9 @@
-"""Getting a session ready for the operators that run Python inside tasks."""
+"""What the operators that run Python inside tasks need: their code, and modest memory."""
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tallyframe.workspace import ship_package
@@ -18,3 +22,13 @@ def prepare_tasks(spark: SparkSession) -> None:
     ship_package(spark)
     if not spark.conf.get(_BATCH_BYTES_SETTING, None):
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def return_free_memory() -> None:
+    """Inside a task, hand back to the system the free memory that earlier tasks have left.
+
+    Workers are reused, and what numpy or Arrow has freed is of no use to Python's own objects.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
