@@ -18,6 +18,9 @@ from tallyframe.session import build_session
 from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.workspace import new_folder, release_shuffles
 
+# By the last stage the executors' heaps are fully grown, which leaves less room for Python.
+BPE_CACHE_BYTES = 32 * 2**20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, with all their copies. Null and empty texts stay."""
@@ -55,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
     texts = docs.select("doc_id", "lang", "source", "text")
-    return bpe.encode_and_decode(texts, recipe.bpe_ranks()).select(
+    return bpe.encode_and_decode(texts, recipe.bpe_ranks(), cache_bytes=BPE_CACHE_BYTES).select(
         "doc_id",
         "lang",
         "source",
