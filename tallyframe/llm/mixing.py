@@ -60,9 +60,9 @@ def mix(
 
     The ``budget`` in tokens, or else that share of all tokens, is divided by :func:`allocate`. A
     leaf's epochs each list its documents in another seeded order, given as ``epoch_order``, and
-    the leaf delivers the prefix of that sequence whose tokens come nearest to its quota.
-    ``tokens`` default to the words of the whole ``text``. The result doesn't depend on how the
-    rows are partitioned, and a larger quota only adds to it.
+    the leaf delivers the prefix of that sequence whose tokens come nearest to its quota, the
+    longer of two. ``tokens`` default to the words of the whole ``text``. The result doesn't depend
+    on how the rows are partitioned, and a larger quota only adds to it.
 
     Null is a value like any other in the levels and the ``identity``. Rows whose tokens are null
     or not positive, such as empty texts, are never drawn. Rows of one identity tie in every order

@@ -89,10 +89,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_same_rows(found, [(key, 0, "mine", "mine") for key in (None, None, 3)])
 
 
-def test_tokens_may_come_from_a_column(spark):
+@pytest.mark.parametrize(("budget", "drawn"), [(250, 25), (254, 25), (255, 26)])
+def test_tokens_may_come_from_a_column(spark, budget, drawn):
     docs = spark.range(100).select("id", F.when(F.col("id") > 9, 10).alias("size"))
-    mixed = mix(docs, [Level(F.lit("all"), F.lit(1))], budget=255, tokens="size", identity=["id"])
-    assert [size for _, size, *_ in rows_of(mixed)] == [10] * 25
+    levels = [Level(F.lit("all"), F.lit(1))]
+    mixed = mix(docs, levels, budget=budget, tokens="size", identity=["id"])
+    assert [size for _, size, *_ in rows_of(mixed)] == [10] * drawn
 
 
 def test_an_empty_table_stays_empty(spark):
