@@ -1,7 +1,7 @@
 """Array helpers for the code that runs inside tasks, on one bounded batch at a time."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,19 +85,26 @@ def is_alone(first: np.ndarray) -> np.ndarray:
 
 
 def sort_order(*keys: np.ndarray) -> np.ndarray:
-    """The stable order of rows by non-negative key columns, of which the first weighs most.
+    """The stable order of rows by 64-bit columns, read as unsigned; the first weighs most.
 
-    Sorting numbers is ten times as fast as sorting by them, so each pass sorts a digit of the key
-    with the row's place packed into its low bits.
+    Sorting numbers is several times as fast as sorting by them. So the keys are read as one long
+    number, and each pass sorts a digit of it with the row's place packed into the low bits.
     """
-    place_bits = len(keys[0]).bit_length()
-    order = np.arange(len(keys[0]))
-    places = order.view(np.uint64)
-    for key in reversed(keys):
-        for shift in range(0, int(key.max(initial=0)).bit_length(), 64 - place_bits):
-            packed = key[order].astype(np.uint64) >> shift << place_bits | places
-            packed.sort()
-            order = order[(packed & (2**place_bits - 1)).view(np.int64)]
+    places, order = np.arange(len(keys[0]), dtype=np.uint64), None
+    place_bits = len(places).bit_length()
+    ends = list(accumulate((int(key.max(initial=0)).bit_length() for key in keys[::-1]), initial=0))
+    for low in range(0, max(ends[-1], 1), 64 - place_bits):
+        digit = np.zeros_like(places)
+        for key, (start, stop) in zip(keys[::-1], pairwise(ends)):
+            if start < low + 64 - place_bits and stop > low:
+                bits = key.view(np.uint64)
+                digit |= bits << start - low if start >= low else bits >> low - start
+        packed = digit if order is None else digit[order]
+        packed <<= place_bits
+        packed |= places
+        packed.sort()
+        packed &= 2**place_bits - 1
+        order = packed.view(np.int64) if order is None else order[packed.view(np.int64)]
     return order
 
 

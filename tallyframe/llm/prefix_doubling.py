@@ -124,9 +124,8 @@ class _Sorter:
         def sort_range(blocks: pa.Table) -> pa.Table:
             if blocks["size"][0].as_py() == MEMO:
                 return blocks.drop_columns("task")
-            (left, right, note), counts = packing.unpack(blocks["block"], 3)
-            order = arrays.sort_order(left - left.min(), right)
-            first, note = arrays.is_first(left[order], right[order]), note[order]
+            return_free_memory()
+            counts, order, first, note = _sorted_pairs(blocks["block"])
             ranks, marks = answers = np.zeros((2, len(order)), np.int64)
             if is_last:
                 earliest = np.minimum.reduceat(note, np.flatnonzero(first))
@@ -155,6 +154,14 @@ class _Sorter:
         return shards.groupBy("shard").cogroup(answers.groupBy("shard"))
 
 
+def _sorted_pairs(blocks: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+    """The pairs per block, their order, and in that order: which are new, and their notes."""
+    (left, right, note), counts = packing.unpack(blocks, 3)
+    left -= left.min()
+    order = arrays.sort_order(left, right)
+    return counts, order, arrays.is_first(left[order], right[order]), note[order]
+
+
 def _addressed(shard: int, size: int, ranges: Sequence[int], blocks: Sequence[bytes]) -> pa.Table:
     sender = {"shard": pa.repeat(shard, len(blocks)), "size": pa.repeat(size, len(blocks))}
     return pa.table({**sender, "range": ranges, "block": blocks})

@@ -127,7 +127,7 @@ def _bucket_of_place(runs: _Runs, buckets: int) -> np.ndarray:
 
 
 def _blocks(runs: _Runs, targets: np.ndarray) -> dict[str, pa.Array]:
-    order = arrays.sort_order(targets, runs.doc_id.astype(np.uint64))
+    order = arrays.sort_order(targets, runs.doc_id)
     return packing.pack_by_target(targets[order], runs.take(order))
 
 
@@ -137,7 +137,7 @@ def _unpack(bucket: pa.Table) -> _Runs:
 
 def _passages(runs: _Runs, length: int) -> pa.Table:
     """Join the runs that follow one another in the same stretch of a document."""
-    runs = runs.take(arrays.sort_order(runs.doc_id.astype(np.uint64), runs.start))
+    runs = runs.take(arrays.sort_order(runs.doc_id, runs.start))
     ends = runs.start + runs.windows
     is_new = arrays.is_first(runs.doc_id, runs.start // WINDOWS_PER_PASSAGE)
     is_new[1:] |= runs.start[1:] > ends[:-1]

@@ -28,6 +28,7 @@ def test_rows_are_ordered_stably_by_keys_of_all_64_bits():
     wide = random.choice(random.integers(2**64, size=50, dtype=np.uint64), 3_000)
     narrow = random.integers(3, size=3_000)
     assert np.array_equal(arrays.sort_order(narrow, wide), np.lexsort([wide, narrow]))
+    assert np.array_equal(arrays.sort_order(wide, 0 * narrow, narrow), np.lexsort([narrow, wide]))
 
 
 def test_gathered_tables_keep_every_row_and_stay_near_their_limit():
