@@ -27,7 +27,7 @@ from tallyframe.sources.filesystem import FileSystem, literal_glob
 from tallyframe.workspace import new_folder
 
 COMMIT = "commit"
-COMMITS_PER_MARKER = 256
+COMMITS_PER_MARKER = 100
 
 _DESCRIPTION_FILE = "_table.json"
 
