@@ -20,7 +20,7 @@ from tallyframe.functions.columns import column
 from tallyframe.llm import arrays
 from tallyframe.llm.rows import text_or_empty, with_fields
 from tallyframe.llm.sentences import Sentences
-from tallyframe.llm.tasks import prepare_tasks
+from tallyframe.llm.tasks import prepare_tasks, return_free_memory
 from tallyframe.workspace import checkpoint, scratch_table
 
 THRESHOLD = 0.3
@@ -28,7 +28,7 @@ DOCUMENTS_PER_LABEL = 20_000
 MAX_CUES = 20_000
 
 _PORTION_BYTES = 2**19
-_COUNTED_BYTES = 2**21
+_COUNTED_BYTES = 2**20
 _SIEVE_BITS = 20
 _LEAST_RATE_RATIO = 4
 _LEAST_EVIDENCE = 6.0
@@ -180,6 +180,7 @@ def _choose_cues(sample: DataFrame, clean_documents: int, toxic_documents: int)
     """The features that toxic documents hold much more often, and too often for chance."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         for table in arrays.gather_bytes(batches, "text", _COUNTED_BYTES):
             sentences = Sentences.of(table["text"].combine_chunks())
             sentence, hashes = sentences.features()
