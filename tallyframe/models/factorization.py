@@ -3,9 +3,12 @@
 MLlib's version keeps all purchases of an id in one task. But an id's normal equations are sums over
 its purchases, so here they are summed in pieces and the pieces are added up. However a best seller
 is split, the model is the same.
+
+The purchases are packed once into blocks of bounded size, by ranges of users, and stay there. A
+sweep moves at most one row per id and block each way: factors to the blocks that need them, and
+pieces of equations back.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -14,11 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.models import kernels
-from tallyframe.operators.joins import SaltedRows, fits_broadcast
+from tallyframe.operators.layout import cached, with_partition_number
 from tallyframe.operators.sampling import DEFAULT_SEED
-from tallyframe.session import run_side_by_side, shuffle_width
+from tallyframe.session import bounded_width
 from tallyframe.workspace import checkpoint
 
+PURCHASES_PER_BLOCK = 3_000_000
+
+_BLOCKS = (
+    "block int, user_ids array<bigint>, user_counts binary, item_ids array<bigint>, "
+    "item_counts binary, user_places binary, item_places binary"
+)
+_PIECES = "id bigint, block int, features array<double>, sums array<double>, partners array<double>"
+_FACTORS = "id bigint, features array<double>, blocks array<int>"
+
 
 def factorize(
     bought: DataFrame, rank: int, *, sweeps: int = 8, penalty: float = 0.1, seed: int = DEFAULT_SEED
@@ -27,51 +39,41 @@ def factorize(
 
     The ``penalty`` on the length of an id's factors grows with the number of its purchases.
     """
-    blocks = shuffle_width(bought.sparkSession, bought.count())
+    width = bounded_width(bought.sparkSession, bought.count(), PURCHASES_PER_BLOCK)
+    ranges = bought.select("user", "item").repartitionByRange(width, "user", "item")
+    packed = with_partition_number(ranges, "block").mapInArrow(kernels.pack_purchases, _BLOCKS)
+    # Unlike a checkpoint, a cache remembers how it is partitioned, so no sweep shuffles the blocks.
+    with cached(checkpoint(packed).repartitionById(width, "block")) as blocks:
+        users, items = (_first_factors(blocks, side, rank, seed) for side in ("user", "item"))
+        for _ in range(sweeps):
+            items = _solve(blocks, width, "item", users, _gram(users, rank), penalty)
+            users = _solve(blocks, width, "user", items, _gram(items, rank), penalty)
+    return users.drop("blocks"), items.drop("blocks")
+
+
+def _first_factors(blocks: DataFrame, side: str, rank: int, seed: int) -> DataFrame:
+    """Each ``id`` of one side with random ``features``, and the ``blocks`` in which it occurs."""
     draws = [F.xxhash64(F.lit(seed), "id", F.lit(place)) / 2.0**63 for place in range(rank)]
     start = F.array(*[draw * (3 / rank) ** 0.5 for draw in draws]).alias("features")
+    members = blocks.select("block", F.explode(f"{side}_ids").alias("id"))
+    return checkpoint(members.groupBy("id").agg(start, F.collect_list("block").alias("blocks")))
+
 
-    def prepare(names: tuple[str, str]) -> tuple[_Purchases, DataFrame]:
-        pairs = bought.select(*names).toDF("id", "partner")
-        partners = checkpoint(pairs.select("partner").distinct().toDF("id").select("id", start))
-        return _Purchases(pairs, blocks, fits_broadcast(partners)), partners
-
-    def solve(purchases: _Purchases, partners: DataFrame) -> DataFrame:
-        pieces = _each_batch(purchases.with_features(partners), kernels.sum_equations, "sums")
-        gathered = pieces.groupBy("id").agg(F.collect_list("sums").alias("sums"))
-        kernel = partial(kernels.solve_equations, gram=_gram(partners, rank), penalty=penalty)
-        return checkpoint(_each_batch(gathered, kernel, "features"))
-
-    sides = [("user", "item"), ("item", "user")]
-    (by_user, items), (by_item, users) = run_side_by_side(bought.sparkSession, prepare, sides)
-    for _ in range(sweeps):
-        items = solve(by_item, users)
-        users = solve(by_user, items)
-    return users, items
-
-
-class _Purchases:
-    """Pairs of an ``id`` and a ``partner``, ordered by id in blocks of equal size."""
-
-    def __init__(self, pairs: DataFrame, blocks: int, partners_are_few: bool):
-        ordered = pairs.repartitionByRange(blocks, "id", "partner").sortWithinPartitions("id")
-        self._pairs = checkpoint(ordered.withColumn("block", F.spark_partition_id()))
-        self._salted = None if partners_are_few else SaltedRows(self._pairs, ["partner"])
-        self._blocks = blocks
-
-    def with_features(self, partners: DataFrame) -> DataFrame:
-        """Each pair's ``id`` with its partner's ``features``, still in order."""
-        partners = partners.withColumnRenamed("id", "partner")
-        if not self._salted:
-            return self._pairs.join(F.broadcast(partners), "partner").select("id", "features")
-        dealt = self._salted.join(partners).repartitionById(self._blocks, "block")
-        return dealt.sortWithinPartitions("id").select("id", "features")
-
-
-def _each_batch(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], name: str
+def _solve(
+    blocks: DataFrame, width: int, side: str, partners: DataFrame, gram: np.ndarray, penalty: float
 ) -> DataFrame:
-    return rows.mapInArrow(lambda batches: map(kernel, batches), f"id bigint, {name} array<double>")
+    """The best factors of one side, given those of its ``partners`` on the other."""
+
+    def sum_block(block: pa.Table, factors: pa.Table) -> pa.Table:
+        return kernels.sum_equations(block, factors, gram, penalty, is_range=side == "user")
+
+    arrays = [f"{side}_{name} AS {name}" for name in ("ids", "counts", "places")]
+    purchases = blocks.selectExpr("block", *arrays).groupBy("block")
+    sent = partners.select(F.explode("blocks").alias("block"), "id", "features")
+    met = purchases.cogroup(sent.repartitionById(width, "block").groupBy("block"))
+    pieces = met.applyInArrow(sum_block, _PIECES).repartition(width, "id")
+    solve = partial(kernels.solve_equations, gram=gram, penalty=penalty)
+    return checkpoint(pieces.sortWithinPartitions("id", "block").mapInArrow(solve, _FACTORS))
 
 
 def _gram(factors: DataFrame, rank: int) -> np.ndarray:

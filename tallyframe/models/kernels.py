@@ -14,6 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SETS_PER_SLAB = 512
 _PRODUCTS_PER_SLAB = 256
+_IDS_PER_SLAB = 4096
+_PURCHASES_PER_SLAB = 32_768
 
 
 def pack_bitmaps(key: tuple, block: pa.Table) -> pa.Table:
@@ -56,32 +58,74 @@ def extend_sets(block: pa.Table, sets: pa.Table, least_baskets: int) -> pa.Table
     return grown.append_column(f"item_{sets.num_columns + 1}", new_members)
 
 
-def sum_equations(purchases: pa.RecordBatch) -> pa.RecordBatch:
-    """For each run of one ``id``: the sums of all products of two among its ``features`` and 1.
+def pack_purchases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for a ``block`` of pairs, with three arrays for the users and three for the items.
 
-    They hold the number of purchases, the sum of their factors, and that of the outer products.
+    They hold the sorted ``ids``, their ``counts`` of pairs and, id by id, the ``places`` of their
+    partners among the ids of the other side.
     """
-    ids = purchases["id"].to_numpy()
-    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    terms = np.vstack([_matrix(purchases["features"]).T, np.ones(len(ids))]).copy(order="C")
-    pairs = zip(*np.triu_indices(len(terms)))
-    sums = np.column_stack([np.add.reduceat(terms[a] * terms[b], starts) for a, b in pairs])
-    return pa.record_batch({"id": ids[starts], "sums": _lists(sums)})
-
-
-def solve_equations(parts: pa.RecordBatch, gram: np.ndarray, penalty: float) -> pa.RecordBatch:
-    """Each ``id``'s ``features`` from the list of its :func:`sum_equations`.
-
-    ``gram`` accounts for all pairs, bought or not; a purchase weighs twice and aims at 1.
+    if not (batches := list(batches)):
+        return
+    pairs = pa.Table.from_batches(batches)
+    packed, places = {"block": pa.repeat(pairs["block"][0], 1)}, {}
+    for side in ("user", "item"):
+        ids, places[side] = np.unique(pairs[side].to_numpy(), return_inverse=True)
+        packed[f"{side}_ids"] = _lists(ids[None].astype(np.int64))
+        packed[f"{side}_counts"] = [np.bincount(places[side]).astype(np.int32).tobytes()]
+    for side, other in [("user", "item"), ("item", "user")]:
+        partners = np.sort(places[side] * len(pairs) + places[other]) % len(pairs)
+        packed[f"{side}_places"] = [partners.astype(np.int32).tobytes()]
+    yield pa.record_batch(packed)
+
+
+def sum_equations(
+    block: pa.Table, partners: pa.Table, gram: np.ndarray, penalty: float, is_range: bool
+) -> pa.Table:
+    """What a block adds to the equations of each of its ``ids``, in the shortest of three forms.
+
+    An id with all its purchases here gets its finished ``features``; if the block ``is_range`` of
+    the ids, that is all but the first and the last. The others get their ``sums`` or, where that
+    is shorter, the factors of their few ``partners``. The two unused lists are empty.
     """
-    rank, lists = len(gram), parts["sums"]
-    starts = lists.offsets.to_numpy()[:-1] - lists.offsets[0].as_py()
-    sums, (rows, columns) = np.empty((len(lists), rank + 1, rank + 1)), np.triu_indices(rank + 1)
-    totals = np.add.reduceat(_matrix(lists.flatten()), starts)
-    sums[:, rows, columns] = sums[:, columns, rows] = totals
-    left = gram + sums[:, :rank, :rank] + penalty * sums[:, rank:, rank:] * np.eye(rank)
-    factors = np.linalg.solve(left, 2 * sums[:, :rank, rank:])[:, :, 0]
-    return pa.record_batch({"id": parts["id"], "features": _lists(factors)})
+    ids, rank = block["ids"][0].values.to_numpy(), len(gram)
+    counts, bought = (np.frombuffer(block[n][0].as_py(), np.int32) for n in ("counts", "places"))
+    factors = _matrix(partners.sort_by("id")["features"].combine_chunks())
+    whole = np.zeros(len(ids), bool)
+    whole[1:-1] = is_range
+    listed = ~whole & (counts * rank < (rank + 1) * (rank + 2) // 2)
+    summed = ~whole & ~listed
+    starts, pieces = _starts(counts), []
+    slabs = np.arange(len(ids)) // _IDS_PER_SLAB + starts // _PURCHASES_PER_SLAB
+    cuts = np.flatnonzero(np.diff(slabs)) + 1
+    for slab, places in zip(np.split(np.arange(len(ids)), cuts), np.split(bought, starts[cuts])):
+        is_listed = np.repeat(listed[slab], counts[slab])
+        sums = _equations(factors[places[~is_listed]], counts[slab] * ~listed[slab])
+        columns = {
+            "id": ids[slab],
+            "block": pa.repeat(block["block"][0], len(sums)),
+            "features": _lists(_solved(sums[whole[slab]], gram, penalty), whole[slab]),
+            "sums": _lists(sums[summed[slab]], summed[slab]),
+            "partners": _lists(factors[places[is_listed]], counts[slab] * listed[slab]),
+        }
+        pieces.append(pa.record_batch(columns))
+    return pa.Table.from_batches(pieces)
+
+
+def solve_equations(
+    batches: Iterator[pa.RecordBatch], gram: np.ndarray, penalty: float
+) -> Iterator[pa.RecordBatch]:
+    """Each ``id``'s ``features`` and ``blocks``, from rows of :func:`sum_equations` in id order."""
+    for pieces in _undivided_runs(batches):
+        ids, starts, counts = np.unique(pieces["id"], return_index=True, return_counts=True)
+        totals = _equations(*_runs(pieces["partners"], starts, len(gram)))
+        sums, summed = _runs(pieces["sums"], starts, totals.shape[1])
+        totals[summed > 0] += np.add.reduceat(sums, _starts(summed))
+        finished, whole = _runs(pieces["features"], starts, len(gram))
+        factors = np.empty((len(ids), len(gram)))
+        factors[whole > 0] = finished
+        factors[whole == 0] = _solved(totals[whole == 0], gram, penalty)
+        blocks = _lists(pieces["block"].to_numpy()[:, None], counts)
+        yield pa.record_batch({"id": ids, "features": _lists(factors), "blocks": blocks})
 
 
 def improve_picks(
@@ -120,8 +164,58 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _lists(matrix: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
+    """A flat list for each row or, with ``counts``, for each run of so many rows."""
+    ends = np.arange(1, len(matrix) + 1) if counts is None else np.cumsum(counts)
+    return pa.ListArray.from_arrays(np.append(0, ends) * matrix.shape[1], matrix.ravel())
+
+
+def _runs(lists: pa.ChunkedArray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lists' values in rows of ``width``, and the number of rows in each run of lists."""
+    lengths = np.add.reduceat(pc.list_value_length(lists).to_numpy(), starts)
+    return pc.list_flatten(lists).to_numpy().reshape(-1, width), lengths // width
+
+
+def _starts(counts: np.ndarray) -> np.ndarray:
+    return (np.cumsum(counts) - counts)[counts > 0]
+
+
+def _undivided_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``id``, cut only where the id changes."""
+    rest = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*rest, batch])
+        if last := pc.index(rows["id"], rows["id"][-1]).as_py():
+            yield rows[:last]
+        rest = rows[last:].to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def _equations(factors: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of so many rows: the sums of all products of two among the factors and 1.
+
+    They hold the number of purchases, the sum of their factors, and that of the outer products.
+    """
+    terms, starts = np.ones((factors.shape[1] + 1, len(factors))), _starts(counts)
+    terms[:-1] = factors.T
+    pairs = zip(*np.triu_indices(len(terms)))
+    filled = np.column_stack([np.add.reduceat(terms[a] * terms[b], starts) for a, b in pairs])
+    sums = np.zeros((len(counts), filled.shape[1]))
+    sums[counts > 0] = filled
+    return sums
+
+
+def _solved(totals: np.ndarray, gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The factors for each row of complete :func:`_equations`.
+
+    ``gram`` accounts for all pairs, bought or not; a purchase weighs twice and aims at 1.
+    """
+    rank = len(gram)
+    sums, (rows, columns) = np.empty((len(totals), rank + 1, rank + 1)), np.triu_indices(rank + 1)
+    sums[:, rows, columns] = sums[:, columns, rows] = totals
+    left = gram + sums[:, :rank, :rank] + penalty * sums[:, rank:, rank:] * np.eye(rank)
+    return np.linalg.solve(left, 2 * sums[:, :rank, rank:])[:, :, 0]
 
 
 def _bitmaps(block: pa.Table) -> np.ndarray:

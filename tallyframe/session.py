@@ -1,5 +1,6 @@
 """Creating Spark sessions, reading their settings and submitting work to them."""
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -78,6 +79,12 @@ def shuffle_width(spark: SparkSession, rows: int | None = None) -> int:
     return width if rows is None else min(width, max(rows // _LEAST_ROWS_PER_TASK, _LEAST_TASKS))
 
 
+def bounded_width(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The number of tasks that keeps the cores busy with shares of at most ``rows_per_task``."""
+    at_once = min(shuffle_width(spark, rows), spark.sparkContext.defaultParallelism)
+    return at_once * max(math.ceil(rows / (at_once * rows_per_task)), 1)
+
+
 def run_side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Call ``action`` for all items at once, so that one job's last tasks leave no core idle."""
     with ThreadPoolExecutor(_JOBS_SIDE_BY_SIDE) as pool:

@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -84,6 +84,15 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that the action writes to shuffles, in a session on a single machine."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    written = metrics.getSourcesByName("executor").head().METRIC_SHUFFLE_BYTES_WRITTEN()
+    before = written.getCount()
+    action()
+    return written.getCount() - before
+
+
 def _are_identical(first: pa.Table, second: pa.Table) -> bool:
     """A quick test for flat tables, which spares most results the comparison row by row."""
     if any(pa.types.is_nested(kind) for kind in first.schema.types + second.schema.types):

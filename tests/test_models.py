@@ -17,7 +17,14 @@ from tallyframe.plans import learning
 from tallyframe.session import scoped_settings
 from tallyframe.sources.tables import read_table
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    shuffled_bytes,
+)
 
 PAID = "quantity > 0 AND unit_price > 0 AND isfinite(unit_price)"
 
@@ -176,6 +183,34 @@ class TestRecommendations:
         with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
             assert all(map(np.allclose, learned(), whole))
 
+    def test_small_blocks_give_the_same_model(self, spark, monkeypatch):
+        owned = np.random.default_rng(3).random((40, 90)) < np.geomspace(1, 0.02, 90)
+        owned[20] = True
+        bought = frame(spark, np.argwhere(owned).tolist(), "user bigint, item bigint")
+
+        def learned(sweeps: int) -> list[np.ndarray]:
+            sides = factorization.factorize(bought, 4, sweeps=sweeps)
+            return [np.array([features for _, features in sorted(rows_of(s))]) for s in sides]
+
+        def best(own: np.ndarray, partners: np.ndarray) -> np.ndarray:
+            left = partners.T @ (partners * (1 + own[:, None])) + 0.1 * own.sum() * np.eye(4)
+            return np.linalg.solve(left, 2 * partners[own].sum(axis=0))
+
+        monkeypatch.setattr(factorization, "PURCHASES_PER_BLOCK", 70)
+        start, _ = learned(0)
+        items = np.array([best(own, start) for own in owned.T])
+        users = np.array([best(own, items) for own in owned])
+        with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+            assert all(map(np.allclose, learned(1), [users, items]))
+
+    def test_a_sweep_leaves_the_purchases_where_they_lie(self, spark, monkeypatch):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        pairs = spark.range(600_000).selectExpr("id DIV 300 AS user", "id % 300 AS item")
+        bought = pairs.where("xxhash64(user, item) > 0")
+        one = shuffled_bytes(spark, lambda: factorization.factorize(bought, 3, sweeps=1))
+        two = shuffled_bytes(spark, lambda: factorization.factorize(bought, 3, sweeps=2))
+        assert 0 < two - one < 3 * bought.count()
+
     def test_skipping_the_long_tail_equals_scoring_everything(self, spark, monkeypatch):
         monkeypatch.setattr(recommendations, "PRODUCTS_PER_BROADCAST", 400)
         chance = np.random.default_rng(1)
