@@ -25,7 +25,8 @@ def read_csv(
     """Read CSV files with a header from files, folders or globs such as ``all/*.csv``.
 
     Headers are checked against ``schema``. Without one, a further pass infers the types, and
-    takes times without a zone for local ones.
+    takes times without a zone for local ones. With ``multiLine``, neither pass can split a file,
+    so write such files with a bound such as ``maxRecordsPerFile``.
     """
     schema = _parsed(schema)
     settings = {**_CSV_DIALECT, "inferSchema": schema is None, **options}
