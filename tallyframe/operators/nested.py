@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ColumnOrName, column
-from tallyframe.operators.aggregates import count_rows
+from tallyframe.operators.copies import count_copies
 
 
 def pack_record(df: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
@@ -48,15 +48,18 @@ def unfold_map(df: DataFrame, entries: ColumnOrName, key: str, value: str) -> Da
     return df.select("*", F.explode(column(entries)).alias(key, value))
 
 
-def nest_rows(df: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+def nest_rows(
+    df: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str, *, rows: int | None = None
+) -> DataFrame:
     """One row per group, with a sorted list holding one record of ``fields`` per input row.
 
-    Equal rows are counted before the shuffle and repeated only after the sort. The list is a
-    single value, so a group that may outgrow a task's memory needs a page number among its keys;
-    see :func:`~tallyframe.operators.ordering.number_pages`.
+    Equal rows are counted first and repeated only after the sort; a known bound on the ``rows`` of
+    ``df`` spares a pass. The list is a single value, so a group that may outgrow a task's memory
+    needs a page number among its keys; see :func:`~tallyframe.operators.ordering.number_pages`.
     """
     run = F.struct(F.struct(*map(column, fields)).alias("record"), "_copies")
     runs = F.sort_array(F.collect_list(run))
     records = F.transform(runs, lambda r: F.array_repeat(r["record"], r["_copies"].cast("int")))
-    counted = count_rows(df, list(dict.fromkeys([*keys, *fields])), "_copies")
+    needed = df.select(*map(column, dict.fromkeys([*keys, *fields])))
+    counted = count_copies(needed, "_copies", keys, rows=rows)
     return counted.groupBy(*map(column, keys)).agg(F.flatten(records).alias(name))

@@ -122,7 +122,7 @@ def invoice_document_pages(
     lines = drop_missing(read_table(spark, data_dir, "invoice_lines"), names=["invoice_no"])
     order = [ascending(name) for name in DOCUMENT_LINE]
     paged = number_pages(lines, ["invoice_no"], order, lines_per_page, tie_breaker=stored_place())
-    return documents(paged, ["invoice_no", "page"])
+    return documents(paged, ["invoice_no", "page"], rows=lines.count())
 
 
 INVOICE_DOCUMENT_PAGES_SQL = f"""

@@ -187,9 +187,11 @@ def customer_summaries(history: DataFrame) -> DataFrame:
     )
 
 
-def documents(lines: DataFrame, keys: Sequence[str] = ("invoice_no",)) -> DataFrame:
+def documents(
+    lines: DataFrame, keys: Sequence[str] = ("invoice_no",), *, rows: int | None = None
+) -> DataFrame:
     """One document per invoice, or per page of one: its size, its stock codes and all its lines."""
-    nested = nest_rows(drop_missing(lines, names=keys), keys, DOCUMENT_LINE, "lines")
+    nested = nest_rows(drop_missing(lines, names=keys), keys, DOCUMENT_LINE, "lines", rows=rows)
     return nested.select(
         *keys,
         F.size("lines").cast("bigint").alias("line_count"),
