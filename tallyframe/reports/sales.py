@@ -13,6 +13,7 @@ from tallyframe.functions.statistics import population_deviation
 from tallyframe.functions.times import month_label
 from tallyframe.operators import subtotals, windows
 from tallyframe.operators.aggregates import Statistics, aggregate, count_rows
+from tallyframe.operators.copies import count_copies
 from tallyframe.operators.nested import nest_rows
 from tallyframe.operators.nulls import drop_missing, fill_each, replace_values
 from tallyframe.operators.pivots import pivot_found
@@ -52,7 +53,8 @@ def clean_history(history: DataFrame) -> DataFrame:
     lines = history.where(has_any_value).withColumn("description", F.trim("description"))
     lines = replace_values(lines, {"": retail.EMPTY_DESCRIPTION}, ["description"])
     lines = fill_each(lines, {"description": retail.MISSING_DESCRIPTION})
-    return with_typed_time(lines).distinct().withColumn("month", month_label("invoice_time"))
+    merged = count_copies(with_typed_time(lines), "_copies", rows=history.count())
+    return merged.drop("_copies").withColumn("month", month_label("invoice_time"))
 
 
 def overall_totals(lines: DataFrame) -> DataFrame:

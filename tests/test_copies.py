@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import copies
-from tallyframe.reports.sales import documents
+from tallyframe.reports.sales import clean_history, documents
 from tallyframe.workspace import checkpoint
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, shuffled_bytes
 
@@ -63,3 +63,11 @@ def test_more_invoices_are_nested_in_more_tasks_after_one_shuffle(spark, rows):
     shares = shares_of_tasks(nested, "line_count")
     assert sum(shares) == rows and max(shares) < 1_500
     assert physical_plan(nested).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("rows", [8_000, 32_000])
+def test_a_longer_history_is_cleaned_in_more_tasks_after_one_shuffle(spark, rows):
+    clean = clean_history(history(spark, rows))
+    shares = shares_of_tasks(clean, F.lit(2))
+    assert sum(shares) == rows and max(shares) < 1_500
+    assert physical_plan(clean).count(") Exchange") == 1
